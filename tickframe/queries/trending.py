@@ -83,12 +83,13 @@ def trending_as_of(spark: SparkSession, data_dir: str, lake_root: str | None = N
 
 
 MENTION_MATRIX_SQL = f"""
+WITH leaders AS MATERIALIZED ({SNAPSHOT_ROWS_SQL}), cells AS MATERIALIZED ({COMMUNITY_TOP_TICKERS_SQL})
 SELECT scan_date, ticker, leaders.position, leaders.mentions AS total,
     ticker IN (SELECT symbol FROM watchlist) AS in_watchlist,
     coalesce(max(cells.mentions) FILTER (community = 'quillpit'), 0) AS quillpit,
     coalesce(max(cells.mentions) FILTER (community = 'marrowfund'), 0) AS marrowfund,
     coalesce(max(cells.mentions) FILTER (community = 'oddlotlane'), 0) AS oddlotlane
-FROM ({SNAPSHOT_ROWS_SQL}) leaders LEFT JOIN ({COMMUNITY_TOP_TICKERS_SQL}) cells USING (scan_at, ticker)
+FROM leaders LEFT JOIN cells USING (scan_at, ticker)
 WHERE in_top_20 GROUP BY scan_date, ticker, leaders.position, leaders.mentions
 """
 

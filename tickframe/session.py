@@ -1,6 +1,9 @@
 """A Spark session with the settings that the jobs are tuned for. Any other session gives the same results."""
 
-from collections.abc import Mapping
+import threading
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -11,12 +14,38 @@ DEFAULT_CONF = {
     # Split a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every expression triples the time it takes to build a plan.
+    # A job runs many short queries that generate the same classes. These two let all of them share one compilation.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every expression multiplies the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_lock = threading.Lock()
+_open_blocks: Counter[tuple[SparkSession, str]] = Counter()
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave ``master`` unset under ``spark-submit``."""
     builder = SparkSession.builder.appName("tickframe").config(map={**DEFAULT_CONF, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def default_setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Apply a tuning setting while any thread is inside such a block, unless the session has its own value for it."""
+    setting = (spark, key)
+    with _lock:
+        is_ours = _open_blocks[setting] > 0 or spark.conf.get(key, None) is None
+        if is_ours:
+            spark.conf.set(key, value)
+            _open_blocks[setting] += 1
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _lock:
+                _open_blocks[setting] -= 1
+                if not _open_blocks[setting]:
+                    del _open_blocks[setting]
+                    spark.conf.unset(key)

@@ -6,16 +6,19 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickframe import filesystem
+from tickframe.session import default_setting
 from tickframe.sources.inputs import empty_frame
 from tickframe.workspace import materialize, shared_folder
 
 log = logging.getLogger(__name__)
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_MIN_TASK_BYTES = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 _WRITE_OPTIONS = {
     "parquet": {"compression": "snappy"},
     "json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"},
@@ -74,7 +77,9 @@ class Lake:
             return empty_frame(self.spark, table.ddl + (", uri string, size_bytes bigint" if with_files else ""))
         reader = self.spark.read.options(pathGlobFilter=f"*.{table.format}", mode="FAILFAST")
         files = ["_metadata.file_path AS uri", "_metadata.file_size AS size_bytes"] if with_files else []
-        return reader.load(self.path(table), table.format, table.ddl).selectExpr(*table.schema.names, *files)
+        # By default Spark lists each partition folder in a task of its own, which takes longer than reading them.
+        with default_setting(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
+            return reader.load(self.path(table), table.format, table.ddl).selectExpr(*table.schema.names, *files)
 
     def read_partitions_of(self, table: Table, rows: DataFrame) -> DataFrame:
         """The stored rows that may share a partition with ``rows``. No other partition is opened."""
@@ -87,11 +92,11 @@ class Lake:
         """Replace the whole table and return the number of rows written."""
         written = Observation()
         counted = _arranged(table, rows).observe(written, F.count("*").alias("rows"))
-        _writer(table, counted).option("partitionOverwriteMode", "static").save(self.path(table), mode="overwrite")
+        self._save(table, counted, "overwrite", partitionOverwriteMode="static")
         return written.get["rows"]
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        _writer(table, _arranged(table, rows)).save(self.path(table), mode="append")
+        self._save(table, _arranged(table, rows), "append")
 
     def append_new(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose key is not yet in their partition. Only those partitions' keys are read."""
@@ -105,7 +110,7 @@ class Lake:
         self._require_layout(table, column)
         written = Observation()
         observed = _arranged(table, rows).observe(written, F.collect_set(column).alias("values"))
-        _writer(table, observed).option("partitionOverwriteMode", "dynamic").save(self.path(table), mode="overwrite")
+        self._save(table, observed, "overwrite", partitionOverwriteMode="dynamic")
         for value in set(also_clear).difference(written.get["values"]):
             folder = filesystem.join(self.path(table), f"{column}={value}")
             if filesystem.exists(self.spark, folder):
@@ -136,6 +141,12 @@ class Lake:
         path = filesystem.unique_child(self.path(RUN_LOG), step)
         filesystem.write_text(self.spark, f"{path}.json", json.dumps(entry, default=str) + "\n")
 
+    def _save(self, table: Table, rows: DataFrame, mode: str, **options: str) -> None:
+        writer = rows.write.partitionBy(*table.partition_by).options(**_WRITE_OPTIONS[table.format], **options)
+        # A small write costs by the file, not by the byte, so it must not be coalesced into a single task.
+        with default_setting(rows.sparkSession, _MIN_TASK_BYTES, "16k"):
+            writer.save(self.path(table), table.format, mode)
+
     def _require_layout(self, table: Table, column: str) -> None:
         def has_folders(pattern: str) -> bool:
             return filesystem.has_match(self.spark, filesystem.join(self.path(table), pattern))
@@ -152,7 +163,3 @@ def partition_values(rows: DataFrame, column: str) -> set:
 def _arranged(table: Table, rows: DataFrame) -> DataFrame:
     """The declared columns, rebalanced so that a small partition gets one file and a large one many tasks."""
     return rows.to(table.schema).hint("rebalance", *table.partition_by)
-
-
-def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
-    return rows.write.format(table.format).options(**_WRITE_OPTIONS[table.format]).partitionBy(*table.partition_by)
