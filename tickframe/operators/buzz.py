@@ -40,6 +40,28 @@ def daily_buzz(mentions: DataFrame) -> DataFrame:
     )
 
 
+def mention_spikes(buzz: DataFrame, days: int = 7, min_score: float = 3.0) -> DataFrame:
+    """The days of ``daily_buzz`` on which a symbol has far more posts than its share of the earlier ``days`` predicts.
+
+    Shares are compared, not counts, so a busy day or days without scans raise no spike. The ``score`` is the excess
+    in Poisson standard deviations.
+    """
+    earlier = Window.orderBy(F.unix_date("date")).rangeBetween(-days, -1)
+    calendar = (
+        buzz.groupBy("date")
+        .agg(F.sum("posts").alias("all_posts"))
+        .select("date", (F.col("all_posts") / F.sum("all_posts").over(earlier)).alias("activity"))
+    )
+    earlier_posts = F.coalesce(F.sum("posts").over(earlier.partitionBy("symbol")), F.lit(0))
+    expected = F.col("expected_posts")
+    return (
+        buzz.join(F.broadcast(calendar), "date")
+        .select(*buzz.columns, (earlier_posts * F.col("activity")).alias("expected_posts"))
+        .withColumn("score", (F.col("posts") - expected) / F.sqrt(expected + 1))
+        .where(F.col("score") >= min_score)
+    )
+
+
 def buzz_and_volatility(buzz: DataFrame, stats: DataFrame, volatility: DataFrame) -> DataFrame:
     """One row per symbol and day that has attention, quotes or both, with the attention of the day before."""
     key = ["symbol", "date"]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickframe.functions.labels import risk_bucket
 from tickframe.functions.numbers import highest_first, sample_deviation
 from tickframe.functions.times import date_of
-from tickframe.operators.quotes import change_from_close, quote_series
+from tickframe.operators.quotes import change_from_close, quote_order, quote_series
 from tickframe.operators.ranking import ranked
 from tickframe.operators.series import Series, WindowColumns
 
@@ -40,6 +40,22 @@ def daily_stats(quotes: DataFrame) -> DataFrame:
     )
 
 
+def daily_bars(quotes: DataFrame) -> DataFrame:
+    """The first, highest, lowest and last polled price of each symbol and day, and the shares really traded.
+
+    The feed's volume runs up through the day, so the day's volume is its maximum, not its sum.
+    """
+    priced_order = F.when(F.col("price").isNotNull(), F.struct(*quote_order(quotes)))
+    return per_symbol_day(
+        quotes,
+        F.min_by("price", priced_order).alias("first_price"),
+        F.max("price").alias("high_price"),
+        F.min("price").alias("low_price"),
+        F.max_by("price", priced_order).alias("last_price"),
+        F.max("volume").alias("shares_traded"),
+    )
+
+
 def log_returns(quotes: Series, *extras: WindowColumns) -> Series:
     """Add ``log_return`` against the preceding quote, so a day's first return includes the overnight move.
 

@@ -128,6 +128,28 @@ def coverage_gaps(quotes: DataFrame, watchlist: DataFrame) -> DataFrame:
     )
 
 
+def quality_report(quotes: DataFrame) -> DataFrame:
+    """Per date, how many stored quotes are unpriced, repeated, contradictory, late or outside their own range."""
+    price = F.col("price")
+    has_range = (F.col("low") > 0) & (F.col("high") > 0)
+    flaws = {
+        "unpriced": price.isNull(),
+        "stored_late": date_of("processed_at") > date_of("quoted_at"),
+        "outside_range": has_range & ~price.between(F.col("low"), F.col("high")),
+    }
+    polls = quotes.groupBy("symbol", "quoted_at").agg(
+        F.count("*").alias("copies"),
+        (F.min(price) != F.max(price)).alias("disagree"),
+        *[F.count_if(flaw).alias(name) for name, flaw in flaws.items()],
+    )
+    return polls.groupBy(date_of("quoted_at").alias("date")).agg(
+        F.sum("copies").alias("quotes"),
+        F.sum(F.col("copies") - 1).alias("repeats"),
+        F.count_if("disagree").alias("conflicts"),
+        *[F.sum(name).alias(name) for name in flaws],
+    )
+
+
 def normalize_timestamps(legacy_quotes: DataFrame) -> DataFrame:
     """Replace every ``NAME_ns`` column of epoch nanoseconds by ``NAME_at``, floored to the microsecond."""
     columns = [

@@ -19,12 +19,12 @@ MAX_GROUP_ROWS_SETTING = "spark.tickframe.maxGroupRows"
 
 # Sources of this size are cheaper to process than to measure.
 SMALL_SOURCE_BYTES = 16 * 2**20
-# A group stays whole up to one core's share of all rows, within this range.
+# A group stays whole up to twice a core's share of all rows, within this range.
 GROUP_ROWS_RANGE = (100_000, 4_000_000)
 # Segments grow so that a table never has many more than this. It bounds everything broadcast per segment.
-MAX_SEGMENTS = 65_536
+MAX_SEGMENTS = 250_000
 
-_SEGMENTS_PER_LIMIT = 4
+_SEGMENTS_PER_LIMIT = 8
 _SAMPLES_PER_SEGMENT = 16
 
 
@@ -45,38 +45,44 @@ def cut_large_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     limit = _group_limit(rows.sparkSession, total or 0)
     if not total or largest <= limit:
         return None
-    return _assign_segments(rows, checkpoint(_cut_points(rows, keys, order, limit)), keys, order)
+    segment_rows = max(limit // _SEGMENTS_PER_LIMIT, 1)
+    most_cuts = 2 * largest // segment_rows
+    cuts = checkpoint(_cut_points(rows, keys, order, segment_rows, most_cuts))
+    return _assign_segments(rows, cuts, keys, order, most_cuts)
 
 
 def _group_limit(spark: SparkSession, total_rows: int) -> int:
     least, most = GROUP_ROWS_RANGE
-    fair_share = min(max(total_rows // spark.sparkContext.defaultParallelism, least), most)
-    wanted = int(spark.conf.get(MAX_GROUP_ROWS_SETTING, None) or fair_share)
+    tolerated = min(max(2 * total_rows // spark.sparkContext.defaultParallelism, least), most)
+    wanted = int(spark.conf.get(MAX_GROUP_ROWS_SETTING, None) or tolerated)
     return max(wanted, total_rows * _SEGMENTS_PER_LIMIT // MAX_SEGMENTS)
 
 
-def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int) -> DataFrame:
-    """One row per large group, with the sorted positions at which its second and later segments start."""
-    segment_rows = max(limit // _SEGMENTS_PER_LIMIT, 1)
+def _cut_points(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], segment_rows: int, most_cuts: int
+) -> DataFrame:
+    """One row per large group, with the sorted positions at which its second and later segments start.
+
+    Any cut points give the same results. Taking every n-th row of a denser sample only makes the segments even.
+    """
     rows_per_sample = max(segment_rows // _SAMPLES_PER_SEGMENT, 1)
-    group = Window.partitionBy(*keys)
+    sample_no = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    cut_no = F.col("_sample_no") / (segment_rows // rows_per_sample)
     return (
         rows.where(F.xxhash64(*order) % rows_per_sample == 0)
-        .select(
-            *keys,
-            F.struct(*order).alias("_cut"),
-            F.row_number().over(group.orderBy(*order)).alias("_sample"),
-            (F.count("*").over(group) * rows_per_sample).alias("_estimated_rows"),
-        )
-        .where((F.col("_estimated_rows") > limit // 2) & (F.col("_sample") % (segment_rows // rows_per_sample) == 0))
+        .withColumn("_sample_no", sample_no)
+        .where((cut_no % 1 == 0) & (cut_no <= most_cuts))
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"), F.count("*").cast("int").alias(LAST_SEGMENT))
+        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
+        .withColumn(LAST_SEGMENT, F.size("_cuts"))
+        .where(F.col(LAST_SEGMENT) >= _SEGMENTS_PER_LIMIT // 2)
     )
 
 
-def _assign_segments(rows: DataFrame, cuts: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _assign_segments(
+    rows: DataFrame, cuts: DataFrame, keys: Sequence[str], order: Sequence[str], most_cuts: int
+) -> DataFrame:
     """Number each row by how many of its group's cut points it has reached, by a binary search in generated code."""
-    most_cuts = cuts.agg(F.max(LAST_SEGMENT)).first()[0] or 0
     segment = F.col(SEGMENT)
     rows = rows.join(F.broadcast(cuts), list(keys), "left").withColumn(SEGMENT, F.lit(0))
     for step in (2**bit for bit in reversed(range(most_cuts.bit_length()))):

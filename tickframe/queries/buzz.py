@@ -60,6 +60,26 @@ def buzz_and_volatility(spark: SparkSession, data_dir: str, lake_root: str | Non
     return buzz.buzz_and_volatility(attention, analytics.daily_stats(span), analytics.volatility(span))
 
 
+MENTION_SPIKES_SQL = f"""
+WITH buzz AS MATERIALIZED (
+    SELECT ticker AS symbol, created_at::DATE AS date, sum(mentions)::BIGINT AS mentions, count(*) AS posts
+    FROM ({POST_MENTIONS_SQL}) GROUP BY ALL
+)
+SELECT *, (posts - expected_posts) / sqrt(expected_posts + 1) AS score FROM (
+    SELECT today.*, coalesce(sum(other.posts) FILTER (other.symbol = today.symbol AND other.date < today.date), 0)
+        * (sum(other.posts) FILTER (other.date = today.date) / sum(other.posts) FILTER (other.date < today.date))
+        AS expected_posts
+    FROM buzz today JOIN buzz other ON other.date BETWEEN today.date - 7 AND today.date GROUP BY ALL
+) WHERE score >= 3
+"""
+
+
+def mention_spikes(spark: SparkSession, data_dir: str, lake_root: str | None = None, min_score: float = 3.0) -> DataFrame:
+    """Find the days on which a ticker is discussed far more than in the week before, which a top list misses."""
+    attention = materialize(buzz.daily_buzz(open_post_mentions(Inputs(spark, data_dir), lake_root)))
+    return buzz.mention_spikes(attention, min_score=min_score)
+
+
 MENTION_PRICES_SQL = f"""
 WITH prices AS (
     SELECT symbol, quoted_at, arg_max(price, quote_id) AS price FROM stock_quotes WHERE price > 0 GROUP BY ALL

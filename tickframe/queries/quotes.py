@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickframe.operators import indicators, quotes, reports
+from tickframe.operators import daily, indicators, quotes, reports
+from tickframe.queries.analytics import LOG_RETURNS_SQL
 from tickframe.sources.inputs import Inputs
 
 PRICE_ANOMALIES_SQL = """
@@ -82,6 +83,43 @@ def quote_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quotes.coverage_gaps(inputs.quotes(), inputs.watchlist())
 
 
+QUOTE_QUALITY_SQL = """
+SELECT quoted_at::DATE AS date, count(*) AS quotes, count(*) - count(DISTINCT (symbol, quoted_at)) AS repeats,
+    count(DISTINCT (symbol, quoted_at)) FILTER (prices > 1) AS conflicts, count(*) - count(price) AS unpriced,
+    count(*) FILTER (processed_at::DATE > quoted_at::DATE) AS stored_late,
+    count(*) FILTER (low > 0 AND high > 0 AND (price < low OR price > high)) AS outside_range
+FROM (SELECT *, count(DISTINCT price) OVER (PARTITION BY symbol, quoted_at) AS prices FROM stock_quotes) GROUP BY date
+"""
+
+
+def quote_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per date the flaws that validation lets through: missing prices, repeats, conflicts and late quotes."""
+    return quotes.quality_report(Inputs(spark, data_dir).quotes())
+
+
+DAILY_BARS_SQL = """
+SELECT symbol, quoted_at::DATE AS date,
+    first(price ORDER BY quoted_at, quote_id) FILTER (price IS NOT NULL) AS first_price,
+    max(price) AS high_price, min(price) AS low_price,
+    last(price ORDER BY quoted_at, quote_id) FILTER (price IS NOT NULL) AS last_price, max(volume) AS shares_traded
+FROM stock_quotes GROUP BY symbol, date
+"""
+
+
+def daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give one candlestick per symbol and day, with a volume that doesn't grow with the polling rate."""
+    return daily.daily_bars(Inputs(spark, data_dir).quotes())
+
+
+QUOTE_RETURNS_SQL = f"SELECT quote_id, symbol, quoted_at, price, log_return FROM ({LOG_RETURNS_SQL})"
+
+
+def log_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each quote's log return, to trace a day's volatility back to the moves behind it."""
+    returns = daily.log_returns(quotes.quote_series(Inputs(spark, data_dir).quotes())).to_frame()
+    return returns.select("quote_id", "symbol", "quoted_at", "price", "log_return")
+
+
 def relative_strength(spark: SparkSession, data_dir: str, period: int = 14) -> DataFrame:
     """Give the relative strength index, from 0 to 100, along each symbol's whole series."""
     return indicators.relative_strength(Inputs(spark, data_dir).quotes(), period)

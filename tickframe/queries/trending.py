@@ -5,15 +5,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickframe.operators import trending
-from tickframe.operators.watchlist import promotion_decisions
+from tickframe.operators import trending, watchlist
 from tickframe.plans.forum import grow_watchlist, run_scans, write_trending
 from tickframe.queries.forum import MESSAGE_MENTIONS_SQL
 from tickframe.settings import ScanSettings
 from tickframe.sources.inputs import Inputs
 from tickframe.sources.lake import Lake
 from tickframe.sources.scans import Scans, open_snapshots
-from tickframe.sources.tables import TRENDING
+from tickframe.sources.tables import TRENDING, WATCHLIST_ADDITIONS
 from tickframe.workspace import materialize
 
 MAIN_COMMUNITIES = ("quillpit", "marrowfund", "oddlotlane")
@@ -131,7 +130,7 @@ def promotion_replay(spark: SparkSession, data_dir: str, scan: ScanSettings = Sc
     """Replay the promotion of trending tickers over all scans, without storing anything."""
     inputs = Inputs(spark, data_dir)
     leaders = trending.top_trending(Scans.of(inputs, scan).by_community(), scan.promote_top, scan.min_mentions)
-    return promotion_decisions(leaders, inputs.watchlist(), scan)
+    return watchlist.promotion_decisions(leaders, inputs.watchlist(), scan)
 
 
 GROWN_WATCHLIST_SQL = f"""
@@ -154,6 +153,19 @@ def watchlist_merge(
     return grow_watchlist(Lake.open(spark, output_root), by_community, inputs.watchlist(), scan).watchlist
 
 
+WATCHLIST_ADDITIONS_SQL = f"""
+SELECT scan_at, position, ticker, mentions, 'forum' AS source, scan_at::DATE AS date
+FROM ({PROMOTIONS_SQL}) WHERE decision = 'added'
+"""
+
+
+def watchlist_additions(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Give the log of the tickers that scans added to the watchlist on each day."""
+    if lake_root:
+        return Lake(spark, lake_root).read(WATCHLIST_ADDITIONS)
+    return watchlist.watchlist_additions(promotion_replay(spark, data_dir))
+
+
 LATEST_TOTALS_SQL = f"FROM ({TRENDING_TOTALS_SQL}) WHERE scan_at = (SELECT max(scan_at) FROM forum_listings)"
 
 LATEST_SCAN_SQL = f"""
