@@ -9,6 +9,17 @@ from tests.building import group_limit
 from tickframe.session import build_session
 from tickframe.sources.lake import Lake
 
+# Thousands of tiny queries never repay the optimizing compiler, and they shouldn't wait for the heap to grow.
+JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:MetaspaceSize=512m",
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+    "-Xms3g",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -19,8 +30,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         # No result may depend on the session's zone, so the tests run in one with daylight saving time.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "6g",
-        # Thousands of tiny queries never repay the optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
     }
     session = build_session("local[*]", conf)
     session.sparkContext.setLogLevel("ERROR")

@@ -2,15 +2,13 @@
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import nullcontext
-from typing import NamedTuple
 
 import pytest
 
 from tests.awkward_tables import awkward_tables
 from tests.building import group_limit, land
 from tests.comparing import assert_same_rows, run_sql
-from tickframe.cli import named_queries
+from tickframe.cli import Query, named_queries
 from tickframe.queries import (
     analytics,
     buzz,
@@ -128,54 +126,67 @@ CUTTING = (
     signals.signal_history,
 )
 
-QUERIES_BY_TABLES = {
-    "generated": tuple(SQL_OF),
-    "awkward": tuple(named_queries().values()),
-    "cut": CUTTING,
-    "empty": tuple(named_queries().values()),
-}
 
+def pytest_generate_tests(metafunc):
+    metafunc.parametrize("query", metafunc.cls.queries)
 
-class Run(NamedTuple):
-    tables: str
-    data_dir: str
-    results: dict[object, Future]
-
-
-@pytest.fixture(scope="module")
-def run(request, spark, sample_dir, tmp_path_factory) -> Iterator[Run]:
-    """Starts the selected queries on one set of tables, several at a time, as each leaves most cores idle."""
-    tables = request.param
-    if tables == "generated":
-        data_dir = sample_dir
-    else:
-        rows = dict.fromkeys(BY_TABLE, ()) if tables == "empty" else awkward_tables()
-        data_dir = land(tmp_path_factory.mktemp(tables), **rows)
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    selected = [case["query"] for case in cases if case["run"] == tables]
-
-    def result_of(query):
-        return query(spark, data_dir).toArrow()
-
-    with group_limit(spark, 40) if tables == "cut" else nullcontext(), ThreadPoolExecutor(6) as pool:
-        yield Run(tables, data_dir, {query: pool.submit(result_of, query) for query in selected})
-        pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize(
-    ("run", "query"),
-    [
-        pytest.param(tables, query, id=f"{tables}-{query.__name__}")
-        for tables, queries in QUERIES_BY_TABLES.items()
-        for query in queries
-    ],
-    indirect=["run"],
-)
-def test_query_runs_and_matches_its_sql(run, query):
-    actual = run.results[query].result()
-    if query in SQL_OF:
-        expected = run_sql(SQL_OF[query], run.data_dir)
-        assert actual.column_names == expected.column_names
-        assert_same_rows(actual, expected)
-    if run.tables == "generated":
-        assert actual.num_rows > 0
+
+class QueriesOnTables:
+    queries = tuple(named_queries().values())
+    expects_rows = False
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, spark, data_dir) -> Iterator[dict[Query, Future]]:
+        """Runs the selected queries several at a time, since each one leaves most cores idle."""
+
+        def result_of(query):
+            return query(spark, data_dir).toArrow()
+
+        selected = [item.callspec.params["query"] for item in request.session.items if item.cls is cls]
+        with ThreadPoolExecutor(6) as pool:
+            yield {query: pool.submit(result_of, query) for query in selected}
+            pool.shutdown(cancel_futures=True)
+
+    def test_runs_and_matches_its_sql(self, query, results, data_dir):
+        actual = results[query].result()
+        assert actual.num_rows > 0 or not self.expects_rows
+        if query in SQL_OF:
+            expected = run_sql(SQL_OF[query], data_dir)
+            assert actual.column_names == expected.column_names
+            assert_same_rows(actual, expected)
+
+
+class TestGeneratedTables(QueriesOnTables):
+    queries = tuple(SQL_OF)
+    expects_rows = True
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls, sample_dir):
+        return sample_dir
+
+
+class TestAwkwardTables(QueriesOnTables):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls, spark, tmp_path_factory):
+        return land(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+class TestCutGroups(QueriesOnTables):
+    queries = CUTTING
+    expects_rows = True
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls, spark, tmp_path_factory):
+        with group_limit(spark, 40):
+            yield land(tmp_path_factory.mktemp("cut"), **awkward_tables(seed=2))
+
+
+class TestEmptyTables(QueriesOnTables):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls, spark, tmp_path_factory):
+        return land(tmp_path_factory.mktemp("empty"), **dict.fromkeys(BY_TABLE, ()))
