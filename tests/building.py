@@ -37,7 +37,8 @@ def _arrow_table(rows: Sequence[Mapping | tuple], ddl: str) -> pa.Table:
 
 def frame(spark: SparkSession, rows: Sequence[Mapping | tuple], schema: str) -> DataFrame:
     """Rows as a DataFrame. ``schema`` is DDL or the name of an input table."""
-    return spark.createDataFrame(_arrow_table(rows, BY_TABLE.get(schema, schema)))
+    ddl = BY_TABLE.get(schema, schema)
+    return spark.createDataFrame(_arrow_table(rows, ddl), ddl)
 
 
 def land(folder: Path, **tables: Sequence[Mapping | tuple]) -> str:

@@ -25,6 +25,12 @@ def records(rows: DataFrame | pa.Table) -> list[dict]:
     return (rows.toArrow() if isinstance(rows, DataFrame) else rows).to_pylist()
 
 
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The named columns, or all, as sorted tuples with nulls first."""
+    values = [tuple(row.values()) for row in records(rows.select(*columns or ["*"]))]
+    return sorted(values, key=lambda row: [(value is not None, value) for value in row])
+
+
 def assert_same_rows(actual: DataFrame | pa.Table | list[dict], expected: DataFrame | pa.Table | list[dict]) -> None:
     """The same rows in any order, with floats equal up to rounding noise."""
     actual, expected = (_sorted(rows if isinstance(rows, list) else records(rows)) for rows in (actual, expected))

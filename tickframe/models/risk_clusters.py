@@ -12,6 +12,8 @@ from tickframe.workspace import materialize, run_together
 
 PROFILE = ("mean_volatility", "mean_price", "mean_volume")
 
+Point = list[float]
+
 _AXES = [f"{measure}_axis" for measure in PROFILE]
 
 
@@ -29,21 +31,47 @@ def risk_clusters(profiles: DataFrame, clusters: int = 4, attempts: int = 3) ->
     attempts is kept.
     """
     logs = materialize(profiles.withColumns({axis: F.log(measure) for axis, measure in zip(_AXES, PROFILE)}))
-    if logs.isEmpty():
-        return logs.select(*profiles.columns, F.lit(0).alias("cluster"))
-    points = with_input_vector(logs.withColumns(_standardized(logs)), _AXES)
-    fits = [partial(KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01).fit, points) for seed in range(attempts)]
-    model = min(run_together(points.sparkSession, *fits), key=lambda fitted: fitted.summary.trainingCost)
-    centers = model.clusterCenters()
-    calmest_first = sorted(range(len(centers)), key=lambda index: tuple(centers[index]))
-    cluster = F.array_position(F.lit(calmest_first), F.col("prediction")) - 1
-    return model.transform(points).select(*profiles.columns, cluster.cast("int").alias("cluster"))
-
-
-def _standardized(logs: DataFrame) -> dict[str, Column]:
-    """Each axis scaled to mean 0 and deviation 1, or 0 if it is constant."""
     scales = logs.agg(*[F.array(F.avg(axis), sample_deviation(axis)) for axis in _AXES]).first()
-    return {
+    if not any(deviation for _, deviation in scales):
+        return logs.select(*profiles.columns, F.lit(0).alias("cluster"))
+    standardized = {
         axis: (F.col(axis) - mean) / deviation if deviation else F.lit(0.0)
         for axis, (mean, deviation) in zip(_AXES, scales)
     }
+    points = with_input_vector(logs.withColumns(standardized), _AXES)
+    fits = [partial(KMeans(k=clusters, seed=seed, maxIter=100, tol=0.005).fit, points) for seed in range(attempts)]
+    model = min(run_together(points.sparkSession, *fits), key=lambda fitted: fitted.summary.trainingCost)
+    centers = _occupied_centers(points, [center.tolist() for center in model.clusterCenters()], clusters)
+    return points.select(*profiles.columns, _nearest(centers).cluster.alias("cluster"))
+
+
+def _occupied_centers(points: DataFrame, centers: list[Point], clusters: int) -> list[Point]:
+    """The centers that have points, ordered by those points' mean volatility.
+
+    k-means can come out a cluster short when most points coincide. The farthest point then becomes a center.
+    """
+    while True:
+        groups = (
+            points.withColumn("nearest", _nearest(centers))
+            .groupBy("nearest.cluster")
+            .agg(
+                F.avg(_AXES[0]).alias("volatility"),
+                F.max(F.struct("nearest.distance", F.array(*_AXES))).alias("farthest"),
+            )
+            .collect()
+        )
+        centers = [centers[group.cluster] for group in sorted(groups, key=lambda group: group.volatility)]
+        distance, point = max(group.farthest for group in groups)
+        if len(centers) == clusters or distance == 0:
+            return centers
+        centers.append(point)
+
+
+def _nearest(centers: list[Point]) -> Column:
+    """The squared ``distance`` to the nearest center, and that center's place in the list as ``cluster``."""
+
+    def distance(center: Point) -> Column:
+        return sum((F.col(axis) - coordinate) ** 2 for axis, coordinate in zip(_AXES, center)).alias("distance")
+
+    options = [F.struct(distance(center), F.lit(place).alias("cluster")) for place, center in enumerate(centers)]
+    return F.array_min(F.array(*options))
