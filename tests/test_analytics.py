@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tests.building import MONDAY, data_files, frame, group_limit, quote, quote_run
 from tests.comparing import assert_same_rows, records, run_sql, tuples
 from tickframe.operators.daily import daily_stats, volatility_metrics
-from tickframe.operators.features import ml_features
+from tickframe.operators.features import ml_features, newest_features
 from tickframe.operators.indicators import relative_strength
-from tickframe.operators.quotes import coverage_gaps, restrict_to_universe
+from tickframe.operators.quotes import coverage_gaps, newest_per_symbol, restrict_to_universe
 from tickframe.plans import merge
 from tickframe.plans.rebuild import describe_analytics, rebuild_analytics, register_analytics
 from tickframe.queries import reports, signals
@@ -39,6 +39,19 @@ def test_features_start_at_the_eighth_quote_with_partial_long_windows(spark):
     ]
 
 
+def test_the_newest_features_are_found_behind_any_run_of_null_prices(spark):
+    rows = [
+        row
+        for nulls in (0, 11, 12, 13, 14, 60)
+        for length in (9, 42, 43, 44, 100)
+        for row in quote_run(f"S{nulls}-{length}", [*range(1, length + 1), *[None] * nulls])
+    ]
+    quotes = frame(spark, rows, "stock_quotes")
+    with group_limit(spark, 1_000):
+        from_tails = newest_per_symbol(newest_features(quotes, 2), 2)
+    assert_same_rows(from_tails, newest_per_symbol(ml_features(quotes), 2).select(*from_tails.columns))
+
+
 @pytest.mark.parametrize("limit", [4_000, 100_000])
 def test_relative_strength_equals_the_recursion_on_a_long_series(spark, limit):
     rng = random.Random(3)
@@ -95,7 +108,7 @@ def test_a_failed_table_is_recorded_stops_no_other_and_can_be_rebuilt_alone(spar
 
 def test_registered_tables_follow_their_files_and_keep_odd_symbols(spark, tmp_path, lake):
     quotes = frame(spark, quote_run("0093107", range(1, 10)) + quote_run("VXUQ/W", range(1, 9), 50), "stock_quotes")
-    rebuild_analytics(lake, quotes)
+    rebuild_analytics(lake, quotes, feature_layout="symbol")
     register_analytics(lake, "odd_symbols")
     visible = spark.sql("SELECT symbol, count(*) FROM odd_symbols.ml_features GROUP BY symbol")
     assert tuples(visible) == [("0093107", 2), ("VXUQ/W", 1)]
@@ -109,7 +122,7 @@ def test_registered_tables_follow_their_files_and_keep_odd_symbols(spark, tmp_pa
 
 
 def test_reports_give_the_same_from_stored_tables(spark, small_dir, lake):
-    rebuild_analytics(lake, Inputs(spark, small_dir).quotes())
+    rebuild_analytics(lake, Inputs(spark, small_dir).quotes(), feature_layout="symbol")
     for report, sql in {
         reports.cross_symbol_comparison: reports.CROSS_SYMBOL_COMPARISON_SQL,
         reports.most_volatile: reports.MOST_VOLATILE_SQL,
@@ -160,6 +173,6 @@ def test_a_late_null_price_can_empty_a_whole_date_of_features(spark, lake):
 
 def test_features_laid_out_by_symbol_are_not_merged_into(spark, lake):
     quotes = frame(spark, quote_run("ZQVA", range(1, 11)), "stock_quotes")
-    rebuild_analytics(lake, quotes, [ML_FEATURES.name])
+    rebuild_analytics(lake, quotes, [ML_FEATURES.name], feature_layout="symbol")
     with pytest.raises(ValueError, match="not partitioned by date"):
         merge.merge_features(lake, quotes, F.col("quote_id") == 9)

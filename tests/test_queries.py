@@ -118,12 +118,16 @@ CUTTING = (
     lists.list_edit_job,
     lists.quotes_while_watched,
     models.momentum_models,
+    reports.most_volatile,
     reports.price_ma_series,
+    reports.symbol_detail,
+    reports.symbol_feature_history,
     reports.trend_spells,
     runs.collect_and_analyze_job,
     signals.evening_signal_replay,
     signals.signal_forward_returns,
     signals.signal_history,
+    signals.signals_by_profile,
 )
 
 

@@ -11,6 +11,7 @@ WORD_CHARACTER = r"[\p{L}\p{N}_" + "\U00010400]"
 # Matching the first capital before looking behind it rules out most positions cheaply.
 CASHTAG = rf"\$([A-Z]{{1,5}})(?!{WORD_CHARACTER})"
 BARE_TICKER = rf"([A-Z](?<!{WORD_CHARACTER}[A-Z])[A-Z]{{1,4}})(?!{WORD_CHARACTER})"
+_EITHER_FORM = rf"[$A-Z](?<!{WORD_CHARACTER}[A-Z])[A-Z]{{1,5}}(?!{WORD_CHARACTER})"
 
 _DECIMAL = r"\A *[+-]?([0-9]++\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
@@ -47,12 +48,19 @@ def parse_integer(text: Column) -> Column:
     return F.when(text.rlike(_INTEGER), text.try_cast("long"))
 
 
-def ticker_words(text: Column) -> Column:
-    """The ``cashtags`` of a text, without their ``$``, and its ``capitals``: all words that could be tickers."""
-    return F.struct(
-        F.regexp_extract_all(text, F.lit(CASHTAG)).alias("cashtags"),
-        F.regexp_extract_all(text, F.lit(BARE_TICKER)).alias("capitals"),
-    )
+def cashtags(text: Column) -> Column:
+    """Every cashtag of a text, without its ``$``."""
+    return F.regexp_extract_all(text, F.lit(CASHTAG))
+
+
+def bare_tickers(text: Column) -> Column:
+    """Every word of a text that could be a ticker, whether or not a ``$`` precedes it."""
+    return F.regexp_extract_all(text, F.lit(BARE_TICKER))
+
+
+def without_prose(text: Column) -> Column:
+    """A much shorter text with the same cashtags and bare tickers."""
+    return F.array_join(F.regexp_extract_all(text, F.lit(_EITHER_FORM), 0), " ")
 
 
 def clean_ticker(typed: Column) -> Column:

@@ -20,8 +20,8 @@ UNCONFIRMED = "unconfirmed"
 # that many standard deviations.
 _PACE_QUANTILE = 0.8
 _QUANTILE_IN_DEVIATIONS = 1.2816
-# A symbol's pace is blended with the market's as if the market added this many of its moves.
-_MARKET_WEIGHT = 5
+# A pace learned from about this few moves may be far too low, so it is widened by a share of the market's.
+_FEW_MOVES = 5
 # Prices move in ticks, so a move this small is never a surprise.
 _TICK_NOISE = 0.002
 
@@ -61,15 +61,15 @@ def learn_pace(moves: DataFrame) -> DataFrame:
     speed = F.percentile_approx(F.abs("move") / F.sqrt("elapsed"), _PACE_QUANTILE, 1000) / _QUANTILE_IN_DEVIATIONS
     own = moves.groupBy("symbol", "overnight").agg(speed.alias("own_pace"), F.count("*").alias("moves"))
     market = own.groupBy("overnight").agg(F.percentile_approx("own_pace", 0.5).alias("market_pace"))
-    trust = F.col("moves") / (F.col("moves") + _MARKET_WEIGHT)
-    pace = trust * F.col("own_pace") + (1 - trust) * F.col("market_pace")
+    doubt = _FEW_MOVES / (F.col("moves") + _FEW_MOVES)
+    pace = F.col("own_pace") + doubt * F.greatest("own_pace", "market_pace")
     return own.join(F.broadcast(market), "overnight").select("symbol", "overnight", pace.alias("pace"))
 
 
 def _moves(quotes: DataFrame) -> DataFrame:
     """Each quote's log ``move`` and the time it took: minutes within a day, else days."""
     days = F.datediff(date_of("quoted_at"), date_of("previous_at"))
-    minutes = F.timestamp_diff("SECOND", "previous_at", "quoted_at") / 60 + 1
+    minutes = (F.col("quoted_at") - F.col("previous_at")).cast("long") / 60 + 1
     return (
         quote_series(priced(quotes).select("quote_id", "symbol", "quoted_at", "price"))
         .rolling(_surroundings, before=3, after=3)

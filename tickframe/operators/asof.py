@@ -21,21 +21,15 @@ def asof_join(
     time has always held. The two sides are merged into one series instead of being joined, so the work is linear
     however many probes and states one key has.
     """
-    probe_columns = [column for column in probes.columns if column != key]
-    state_columns = [column for column in states.columns if column != key]
-    asked = probes.select(
-        key,
-        F.col(probe_order[0]).alias("_time"),
-        F.struct(*probe_order[1:]).alias("_probe_tie"),
-        F.struct(*probe_columns).alias("_probe"),
+    merged = _packed(states, key, state_order, "_state").unionByName(
+        _packed(probes, key, probe_order, "_probe"), allowMissingColumns=True
     )
-    known = states.select(
-        key,
-        F.col(state_order[0]).alias("_time"),
-        F.struct(*state_order[1:]).alias("_state_tie"),
-        F.struct(*state_columns).alias("_state"),
-    )
-    # States have no probe tie-break and nulls sort first, so they precede the probes of the same instant.
-    merged = Series.of(known.unionByName(asked, allowMissingColumns=True), [key], ["_time", "_probe_tie", "_state_tie"])
-    answered = merged.carry_forward("_answer", F.col("_state")).to_frame()
-    return answered.where(F.col("_probe").isNotNull()).select(key, "_probe.*", "_answer.*")
+    # Nulls sort first, so the states of an instant, which have no probe, precede its probes.
+    answered = Series.of(merged, [key], ["_time", "_probe", "_state"]).carry_forward("_answer", F.col("_state"))
+    return answered.to_frame().where(F.col("_probe").isNotNull()).select(key, "_probe.*", "_answer.*")
+
+
+def _packed(rows: DataFrame, key: str, order: Sequence[str], name: str) -> DataFrame:
+    """The key, the time, and all else as one struct that sorts by ``order``."""
+    whole_row = F.struct(*order, *rows.drop(key, *order).columns)
+    return rows.select(key, F.col(order[0]).alias("_time"), whole_row.alias(name))

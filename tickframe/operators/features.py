@@ -3,13 +3,15 @@
 The suffixes ``7d`` and ``30d`` count quotes, not days. They are days only if a symbol is polled once a day.
 """
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickframe.functions.numbers import percent_change
 from tickframe.functions.times import date_of
-from tickframe.operators.quotes import quote_series
+from tickframe.operators.quotes import newest_per_symbol, only_symbols, quote_order, quote_series
+from tickframe.operators.segments import is_small
 from tickframe.operators.series import Series, WindowColumns
+from tickframe.workspace import materialize
 
 SHORT_ROWS = 7
 LONG_ROWS = 30
@@ -28,6 +30,9 @@ FEATURE_COLUMNS = (
     "price_momentum_7d",
     "price_change",
 )
+TREND_COLUMNS = ("price", "ma_7d", "ma_30d", "price_momentum_7d", "volatility_7d")
+
+_SPARE_ROWS = 12
 
 
 def last_rows(window: WindowSpec, count: int) -> WindowSpec:
@@ -90,3 +95,33 @@ def feature_series(quotes: DataFrame) -> Series:
 def ml_features(quotes: DataFrame) -> DataFrame:
     """The published feature table: every input column and the features."""
     return feature_series(quotes).to_frame()
+
+
+def newest_features(quotes: DataFrame, count: int) -> DataFrame:
+    """The ``TREND_COLUMNS`` of feature rows that include each symbol's ``count`` newest.
+
+    Only the tail of each series is computed, however long its history. The few symbols whose tail holds too many
+    null prices to yield ``count`` rows are then computed in full.
+    """
+    order = quote_order(quotes)
+    columns = ["symbol", *order, "date", *TREND_COLUMNS]
+    if is_small(quotes):
+        return ml_features(quotes).select(*columns)
+    tail_rows = count + _SPARE_ROWS + LOOKBACK_ROWS
+    tails = Series.of_bounded_groups(newest_per_symbol(quotes, tail_rows), ["symbol"], order)
+    symbol = Window.partitionBy("symbol")
+    is_whole_series = F.max("position").over(symbol) < tail_rows
+    has_its_history = F.col("is_whole_series") | (F.col("position") <= tail_rows - LOOKBACK_ROWS)
+    is_settled = F.col("is_whole_series") | (F.count_if(has_all_features()).over(symbol) >= count)
+    computed = materialize(
+        with_features(tails)
+        .to_frame()
+        .withColumn("is_whole_series", is_whole_series)
+        .where(has_its_history)
+        .select(*columns, has_all_features().alias("is_feature_row"), is_settled.alias("is_settled"))
+    )
+    settled = computed.where("is_settled AND is_feature_row").select(*columns)
+    unsettled = computed.where("NOT is_settled")
+    if unsettled.isEmpty():
+        return settled
+    return settled.union(ml_features(only_symbols(quotes, unsettled)).select(*columns))

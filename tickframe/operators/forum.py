@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.functions.text import evaluated_once, json_value, ticker_words
+from tickframe.functions.text import bare_tickers, cashtags, evaluated_once, json_value, without_prose
 from tickframe.functions.times import from_epoch_seconds, hours
 from tickframe.operators.ranking import newest
 from tickframe.settings import ScanSettings
@@ -88,10 +88,10 @@ def parse_comments(threads: DataFrame) -> DataFrame:
     )
 
 
-def sightings(listings: DataFrame, threads: DataFrame, condense: Condenser = ticker_words) -> DataFrame:
+def sightings(listings: DataFrame, threads: DataFrame, condense: Condenser = without_prose) -> DataFrame:
     """One row per ``post`` on a listing page and per readable ``thread``, of tables or of streams.
 
-    Every text passes through ``condense`` first. By default only its ticker words remain, so no prose is shuffled.
+    Every text passes through ``condense`` first. By default only possible tickers remain, so no prose is shuffled.
     """
     posts = _post_sightings(listings, lambda title, body: condense(F.concat_ws(" ", title, body)))
     return posts.unionByName(_thread_sightings(threads, condense), allowMissingColumns=True)
@@ -122,19 +122,18 @@ def forum_messages(posts: DataFrame) -> DataFrame:
     return messages.select(*SCANNED_POST, "position", "created_at", "text")
 
 
-def extract_mentions(posts: DataFrame, skipped_words: DataFrame) -> DataFrame:
-    """One row per mention in posts whose messages are ticker words.
+def extract_mentions(messages: DataFrame, skipped_words: DataFrame) -> DataFrame:
+    """One row per mention in each message's ``text``, with ``ticker``, ``is_cashtag`` and the message's other columns.
 
     Every cashtag is a mention. A bare ticker is one per message, and only if it is not also a cashtag there.
     """
-    cashtags = F.col("text.cashtags")
-    mentioned = F.concat(cashtags, F.array_except("text.capitals", cashtags))
+    mentioned = F.concat("tagged", F.array_except(bare_tickers(F.col("text")), "tagged"))
     mentions = (
-        forum_messages(posts)
-        .withColumn("cashtag_count", F.size(cashtags))
+        messages.where(F.col("text") != "")
+        .withColumn("tagged", cashtags(F.col("text")))
         .select("*", F.posexplode(mentioned).alias("place", "ticker"))
-        .withColumn("is_cashtag", F.col("place") < F.col("cashtag_count"))
-        .drop("text", "place", "cashtag_count")
+        .withColumn("is_cashtag", F.col("place") < F.size("tagged"))
+        .drop("text", "place", "tagged")
     )
     return drop_ignored(mentions, skipped_words)
 
@@ -153,7 +152,7 @@ def message_mentions(mentions: DataFrame) -> DataFrame:
 
 def post_mentions(posts: DataFrame, skipped_words: DataFrame) -> DataFrame:
     """Count mentions per post and ticker, the post's comments included."""
-    mentions = extract_mentions(posts, skipped_words)
+    mentions = extract_mentions(forum_messages(posts), skipped_words)
     return mentions.groupBy(*POST, "ticker", "scan_at", "created_at").agg(
         F.count("*").alias("mentions"),
         F.count_if("is_cashtag").alias("cashtags"),
@@ -167,7 +166,7 @@ def scan_counts(pages: DataFrame, posts: DataFrame, skipped_words: DataFrame) ->
     landed = pages.groupBy(*key).agg(F.count_distinct("listing_id").alias("pages"))
     read = posts.groupBy(*key).agg(F.count("*").alias("posts"), F.sum(F.size("messages") - 1).alias("comments"))
     found = (
-        extract_mentions(posts, skipped_words)
+        extract_mentions(forum_messages(posts), skipped_words)
         .groupBy(*key)
         .agg(F.count("*").alias("mentions"), F.count_distinct("ticker").alias("tickers"))
     )

@@ -1,8 +1,5 @@
 """Iterative algorithms on an undirected graph whose edges are rows of ``src`` and ``dst``, each given once."""
 
-from collections.abc import Iterator
-from itertools import islice
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,11 +72,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
             nodes.selectExpr("node", "node AS dst", "0D", "true")
         )
     )
-    state = nodes.selectExpr("node", "1D AS score", "1D AS previous")
-    weights = _chebyshev_weights(damping)
+    state = nodes.selectExpr("node", "1D AS score", "double(NULL) AS previous", "double(NULL) AS boost")
     for _ in range(_MAX_CHECKPOINTS):
-        for weight in islice(weights, _STEPS_PER_CHECKPOINT):
-            state = _pagerank_step(state, links, damping, weight)
+        for _ in range(_STEPS_PER_CHECKPOINT):
+            state = _pagerank_step(state, links, damping)
         state = checkpoint(state)
         residual, node_count = state.agg(F.max(F.abs(F.col("updated") - F.col("previous"))), F.count("*")).first()
         if not node_count or residual <= tolerance * (1 - damping):
@@ -87,8 +83,11 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance} with a damping of {damping}.")
 
 
-def _pagerank_step(state: DataFrame, links: DataFrame, damping: float, weight: float) -> DataFrame:
-    """One plain update of scores that average 1, and its extrapolation from the scores before the last."""
+def _pagerank_step(state: DataFrame, links: DataFrame, damping: float) -> DataFrame:
+    """One plain update of scores that average 1, and its extrapolation from the scores before the last.
+
+    The Chebyshev ``boost`` is a column, not a literal, so that every step reuses the same generated code.
+    """
     return (
         state.join(links, "node")
         .groupBy("dst")
@@ -96,14 +95,13 @@ def _pagerank_step(state: DataFrame, links: DataFrame, damping: float, weight: f
             F.expr(f"1 - {damping}D + {damping}D * sum(score * share) AS updated"),
             F.expr("max(score) FILTER (WHERE is_loop) AS latest"),
             F.expr("max(previous) FILTER (WHERE is_loop) AS older"),
+            F.expr("max(boost) AS last_boost"),
+        )
+        .selectExpr(
+            "dst AS node",
+            "updated",
+            "latest AS previous",
+            f"coalesce(1 / (1 - {damping**2 / 4}D * last_boost), 2) AS boost",
+            "coalesce(older + boost * (updated - older), updated) AS score",
         )
-        .selectExpr("dst AS node", f"older + {weight}D * (updated - older) AS score", "latest AS previous", "updated")
     )
-
-
-def _chebyshev_weights(spectral_radius: float) -> Iterator[float]:
-    yield 1.0
-    weight = 2.0
-    while True:
-        weight = 1 / (1 - spectral_radius**2 * weight / 4)
-        yield weight

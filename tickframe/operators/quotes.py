@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tickframe.functions.numbers import percent_change, round_half_away
 from tickframe.functions.times import date_of, from_epoch_nanos, is_weekday, weekday_from_number, weekday_number
 from tickframe.operators.ranking import newest, top_k
+from tickframe.operators.segments import is_small
 from tickframe.operators.series import Series
+from tickframe.workspace import materialize
 
 DEFAULT_UNIVERSE = ("ZQVA", "KWOJ", "VXUQ", "JYQO", "QZEL")
 MEASURES = ("price", "volume", "open_price", "high", "low", "previous_close", "net_change")
@@ -34,10 +36,12 @@ def newest_per_symbol(quotes: DataFrame, count: int) -> DataFrame:
 def with_lead_in(quotes: DataFrame, since: Column, count: int) -> DataFrame:
     """The rows from the time ``since`` on, and the ``count`` rows of each symbol before them.
 
-    That is all a rolling calculation over the later rows needs, so older history is read but never shuffled.
+    That is all a rolling calculation over the later rows needs. Unless the input is small the result is stored,
+    so that measuring and cutting it don't search the older history again.
     """
     lead_in = newest_per_symbol(quotes.where(F.col("quoted_at") < since), count).drop("position")
-    return quotes.where(F.col("quoted_at") >= since).unionByName(lead_in)
+    rows = quotes.where(F.col("quoted_at") >= since).unionByName(lead_in)
+    return rows if is_small(quotes) else materialize(rows)
 
 
 def priced(quotes: DataFrame) -> DataFrame:

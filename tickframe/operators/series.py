@@ -39,6 +39,11 @@ class Series:
         cut = cut_large_groups(rows, keys, order)
         return cls(rows if cut is None else cut, tuple(keys), tuple(order), is_cut=cut is not None)
 
+    @classmethod
+    def of_bounded_groups(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
+        """A series that needs no measuring, because the caller has limited the size of its groups."""
+        return cls(rows, tuple(keys), tuple(order), is_cut=False)
+
     def to_frame(self) -> DataFrame:
         return self.rows.drop(SEGMENT, LAST_SEGMENT) if self.is_cut else self.rows
 

@@ -14,6 +14,7 @@ from tickframe.functions.times import date_of
 from tickframe.operators import responses as ops
 from tickframe.operators.quotes import price_anomalies
 from tickframe.sources import tables
+from tickframe.sources.inputs import Inputs
 from tickframe.sources.lake import Lake
 from tickframe.workspace import materialize, run_together
 
@@ -76,6 +77,14 @@ def ingested_quotes(lake: Lake) -> DataFrame:
     return zone.drop("quote_id", *tables.PROCESSED_QUOTES.partition_by)
 
 
+def all_quotes(inputs: Inputs, lake: Lake) -> DataFrame:
+    """The quote history and the quotes ingested into the lake since. The history is read in place, never copied."""
+    history = inputs.quotes()
+    if not lake.has(tables.PROCESSED_QUOTES):
+        return history
+    return history.unionByName(ingested_quotes(lake), allowMissingColumns=True).select(*history.columns, "response_id")
+
+
 def lineage(lake: Lake) -> DataFrame:
     """The files that hold each ingested quote in the processed and in the raw zone."""
     processed = lake.read(tables.PROCESSED_QUOTES, with_files=True)

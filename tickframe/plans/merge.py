@@ -54,6 +54,9 @@ def with_merge_actions(stats: DataFrame, quotes: DataFrame, is_new: Column) -> D
 
 def merge_features(lake: Lake, quotes: DataFrame, is_new: Column) -> None:
     """A new quote changes its own row and the 29 after it. Those that lose a feature are deleted."""
+    if not lake.has(ML_FEATURES_BY_DATE):
+        lake.append(ML_FEATURES_BY_DATE, features.ml_features(quotes))
+        return
     tails = _changed_tails(quotes.withColumn("is_new", is_new), first_changes(quotes, is_new), features.LOOKBACK_ROWS)
     recomputed = features.with_features(
         quote_series(tails),
@@ -77,9 +80,13 @@ def merge_volatility(lake: Lake, quotes: DataFrame, is_new: Column) -> None:
 
 def merge_signal_history(lake: Lake, changes: DataFrame, rules: SignalRules = SignalRules()) -> None:
     """Check the stored features again from ``first_changes`` on, adding new signals and withdrawing untrue ones."""
+    feature_rows = lake.read(ML_FEATURES_BY_DATE).select("symbol", "quoted_at", "quote_id", "date", *features.TREND_COLUMNS)
+    if not lake.has(SIGNAL_HISTORY):
+        lake.append(SIGNAL_HISTORY, signal_history(quote_series(feature_rows), rules))
+        return
     is_affected = F.col("quoted_at") >= F.col("since")
     columns = SIGNAL_HISTORY.schema.names
-    tails = _changed_tails(lake.read(ML_FEATURES_BY_DATE), changes, 1)
+    tails = _changed_tails(feature_rows, changes, 1)
     holding = signal_history(quote_series(tails), rules).where(is_affected).select(*columns, F.lit(True).alias("holds"))
     stored = lake.read(SIGNAL_HISTORY).join(changes, "symbol").where(is_affected)
     is_withdrawn = F.col("holds").isNull()

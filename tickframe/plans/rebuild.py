@@ -10,19 +10,27 @@ from tickframe.operators.daily import daily_stats, volatility_metrics
 from tickframe.operators.features import ml_features
 from tickframe.operators.reports import table_freshness
 from tickframe.sources.catalog import register_table
-from tickframe.sources.lake import Lake
+from tickframe.sources.lake import Lake, Table
 from tickframe.sources.tables import DAILY_STATS, FEATURE_LAYOUTS, ML_FEATURES, VOLATILITY_METRICS
 from tickframe.workspace import run_together
 
 ANALYTICS_TABLES = (DAILY_STATS.name, ML_FEATURES.name, VOLATILITY_METRICS.name)
 
 
+def feature_table(lake: Lake, layout: str | None = None) -> Table:
+    """The feature table in the given layout. By default a lake keeps the one that it has, and a new one goes by date.
+
+    ``symbol`` suits lookups of one symbol. ``date`` writes far fewer files and allows merges.
+    """
+    return FEATURE_LAYOUTS[layout or ("symbol" if lake.has_folders(ML_FEATURES, "symbol") else "date")]
+
+
 def rebuild_daily_stats(lake: Lake, quotes: DataFrame) -> dict[str, int]:
     return {"rows_written": lake.overwrite(DAILY_STATS, daily_stats(quotes)), "rows_read": quotes.count()}
 
 
-def rebuild_features(lake: Lake, quotes: DataFrame, layout: str) -> dict[str, int]:
-    return {"rows_written": lake.overwrite(FEATURE_LAYOUTS[layout], ml_features(quotes))}
+def rebuild_features(lake: Lake, quotes: DataFrame, layout: str | None) -> dict[str, int]:
+    return {"rows_written": lake.overwrite(feature_table(lake, layout), ml_features(quotes))}
 
 
 def rebuild_volatility(lake: Lake, quotes: DataFrame) -> dict[str, int]:
@@ -30,12 +38,11 @@ def rebuild_volatility(lake: Lake, quotes: DataFrame) -> dict[str, int]:
 
 
 def rebuild_analytics(
-    lake: Lake, quotes: DataFrame, tables: Sequence[str] = ANALYTICS_TABLES, feature_layout: str = "symbol"
+    lake: Lake, quotes: DataFrame, tables: Sequence[str] = ANALYTICS_TABLES, feature_layout: str | None = None
 ) -> None:
     """Overwrite the named tables side by side, and record how each one ended.
 
-    A table that fails doesn't stop the others; its error is raised once they are done. ``feature_layout`` is
-    ``symbol``, which suits lookups of one symbol, or ``date``, which writes far fewer files and allows merges.
+    A table that fails doesn't stop the others; its error is raised once they are done.
     """
     rebuilds = {
         DAILY_STATS.name: partial(rebuild_daily_stats, lake, quotes),
@@ -59,12 +66,10 @@ def describe_analytics(lake: Lake) -> DataFrame:
     return table_freshness({table.name: lake.read(table) for table in (DAILY_STATS, ML_FEATURES, VOLATILITY_METRICS)})
 
 
-def register_analytics(
-    lake: Lake, database: str = "analytics", feature_layout: str = "symbol", repoint: bool = False
-) -> DataFrame:
+def register_analytics(lake: Lake, database: str = "analytics", repoint: bool = False) -> DataFrame:
     """Register the three stored tables in the catalog, and count what SQL users see in each partition."""
     counts = []
-    for table in (DAILY_STATS, FEATURE_LAYOUTS[feature_layout], VOLATILITY_METRICS):
+    for table in (DAILY_STATS, feature_table(lake), VOLATILITY_METRICS):
         visible = lake.spark.table(register_table(lake, table, database, repoint))
         (partition,) = table.partition_by
         per_partition = visible.groupBy(partition).count()

@@ -10,24 +10,18 @@ from tickframe.operators.quotes import only_symbols
 from tickframe.operators.responses import ingest_by_symbol
 from tickframe.plans.alerts import publish_digest
 from tickframe.plans.forum import grow_watchlist, run_scans
-from tickframe.plans.ingest import ingest_quotes, ingested_quotes
+from tickframe.plans.ingest import all_quotes, ingest_quotes
 from tickframe.plans.rebuild import rebuild_analytics
 from tickframe.settings import DigestSettings, ScanSettings, SignalRules
 from tickframe.sources.inputs import Inputs
 from tickframe.sources.lake import Lake
 from tickframe.sources.scans import Scans
 from tickframe.sources.symbol_lists import list_path, load_symbol_list
-from tickframe.sources.tables import DIGEST
+from tickframe.sources.tables import DAILY_STATS, DIGEST, ML_FEATURES
 from tickframe.workspace import run_together
 
 
-def all_quotes(inputs: Inputs, lake: Lake) -> DataFrame:
-    """The quote history and the quotes ingested into the lake since. The history is read in place, never copied."""
-    history = inputs.quotes()
-    return history.unionByName(ingested_quotes(lake), allowMissingColumns=True).select(*history.columns, "response_id")
-
-
-def collect_and_analyze(inputs: Inputs, lake: Lake, feature_layout: str = "date") -> bool:
+def collect_and_analyze(inputs: Inputs, lake: Lake, feature_layout: str | None = None) -> bool:
     """Ingest the landed responses and, if any is accepted, rebuild the analytics tables. Returns whether it was."""
     if not ingest_quotes(lake, inputs.responses()).accepted:
         lake.record("collect_and_analyze", status="stopped", reason="no response was accepted")
@@ -36,11 +30,13 @@ def collect_and_analyze(inputs: Inputs, lake: Lake, feature_layout: str = "date"
     return True
 
 
-def refresh_digest_inputs(inputs: Inputs, lake: Lake, quotes: DataFrame, feature_layout: str, scan: ScanSettings) -> None:
-    """Rebuild the analytics tables from ``quotes`` and, beside that, run all landed forum scans."""
+def prepare_digest(
+    inputs: Inputs, lake: Lake, feature_layout: str | None = None, scan: ScanSettings = ScanSettings()
+) -> None:
+    """Build what a digest reads: the daily statistics and features, and beside them all landed forum scans."""
     run_together(
         lake.spark,
-        partial(rebuild_analytics, lake, quotes, feature_layout=feature_layout),
+        partial(rebuild_analytics, lake, all_quotes(inputs, lake), [DAILY_STATS.name, ML_FEATURES.name], feature_layout),
         partial(run_scans, lake, Scans.of(inputs, scan), inputs.watchlist()),
     )
 
@@ -49,7 +45,7 @@ def end_of_day(
     inputs: Inputs,
     lake: Lake,
     day: date | None = None,
-    feature_layout: str = "date",
+    feature_layout: str | None = None,
     scan: ScanSettings = ScanSettings(),
     digest: DigestSettings = DigestSettings(),
     rules: SignalRules = SignalRules(),
@@ -62,7 +58,11 @@ def end_of_day(
     if not ingested.accepted:
         lake.record("end_of_day", status="stopped", reason="no response was accepted")
         return lake.read(DIGEST).drop("date").limit(0)
-    refresh_digest_inputs(inputs, lake, all_quotes(inputs, lake), feature_layout, scan)
+    run_together(
+        lake.spark,
+        partial(rebuild_analytics, lake, all_quotes(inputs, lake), feature_layout=feature_layout),
+        partial(run_scans, lake, Scans.of(inputs, scan), inputs.watchlist()),
+    )
     published = publish_digest(lake, day, digest, rules)
     sections = dict(published.groupBy("section").count().collect())
     lake.record("end_of_day", status="succeeded", accepted=ingested.accepted, **sections)

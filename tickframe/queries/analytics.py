@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tickframe.functions.times import time_literal
 from tickframe.operators.features import FEATURE_COLUMNS
 from tickframe.plans import merge
+from tickframe.plans.ingest import all_quotes
 from tickframe.plans.rebuild import ANALYTICS_TABLES, describe_analytics, rebuild_analytics, register_analytics
 from tickframe.sources.inputs import Inputs
 from tickframe.sources.lake import Lake, Table
@@ -18,6 +19,13 @@ SECOND_LOAD_START = datetime(2025, 3, 21, 12)
 
 _PUBLISHED_FEATURES = ("quote_id", "symbol", "quoted_at", "price", "volume", *FEATURE_COLUMNS)
 
+
+def _open(spark: SparkSession, data_dir: str, output_root: str | None) -> tuple[Lake, DataFrame]:
+    """The lake, and the input quotes together with any that were ingested into it."""
+    lake = Lake.open(spark, output_root)
+    return lake, all_quotes(Inputs(spark, data_dir), lake)
+
+
 DAILY_STATS_SQL = """
 SELECT symbol, quoted_at::DATE AS date, avg(price) AS avg_price, min(price) AS min_price, max(price) AS max_price,
     stddev_samp(price) AS volatility, sum(volume)::BIGINT AS total_volume, count(*) AS data_points,
@@ -28,8 +36,8 @@ FROM stock_quotes GROUP BY symbol, date
 
 def daily_stats_job(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Rebuild the table of price and volume statistics per symbol and day."""
-    lake = Lake.open(spark, output_root)
-    rebuild_analytics(lake, Inputs(spark, data_dir).quotes(), [DAILY_STATS.name])
+    lake, quotes = _open(spark, data_dir, output_root)
+    rebuild_analytics(lake, quotes, [DAILY_STATS.name])
     return lake.read(DAILY_STATS)
 
 
@@ -54,8 +62,8 @@ def ml_features_job(
     spark: SparkSession, data_dir: str, output_root: str | None = None, feature_layout: str = "symbol"
 ) -> DataFrame:
     """Rebuild the feature table: lags, moving averages, rolling volatility and momentum per quote."""
-    lake = Lake.open(spark, output_root)
-    rebuild_analytics(lake, Inputs(spark, data_dir).quotes(), [ML_FEATURES.name], feature_layout)
+    lake, quotes = _open(spark, data_dir, output_root)
+    rebuild_analytics(lake, quotes, [ML_FEATURES.name], feature_layout)
     return lake.read(ML_FEATURES).select(*_PUBLISHED_FEATURES)
 
 
@@ -83,8 +91,8 @@ FROM (
 
 def volatility_metrics_job(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Rebuild the table of daily volatility, trading range and activity, with a rank per date."""
-    lake = Lake.open(spark, output_root)
-    rebuild_analytics(lake, Inputs(spark, data_dir).quotes(), [VOLATILITY_METRICS.name])
+    lake, quotes = _open(spark, data_dir, output_root)
+    rebuild_analytics(lake, quotes, [VOLATILITY_METRICS.name])
     return lake.read(VOLATILITY_METRICS)
 
 
@@ -105,11 +113,11 @@ def analytics_refresh_job(
     data_dir: str,
     output_root: str | None = None,
     tables: Sequence[str] = ANALYTICS_TABLES,
-    feature_layout: str = "symbol",
+    feature_layout: str | None = None,
 ) -> DataFrame:
     """Rebuild the analytics tables, all or only those named, and report how large and fresh each stored one is."""
-    lake = Lake.open(spark, output_root)
-    rebuild_analytics(lake, Inputs(spark, data_dir).quotes(), tables, feature_layout)
+    lake, quotes = _open(spark, data_dir, output_root)
+    rebuild_analytics(lake, quotes, tables, feature_layout)
     return describe_analytics(lake)
 
 
@@ -127,9 +135,9 @@ def catalog_register_job(
     feature_layout: str = "symbol",
 ) -> DataFrame:
     """Rebuild the analytics tables, point the database's external tables at them and count the visible rows."""
-    lake = Lake.open(spark, output_root)
-    rebuild_analytics(lake, Inputs(spark, data_dir).quotes(), feature_layout=feature_layout)
-    return register_analytics(lake, database, feature_layout, repoint=True)
+    lake, quotes = _open(spark, data_dir, output_root)
+    rebuild_analytics(lake, quotes, feature_layout=feature_layout)
+    return register_analytics(lake, database, repoint=True)
 
 
 def _processed_since(since: datetime) -> Column:
@@ -160,8 +168,8 @@ def daily_stats_upsert(
     spark: SparkSession, data_dir: str, output_root: str | None = None, since: datetime = SECOND_LOAD_START
 ) -> DataFrame:
     """Merge the quotes processed from ``since`` on into the stored daily statistics, and say what each row became."""
-    quotes = Inputs(spark, data_dir).quotes()
-    stats = _bring_up_to_date(Lake.open(spark, output_root), DAILY_STATS, merge.merge_daily_stats, quotes, since)
+    lake, quotes = _open(spark, data_dir, output_root)
+    stats = _bring_up_to_date(lake, DAILY_STATS, merge.merge_daily_stats, quotes, since)
     return merge.with_merge_actions(stats, quotes, _processed_since(since))
 
 
@@ -169,8 +177,8 @@ def ml_features_upsert(
     spark: SparkSession, data_dir: str, output_root: str | None = None, since: datetime = SECOND_LOAD_START
 ) -> DataFrame:
     """Merge the quotes processed from ``since`` on into the stored features, which must be laid out by date."""
-    quotes = Inputs(spark, data_dir).quotes()
-    features = _bring_up_to_date(Lake.open(spark, output_root), ML_FEATURES, merge.merge_features, quotes, since)
+    lake, quotes = _open(spark, data_dir, output_root)
+    features = _bring_up_to_date(lake, ML_FEATURES, merge.merge_features, quotes, since)
     return features.select(*_PUBLISHED_FEATURES)
 
 
@@ -178,5 +186,5 @@ def volatility_upsert(
     spark: SparkSession, data_dir: str, output_root: str | None = None, since: datetime = SECOND_LOAD_START
 ) -> DataFrame:
     """Merge the quotes processed from ``since`` on into the stored volatility table and its ranks."""
-    quotes = Inputs(spark, data_dir).quotes()
-    return _bring_up_to_date(Lake.open(spark, output_root), VOLATILITY_METRICS, merge.merge_volatility, quotes, since)
+    lake, quotes = _open(spark, data_dir, output_root)
+    return _bring_up_to_date(lake, VOLATILITY_METRICS, merge.merge_volatility, quotes, since)

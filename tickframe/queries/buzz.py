@@ -33,8 +33,9 @@ def trending_with_signals(spark: SparkSession, data_dir: str, lake_root: str | N
     inputs = Inputs(spark, data_dir)
     totals = materialize(trending_totals(Scans.of(inputs).only().by_community()))
     discussed = open_analytics(spark, data_dir, lake_root).of_symbols(totals.selectExpr("ticker AS symbol"))
+    signals = buy_signals(discussed.newest_features(2))
     return buzz.trending_with_signals(
-        totals, buy_signals(discussed.features()), discussed.daily_stats(), discussed.volatility(), inputs.watchlist()
+        totals, signals, discussed.daily_stats(), discussed.newest_volatility(), inputs.watchlist()
     )
 
 

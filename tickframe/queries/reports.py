@@ -76,7 +76,7 @@ def symbol_feature_history(
 ) -> DataFrame:
     """List the newest feature rows of one ``symbol``, or by default of each watched symbol."""
     chosen = open_analytics(spark, data_dir, lake_root).of_symbols(symbol or Inputs(spark, data_dir).watchlist())
-    return reports.symbol_feature_history(chosen.features(), count)
+    return reports.symbol_feature_history(chosen.newest_features(count), count)
 
 
 MOMENTUM_TREND_SQL = f"""
@@ -125,7 +125,8 @@ def symbol_detail(spark: SparkSession, data_dir: str, lake_root: str | None = No
     """Give each watched symbol's detail card, from its newest row in all three analytics tables."""
     watchlist = Inputs(spark, data_dir).watchlist()
     watched = open_analytics(spark, data_dir, lake_root).of_symbols(watchlist)
-    return reports.symbol_detail(watchlist, watched.daily_stats(), watched.features(), watched.volatility())
+    tables = watched.daily_stats(), watched.newest_features(1), watched.newest_volatility()
+    return reports.symbol_detail(watchlist, *tables)
 
 
 PORTFOLIO_OVERVIEW_SQL = f"""
@@ -149,9 +150,8 @@ def portfolio_overview(
     """Show each watched symbol's latest price, volume, momentum, trend and risk label."""
     watchlist = Inputs(spark, data_dir).watchlist()
     watched = open_analytics(spark, data_dir, lake_root).of_symbols(watchlist)
-    return reports.portfolio_overview(
-        watchlist, watched.daily_stats(), watched.features(), watched.volatility(), low_risk_below, medium_risk_below
-    )
+    tables = watched.daily_stats(), watched.newest_features(1), watched.newest_volatility()
+    return reports.portfolio_overview(watchlist, *tables, low_risk_below, medium_risk_below)
 
 
 NEWEST_ROWS_SQL = f"""

@@ -43,7 +43,7 @@ def daily_digest_job(
     rules: SignalRules = SignalRules(),
     scan: ScanSettings = ScanSettings(),
     rebuild: bool = True,
-    feature_layout: str = "date",
+    feature_layout: str | None = None,
 ) -> DataFrame:
     """Assemble and store a day's digest: buy signals, price movers, trending tickers and watchlist additions.
 
@@ -51,7 +51,7 @@ def daily_digest_job(
     """
     inputs, lake = Inputs(spark, data_dir), Lake.open(spark, output_root)
     if rebuild:
-        scheduled.refresh_digest_inputs(inputs, lake, inputs.quotes(), feature_layout, scan)
+        scheduled.prepare_digest(inputs, lake, feature_layout, scan)
     return publish_digest(lake, day, digest, rules)
 
 
@@ -78,7 +78,7 @@ WHERE EXISTS (FROM ingested)
 
 
 def collect_and_analyze_job(
-    spark: SparkSession, data_dir: str, output_root: str | None = None, feature_layout: str = "date"
+    spark: SparkSession, data_dir: str, output_root: str | None = None, feature_layout: str | None = None
 ) -> DataFrame:
     """Ingest the newly landed quotes, then rebuild the analytics tables over old and new quotes together."""
     lake = Lake.open(spark, output_root)
@@ -98,7 +98,7 @@ def end_of_day_job(
     digest: DigestSettings = DigestSettings(),
     rules: SignalRules = SignalRules(),
     scan: ScanSettings = ScanSettings(),
-    feature_layout: str = "date",
+    feature_layout: str | None = None,
 ) -> DataFrame:
     """The full evening run: ingest, rebuild the analytics, detect signals and assemble the digest."""
     inputs, lake = Inputs(spark, data_dir), Lake.open(spark, output_root)

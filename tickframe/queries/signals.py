@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.operators import backtest, signals
 from tickframe.plans.alerts import publish_signals
+from tickframe.plans.ingest import all_quotes
 from tickframe.plans.rebuild import rebuild_analytics
 from tickframe.queries.analytics import FEATURES_SQL
 from tickframe.settings import SignalRules
@@ -47,12 +48,12 @@ def buy_signal_job(
     output_root: str | None = None,
     rules: SignalRules = SignalRules(),
     rebuild: bool = True,
-    feature_layout: str = "date",
+    feature_layout: str | None = None,
 ) -> DataFrame:
     """Detect and store the active buy signals. Without ``rebuild`` it uses the features that the lake already has."""
     lake = Lake.open(spark, output_root)
     if rebuild:
-        rebuild_analytics(lake, Inputs(spark, data_dir).quotes(), [ML_FEATURES.name], feature_layout)
+        rebuild_analytics(lake, all_quotes(Inputs(spark, data_dir), lake), [ML_FEATURES.name], feature_layout)
     return publish_signals(lake, rules)
 
 
@@ -72,7 +73,7 @@ def signal_summary(
     spark: SparkSession, data_dir: str, lake_root: str | None = None, rules: SignalRules = SignalRules()
 ) -> DataFrame:
     """Give the content of the signal alert: each active signal in words, with the overall counts."""
-    active = signals.buy_signals(open_analytics(spark, data_dir, lake_root).features(), rules)
+    active = signals.buy_signals(open_analytics(spark, data_dir, lake_root).newest_features(2), rules)
     return signals.signal_summary(materialize(active), rules)
 
 
@@ -104,7 +105,7 @@ WHERE (rules -> rule -> 'enabled')::VARCHAR = 'true'
 
 def signals_by_profile(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Detect the active buy signals under every saved set of rule switches and thresholds."""
-    features = open_analytics(spark, data_dir, lake_root).features()
+    features = open_analytics(spark, data_dir, lake_root).newest_features(2)
     return signals.signals_by_profile(features, Inputs(spark, data_dir).signal_settings())
 
 

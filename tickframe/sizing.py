@@ -4,6 +4,6 @@ from pyspark.sql import DataFrame
 
 
 def source_bytes(rows: DataFrame) -> int:
-    """The total size of the files and tables that ``rows`` reads. A source of unknown size counts as huge."""
+    """The size of the largest file set or table that ``rows`` reads. A source of unknown size counts as huge."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+    return max(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))

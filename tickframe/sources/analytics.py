@@ -12,10 +12,11 @@ from typing import NamedTuple, Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.functions.times import start_of
+from tickframe.functions.times import date_of, start_of
 from tickframe.operators.daily import daily_stats, daily_volatility
-from tickframe.operators.features import feature_series
+from tickframe.operators.features import feature_series, newest_features
 from tickframe.operators.quotes import only_symbols, quote_series, with_lead_in
+from tickframe.operators.segments import is_small
 from tickframe.operators.series import Series
 from tickframe.sources.inputs import Inputs
 from tickframe.sources.lake import Lake
@@ -54,6 +55,12 @@ class Analytics(Protocol):
     def features(self) -> DataFrame:
         """The feature rows."""
 
+    def newest_volatility(self) -> DataFrame:
+        """Volatility rows of which only each symbol's newest is sure to be complete."""
+
+    def newest_features(self, count: int) -> DataFrame:
+        """Feature rows that include each symbol's ``count`` newest, with at least the columns that describe a trend."""
+
     def feature_series(self) -> Series:
         """The feature rows, for calculations over their neighbors."""
 
@@ -82,6 +89,15 @@ class ComputedAnalytics:
     def features(self) -> DataFrame:
         return self.feature_series().to_frame()
 
+    def newest_volatility(self) -> DataFrame:
+        if is_small(self.quotes):
+            return self.volatility()
+        last_days = self.quotes.groupBy("symbol").agg(F.max(date_of("quoted_at")).alias("last_day"))
+        return daily_volatility(with_lead_in(self.quotes.join(last_days, "symbol"), start_of(F.col("last_day")), 1))
+
+    def newest_features(self, count: int) -> DataFrame:
+        return newest_features(self.quotes, count)
+
     def feature_series(self) -> Series:
         return feature_series(self.quotes)
 
@@ -110,6 +126,12 @@ class StoredAnalytics:
     def features(self) -> DataFrame:
         return self._narrowed(self.lake.read(ML_FEATURES), None)
 
+    def newest_volatility(self) -> DataFrame:
+        return self.volatility()
+
+    def newest_features(self, count: int) -> DataFrame:
+        return self.features()
+
     def feature_series(self) -> Series:
         return quote_series(self.features())
 

@@ -1,5 +1,7 @@
 """Exposing lake tables to SQL users as external tables."""
 
+import json
+
 from pyspark.sql import SparkSession
 
 from tickframe import filesystem
@@ -9,7 +11,7 @@ from tickframe.sources.lake import Lake, Table
 def register_table(lake: Lake, table: Table, database: str, repoint: bool = False) -> str:
     """Create the database and the external table if they are absent, sync its partitions and return its name.
 
-    A table of that name with another location is an error, unless it is external and ``repoint`` is set.
+    A table of that name with another location or layout is an error, unless it is external and ``repoint`` is set.
     Its files are never touched.
     """
     spark = lake.spark
@@ -17,9 +19,9 @@ def register_table(lake: Lake, table: Table, database: str, repoint: bool = Fals
     location = filesystem.qualified(spark, lake.path(table))
     database_folder = filesystem.qualified(spark, filesystem.join(lake.root, "databases", database))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION {_literal(database_folder)}")
-    if spark.catalog.tableExists(name) and _location_of(spark, name) != location:
+    if spark.catalog.tableExists(name) and _definition_of(spark, name) != (location, table.partition_by):
         if not repoint or spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} already exists and does not point to {location}.")
+            raise ValueError(f"{name} already exists and does not match the files in {location}.")
         spark.sql(f"DROP TABLE {name}")
     partitioning = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
     spark.sql(
@@ -32,8 +34,9 @@ def register_table(lake: Lake, table: Table, database: str, repoint: bool = Fals
     return name
 
 
-def _location_of(spark: SparkSession, name: str) -> str:
-    return spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first().data_type
+def _definition_of(spark: SparkSession, name: str) -> tuple[str | None, tuple[str, ...]]:
+    described = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
+    return described.get("location"), tuple(described.get("partition_columns", ()))
 
 
 def _quoted(identifier: str) -> str:

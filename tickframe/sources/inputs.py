@@ -10,7 +10,7 @@ from tickframe import filesystem
 from tickframe.sizing import source_bytes
 from tickframe.sources import schemas
 
-_FEW_SPLITS_BYTES = 32 * 2**20
+_FEW_SPLITS_BYTES = 16 * 2**20
 
 # Capitalized words that look like tickers but rarely mean one, for inputs without a stop_words table.
 # By line: short words, emphasis, job titles, finance, places, forum slang, trading talk.

@@ -64,6 +64,10 @@ class Lake:
     def has(self, table: Table) -> bool:
         return filesystem.exists(self.spark, self.path(table))
 
+    def has_folders(self, table: Table, column: str) -> bool:
+        """Whether the stored table is partitioned first by ``column``, which may be a glob."""
+        return filesystem.has_match(self.spark, filesystem.join(self.path(table), f"{column}=*"))
+
     def is_complete(self, table: Table) -> bool:
         """Whether a write of the table has ever finished. A first write that failed leaves only the folder."""
         return filesystem.exists(self.spark, filesystem.join(self.path(table), "_SUCCESS"))
@@ -107,7 +111,8 @@ class Lake:
     def replace_partitions(self, table: Table, rows: DataFrame, also_clear: Collection = ()) -> None:
         """Replace the partitions that ``rows`` fall into, empty those others in ``also_clear`` and leave the rest."""
         (column,) = table.partition_by
-        self._require_layout(table, column)
+        if self.has_folders(table, "*") and not self.has_folders(table, column):
+            raise ValueError(f"{self.path(table)} is not partitioned by {column}; rebuild it in that layout first.")
         written = Observation()
         observed = _arranged(table, rows).observe(written, F.collect_set(column).alias("values"))
         self._save(table, observed, "overwrite", partitionOverwriteMode="dynamic")
@@ -147,13 +152,6 @@ class Lake:
         with default_setting(rows.sparkSession, _MIN_TASK_BYTES, "16k"):
             writer.save(self.path(table), table.format, mode)
 
-    def _require_layout(self, table: Table, column: str) -> None:
-        def has_folders(pattern: str) -> bool:
-            return filesystem.has_match(self.spark, filesystem.join(self.path(table), pattern))
-
-        if not has_folders(f"{column}=*") and has_folders("*=*"):
-            raise ValueError(f"{self.path(table)} is not partitioned by {column}; rebuild it in that layout first.")
-
 
 def partition_values(rows: DataFrame, column: str) -> set:
     """The distinct values of a date or bucket column, whose number doesn't grow with the number of rows."""

@@ -44,7 +44,7 @@ class Scans:
         return replace(self, listings=listings, threads=threads)
 
     def posts(self) -> DataFrame:
-        """Each scan's recent posts, with the ticker words of their messages."""
+        """Each scan's recent posts, with their messages reduced to possible tickers."""
         return forum.recent_posts(forum.sightings(self.listings, self.threads), self.settings.lookback_hours)
 
     def posts_with_text(self) -> DataFrame:
@@ -54,7 +54,7 @@ class Scans:
 
     def mentions(self) -> DataFrame:
         """One row per mention. A post that several scans saw counts in each."""
-        return forum.extract_mentions(self.posts(), self.skipped_words)
+        return forum.extract_mentions(forum.forum_messages(self.posts()), self.skipped_words)
 
     def by_community(self) -> DataFrame:
         return mentions_by_community(self.mentions())

@@ -20,13 +20,12 @@ from tickframe.sources.tables import BY_DATE, POST_MENTIONS, SCAN_COUNTS, TRENDI
 from tickframe.streaming.runner import start_stream, stream_folder
 from tickframe.workspace import materialize
 
-_WORDS = "struct<cashtags: array<string>, capitals: array<string>>"
-_SIGHTING = f"""
+_SIGHTING = """
     scan_at timestamp_ntz, community string, post_id string, listing_id bigint,
     post struct<
-        fetched_at: timestamp_ntz, listing_id: bigint, earliness: int, created_at: timestamp_ntz, content: {_WORDS}
+        fetched_at: timestamp_ntz, listing_id: bigint, earliness: int, created_at: timestamp_ntz, content: string
     >,
-    thread struct<fetched_at: timestamp_ntz, fetch_id: bigint, comments: array<{_WORDS}>>,
+    thread struct<fetched_at: timestamp_ntz, fetch_id: bigint, comments: array<string>>,
     date date
 """
 _SCAN_SIGHTINGS = Table(f"{stream_folder('scan_counts')}/sightings", _SIGHTING, BY_DATE)
