@@ -33,10 +33,8 @@ def parse_quotes(responses: DataFrame) -> DataFrame:
     An absent measure is 0 and an unreadable one null. Symbol and time are those of the request, never the body's.
     """
     document, quote = F.col("_document"), F.col("_quote")
-    measures = {}
-    for name, key in MEASURE_KEYS.items():
-        text = F.when(F.map_contains_key(quote, key), quote[key]).otherwise("0")
-        measures[name] = parse_integer(text) if name == "volume" else parse_decimal(text)
+    texts = {name: F.when(F.array_contains("_keys", key), quote[key]).otherwise("0") for name, key in MEASURE_KEYS.items()}
+    measures = {name: (parse_integer if name == "volume" else parse_decimal)(F.col(name)) for name in texts}
     payload_error = (
         F.when(document.isNull(), "bad_response")
         .when(F.map_contains_key(document, ERROR_KEY), "api_error")
@@ -47,9 +45,11 @@ def parse_quotes(responses: DataFrame) -> DataFrame:
     return (
         responses.withColumn("_document", json_value("body", "", "map<string, variant>"))
         .withColumn("_quote", F.try_variant_get(document[QUOTE_KEY], "$", "map<string, string>"))
+        .withColumn("_keys", F.map_keys(quote))
+        .withColumns(texts)
         .withColumns({**measures, "change_percent": F.coalesce(quote[CHANGE_PERCENT_KEY], F.lit("0%"))})
         .withColumns({"quoted_at": F.col("fetched_at"), "payload_error": payload_error})
-        .drop("_document", "_quote")
+        .drop("_document", "_quote", "_keys")
     )
 
 
