@@ -6,7 +6,17 @@ from datetime import datetime, timedelta
 
 from tests.building import listing, post, quote, quote_body, response, thread
 
-SYMBOL_SIZES = {"ZQVA": 330, "KWOJ": 150, "VXUQ/W": 90, "0093107": 70, "JYQO": 60, "FLAT": 50, "A=B %": 30, "TINY": 8}
+SYMBOL_SIZES = {
+    "ZQVA": 330,
+    "KWOJ": 150,
+    "VXUQ/W": 90,
+    "0093107": 70,
+    "JYQO": 60,
+    "FLAT": 50,
+    "A=B %": 30,
+    "": 15,
+    "TINY": 8,
+}
 TICKERS = ["ZQVA", "KWOJ", "JYQO", "FLAT", "NEWA", "NEWB", "NEWC", "YOLO", "SKIP"]
 BROKEN_BODIES = [None, "", "<html>$ZQVA</html>", "[]", "{}", '{"error": 429}', '{"data": {"children": [{"data"', "7"]
 
@@ -80,11 +90,16 @@ def _responses(rng: random.Random) -> list[dict]:
 
 
 def _text(rng: random.Random) -> str:
-    shapes = ["{}", "{}", "${}", "${}", "(${})", "{}.B", "x${}", "{}2", "_{}_", "é{}", "買{}", "𝐀{}", "🚀{}", "{}\n", "${}é"]
+    shapes = ["{}", "{}", "${}", "${}", "(${})", "{}.B", "x${}", "{}2", "_{}_", "{}\n"]
+    shapes += ["é{}", "買{}", "𝐀{}", "🚀{}", "${}é"]
     words = [rng.choice(shapes).format(rng.choice(TICKERS)) for _ in range(rng.randrange(4))]
     return " ".join(words + rng.sample(["$A", "$F", "F", "TOOLONG", "$kwoj", "WOW", "the", "a", "ok", "up"], 1))
 
 
+def _clock_error(rng: random.Random) -> timedelta:
+    return timedelta(days=rng.choice([0] * 6 + [1]), microseconds=rng.choice([0, 250_000]))
+
+
 def _forum(rng: random.Random) -> tuple[list[dict], list[dict]]:
     scans = [datetime(2025, 3, day, hour) for day in (8, 9, 12, 13, 14, 18) for hour in (4, 22)]
     created = {f"p{number}": rng.choice(scans) - timedelta(hours=rng.choice([-1, 1.5, 4, 24])) for number in range(50)}
@@ -95,8 +110,7 @@ def _forum(rng: random.Random) -> tuple[list[dict], list[dict]]:
             for _ in range(2):
                 source = {"community": community, "fetched_at": scan_at + timedelta(minutes=rng.randrange(2))}
                 names = rng.choices(seen, k=4) if seen else []
-                shifts = [timedelta(days=rng.choice([0] * 6 + [1]), microseconds=rng.choice([0, 250_000])) for _ in names]
-                posts = [post(name, _text(rng), _text(rng), created[name] - shift) for name, shift in zip(names, shifts)]
+                posts = [post(name, _text(rng), _text(rng), created[name] - _clock_error(rng)) for name in names]
                 posts += [{"id": None, "created_utc": 1}, {"id": "timeless", "title": "$ZQVA"}]
                 listings.append(listing(len(listings), posts, scan_at, **source))
                 if rng.random() < 0.1 or scan_at == datetime(2025, 3, 13, 22):

@@ -32,7 +32,8 @@ def group_limit(spark: SparkSession, rows: int) -> Iterator[None]:
 
 def _arrow_table(rows: Sequence[Mapping | tuple], ddl: str) -> pa.Table:
     schema = to_arrow_schema(StructType.fromDDL(ddl))
-    return pa.Table.from_pylist([row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows], schema)
+    named = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, schema)
 
 
 def frame(spark: SparkSession, rows: Sequence[Mapping | tuple], schema: str) -> DataFrame:
@@ -76,7 +77,8 @@ def response(response_id: int, body: str | None, symbol: str = "ZQVA", **fields)
 
 
 def post(post_id: str, title: str, selftext: str | None = "", created_at: datetime = SCAN) -> dict:
-    return {"id": post_id, "title": title, "selftext": selftext, "created_utc": created_at.replace(tzinfo=UTC).timestamp()}
+    epoch_seconds = created_at.replace(tzinfo=UTC).timestamp()
+    return {"id": post_id, "title": title, "selftext": selftext, "created_utc": epoch_seconds}
 
 
 def _page(entries: Sequence[dict]) -> dict:

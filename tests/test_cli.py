@@ -25,7 +25,7 @@ def test_options_are_parsed_by_their_types_and_gathered_into_settings():
 
 
 def test_a_command_saves_its_result(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    monkeypatch.setattr(cli, "build_session", lambda conf: spark)
     data_dir = land(tmp_path, stock_quotes=quote_run("ZQVA", [10, 12]))
     cli.main(["daily_stats_job", data_dir, "--output-root", str(tmp_path / "lake"), "--save", str(tmp_path / "out")])
     assert pq.read_table(tmp_path / "out")["avg_price"].to_pylist() == [11]

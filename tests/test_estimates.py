@@ -21,7 +21,9 @@ MENTIONS = "community string, created_at timestamp_ntz, ticker string, mentions
 def test_move_quantiles_are_real_moves_close_to_their_rank(spark):
     rng = random.Random(1)
     prices = {day: sorted(rng.lognormvariate(4.6, 0.1) for _ in range(size)) for day, size in enumerate([30_000, 7, 1])}
-    rows = [quote(0, "A", MONDAY + timedelta(day), price, previous_close=100) for day in prices for price in prices[day]]
+    rows = [
+        quote(0, "A", MONDAY + timedelta(day), price, previous_close=100) for day in prices for price in prices[day]
+    ]
     rows += [quote(0, "A", MONDAY, price, previous_close=close) for price, close in [(None, 1), (1, 0), (1, None)]]
     rng.shuffle(rows)
     days = tuples(move_quantiles(frame(spark, rows, "stock_quotes")))
@@ -82,7 +84,8 @@ def test_peers_are_found_at_the_threshold_and_beside_a_crowd_of_copies(spark):
 def test_peers_on_generated_quotes(spark, sample_dir):
     closes = """
         SELECT symbol, quoted_at::DATE AS date, last(previous_close ORDER BY quoted_at, quote_id) AS close
-        FROM stock_quotes WHERE previous_close > 0 AND isodow(quoted_at) <= 5 GROUP BY symbol, date ORDER BY symbol, date
+        FROM stock_quotes WHERE previous_close > 0 AND isodow(quoted_at) <= 5
+        GROUP BY symbol, date ORDER BY symbol, date
     """
     logs = np.log(run_sql(closes, sample_dir).to_pandas().set_index(["symbol", "date"])["close"])
     returns = logs.groupby("symbol").diff().dropna().unstack()

@@ -111,7 +111,8 @@ def test_scans_of_one_day_replace_its_snapshot_but_extend_its_additions(spark, t
     data_dir = land(tmp_path, forum_listings=pages, forum_threads=[], watchlist=[(5, "OLD"), (9, "OLD")])
 
     def run(scan_at):
-        return tuples(queries.forum_scan_job(spark, data_dir, lake.root, scan_at), "ticker", "decision", "watchlist_size")
+        result = queries.forum_scan_job(spark, data_dir, lake.root, scan_at)
+        return tuples(result, "ticker", "decision", "watchlist_size")
 
     assert run(morning) == [("ZZZ", "added", 2)]
     assert run(evening) == [("BBB", "added", 3)]

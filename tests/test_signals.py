@@ -80,7 +80,8 @@ def test_a_digest_skips_missing_inputs_and_replaces_only_its_own_day(spark, lake
     quotes = quote_run("ZQVA", [10, 12]) + quote_run("KWOJ", [10, 11], first_id=5)
     rebuild_analytics(lake, frame(spark, quotes, "stock_quotes"), ["daily_stats"])
     monday, tuesday = MONDAY.date(), MONDAY.date() + timedelta(1)
-    assert tuples(publish_digest(lake), "section", "position", "symbol") == [("movers", 1, "ZQVA"), ("movers", 2, "KWOJ")]
+    digest = tuples(publish_digest(lake), "section", "position", "symbol")
+    assert digest == [("movers", 1, "ZQVA"), ("movers", 2, "KWOJ")]
     publish_digest(lake, tuesday, DigestSettings(top_movers=1))
     assert publish_digest(lake, monday, DigestSettings(top_movers=0)).isEmpty()
     assert tuples(lake.read(DIGEST), "date", "symbol", "section_count") == [(tuesday, "ZQVA", 1)]

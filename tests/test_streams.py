@@ -55,8 +55,9 @@ def run_interrupted(spark, query, folder: Path):
 def runs(request, spark, tmp_path_factory):
     """Runs the selected streams side by side, since each one leaves most cores idle."""
     selected = [item.callspec.params["query"] for item in request.session.items if item.module is request.module]
+    folder = tmp_path_factory.mktemp("streams")
     with ThreadPoolExecutor(len(STREAMS)) as pool:
-        yield {query: pool.submit(run_interrupted, spark, query, tmp_path_factory.mktemp("stream")) for query in selected}
+        yield {query: pool.submit(run_interrupted, spark, query, folder / query.__name__) for query in selected}
 
 
 @pytest.mark.parametrize("query", STREAMS)

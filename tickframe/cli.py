@@ -37,11 +37,13 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, query in sorted(named_queries().items()):
         description = inspect.getdoc(query)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(query=query)
         command.add_argument("data_dir", help="the folder of input tables")
         command.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="otherwise print this many rows")
+        command.add_argument("--conf", metavar="KEY=VALUE", action="append", default=[], help="a Spark setting")
         for option in _options(query):
             if dataclasses.is_dataclass(option.annotation):
                 group = command.add_argument_group(option.name, inspect.getdoc(option.annotation))
@@ -69,7 +71,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tickframe").setLevel(logging.INFO)
-    spark = build_session()
+    spark = build_session(conf=dict(setting.split("=", 1) for setting in arguments.conf))
     with scratch_scope(spark):
         result = arguments.query(spark, arguments.data_dir, **query_options(arguments))
         if arguments.save:

@@ -20,7 +20,9 @@ _AXES = [f"{measure}_axis" for measure in PROFILE]
 def symbol_profiles(stats: DataFrame, volatility: DataFrame) -> DataFrame:
     """Each symbol's means over its days, for the symbols whose three means are all above 0."""
     risk = volatility.groupBy("symbol").agg(F.avg("annualized_volatility").alias("mean_volatility"))
-    size = stats.groupBy("symbol").agg(F.avg("avg_price").alias("mean_price"), F.avg("total_volume").alias("mean_volume"))
+    size = stats.groupBy("symbol").agg(
+        F.avg("avg_price").alias("mean_price"), F.avg("total_volume").alias("mean_volume")
+    )
     return risk.join(size, "symbol").dropna().where(F.least(*PROFILE) > 0)
 
 

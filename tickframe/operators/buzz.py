@@ -14,10 +14,6 @@ from tickframe.operators.trending import most_mentioned_first
 from tickframe.operators.watchlist import flag_watched
 
 
-def mentioned_symbols(mentions: DataFrame) -> DataFrame:
-    return mentions.select(F.col("ticker").alias("symbol")).distinct()
-
-
 def trending_with_signals(
     totals: DataFrame, signals: DataFrame, stats: DataFrame, volatility: DataFrame, watchlist: DataFrame
 ) -> DataFrame:
@@ -78,12 +74,11 @@ def buzz_and_volatility(buzz: DataFrame, stats: DataFrame, volatility: DataFrame
 
 
 def mention_prices(mentions: DataFrame, quotes: DataFrame) -> DataFrame:
-    """The last known price of each mentioned ticker when the post was made and a day later. Reads ``mentions`` twice."""
-    probes = (
-        mentions.select(F.col("ticker").alias("symbol"), *POST, "created_at")
-        .withColumn("asked_at", F.explode(F.array("created_at", F.col("created_at") + hours(24))))
-    )
-    prices = only_symbols(priced(quotes), mentioned_symbols(mentions)).select("symbol", "quoted_at", "quote_id", "price")
+    """The last known price of each mention when it was posted and a day later. Reads ``mentions`` twice."""
+    posts = mentions.select(F.col("ticker").alias("symbol"), *POST, "created_at")
+    probes = posts.withColumn("asked_at", F.explode(F.array("created_at", F.col("created_at") + hours(24))))
+    mentioned = only_symbols(priced(quotes), posts.select("symbol").distinct())
+    prices = mentioned.select("symbol", "quoted_at", "quote_id", "price")
     at_post = F.col("asked_at") == F.col("created_at")
     return (
         asof_join(probes, prices, "symbol", ["asked_at", *POST, "created_at"], ["quoted_at", "quote_id"])
@@ -114,7 +109,7 @@ def anomaly_buzz(moves: DataFrame, mentions: DataFrame) -> DataFrame:
     """
     key = ["symbol", "date"]
     nearby_days = F.explode(F.sequence(F.date_sub("date", 1), F.date_add("date", 1)))
-    posts = mentions.select(F.col("ticker").alias("symbol"), date_of("created_at").alias("day"), "created_at", "mentions")
+    posts = mentions.selectExpr("ticker AS symbol", "date(created_at) AS day", "created_at", "mentions")
 
     def mentions_within(start_hours: int, end_hours: int) -> Column:
         offset = F.col("created_at") - F.col("first_at")

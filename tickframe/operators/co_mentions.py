@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.operators.forum import POST
-from tickframe.operators.graph import connected_components, degrees, pagerank
+from tickframe.operators.graph import connected_components, pagerank
 from tickframe.workspace import materialize
 
 _STRIPE_TICKERS = 32
@@ -91,4 +91,4 @@ def co_mention_groups(pairs: DataFrame, min_overlap: float = 0.2) -> DataFrame:
 def ticker_influence(pairs: DataFrame) -> DataFrame:
     """Each paired ticker's links and its PageRank, with shared posts as weights."""
     edges = materialize(pairs.selectExpr("ticker_a AS src", "ticker_b AS dst", "shared_posts AS weight"))
-    return degrees(edges).join(pagerank(edges), "node").withColumnRenamed("node", "ticker")
+    return pagerank(edges).withColumnRenamed("node", "ticker")

@@ -156,7 +156,8 @@ def post_mentions(posts: DataFrame, skipped_words: DataFrame) -> DataFrame:
     return mentions.groupBy(*POST, "ticker", "scan_at", "created_at").agg(
         F.count("*").alias("mentions"),
         F.count_if("is_cashtag").alias("cashtags"),
-        F.count_distinct("position").alias("messages"),
+        # A post has at most 21 messages, so one bit each counts them without a second aggregation.
+        F.expr("bigint(bit_count(bit_or(shiftleft(1L, position))))").alias("messages"),
     )
 
 

@@ -58,13 +58,16 @@ def degrees(edges: DataFrame) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
-    """The weighted PageRank ``score`` of each ``node``, within the relative ``tolerance``. Reads ``edges`` repeatedly.
+    """The ``degrees`` with each node's weighted PageRank ``score``, within the relative ``tolerance``.
 
     The iteration stops once no node's residual exceeds ``tolerance`` times the teleport share, which bounds every
     score's relative error by ``tolerance``. An undirected graph has a real spectrum, so Chebyshev extrapolation
     applies and gets there in under a third of the steps that plain power iteration may need.
     """
-    nodes = degrees(edges)
+    nodes = materialize(degrees(edges))
+    node_count, mean_weight = nodes.agg(F.count("*"), F.avg("link_weight")).first()
+    if not node_count:
+        return nodes.withColumn("score", F.lit(0.0))
     shares = both_ways(edges).join(nodes.withColumnRenamed("node", "src"), "src")
     # A loop without weight hands each node its own last two scores, which saves a second join per step.
     links = materialize(
@@ -72,14 +75,16 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
             nodes.selectExpr("node", "node AS dst", "0D", "true")
         )
     )
-    state = nodes.selectExpr("node", "1D AS score", "double(NULL) AS previous", "double(NULL) AS boost")
+    # Scores in an undirected graph follow the degrees closely, which makes those a good first guess.
+    first_guess = f"1 - {damping}D + {damping}D * link_weight / {mean_weight}D AS score"
+    state = nodes.selectExpr("node", first_guess, "double(NULL) AS previous", "double(NULL) AS boost")
     for _ in range(_MAX_CHECKPOINTS):
         for _ in range(_STEPS_PER_CHECKPOINT):
             state = _pagerank_step(state, links, damping)
         state = checkpoint(state)
-        residual, node_count = state.agg(F.max(F.abs(F.col("updated") - F.col("previous"))), F.count("*")).first()
-        if not node_count or residual <= tolerance * (1 - damping):
-            return state.select("node", F.try_divide("updated", F.lit(node_count)).alias("score"))
+        (residual,) = state.agg(F.max(F.abs(F.col("updated") - F.col("previous")))).first()
+        if residual <= tolerance * (1 - damping):
+            return nodes.join(state.select("node", (F.col("updated") / node_count).alias("score")), "node")
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance} with a damping of {damping}.")
 
 
@@ -89,7 +94,8 @@ def _pagerank_step(state: DataFrame, links: DataFrame, damping: float) -> DataFr
     The Chebyshev ``boost`` is a column, not a literal, so that every step reuses the same generated code.
     """
     return (
-        state.join(links, "node")
+        state.hint("shuffle_hash")
+        .join(links, "node")
         .groupBy("dst")
         .agg(
             F.expr(f"1 - {damping}D + {damping}D * sum(score * share) AS updated"),

@@ -132,10 +132,11 @@ def newest_rows(stats: DataFrame, features: DataFrame, volatility: DataFrame, co
         return top_k(table, count, by).select(F.lit(name).alias("table_name"), *shown)
 
     newest_time, *newest_id = map(F.desc, quote_order(features))
+    by_rank = [F.desc("date"), *most_volatile_first()]
     return (
         head("daily_stats", stats, [F.desc("date"), "symbol"], "avg_price")
         .union(head("ml_features", features, [newest_time, "symbol", *newest_id], "price_momentum_7d"))
-        .union(head("volatility_metrics", volatility, [F.desc("date"), *most_volatile_first()], "annualized_volatility"))
+        .union(head("volatility_metrics", volatility, by_rank, "annualized_volatility"))
     )
 
 

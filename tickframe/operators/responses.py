@@ -33,7 +33,9 @@ def parse_quotes(responses: DataFrame) -> DataFrame:
     An absent measure is 0 and an unreadable one null. Symbol and time are those of the request, never the body's.
     """
     document, quote = F.col("_document"), F.col("_quote")
-    texts = {name: F.when(F.array_contains("_keys", key), quote[key]).otherwise("0") for name, key in MEASURE_KEYS.items()}
+    texts = {
+        name: F.when(F.array_contains("_keys", key), quote[key]).otherwise("0") for name, key in MEASURE_KEYS.items()
+    }
     measures = {name: (parse_integer if name == "volume" else parse_decimal)(F.col(name)) for name in texts}
     payload_error = (
         F.when(document.isNull(), "bad_response")

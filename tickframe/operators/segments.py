@@ -20,7 +20,7 @@ MAX_GROUP_ROWS_SETTING = "spark.tickframe.maxGroupRows"
 # Sources of this size are cheaper to process than to measure.
 SMALL_SOURCE_BYTES = 16 * 2**20
 # A group stays whole up to twice a core's share of all rows, within this range.
-GROUP_ROWS_RANGE = (100_000, 4_000_000)
+GROUP_ROWS_RANGE = (250_000, 4_000_000)
 # Segments grow so that a table never has many more than this. It bounds everything broadcast per segment.
 MAX_SEGMENTS = 250_000
 

@@ -33,10 +33,11 @@ def publish_digest(
     snapshots, stats = lake.read(tables.TRENDING), lake.read(tables.DAILY_STATS)
     day = day or snapshots.agg(F.max("scan_date")).first()[0] or stats.agg(F.max("date")).first()[0]
     the_day = F.lit(day).cast("date")
+    trending = snapshot_totals(snapshots).where(F.col("scan_date") == the_day)
     digest = daily_digest(
         signals,
         range_movers(stats, settings.top_movers),
-        snapshot_totals(snapshots).where((F.col("scan_date") == the_day) & (F.col("position") <= settings.top_trending)),
+        trending.where(F.col("position") <= settings.top_trending),
         lake.read(tables.WATCHLIST_ADDITIONS).where(F.col("date") == the_day),
     )
     lake.replace_partitions(tables.DIGEST, digest.withColumn("date", the_day), also_clear=[day])

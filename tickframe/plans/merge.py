@@ -26,8 +26,11 @@ def new_days(quotes: DataFrame, is_new: Column) -> DataFrame:
 
 
 def first_changes(quotes: DataFrame, is_new: Column) -> DataFrame:
-    """For each symbol with new quotes, the start of the earliest one's day, as ``since``."""
-    return quotes.where(is_new).groupBy("symbol").agg(start_of(F.min(date_of("quoted_at"))).alias("since"))
+    """For each symbol with new quotes, the start of the earliest one's day, as ``since``.
+
+    It is stored, so Spark knows its size and doesn't shuffle the whole history to join with a small one.
+    """
+    return materialize(quotes.where(is_new).groupBy("symbol").agg(start_of(F.min(date_of("quoted_at"))).alias("since")))
 
 
 def _changed_tails(rows: DataFrame, changes: DataFrame, lead_in_rows: int) -> DataFrame:
@@ -80,7 +83,8 @@ def merge_volatility(lake: Lake, quotes: DataFrame, is_new: Column) -> None:
 
 def merge_signal_history(lake: Lake, changes: DataFrame, rules: SignalRules = SignalRules()) -> None:
     """Check the stored features again from ``first_changes`` on, adding new signals and withdrawing untrue ones."""
-    feature_rows = lake.read(ML_FEATURES_BY_DATE).select("symbol", "quoted_at", "quote_id", "date", *features.TREND_COLUMNS)
+    needed = ("symbol", "quoted_at", "quote_id", "date", *features.TREND_COLUMNS)
+    feature_rows = lake.read(ML_FEATURES_BY_DATE).select(*needed)
     if not lake.has(SIGNAL_HISTORY):
         lake.append(SIGNAL_HISTORY, signal_history(quote_series(feature_rows), rules))
         return

@@ -74,4 +74,4 @@ def register_analytics(lake: Lake, database: str = "analytics", repoint: bool =
         (partition,) = table.partition_by
         per_partition = visible.groupBy(partition).count()
         counts.append(per_partition.select(F.lit(table.name), F.col(partition).cast("string"), "count"))
-    return reduce(DataFrame.union, counts).toDF("table_name", "partition_value", "row_count")
+    return reduce(DataFrame.union, counts).toDF("table_name", "partition_value", "row_count").fillna("")

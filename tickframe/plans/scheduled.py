@@ -34,9 +34,10 @@ def prepare_digest(
     inputs: Inputs, lake: Lake, feature_layout: str | None = None, scan: ScanSettings = ScanSettings()
 ) -> None:
     """Build what a digest reads: the daily statistics and features, and beside them all landed forum scans."""
+    tables = [DAILY_STATS.name, ML_FEATURES.name]
     run_together(
         lake.spark,
-        partial(rebuild_analytics, lake, all_quotes(inputs, lake), [DAILY_STATS.name, ML_FEATURES.name], feature_layout),
+        partial(rebuild_analytics, lake, all_quotes(inputs, lake), tables, feature_layout),
         partial(run_scans, lake, Scans.of(inputs, scan), inputs.watchlist()),
     )
 

@@ -75,7 +75,9 @@ SELECT *, (posts - expected_posts) / sqrt(expected_posts + 1) AS score FROM (
 """
 
 
-def mention_spikes(spark: SparkSession, data_dir: str, lake_root: str | None = None, min_score: float = 3.0) -> DataFrame:
+def mention_spikes(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None, min_score: float = 3.0
+) -> DataFrame:
     """Find the days on which a ticker is discussed far more than in the week before, which a top list misses."""
     attention = materialize(buzz.daily_buzz(open_post_mentions(Inputs(spark, data_dir), lake_root)))
     return buzz.mention_spikes(attention, min_score=min_score)

@@ -24,7 +24,9 @@ SELECT scan_at, community, post ->> 'id' AS post_id,
     coalesce(post ->> 'title', '') AS title, coalesce(post ->> 'selftext', '') AS selftext,
     created_at >= scan_at - INTERVAL 24 HOUR AS in_window
 FROM entries WHERE post_id IS NOT NULL AND created_at IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY scan_at, community, post_id ORDER BY fetched_at DESC, listing_id DESC, place) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY scan_at, community, post_id ORDER BY fetched_at DESC, listing_id DESC, place
+) = 1
 """
 
 

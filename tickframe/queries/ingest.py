@@ -1,10 +1,10 @@
-"""Taking in quotes: landed responses of the quote service, and old quotes with nanosecond times."""
+"""Taking in quotes: landed responses of the quote service, and upkeep of the quotes already stored."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.operators.responses import classify_payloads, ingest_summary
 from tickframe.plans import ingest
-from tickframe.plans.maintenance import migrate_timestamps
+from tickframe.plans.maintenance import compact_processed_zone, migrate_timestamps
 from tickframe.sources.inputs import Inputs
 from tickframe.sources.lake import Lake
 from tickframe.sources.tables import RAW_QUOTES
@@ -120,3 +120,8 @@ FROM legacy_quotes
 def timestamp_migration_job(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Rewrite the old quotes with their nanosecond times floored to microseconds, which Spark can read."""
     return migrate_timestamps(Lake.open(spark, output_root), Inputs(spark, data_dir).legacy_quotes())
+
+
+def compaction_job(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Rewrite the processed zone of the lake at ``data_dir`` into another lake, as few files in one schema."""
+    return compact_processed_zone(Lake(spark, data_dir), Lake.open(spark, output_root))

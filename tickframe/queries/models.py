@@ -59,7 +59,9 @@ def momentum_models(spark: SparkSession, data_dir: str, lake_root: str | None =
     return momentum.momentum_models(open_analytics(spark, data_dir, lake_root).feature_series())
 
 
-def symbol_risk_clusters(spark: SparkSession, data_dir: str, lake_root: str | None = None, clusters: int = 4) -> DataFrame:
+def symbol_risk_clusters(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None, clusters: int = 4
+) -> DataFrame:
     """Learn groups of symbols with similar volatility, price and volume, as an alternative to fixed risk labels."""
     analytics = open_analytics(spark, data_dir, lake_root)
     return risk_clusters(symbol_profiles(analytics.daily_stats(), analytics.volatility()), clusters)

@@ -100,7 +100,9 @@ FROM ({FEATURES_SQL}) WHERE symbol = 'ZQVA'
 """
 
 
-def price_ma_series(spark: SparkSession, data_dir: str, lake_root: str | None = None, symbol: str = "ZQVA") -> DataFrame:
+def price_ma_series(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None, symbol: str = "ZQVA"
+) -> DataFrame:
     """Give one symbol's whole history of price and moving averages, numbered in time order, for charting."""
     features = open_analytics(spark, data_dir, lake_root).of_symbols(symbol).feature_series()
     return reports.price_ma_series(features).drop("symbol")
@@ -169,10 +171,12 @@ SELECT * FROM (
 """
 
 
-def newest_analytics_rows(spark: SparkSession, data_dir: str, lake_root: str | None = None, count: int = 10) -> DataFrame:
+def newest_analytics_rows(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None, count: int = 10
+) -> DataFrame:
     """Show the newest rows of each analytics table, as a check after a rebuild."""
     analytics = open_analytics(spark, data_dir, lake_root)
-    return reports.newest_rows(analytics.daily_stats(), analytics.features(), analytics.volatility(), count)
+    return reports.newest_rows(analytics.daily_stats(), analytics.newest_features(count), analytics.volatility(), count)
 
 
 RANGE_MOVERS_SQL = f"""
@@ -217,7 +221,8 @@ WITH labeled AS (
 ), pairs AS (
     SELECT *, lag(to_risk) OVER (PARTITION BY symbol ORDER BY date) AS from_risk FROM labeled
 )
-SELECT date, from_risk, to_risk, count(*) AS symbols, count(*) / sum(count(*)) OVER (PARTITION BY date, from_risk) AS share
+SELECT date, from_risk, to_risk, count(*) AS symbols,
+    count(*) / sum(count(*)) OVER (PARTITION BY date, from_risk) AS share
 FROM pairs WHERE from_risk IS NOT NULL GROUP BY date, from_risk, to_risk
 """
 

@@ -169,7 +169,8 @@ def watchlist_additions(spark: SparkSession, data_dir: str, lake_root: str | Non
 LATEST_TOTALS_SQL = f"FROM ({TRENDING_TOTALS_SQL}) WHERE scan_at = (SELECT max(scan_at) FROM forum_listings)"
 
 LATEST_SCAN_SQL = f"""
-SELECT *, (SELECT count(DISTINCT symbol) FROM watchlist) + count(*) FILTER (decision = 'added') OVER () AS watchlist_size
+SELECT *,
+    (SELECT count(DISTINCT symbol) FROM watchlist) + count(*) FILTER (decision = 'added') OVER () AS watchlist_size
 FROM (
     SELECT ticker, scan_at, mentions, position,
         CASE WHEN position > 5 THEN NULL WHEN mentions < 10 THEN 'below_threshold'

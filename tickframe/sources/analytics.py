@@ -21,6 +21,7 @@ from tickframe.operators.series import Series
 from tickframe.sources.inputs import Inputs
 from tickframe.sources.lake import Lake
 from tickframe.sources.tables import DAILY_STATS, ML_FEATURES, VOLATILITY_METRICS
+from tickframe.workspace import materialize
 
 
 class Days(NamedTuple):
@@ -92,7 +93,7 @@ class ComputedAnalytics:
     def newest_volatility(self) -> DataFrame:
         if is_small(self.quotes):
             return self.volatility()
-        last_days = self.quotes.groupBy("symbol").agg(F.max(date_of("quoted_at")).alias("last_day"))
+        last_days = materialize(self.quotes.groupBy("symbol").agg(F.max(date_of("quoted_at")).alias("last_day")))
         return daily_volatility(with_lead_in(self.quotes.join(last_days, "symbol"), start_of(F.col("last_day")), 1))
 
     def newest_features(self, count: int) -> DataFrame:

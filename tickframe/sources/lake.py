@@ -19,6 +19,7 @@ log = logging.getLogger(__name__)
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _MIN_TASK_BYTES = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _WRITE_OPTIONS = {
     "parquet": {"compression": "snappy"},
     "json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"},
@@ -27,12 +28,17 @@ _WRITE_OPTIONS = {
 
 @dataclass(frozen=True)
 class Table:
-    """A table's folder below the root, its declared columns and its layout."""
+    """A table's folder below the root, its declared columns and its layout.
+
+    Before a write the rows are rebalanced, so that a small partition gets one file and a large one many tasks.
+    A table whose writes each fill a single folder does without.
+    """
 
     folder: str
     ddl: str
     partition_by: tuple[str, ...] = ()
     format: str = "parquet"
+    rebalance: bool = True
 
     @property
     def name(self) -> str:
@@ -64,9 +70,9 @@ class Lake:
     def has(self, table: Table) -> bool:
         return filesystem.exists(self.spark, self.path(table))
 
-    def has_folders(self, table: Table, column: str) -> bool:
-        """Whether the stored table is partitioned first by ``column``, which may be a glob."""
-        return filesystem.has_match(self.spark, filesystem.join(self.path(table), f"{column}=*"))
+    def has_folders(self, table: Table, column: str, value: str = "*") -> bool:
+        """Whether the stored table has top-level partition folders that match the two globs."""
+        return filesystem.has_match(self.spark, filesystem.join(self.path(table), f"{column}={value}"))
 
     def is_complete(self, table: Table) -> bool:
         """Whether a write of the table has ever finished. A first write that failed leaves only the folder."""
@@ -83,7 +89,10 @@ class Lake:
         files = ["_metadata.file_path AS uri", "_metadata.file_size AS size_bytes"] if with_files else []
         # By default Spark lists each partition folder in a task of its own, which takes longer than reading them.
         with default_setting(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
-            return reader.load(self.path(table), table.format, table.ddl).selectExpr(*table.schema.names, *files)
+            rows = reader.load(self.path(table), table.format, table.ddl).selectExpr(*table.schema.names, *files)
+        # A folder name can't tell an empty text from null, and no partition key is ever null.
+        blank_keys = [key for key in table.partition_by[:1] if self.has_folders(table, key, _NULL_PARTITION)]
+        return rows.fillna("", blank_keys) if blank_keys else rows
 
     def read_partitions_of(self, table: Table, rows: DataFrame) -> DataFrame:
         """The stored rows that may share a partition with ``rows``. No other partition is opened."""
@@ -159,5 +168,6 @@ def partition_values(rows: DataFrame, column: str) -> set:
 
 
 def _arranged(table: Table, rows: DataFrame) -> DataFrame:
-    """The declared columns, rebalanced so that a small partition gets one file and a large one many tasks."""
-    return rows.to(table.schema).hint("rebalance", *table.partition_by)
+    """Exactly the declared columns; those that ``rows`` lack are null."""
+    declared = rows.to(table.schema)
+    return declared.hint("rebalance", *table.partition_by) if table.rebalance else declared

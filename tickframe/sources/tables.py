@@ -36,6 +36,7 @@ PROCESSED_QUOTES = Table(
 MIGRATED_QUOTES = Table(
     "processed/migrated_quotes",
     f"quote_id bigint, symbol string, quoted_at timestamp_ntz, {QUOTE_MEASURES}, processed_at timestamp_ntz",
+    rebalance=False,
 )
 QUARANTINE = Table("quarantine/responses", f"{QUOTE_RESPONSES}, outcome string, date date", BY_DATE)
 PRICE_ALERTS = Table(
@@ -88,6 +89,7 @@ BUY_SIGNALS = Table(
     "signals/active",
     """symbol string, signal string, strength string, quoted_at timestamp_ntz, price double, ma_7d double,
     ma_30d double, momentum_7d double, volatility_7d double""",
+    rebalance=False,
 )
 SIGNAL_HISTORY = Table(
     "signals/history",

@@ -2,7 +2,7 @@
 
 A thread may land long before or after its post, and a page fetched again may take back what an earlier one said.
 A stream-stream join could neither wait without limit nor retract. So each stream logs what it has sighted, without
-the prose, and recounts from that log only what a batch touches. A sighting logged twice changes no count.
+the prose, and recounts from that log only what a batch touches.
 """
 
 from datetime import date, timedelta
@@ -17,19 +17,9 @@ from tickframe.operators.trending import trending_windows
 from tickframe.settings import ScanSettings
 from tickframe.sources.lake import Lake, Table, partition_values
 from tickframe.sources.tables import BY_DATE, POST_MENTIONS, SCAN_COUNTS, TRENDING_WINDOWS
-from tickframe.streaming.runner import start_stream, stream_folder
+from tickframe.streaming.runner import log_batch, start_stream, stream_folder
 from tickframe.workspace import materialize
 
-_SIGHTING = """
-    scan_at timestamp_ntz, community string, post_id string, listing_id bigint,
-    post struct<
-        fetched_at: timestamp_ntz, listing_id: bigint, earliness: int, created_at: timestamp_ntz, content: string
-    >,
-    thread struct<fetched_at: timestamp_ntz, fetch_id: bigint, comments: array<string>>,
-    date date
-"""
-_SCAN_SIGHTINGS = Table(f"{stream_folder('scan_counts')}/sightings", _SIGHTING, BY_DATE)
-_POST_SIGHTINGS = Table(f"{stream_folder('trending')}/sightings", _SIGHTING, BY_DATE)
 _POST_MENTIONS = Table(f"{stream_folder('trending')}/post_mentions", POST_MENTIONS.ddl, BY_DATE)
 
 
@@ -45,9 +35,8 @@ def stream_scan_counts(
     key = ["scan_at", "community"]
     pages = listings.select(*key, "listing_id")
 
-    def recount(batch: DataFrame, _: int) -> None:
-        batch = _log_sightings(lake, _SCAN_SIGHTINGS, batch)
-        seen = lake.read_partitions_of(_SCAN_SIGHTINGS, batch).join(batch.select(*key).distinct(), key, "left_semi")
+    def recount(batch: DataFrame, batch_id: int) -> None:
+        seen = _with_earlier_sightings(lake, "scan_counts", batch, batch_id, key)
         posts = materialize(forum.recent_posts(seen, settings.lookback_hours))
         counts = forum.scan_counts(seen.where(F.col("listing_id").isNotNull()), posts, skipped_words)
         lake.upsert(SCAN_COUNTS, counts.withColumn("date", date_of("scan_at")), key)
@@ -66,9 +55,8 @@ def stream_trending(
 ) -> StreamingQuery:
     """Keep the ticker ranking of every sliding 24-hour window current, with each post counted once."""
 
-    def recount(batch: DataFrame, _: int) -> None:
-        batch = _log_sightings(lake, _POST_SIGHTINGS, batch)
-        seen = lake.read(_POST_SIGHTINGS).join(batch.select(*forum.POST).distinct(), forum.POST, "left_semi")
+    def recount(batch: DataFrame, batch_id: int) -> None:
+        seen = _with_earlier_sightings(lake, "trending", batch, batch_id, forum.POST)
         posts = forum.latest_versions(forum.recent_posts(seen, settings.lookback_hours))
         mentions = forum.post_mentions(posts, skipped_words).withColumn("date", date_of("created_at"))
         # Versions of a post may disagree on its time, so its old rows may lie under any date that it was seen with.
@@ -79,10 +67,14 @@ def stream_trending(
     return start_stream(forum.sightings(listings, threads), lake, "trending", recount, interval)
 
 
-def _log_sightings(lake: Lake, log: Table, batch: DataFrame) -> DataFrame:
-    parsed = materialize(batch.withColumn("date", date_of("scan_at")))
-    lake.append(log, parsed)
-    return parsed
+def _with_earlier_sightings(lake: Lake, name: str, batch: DataFrame, batch_id: int, key: list[str]) -> DataFrame:
+    """Log the batch, and give its rows together with all earlier ones that share a ``key`` with them."""
+    log, is_new = log_batch(lake, name, batch, batch_id)
+    new, earlier = log.where(is_new), log.where(~is_new)
+    if batch_id == 0:
+        return new
+    touched = materialize(new.select(*key).distinct())
+    return new.unionByName(earlier.join(touched, key, "left_semi"))
 
 
 def _rank_windows(lake: Lake, changed_dates: set[date], settings: ScanSettings) -> None:

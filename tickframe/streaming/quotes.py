@@ -8,12 +8,9 @@ from tickframe.operators.daily import daily_stats
 from tickframe.operators.quotes import quote_order
 from tickframe.plans.merge import first_changes, merge_features, merge_signal_history
 from tickframe.settings import SignalRules
-from tickframe.sources.lake import Lake, Table
-from tickframe.sources.schemas import STOCK_QUOTES
+from tickframe.sources.lake import Lake
 from tickframe.sources.tables import DAILY_STATS, LATEST_QUOTES, bucket_of
-from tickframe.streaming.runner import start_stream, stream_folder
-
-_SEEN_QUOTES = Table(f"{stream_folder('signals')}/quotes", f"{STOCK_QUOTES}, batch_id bigint", ("batch_id",))
+from tickframe.streaming.runner import log_batch, start_stream
 
 
 def stream_daily_stats(quotes: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
@@ -50,8 +47,7 @@ def stream_signals(
     """
 
     def check(batch: DataFrame, batch_id: int) -> None:
-        lake.replace_partitions(_SEEN_QUOTES, batch.withColumn("batch_id", F.lit(batch_id)))
-        seen, is_new = lake.read(_SEEN_QUOTES), F.col("batch_id") == batch_id
+        seen, is_new = log_batch(lake, "signals", batch, batch_id)
         merge_features(lake, seen, is_new)
         merge_signal_history(lake, first_changes(seen, is_new), rules)
 

@@ -2,11 +2,12 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickframe import filesystem
-from tickframe.sources.lake import Lake
+from tickframe.sources.lake import Lake, Table
 from tickframe.workspace import scratch_scope
 
 
@@ -15,6 +16,17 @@ def stream_folder(name: str) -> str:
     return f"streams/{name}"
 
 
+def log_batch(lake: Lake, name: str, batch: DataFrame, batch_id: int) -> tuple[DataFrame, Column]:
+    """Keep a batch in the stream's own log, in place of any earlier attempt at it.
+
+    Returns all rows logged so far, and the condition that holds for this batch's.
+    """
+    rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    log = Table(f"{stream_folder(name)}/log", rows.schema.toNullable().toDDL(), ("batch_id",), rebalance=False)
+    lake.replace_partitions(log, rows)
+    return lake.read(log), F.col("batch_id") == batch_id
+
+
 def start_stream(
     rows: DataFrame,
     lake: Lake,
