@@ -91,6 +91,14 @@ def test_a_hot_key_with_one_single_time_is_cut_evenly_and_others_stay_whole(spar
     assert {segment for key, segment, _ in sizes if key != 0} == {0}
 
 
+def test_a_group_can_be_cut_into_as_many_segments_as_the_largest_tables_need(spark):
+    with group_limit(spark, 8):
+        series = Series.of(spark.range(1, 100_001).selectExpr("id DIV 1000000 AS key", "id"), ["key"], ["id"])
+    checked = series.rolling(lambda window: {"behind": F.lag("id", 1, 0).over(window)}, before=1).numbered("number")
+    is_right = (F.col("number") == F.col("id")) & (F.col("behind") == F.col("id") - 1)
+    assert tuples(checked.rows.agg(F.count_if(is_right), F.max(SEGMENT))) == [(100_000, 100_000)]
+
+
 def test_segments_do_not_depend_on_how_the_rows_are_partitioned(spark, series):
     shuffled = Series.of(frame(spark, ROWS[::-1], SCHEMA).repartition(3), ["key"], ["time", "id"])
     assert_same_rows(shuffled.rows, series.rows)

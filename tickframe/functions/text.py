@@ -18,14 +18,6 @@ _INTEGER = r"\A *[+-]?[0-9]+ *\z"
 _OUTER_WHITE_SPACE = r"\A\p{IsWhite_Space}+|\p{IsWhite_Space}+\z"
 
 
-def evaluated_once(value: Column) -> Column:
-    """Select this in place of a costly ``value`` that later filters depend on.
-
-    The optimizer copies an expression into every filter that uses it, but never through a generator.
-    """
-    return F.explode(F.array(value))
-
-
 def json_value(body: str, path: str, data_type: str) -> Column:
     """The value at ``path`` (such as ``.data.children``, or empty for the root) of the JSON text in ``body``.
 

@@ -7,10 +7,11 @@ The model never sees a word's spelling, only how it is used, so it carries over
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickframe.functions.text import WORD_CHARACTER, evaluated_once
+from tickframe.functions.evaluation import evaluated_once
+from tickframe.functions.text import WORD_CHARACTER
 from tickframe.models.learning import Evaluated, classifier_quality, fit_probability
 from tickframe.operators.forum import POST, forum_messages
-from tickframe.workspace import materialize
+from tickframe.workspace import materialize, materialize_if_large
 
 _CANDIDATE = r"^\$?[A-Z]{2,5}$"
 _HELD_OUT_ONE_IN = 5
@@ -96,5 +97,6 @@ def _with_neighbor_evidence(rows: DataFrame, training: DataFrame) -> DataFrame:
     usual = training.agg(F.avg(is_ticker)).first()[0] or 0.0
     evidence = F.sum(is_ticker - usual) / (F.count("*") + _NEIGHBOR_SMOOTHING)
     for side in _SIDES:
-        rows = rows.join(training.groupBy(side).agg(evidence.alias(f"evidence_{side}")), side, "left")
+        neighbors = training.groupBy(side).agg(evidence.alias(f"evidence_{side}"))
+        rows = rows.join(materialize_if_large(neighbors), side, "left")
     return rows

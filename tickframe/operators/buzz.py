@@ -12,6 +12,7 @@ from tickframe.operators.ranking import ranked
 from tickframe.operators.reports import latest_per_symbol
 from tickframe.operators.trending import most_mentioned_first
 from tickframe.operators.watchlist import flag_watched
+from tickframe.workspace import materialize_if_large
 
 
 def trending_with_signals(
@@ -77,7 +78,7 @@ def mention_prices(mentions: DataFrame, quotes: DataFrame) -> DataFrame:
     """The last known price of each mention when it was posted and a day later. Reads ``mentions`` twice."""
     posts = mentions.select(F.col("ticker").alias("symbol"), *POST, "created_at")
     probes = posts.withColumn("asked_at", F.explode(F.array("created_at", F.col("created_at") + hours(24))))
-    mentioned = only_symbols(priced(quotes), posts.select("symbol").distinct())
+    mentioned = only_symbols(priced(quotes), materialize_if_large(posts.select("symbol").distinct()))
     prices = mentioned.select("symbol", "quoted_at", "quote_id", "price")
     at_post = F.col("asked_at") == F.col("created_at")
     return (

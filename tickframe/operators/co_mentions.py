@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickframe.operators.forum import POST
 from tickframe.operators.graph import connected_components, pagerank
-from tickframe.workspace import materialize
+from tickframe.workspace import materialize, materialize_if_large
 
 _STRIPE_TICKERS = 32
 
@@ -20,9 +20,8 @@ def ticker_co_mentions(mentions: DataFrame) -> DataFrame:
     """
     baskets = materialize(_baskets(mentions))
     members = baskets.select("basket", "posts", F.explode("tickers").alias("ticker"))
-    tickers = members.groupBy("ticker").agg(
-        F.sum("posts").alias("posts"), F.max(F.when(F.col("posts") == 1, F.col("basket"))).alias("sat_out")
-    )
+    sat_out = F.max(F.when(F.col("posts") == 1, F.col("basket"))).alias("sat_out")
+    tickers = materialize(members.groupBy("ticker").agg(F.sum("posts").alias("posts"), sat_out))
     candidates = (
         _pair_counts(_without_sitters(baskets, tickers))
         .join(tickers.toDF("ticker_a", "posts_a", "sat_out_a"), "ticker_a")
@@ -85,7 +84,8 @@ def co_mention_groups(pairs: DataFrame, min_overlap: float = 0.2) -> DataFrame:
     links = pairs.where(F.col("overlap") >= min_overlap).selectExpr("ticker_a AS src", "ticker_b AS dst")
     labels = connected_components(links)
     groups = labels.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    return labels.join(groups, "component").selectExpr("node AS ticker", "group_id", "group_size")
+    named = labels.join(materialize_if_large(groups), "component")
+    return named.selectExpr("node AS ticker", "group_id", "group_size")
 
 
 def ticker_influence(pairs: DataFrame) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tickframe.functions.numbers import percent_change
 from tickframe.functions.times import date_of
 from tickframe.operators.quotes import newest_per_symbol, only_symbols, quote_order, quote_series
-from tickframe.operators.segments import is_small
 from tickframe.operators.series import Series, WindowColumns
+from tickframe.sizing import is_small
 from tickframe.workspace import materialize
 
 SHORT_ROWS = 7

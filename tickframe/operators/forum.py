@@ -9,7 +9,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.functions.text import bare_tickers, cashtags, evaluated_once, json_value, without_prose
+from tickframe.functions.evaluation import evaluated_once
+from tickframe.functions.text import bare_tickers, cashtags, json_value, without_prose
 from tickframe.functions.times import from_epoch_seconds, hours
 from tickframe.operators.ranking import newest
 from tickframe.settings import ScanSettings

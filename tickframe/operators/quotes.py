@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from tickframe.functions.numbers import percent_change, round_half_away
 from tickframe.functions.times import date_of, from_epoch_nanos, is_weekday, weekday_from_number, weekday_number
 from tickframe.operators.ranking import newest, top_k
-from tickframe.operators.segments import is_small
 from tickframe.operators.series import Series
-from tickframe.workspace import materialize
+from tickframe.workspace import materialize_if_large
 
 DEFAULT_UNIVERSE = ("ZQVA", "KWOJ", "VXUQ", "JYQO", "QZEL")
 MEASURES = ("price", "volume", "open_price", "high", "low", "previous_close", "net_change")
@@ -40,8 +39,7 @@ def with_lead_in(quotes: DataFrame, since: Column, count: int) -> DataFrame:
     so that measuring and cutting it don't search the older history again.
     """
     lead_in = newest_per_symbol(quotes.where(F.col("quoted_at") < since), count).drop("position")
-    rows = quotes.where(F.col("quoted_at") >= since).unionByName(lead_in)
-    return rows if is_small(quotes) else materialize(rows)
+    return materialize_if_large(quotes.where(F.col("quoted_at") >= since).unionByName(lead_in))
 
 
 def priced(quotes: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickframe.operators.segments import is_small
 from tickframe.operators.series import Series
+from tickframe.sizing import is_small
 from tickframe.workspace import materialize
 
 

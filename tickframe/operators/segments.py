@@ -9,16 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickframe.sizing import source_bytes
+from tickframe.functions.evaluation import evaluated_once
+from tickframe.sizing import MAX_GROUP_ROWS_SETTING, is_small
 from tickframe.workspace import checkpoint
 
 SEGMENT = "_segment"
 LAST_SEGMENT = "_last_segment"
 
-MAX_GROUP_ROWS_SETTING = "spark.tickframe.maxGroupRows"
-
-# Sources of this size are cheaper to process than to measure.
-SMALL_SOURCE_BYTES = 16 * 2**20
 # A group stays whole up to twice a core's share of all rows, within this range.
 GROUP_ROWS_RANGE = (250_000, 4_000_000)
 # Segments grow so that a table never has many more than this. It bounds everything broadcast per segment.
@@ -28,12 +25,6 @@ _SEGMENTS_PER_LIMIT = 8
 _SAMPLES_PER_SEGMENT = 16
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the sources of ``rows`` are known to be so small that no group in them needs cutting."""
-    has_own_limit = rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, None)
-    return not has_own_limit and source_bytes(rows) <= SMALL_SOURCE_BYTES
-
-
 def cut_large_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
     """Add ``SEGMENT`` and ``LAST_SEGMENT`` (both 0 in a group left whole), or give None if no group is too large.
 
@@ -88,4 +79,5 @@ def _assign_segments(
     for step in (2**bit for bit in reversed(range(most_cuts.bit_length()))):
         reached = F.get("_cuts", segment + (step - 1)) <= F.struct(*order)
         rows = rows.withColumn(SEGMENT, F.when(reached, segment + step).otherwise(segment))
-    return rows.drop("_cuts").fillna(0, [LAST_SEGMENT])
+    # Written out as one expression, the search would triple in size with every step.
+    return rows.drop("_cuts").fillna(0, [LAST_SEGMENT]).withColumn(SEGMENT, evaluated_once(segment))

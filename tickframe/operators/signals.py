@@ -7,8 +7,9 @@ It gives the strength of its signal, or null if it doesn't hold.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tickframe.functions.evaluation import evaluated_once
 from tickframe.functions.numbers import at_least, exceeds, round_half_away
-from tickframe.functions.text import evaluated_once, json_value
+from tickframe.functions.text import json_value
 from tickframe.operators.quotes import newest_per_symbol, quote_order
 from tickframe.settings import SignalRules
 

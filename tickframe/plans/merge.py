@@ -15,7 +15,7 @@ from tickframe.operators.quotes import quote_order, quote_series, with_lead_in
 from tickframe.settings import SignalRules
 from tickframe.sources.lake import Lake
 from tickframe.sources.tables import DAILY_STATS, ML_FEATURES_BY_DATE, SIGNAL_HISTORY, VOLATILITY_METRICS
-from tickframe.workspace import materialize
+from tickframe.workspace import materialize, materialize_if_large
 
 _SYMBOL_DAY = ["symbol", "date"]
 
@@ -26,11 +26,9 @@ def new_days(quotes: DataFrame, is_new: Column) -> DataFrame:
 
 
 def first_changes(quotes: DataFrame, is_new: Column) -> DataFrame:
-    """For each symbol with new quotes, the start of the earliest one's day, as ``since``.
-
-    It is stored, so Spark knows its size and doesn't shuffle the whole history to join with a small one.
-    """
-    return materialize(quotes.where(is_new).groupBy("symbol").agg(start_of(F.min(date_of("quoted_at"))).alias("since")))
+    """For each symbol with new quotes, the start of the earliest one's day, as ``since``."""
+    since = start_of(F.min(date_of("quoted_at")))
+    return materialize_if_large(quotes.where(is_new).groupBy("symbol").agg(since.alias("since")))
 
 
 def _changed_tails(rows: DataFrame, changes: DataFrame, lead_in_rows: int) -> DataFrame:
@@ -43,7 +41,7 @@ def merge_daily_stats(lake: Lake, quotes: DataFrame, is_new: Column) -> None:
     if earliest is None:
         return
     recent = quotes.where(F.col("quoted_at") >= start_of(F.lit(earliest))).withColumn("date", date_of("quoted_at"))
-    affected = recent.join(new_days(quotes, is_new), _SYMBOL_DAY, "left_semi")
+    affected = recent.join(materialize_if_large(new_days(quotes, is_new)), _SYMBOL_DAY, "left_semi")
     lake.upsert(DAILY_STATS, daily.daily_stats(affected), _SYMBOL_DAY)
 
 

@@ -2,8 +2,19 @@
 
 from pyspark.sql import DataFrame
 
+MAX_GROUP_ROWS_SETTING = "spark.tickframe.maxGroupRows"
+
+# Sources of this size are cheaper to process than to measure.
+SMALL_SOURCE_BYTES = 16 * 2**20
+
 
 def source_bytes(rows: DataFrame) -> int:
     """The size of the largest file set or table that ``rows`` reads. A source of unknown size counts as huge."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return max(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the sources are so small that no key in them can be hot. Never so if the session sets its own limit."""
+    has_own_limit = rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, None)
+    return not has_own_limit and source_bytes(rows) <= SMALL_SOURCE_BYTES

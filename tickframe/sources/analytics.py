@@ -16,8 +16,8 @@ from tickframe.functions.times import date_of, start_of
 from tickframe.operators.daily import daily_stats, daily_volatility
 from tickframe.operators.features import feature_series, newest_features
 from tickframe.operators.quotes import only_symbols, quote_series, with_lead_in
-from tickframe.operators.segments import is_small
 from tickframe.operators.series import Series
+from tickframe.sizing import is_small
 from tickframe.sources.inputs import Inputs
 from tickframe.sources.lake import Lake
 from tickframe.sources.tables import DAILY_STATS, ML_FEATURES, VOLATILITY_METRICS

@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickframe import filesystem
-from tickframe.sizing import source_bytes
+from tickframe.sizing import SMALL_SOURCE_BYTES, source_bytes
 from tickframe.sources import schemas
 
-_FEW_SPLITS_BYTES = 16 * 2**20
-
 # Capitalized words that look like tickers but rarely mean one, for inputs without a stop_words table.
 # By line: short words, emphasis, job titles, finance, places, forum slang, trading talk.
 DEFAULT_STOP_WORDS = """
@@ -94,7 +92,7 @@ class Inputs:
         """Parsing costs far more than reading, so a table with too few splits to use every core is spread first."""
         rows = self._read(table)
         cores = self.spark.sparkContext.defaultParallelism
-        return rows.repartition(cores, id_column) if source_bytes(rows) < _FEW_SPLITS_BYTES else rows
+        return rows.repartition(cores, id_column) if source_bytes(rows) < SMALL_SOURCE_BYTES else rows
 
     def _read_optional(self, table: str) -> DataFrame:
         if filesystem.exists(self.spark, self._path(table)):

@@ -74,7 +74,9 @@ def _with_earlier_sightings(lake: Lake, name: str, batch: DataFrame, batch_id: i
     if batch_id == 0:
         return new
     touched = materialize(new.select(*key).distinct())
-    return new.unionByName(earlier.join(touched, key, "left_semi"))
+    # The range of the leading key lets Parquet skip the files of older scans.
+    in_range = F.col(key[0]) >= touched.agg(F.min(key[0])).scalar()
+    return new.unionByName(earlier.where(in_range).join(touched, key, "left_semi"))
 
 
 def _rank_windows(lake: Lake, changed_dates: set[date], settings: ScanSettings) -> None:
