@@ -85,6 +85,13 @@ def test_a_run_that_stopped_between_sinks_is_completed_without_doubles(spark, la
     assert tuples(lake.read(tables.INGEST_RUNS), "run_id", "failed") == [("run-1", 1)]
 
 
+def test_raw_files_with_one_indented_object_each_can_be_read(lake):
+    folder = Path(lake.path(tables.RAW_QUOTES), "date=2025-03-03", "hour=09")
+    folder.mkdir(parents=True)
+    (folder / "ZQVA.json").write_text(json.dumps({"symbol": "ZQVA", "price": 1.5}, indent=2))
+    assert tuples(lake.read(tables.RAW_QUOTES, multiLine=True), "symbol", "price", "hour") == [("ZQVA", 1.5, "09")]
+
+
 def test_lineage_names_the_files_that_really_hold_each_record(spark, tmp_path):
     links = records(lineage_manifest(spark, land(tmp_path, quote_responses=RESPONSES)))
     assert sorted((link["response_id"], link["upstream_asset_id"]) for link in links) == [

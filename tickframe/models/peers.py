@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from datetime import date
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -67,29 +67,30 @@ def _dense(series: DataFrame, dates: list[date]) -> DataFrame:
 
 
 def _signatures(vectors: DataFrame, dimensions: int, tables: int, seed: int) -> DataFrame:
-    """One row per symbol and hash table, with the centered unit ``vector`` and its side of each hyperplane."""
+    """One row per symbol and hash table, whose ``signature`` holds the series' side of each hyperplane."""
 
-    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hyperplanes = np.random.default_rng(seed).standard_normal((tables, dimensions, _SIGNATURE_BITS))
         place_values = 1 << np.arange(_SIGNATURE_BITS)
         for batch in batches:
-            units = np.stack(batch["vector"])
-            units -= units.mean(axis=1, keepdims=True)
-            units /= np.linalg.norm(units, axis=1, keepdims=True)
-            signatures = np.column_stack([(units @ planes > 0) @ place_values for planes in hyperplanes])
-            yield batch.assign(vector=list(units), signatures=list(signatures))
+            returns = batch["vector"].flatten().to_numpy().reshape(-1, dimensions)
+            centered = returns - returns.mean(axis=1, keepdims=True)
+            for table, planes in enumerate(hyperplanes):
+                signatures = (centered @ planes > 0) @ place_values
+                numbered = batch.append_column("table", pa.repeat(table, len(batch)))
+                yield numbered.append_column("signature", pa.array(signatures))
 
-    signed = vectors.mapInPandas(sign, "symbol string, vector array<double>, signatures array<bigint>")
-    return signed.select("symbol", "vector", F.posexplode("signatures").alias("table", "signature"))
+    return vectors.mapInArrow(sign, "symbol string, vector array<double>, table bigint, signature bigint")
 
 
 def _search(blocks: DataFrame) -> DataFrame:
-    def best_peers(block: pd.DataFrame) -> pd.DataFrame:
-        symbols, units = block["symbol"].to_numpy(), np.stack(block["vector"])
-        cosines = np.minimum(units @ units.T, 1.0)
-        np.fill_diagonal(cosines, -1.0)
-        best = {"symbol": symbols, "peer": symbols[cosines.argmax(axis=1)], "correlation": cosines.max(axis=1)}
-        return pd.DataFrame(best)[best["correlation"] >= MIN_CORRELATION]
+    def best_peers(block: pa.Table) -> pa.Table:
+        returns = block["vector"].combine_chunks().flatten().to_numpy().reshape(len(block), -1)
+        correlations = np.atleast_2d(np.corrcoef(returns))
+        np.fill_diagonal(correlations, -1.0)
+        symbols, best = block["symbol"], correlations.max(axis=1)
+        peers = pa.table({"symbol": symbols, "peer": symbols.take(correlations.argmax(axis=1)), "correlation": best})
+        return peers.filter(best >= MIN_CORRELATION)
 
     by_block = blocks.groupBy("table", "bucket", "block")
-    return by_block.applyInPandas(best_peers, "symbol string, peer string, correlation double")
+    return by_block.applyInArrow(best_peers, "symbol string, peer string, correlation double")

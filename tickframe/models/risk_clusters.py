@@ -1,14 +1,12 @@
 """Groups of symbols with similar volatility, price and volume."""
 
-from functools import partial
-
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.functions.numbers import sample_deviation
 from tickframe.models.learning import with_input_vector
-from tickframe.workspace import materialize, run_together
+from tickframe.workspace import materialize
 
 PROFILE = ("mean_volatility", "mean_price", "mean_volume")
 
@@ -26,12 +24,8 @@ def symbol_profiles(stats: DataFrame, volatility: DataFrame) -> DataFrame:
     return risk.join(size, "symbol").dropna().where(F.least(*PROFILE) > 0)
 
 
-def risk_clusters(profiles: DataFrame, clusters: int = 4, attempts: int = 3) -> DataFrame:
-    """Add a ``cluster``, numbered from the calmest to the most volatile.
-
-    This is k-means on the standardized logarithms. It may settle in a poor optimum, so the best of a few seeded
-    attempts is kept.
-    """
+def risk_clusters(profiles: DataFrame, clusters: int = 4, seed: int = 0) -> DataFrame:
+    """Add a ``cluster`` by k-means on the standardized logarithms, numbered from the calmest to the most volatile."""
     logs = materialize(profiles.withColumns({axis: F.log(measure) for axis, measure in zip(_AXES, PROFILE)}))
     scales = logs.agg(*[F.array(F.avg(axis), sample_deviation(axis)) for axis in _AXES]).first()
     if not any(deviation for _, deviation in scales):
@@ -41,8 +35,7 @@ def risk_clusters(profiles: DataFrame, clusters: int = 4, attempts: int = 3) ->
         for axis, (mean, deviation) in zip(_AXES, scales)
     }
     points = with_input_vector(logs.withColumns(standardized), _AXES)
-    fits = [partial(KMeans(k=clusters, seed=seed, maxIter=100, tol=0.005).fit, points) for seed in range(attempts)]
-    model = min(run_together(points.sparkSession, *fits), key=lambda fitted: fitted.summary.trainingCost)
+    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.005).fit(points)
     centers = _occupied_centers(points, [center.tolist() for center in model.clusterCenters()], clusters)
     return points.select(*profiles.columns, _nearest(centers).cluster.alias("cluster"))
 

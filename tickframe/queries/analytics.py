@@ -15,7 +15,8 @@ from tickframe.sources.inputs import Inputs
 from tickframe.sources.lake import Lake, Table
 from tickframe.sources.tables import DAILY_STATS, ML_FEATURES, VOLATILITY_METRICS
 
-SECOND_LOAD_START = datetime(2025, 3, 21, 12)
+# Where the merges start unless ``since`` is given. A schedule passes the start of its previous run.
+DEFAULT_SINCE = datetime(2025, 3, 21, 12)
 
 _PUBLISHED_FEATURES = ("quote_id", "symbol", "quoted_at", "price", "volume", *FEATURE_COLUMNS)
 
@@ -157,15 +158,15 @@ def _bring_up_to_date(
 MERGED_DAILY_STATS_SQL = f"""
 SELECT * FROM ({DAILY_STATS_SQL}) JOIN (
     SELECT symbol, quoted_at::DATE AS date,
-        CASE WHEN min(processed_at) >= '{SECOND_LOAD_START}' THEN 'inserted'
-            WHEN max(processed_at) >= '{SECOND_LOAD_START}' THEN 'updated' ELSE 'unchanged' END AS merge_action
+        CASE WHEN min(processed_at) >= '{DEFAULT_SINCE}' THEN 'inserted'
+            WHEN max(processed_at) >= '{DEFAULT_SINCE}' THEN 'updated' ELSE 'unchanged' END AS merge_action
     FROM stock_quotes GROUP BY symbol, date
 ) USING (symbol, date)
 """
 
 
 def daily_stats_upsert(
-    spark: SparkSession, data_dir: str, output_root: str | None = None, since: datetime = SECOND_LOAD_START
+    spark: SparkSession, data_dir: str, output_root: str | None = None, since: datetime = DEFAULT_SINCE
 ) -> DataFrame:
     """Merge the quotes processed from ``since`` on into the stored daily statistics, and say what each row became."""
     lake, quotes = _open(spark, data_dir, output_root)
@@ -174,7 +175,7 @@ def daily_stats_upsert(
 
 
 def ml_features_upsert(
-    spark: SparkSession, data_dir: str, output_root: str | None = None, since: datetime = SECOND_LOAD_START
+    spark: SparkSession, data_dir: str, output_root: str | None = None, since: datetime = DEFAULT_SINCE
 ) -> DataFrame:
     """Merge the quotes processed from ``since`` on into the stored features, which must be laid out by date."""
     lake, quotes = _open(spark, data_dir, output_root)
@@ -183,7 +184,7 @@ def ml_features_upsert(
 
 
 def volatility_upsert(
-    spark: SparkSession, data_dir: str, output_root: str | None = None, since: datetime = SECOND_LOAD_START
+    spark: SparkSession, data_dir: str, output_root: str | None = None, since: datetime = DEFAULT_SINCE
 ) -> DataFrame:
     """Merge the quotes processed from ``since`` on into the stored volatility table and its ranks."""
     lake, quotes = _open(spark, data_dir, output_root)

@@ -19,6 +19,7 @@ from tickframe.sources.inputs import Inputs
 from tickframe.sources.lake import Lake
 from tickframe.sources.scans import Scans
 
+# The first day that is held out of training unless ``cutoff`` is given.
 TRAINING_CUTOFF = date(2025, 3, 17)
 
 

@@ -9,6 +9,7 @@ from tickframe.queries.analytics import DAILY_STATS_SQL, FEATURES_SQL, VOLATILIT
 from tickframe.sources.analytics import Days, open_analytics
 from tickframe.sources.inputs import Inputs
 
+# The day reported on unless ``as_of`` is given. It is fixed, not today, so that a run can be repeated.
 REPORT_DAY = date(2025, 3, 28)
 
 RECENT_DAILY_STATS_SQL = f"""

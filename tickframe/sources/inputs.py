@@ -4,7 +4,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tickframe import filesystem
 from tickframe.sizing import SMALL_SOURCE_BYTES, source_bytes
@@ -23,11 +22,6 @@ DEFAULT_STOP_WORDS = """
 """.split()
 
 
-def empty_frame(spark: SparkSession, ddl: str) -> DataFrame:
-    """A frame without rows that the optimizer knows to be empty, so joins with it cost nothing."""
-    return spark.range(0).select().limit(0).to(StructType.fromDDL(ddl))
-
-
 @dataclass(frozen=True)
 class Inputs:
     """The tables in ``folder``, which may be any path or URI that Spark can read."""
@@ -97,4 +91,4 @@ class Inputs:
     def _read_optional(self, table: str) -> DataFrame:
         if filesystem.exists(self.spark, self._path(table)):
             return self._read(table)
-        return empty_frame(self.spark, schemas.BY_TABLE[table])
+        return schemas.empty_frame(self.spark, schemas.BY_TABLE[table])

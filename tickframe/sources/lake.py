@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tickframe import filesystem
 from tickframe.session import default_setting
-from tickframe.sources.inputs import empty_frame
+from tickframe.sources.schemas import empty_frame
 from tickframe.workspace import materialize, shared_folder
 
 log = logging.getLogger(__name__)
@@ -31,7 +31,7 @@ class Table:
     """A table's folder below the root, its declared columns and its layout.
 
     Before a write the rows are rebalanced, so that a small partition gets one file and a large one many tasks.
-    A table whose writes each fill a single folder does without.
+    A table does without if its rows already come grouped by partition, or if each write fills a single folder.
     """
 
     folder: str
@@ -78,14 +78,15 @@ class Lake:
         """Whether a write of the table has ever finished. A first write that failed leaves only the folder."""
         return filesystem.exists(self.spark, filesystem.join(self.path(table), "_SUCCESS"))
 
-    def read(self, table: Table, with_files: bool = False) -> DataFrame:
+    def read(self, table: Table, with_files: bool = False, **options: str | bool) -> DataFrame:
         """The table with its declared schema, partition columns included. A missing table is empty.
 
-        ``with_files`` adds the ``uri`` and ``size_bytes`` of the file that holds each row.
+        ``with_files`` adds the ``uri`` and ``size_bytes`` of the file that holds each row. ``options`` go to
+        the reader, such as ``multiLine`` for JSON that another writer stored as one indented object per file.
         """
         if not self.has(table):
             return empty_frame(self.spark, table.ddl + (", uri string, size_bytes bigint" if with_files else ""))
-        reader = self.spark.read.options(pathGlobFilter=f"*.{table.format}", mode="FAILFAST")
+        reader = self.spark.read.options(pathGlobFilter=f"*.{table.format}", mode="FAILFAST", **options)
         files = ["_metadata.file_path AS uri", "_metadata.file_size AS size_bytes"] if with_files else []
         # By default Spark lists each partition folder in a task of its own, which takes longer than reading them.
         with default_setting(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):

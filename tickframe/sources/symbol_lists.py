@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tickframe import filesystem
 from tickframe.sources import schemas
-from tickframe.sources.inputs import empty_frame
 from tickframe.sources.lake import Lake
 
 SYMBOLS_PER_CHUNK = 100_000
@@ -36,7 +35,7 @@ def save_symbol_list(entries: DataFrame, path: str, symbols_per_chunk: int = SYM
 def load_symbol_list(spark: SparkSession, path: str) -> DataFrame:
     """A saved list, or one hand-written JSON array, as ``list_position`` and ``symbol``. A missing list is empty."""
     if not filesystem.exists(spark, path):
-        return empty_frame(spark, schemas.WATCHLIST)
+        return schemas.empty_frame(spark, schemas.WATCHLIST)
     files = spark.read.text(path, wholetext=True)
     chunk = (F.col("chunk") if "chunk" in files.columns else F.lit(0)).cast("long")
     symbols = F.from_json("value", "array<string>", {"mode": "FAILFAST"})

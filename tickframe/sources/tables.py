@@ -66,15 +66,17 @@ ML_FEATURES = Table(
     ma_7d double, ma_30d double, volatility_7d double, volatility_30d double, volume_ma_7d double,
     volume_ma_30d double, price_momentum_7d double, price_change double""",
     ("symbol",),
+    rebalance=False,
 )
 # The same table with one folder per date, not per symbol. Readers need not know which layout was written.
-ML_FEATURES_BY_DATE = replace(ML_FEATURES, partition_by=BY_DATE)
+ML_FEATURES_BY_DATE = replace(ML_FEATURES, partition_by=BY_DATE, rebalance=True)
 FEATURE_LAYOUTS = {"symbol": ML_FEATURES, "date": ML_FEATURES_BY_DATE}
 VOLATILITY_METRICS = Table(
     "analytics/volatility_metrics",
     """symbol string, date date, daily_volatility double, annualized_volatility double, intraday_range_pct double,
     atr_approx double, volume_volatility double, large_moves_count bigint, volatility_rank int""",
     BY_DATE,
+    rebalance=False,
 )
 LATEST_QUOTES = Table(
     "analytics/latest_quotes",
