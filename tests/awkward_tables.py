@@ -124,7 +124,7 @@ def _forum(rng: random.Random) -> tuple[list[dict], list[dict]]:
 
 
 def _edits(rng: random.Random) -> list[tuple]:
-    typed = ["ZQVA"] * 6 + [" zqva\t", " kwoj ", "KWOJ", "é", "SKIP", "newa", "JYQO", "", " ", None]
+    typed = ["ZQVA"] * 6 + [" zqva\t", "\u00a0kwoj\u2003", "KWOJ", "é", "SKIP", "newa", "JYQO", "", " ", None]
     rows = [
         (
             edit_id,

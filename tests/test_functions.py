@@ -44,7 +44,7 @@ def test_only_one_complete_json_document_is_read(check):
 
 
 def test_typed_tickers_lose_unicode_white_space_and_are_upper_cased(check):
-    check(text.clean_ticker, "string", {" nvda\t": "NVDA", " é.b \n": "É.B", "a b": "A B", " ": ""})
+    check(text.clean_ticker, "string", {" nvda\t": "NVDA", "\u00a0é.b\u2003\n": "É.B", "a b": "A B", " ": ""})
 
 
 def test_nanoseconds_are_floored_also_before_1970(check):

@@ -1,7 +1,9 @@
+from datetime import datetime, timedelta
+
 import pytest
 
 from tests.awkward_tables import awkward_tables
-from tests.building import MONDAY, data_files, frame, land, listing, post
+from tests.building import MONDAY, SCAN, data_files, frame, land, listing, post
 from tests.comparing import tuples
 from tickframe.queries.lists import list_edit_job, list_membership_periods
 from tickframe.queries.trending import watchlist_merge
@@ -61,6 +63,20 @@ def test_missing_lists_start_empty_and_promotions_survive_the_edits(spark, tmp_p
     assert tuples(members) == [("watchlist", "KWOJ", 1, None), ("watchlist", "NVDA", 2, MONDAY)]
 
 
+def test_earlier_promotions_survive_a_save_that_failed(spark, tmp_path, lake):
+    def scan(ticker: str, scan_at: datetime):
+        pages = [listing(1, [post("p", f"${ticker} " * 10, created_at=scan_at)], scan_at)]
+        return watchlist_merge(spark, land(tmp_path / ticker, forum_listings=pages, forum_threads=[]), lake.root)
+
+    scan("ZZ", SCAN)
+    failing = spark.range(1).selectExpr("string(raise_error('disk full'))")
+    with pytest.raises(Exception, match="disk full"):
+        failing.write.mode("overwrite").text(list_path(lake, "watchlist"))
+    assert loaded(spark, list_path(lake, "watchlist")) == []
+    scan("AAA", SCAN + timedelta(days=1))
+    assert loaded(spark, list_path(lake, "watchlist")) == ["ZZ", "AAA"]
+
+
 @pytest.mark.parametrize(("size", "files"), [(0, 1), (25, 13)])
 def test_a_saved_list_loads_back_unchanged(spark, tmp_path, size, files):
     symbols = [f'0{size - place}/É "\n' for place in range(size)]

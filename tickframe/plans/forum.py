@@ -53,11 +53,19 @@ def write_trending(lake: Lake, daily_scans: DataFrame, by_community: DataFrame,
     lake.replace_partitions(TRENDING, trending.trending_snapshot(daily_scans, by_community, settings.min_mentions))
 
 
+def with_logged_additions(lake: Lake, starting_watchlist: DataFrame) -> DataFrame:
+    """The starting watchlist, followed by the tickers that scans have promoted in this lake."""
+    if not lake.has(WATCHLIST_ADDITIONS):
+        return starting_watchlist
+    grown = merge_watchlist(starting_watchlist, lake.read(WATCHLIST_ADDITIONS))
+    return grown.selectExpr("position AS list_position", "symbol")
+
+
 def current_watchlist(lake: Lake, starting_watchlist: DataFrame) -> DataFrame:
-    """The lake's saved watchlist, or the starting one if none was saved yet."""
+    """The lake's saved watchlist. If there is none, as after a save that failed, the additions log restores it."""
     path = list_path(lake, WATCHLIST)
     is_saved = filesystem.has_match(lake.spark, filesystem.join(path, "chunk=*"))
-    return load_symbol_list(lake.spark, path) if is_saved else starting_watchlist
+    return load_symbol_list(lake.spark, path) if is_saved else with_logged_additions(lake, starting_watchlist)
 
 
 def grow_watchlist(

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.operators import list_edits as ops
-from tickframe.operators.watchlist import merge_watchlist
+from tickframe.plans.forum import with_logged_additions
 from tickframe.sources.lake import Lake
 from tickframe.sources.symbol_lists import list_path, save_symbol_list
-from tickframe.sources.tables import LIST_HISTORY, WATCHLIST_ADDITIONS
+from tickframe.sources.tables import LIST_HISTORY
 from tickframe.workspace import materialize, run_together
 
 
@@ -19,10 +19,8 @@ def edit_lists(lake: Lake, watchlist: DataFrame, ignore_list: DataFrame, edits:
     Replaying from the start puts a late edit in its place. Tickers that scans have promoted in this lake count as
     starting members, so saving the watchlist doesn't lose them.
     """
-    if lake.has(WATCHLIST_ADDITIONS):
-        grown = merge_watchlist(watchlist, lake.read(WATCHLIST_ADDITIONS))
-        watchlist = grown.withColumnRenamed("position", "list_position")
-    changes = materialize(ops.list_changes(ops.starting_members(watchlist, ignore_list), edits).to_frame())
+    starting = ops.starting_members(with_logged_additions(lake, watchlist), ignore_list)
+    changes = materialize(ops.list_changes(starting, edits).to_frame())
     members = materialize(ops.apply_list_edits(changes))
 
     def save(list_name: str) -> None:

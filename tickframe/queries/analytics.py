@@ -1,4 +1,7 @@
-"""Building, merging and publishing the three analytics tables."""
+"""Building, merging and publishing the three analytics tables.
+
+They cover the input quotes and any that were ingested into the same lake.
+"""
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
