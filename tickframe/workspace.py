@@ -11,6 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tickframe import filesystem
+from tickframe.session import default_setting
 from tickframe.sizing import is_small
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -33,11 +34,13 @@ def shared_folder(spark: SparkSession) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table, for a result that several later steps read.
 
-    Unlike a checkpoint, the table tells the optimizer its true size and lets each reader skip columns.
+    Unlike a checkpoint, the table tells the optimizer its true size and lets each reader skip columns. Nothing
+    reads the shuffle files behind it again, so Spark is told to free them at once.
     """
     spark = rows.sparkSession
     path = filesystem.unique_child(_scratch_folder.get() or shared_folder(spark), "table")
-    rows.write.parquet(path)
+    with default_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
