@@ -3,7 +3,7 @@
 import json
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -22,12 +22,16 @@ SCAN = datetime(2025, 3, 4, 22)
 
 
 @contextmanager
-def group_limit(spark: SparkSession, rows: int) -> Iterator[None]:
-    spark.conf.set(MAX_GROUP_ROWS_SETTING, rows)
+def setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.unset(MAX_GROUP_ROWS_SETTING)
+        spark.conf.unset(key)
+
+
+def group_limit(spark: SparkSession, rows: int) -> AbstractContextManager:
+    return setting(spark, MAX_GROUP_ROWS_SETTING, rows)
 
 
 def _arrow_table(rows: Sequence[Mapping | tuple], ddl: str) -> pa.Table:

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.building import group_limit
+from tests.building import group_limit, setting
 from tickframe.session import build_session
 from tickframe.sources.lake import Lake
 
@@ -37,16 +37,22 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return session
 
 
+def generated_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the generated tables in {scale}/.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Generated input tables with 20,000 quotes."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return generated_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """Generated input tables with 2,000 quotes."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return generated_tables("sf0.001")
 
 
 @pytest.fixture
@@ -59,3 +65,10 @@ def cut_groups(spark: SparkSession) -> Iterator[None]:
     """Treat every group of more than 40 rows as too large for one task."""
     with group_limit(spark, 40):
         yield
+
+
+@pytest.fixture
+def no_broadcasts(spark: SparkSession) -> Iterator[None]:
+    """Treat every table whose size can grow as too large to broadcast."""
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        yield
