@@ -18,9 +18,9 @@ from tickframe.workspace import materialize
 STEM_LENGTHS = (4, 5, 6)
 
 # How many times the usual odds of being in a toxic document a word must have, and a stem, which covers unseen words.
-_WORD_ODDS, _STEM_ODDS = 4, 100
+_WORD_ODDS, _STEM_ODDS = 4, 40
 _WORDS_PER_STEM = 3
-_FAMILY_MARKS = 8
+_FAMILY_MARKS, _AGREEING_MARKS = 16, 6
 
 
 def train(
@@ -60,13 +60,13 @@ def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
 def _weighted(examples: DataFrame) -> DataFrame:
     """Add a ``weight`` that makes a family of near copies count as one document.
 
-    Otherwise every rare word of one much-copied toxic page would look like an insult. Near copies agree in several
-    of their smallest shingle hashes, whereas documents that only share a line seldom agree in more than one.
+    Otherwise every rare word of one much-copied toxic page would look like an insult. Near copies agree in most of
+    their smallest shingle hashes, whereas documents that only share a line agree in few.
     """
     marked = examples.select("doc_id", "toxic", map_texts("text", lambda: _family_marks, "array<long>").alias("marks"))
     marks = marked.select("doc_id", "toxic", F.posexplode("marks").alias("mark_no", "mark"))
     counted = marks.withColumn("sharers", F.count("*").over(Window.partitionBy("toxic", "mark_no", "mark")))
-    family_size = F.sort_array(F.collect_list("sharers"), asc=False)[1]
+    family_size = F.sort_array(F.collect_list("sharers"), asc=False)[_AGREEING_MARKS - 1]
     weights = materialize(counted.groupBy("doc_id").agg((1 / family_size).alias("weight")))
     return examples.join(F.broadcast(weights), "doc_id")
 
@@ -89,18 +89,20 @@ def _telling_terms(vocabulary: DataFrame, base_share: float, least_evidence: flo
     """The words and stems that lean to toxic documents more than chance explains, strongest first.
 
     Chance is judged among the words with the same two first letters. That keeps a language, or a jargon, that
-    happens to have few clean examples from being taken for abuse.
+    happens to have few clean examples from being taken for abuse. An ordinary word counts against its stem only
+    once, however common it is, because it will be exempted.
     """
     totals = [F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")]
     stems = [F.when(F.length("word") >= n, F.concat(F.left("word", F.lit(n)), F.lit(STEM_MARK))) for n in STEM_LENGTHS]
+    toxic, clean = F.col("toxic"), F.col("clean")
+    damped = [(F.col(name) / F.greatest(clean, F.lit(1))).alias(name) for name in ("toxic", "clean")]
     by_stem = (
-        vocabulary.select(F.explode(F.array_compact(F.array(*stems))).alias("term"), "toxic", "clean")
+        vocabulary.select(F.explode(F.array_compact(F.array(*stems))).alias("term"), *damped)
         .groupBy("term")
-        .agg(*totals, F.count_if(F.col("toxic") > 0).alias("words"))
+        .agg(*totals, F.count_if(toxic > 0).alias("words"))
         .where(F.col("words") >= _WORDS_PER_STEM)
         .select("term", "toxic", "clean", F.lit(_STEM_ODDS).alias("odds"))
     )
-    toxic, clean = F.col("toxic"), F.col("clean")
     candidates = materialize(
         by_stem.union(vocabulary.select("word", "toxic", "clean", F.lit(_WORD_ODDS)))
         .where(toxic * (1 - base_share) >= F.col("odds") * clean * base_share)
