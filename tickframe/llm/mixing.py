@@ -19,6 +19,9 @@ from tickframe.workspace import materialize
 
 Weights = Sequence[float] | Mapping[str | None, float]
 
+# Documents above this share of their source's target are rounded first, and the others make up for their miss.
+_COARSE_SHARE = 0.05
+
 
 def word_count(text: Column | str) -> Column:
     """The runs of anything but ASCII white space. Null has none."""
@@ -50,19 +53,17 @@ def plan_mix(
             word_count("text").alias("size"),
         )
     )
-    sources = sized.groupBy("origin").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
-    sources = materialize(_weighed(sources, weights))
-    rated = lookup(sized, _with_targets(sources, share, max_copies), ["origin"], ["key"])
-    rated = rated.withColumn("rate", F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0))
-    undecided = rated.where("rate > floor(rate)").groupBy("origin", "documents", "rate", "key").agg(F.sum("size"))
-    words = F.col("sum(size)").cast("double")
-    entrants = undecided.select("origin", "documents", _entrant(words, F.col("key"), words * (F.col("rate") % 1)))
-    (most_documents,) = sources.select(F.max("documents")).first()
-    winners = _pivotal_winners(entrants, most_documents or 0, seed, fan_in).withColumn("extra", F.lit(1))
-    copies = F.floor("rate") + F.coalesce("extra", F.lit(0))
-    return rated.join(winners, "key", "left").select(
-        "key.doc_id", "key", "origin.source", "size", "source_size", "target", copies.alias("copies")
-    )
+    sources = materialize(_weighed(sized.groupBy("origin").agg(F.sum("size").alias("source_size")), weights))
+    targeted = lookup(sized, _with_targets(sources, share, max_copies), ["origin"], ["key"])
+    size, target, source_size = F.col("size"), F.col("target"), F.col("source_size")
+    is_coarse = size > target * _COARSE_SHARE
+    coarse = materialize(_rounded(targeted.where(is_coarse), target / source_size, seed, fan_in))
+    settled = coarse.groupBy("origin").agg(F.sum(size).alias("settled"), F.sum(size * F.col("copies")).alias("taken"))
+    others = lookup(targeted.where(~is_coarse), settled, ["origin"], ["key"], "left").fillna(0, ["settled", "taken"])
+    rate = F.when(size > 0, (target - F.col("taken")) / (source_size - F.col("settled")))
+    fine = _rounded(others, F.least(F.greatest(rate, F.lit(0)), F.lit(max_copies)), seed, fan_in)
+    planned = coarse.union(fine.select(*coarse.columns))
+    return planned.select("key.doc_id", "key", "origin.source", "size", "source_size", "target", "copies")
 
 
 def mix_sources(documents: DataFrame, weights: Weights = (5, 2, 1), **options) -> DataFrame:
@@ -89,31 +90,45 @@ def _with_targets(sources: DataFrame, share: float, max_copies: int) -> DataFram
         left = F.sum(F.col("source_size") * share - F.when(is_full, ceiling).otherwise(0))
         (raised,) = sources.select(F.try_divide(left, F.sum(F.when(~is_full, weight)))).first()
         if raised is None or raised <= level:
-            return sources.select("origin", "documents", "source_size", F.least(weight * level, ceiling).alias("target"))
+            return sources.select("origin", "source_size", F.least(weight * level, ceiling).alias("target"))
         level = raised
 
 
+def _rounded(rows: DataFrame, rate: Column, seed: int, fan_in: int) -> DataFrame:
+    """Add ``copies``: the ``rate``, rounded up or down so that each source keeps its expected words."""
+    rated = materialize(rows.withColumn("rate", rate))
+    undecided = rated.where("rate > floor(rate)").groupBy("origin", "rate", "key").agg(F.sum("size").alias("words"))
+    words = F.col("words").cast("double")
+    entrants = undecided.select("origin", _entrant(words, F.col("key"), words * (F.col("rate") % 1)))
+    winners = _pivotal_winners(materialize(entrants), seed, fan_in).withColumn("extra", F.lit(1))
+    copies = F.floor("rate") + F.coalesce("extra", F.lit(0))
+    return rated.join(winners, "key", "left").select(*rows.columns, copies.alias("copies"))
+
+
 def _entrant(words: Column, key: Column, mass: Column) -> Column:
     """An undecided document of so many ``words``, of which ``mass`` are expected in the mix."""
     return F.struct(words.alias("words"), key.alias("key"), mass.alias("mass")).alias("entrant")
 
 
-def _pivotal_winners(entrants: DataFrame, most_documents: int, seed: int, fan_in: int) -> DataFrame:
+def _pivotal_winners(entrants: DataFrame, seed: int, fan_in: int) -> DataFrame:
     """The ``key`` of each document that gets its further copy.
 
     Each node of the tree settles about ``fan_in`` entrants, the longest first so that a short one tends to be left,
     and sends that one up. The root's residual goes to the nearer side, which halves the worst miss.
     """
-    entrants = entrants.withColumn("node", F.pmod(F.xxhash64(F.lit(seed), "entrant.key"), F.col("documents")))
+    counts = entrants.groupBy("origin").count()
+    (most_entrants,) = counts.select(F.coalesce(F.max("count"), F.lit(0))).first()
+    leaf = F.pmod(F.xxhash64(F.lit(seed), "entrant.key"), F.col("count"))
+    entrants = lookup(entrants, counts, ["origin"], ["entrant"]).withColumn("node", leaf)
     winners = []
-    while not winners or fan_in ** len(winners) < most_documents:
+    while fan_in ** len(winners) < most_entrants:
         parents = entrants.groupBy("origin", F.expr(f"node div {fan_in}").alias("node"))
         nodes = parents.agg(F.sort_array(F.collect_list("entrant"), asc=False).alias("entrants"))
         settled = nodes.select("origin", "node", _settled(F.col("entrants"), seed, len(winners)).alias("settled"))
         entrants = materialize(settled).select("origin", "node", "settled.*")
         winners.append(entrants.select(F.explode("winners").alias("key")))
     winners.append(entrants.where("entrant.mass >= entrant.words / 2").select("entrant.key"))
-    return reduce(lambda first, second: first.union(second), winners)
+    return reduce(DataFrame.union, winners)
 
 
 def _settled(entrants: Column, seed: int, level: int) -> Column:
