@@ -40,6 +40,7 @@ _FURNITURE_NAMES = frozenset(
 _LAYOUT_NAMES = frozenset("and category has no tag with without".split())
 
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_CUT_OFF_TAG = re.compile(r"<[a-zA-Z/!][^>]*")
 _DIGITS = re.compile(r"\d+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -60,7 +61,8 @@ class _Element:
 def read_page(html: str) -> tuple[list, ...]:
     """The fields of ``PAGE``. The first token is the page itself, and whatever is left open ends with the page."""
     reader = _PageReader()
-    reader.feed(html)
+    last_tag = html.rfind("<")
+    reader.feed(html[:last_tag] if _CUT_OFF_TAG.fullmatch(html, max(last_tag, 0)) else html)
     reader.close()
     return tuple(map(list, zip(*reader.tokens)))
 
