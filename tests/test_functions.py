@@ -37,12 +37,6 @@ def test_only_plain_64_bit_integers_are_parsed(check):
     check(text.parse_integer, "string", {" 7 ": 7, "+7": 7, "-7": -7, str(2**63 - 1): 2**63 - 1, **unreadable})
 
 
-def test_only_one_complete_json_document_is_read(check):
-    # Made-up bodies, broken on purpose.
-    broken = dict.fromkeys([None, "", '{"a": 1', '{"a": 1} x', '{"a": 1}}', '{"a": 1}]', "{'a': 1}", '[{"a": 1}]'])
-    check(lambda _: text.json_value("given", ".a", "int"), "string", {' {"a": 1}\n': 1, **broken})
-
-
 def test_typed_tickers_lose_unicode_white_space_and_are_upper_cased(check):
     check(text.clean_ticker, "string", {" nvda\t": "NVDA", "\u00a0é.b\u2003\n": "É.B", "a b": "A B", " ": ""})
 

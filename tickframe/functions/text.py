@@ -1,4 +1,4 @@
-"""Reading JSON, numbers and tickers out of text that may be broken."""
+"""Reading numbers and tickers out of text that may be broken."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,17 +18,6 @@ _INTEGER = r"\A *[+-]?[0-9]+ *\z"
 _OUTER_WHITE_SPACE = r"\A\p{IsWhite_Space}+|\p{IsWhite_Space}+\z"
 
 
-def json_value(body: str, path: str, data_type: str) -> Column:
-    """The value at ``path`` (such as ``.data.children``, or empty for the root) of the JSON text in ``body``.
-
-    It is null if the text is not one complete document with distinct keys, and each part of it that has another
-    shape than ``data_type`` is null. The parser would stop after the first value and overlook any trailing text,
-    so the body is parsed inside an envelope.
-    """
-    envelope = F.try_parse_json(F.concat(F.lit('[{"body":'), F.col(body), F.lit("}]")))
-    return F.try_variant_get(envelope, f"$[0].body{path}", data_type)
-
-
 def parse_decimal(text: Column) -> Column:
     """A finite decimal number as a double, else null. A plain cast would also accept ``NaN`` or ``1f``."""
     number = text.try_cast("double")

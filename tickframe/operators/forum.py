@@ -4,14 +4,15 @@ Pages overlap and are fetched again, so a scan sees a post or a thread several t
 struct whose leading fields say how recent it is, which makes the version that counts simply their maximum.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.functions.evaluation import evaluated_once
-from tickframe.functions.text import bare_tickers, cashtags, json_value, without_prose
+from tickframe.functions.text import bare_tickers, cashtags, without_prose
 from tickframe.functions.times import from_epoch_seconds, hours
+from tickframe.operators.json_bodies import with_json
 from tickframe.operators.ranking import newest
 from tickframe.settings import ScanSettings
 
@@ -36,7 +37,6 @@ def _text_or_empty(text: Column) -> Column:
 
 
 def _post_sightings(listings: DataFrame, content: Callable[[Column, Column], Column]) -> DataFrame:
-    entries = F.slice(json_value("body", ".data.children", _LISTING_ENTRIES), 1, POSTS_PER_PAGE)
     data = F.col("entry.data")
     created_at = from_epoch_seconds(data.created_utc)
     post = F.struct(
@@ -47,7 +47,8 @@ def _post_sightings(listings: DataFrame, content: Callable[[Column, Column], Col
         content(_text_or_empty(data.title), _text_or_empty(data.selftext)).alias("content"),
     )
     return (
-        listings.select("*", F.posexplode(entries).alias("place", "entry"))
+        with_json(listings, "entries", ".data.children", _LISTING_ENTRIES)
+        .select("*", F.posexplode(F.slice("entries", 1, POSTS_PER_PAGE)).alias("place", "entry"))
         .where(data.id.isNotNull() & created_at.isNotNull())
         .select("scan_at", "community", data.id.alias("post_id"), post.alias("post"))
     )
@@ -58,7 +59,8 @@ def _thread_sightings(threads: DataFrame, condense: Condenser) -> DataFrame:
     comments = F.transform(entries, lambda entry: condense(_text_or_empty(entry.data.body)))
     thread = F.struct("fetched_at", "fetch_id", comments.alias("comments"))
     return (
-        threads.withColumn("pages", evaluated_once(json_value("body", "", _THREAD_PAGES)))
+        with_json(threads, "pages", "", _THREAD_PAGES)
+        .withColumn("pages", evaluated_once(F.col("pages")))
         .where(F.col("pages").isNotNull())
         .select(*SCANNED_POST, thread.alias("thread"))
     )
@@ -89,6 +91,11 @@ def parse_comments(threads: DataFrame) -> DataFrame:
     )
 
 
+def in_communities(pages: DataFrame, communities: Sequence[str] | None) -> DataFrame:
+    """The pages of the chosen communities, or of all if there is no choice."""
+    return pages if communities is None else pages.where(F.col("community").isin(*communities))
+
+
 def sightings(listings: DataFrame, threads: DataFrame, condense: Condenser = without_prose) -> DataFrame:
     """One row per ``post`` on a listing page and per readable ``thread``, of tables or of streams.
 

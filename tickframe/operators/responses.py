@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.functions.text import json_value, parse_decimal, parse_integer
+from tickframe.functions.text import parse_decimal, parse_integer
 from tickframe.functions.times import compact_time, date_of
+from tickframe.operators.json_bodies import with_json
 from tickframe.operators.quotes import change_from_close
 
 ACCEPTED = "accepted"
@@ -37,6 +38,9 @@ def parse_quotes(responses: DataFrame) -> DataFrame:
         name: F.when(F.array_contains("_keys", key), quote[key]).otherwise("0") for name, key in MEASURE_KEYS.items()
     }
     measures = {name: (parse_integer if name == "volume" else parse_decimal)(F.col(name)) for name in texts}
+    # As text, the unquoted number 1000.0 would lose its point.
+    volume = F.try_variant_get(document[QUOTE_KEY], f"$['{MEASURE_KEYS['volume']}']", "variant")
+    texts["volume"] = F.when(F.schema_of_variant(volume).startswith("DECIMAL"), None).otherwise(texts["volume"])
     payload_error = (
         F.when(document.isNull(), "bad_response")
         .when(F.map_contains_key(document, ERROR_KEY), "api_error")
@@ -45,7 +49,7 @@ def parse_quotes(responses: DataFrame) -> DataFrame:
         .when(F.greatest(*map(F.isnull, MEASURE_KEYS)), "parse_error")
     )
     return (
-        responses.withColumn("_document", json_value("body", "", "map<string, variant>"))
+        with_json(responses, "_document", "", "map<string, variant>")
         .withColumn("_quote", F.try_variant_get(document[QUOTE_KEY], "$", "map<string, string>"))
         .withColumn("_keys", F.map_keys(quote))
         .withColumns(texts)

@@ -4,12 +4,13 @@ A rule looks at a *pair*: a feature row together with ``prev_`` columns from the
 It gives the strength of its signal, or null if it doesn't hold.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickframe.functions.evaluation import evaluated_once
 from tickframe.functions.numbers import at_least, exceeds, round_half_away
-from tickframe.functions.text import json_value
+from tickframe.operators.json_bodies import with_json
 from tickframe.operators.quotes import newest_per_symbol, quote_order
 from tickframe.settings import SignalRules
 
@@ -135,7 +136,7 @@ def saved_rules(profiles: DataFrame) -> DataFrame:
     signal = F.create_map(*[F.lit(name) for pair in SIGNAL_OF_RULE.items() for name in pair])[F.col("name")]
     default_momentum = F.when(signal == MOMENTUM_SURGE, defaults.surge_min_momentum)
     return (
-        profiles.withColumn("settings", evaluated_once(json_value("body", ".buy_signals", _SAVED_SETTINGS)))
+        with_json(profiles, "settings", ".buy_signals", _SAVED_SETTINGS)
         .where(F.to_json("settings.enabled") == "true")
         .select("profile_name", F.explode("settings.rules").alias("name", "rule"))
         .where((F.to_json("rule.enabled") == "true") & signal.isNotNull())
@@ -150,6 +151,17 @@ def saved_rules(profiles: DataFrame) -> DataFrame:
     )
 
 
+def profile_rules(profiles: DataFrame, name: str) -> SignalRules:
+    """The rules of one saved profile. A profile that is missing, unreadable or switched off runs none."""
+    saved = {rule.signal: rule for rule in saved_rules(profiles.where(F.col("profile_name") == name)).collect()}
+    rules = SignalRules(**{switch: signal in saved for switch, signal in SIGNAL_OF_RULE.items()})
+    if surge := saved.get(MOMENTUM_SURGE):
+        rules = replace(rules, surge_min_momentum=surge.min_momentum)
+    if uptrend := saved.get(LOW_VOL_UPTREND):
+        rules = replace(rules, uptrend_min_momentum=uptrend.min_momentum, uptrend_max_volatility=uptrend.max_volatility)
+    return rules
+
+
 def signals_by_profile(features: DataFrame, profiles: DataFrame) -> DataFrame:
     """The active signals under every saved profile.
 
