@@ -81,6 +81,16 @@ def test_peers_are_found_at_the_threshold_and_beside_a_crowd_of_copies(spark):
     assert_good_peers(records(correlated_peers(frame(spark, rows, "symbol string, date date, value double"))), series)
 
 
+@pytest.mark.parametrize("noise", [0, 0.001])
+def test_every_member_of_a_crowd_larger_than_two_blocks_gets_its_best_peer(spark, noise):
+    rng = np.random.default_rng(5)
+    crowd = rng.normal(size=25) + rng.normal(size=(2_049, 25)) * noise
+    rows = [(f"S{place:04}", MONDAY.date() + timedelta(day), value) for (place, day), value in np.ndenumerate(crowd)]
+    found = tuples(correlated_peers(frame(spark, rows, "symbol string, date date, value double")))
+    best = (np.corrcoef(crowd) - np.eye(len(crowd))).max(axis=1)
+    assert [correlation for symbol, peer, correlation in found if symbol != peer] == pytest.approx(best, abs=1e-12)
+
+
 def test_peers_on_generated_quotes(spark, sample_dir):
     closes = """
         SELECT symbol, quoted_at::DATE AS date, last(previous_close ORDER BY quoted_at, quote_id) AS close

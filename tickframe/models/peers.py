@@ -1,7 +1,8 @@
 """For each symbol, another one whose daily returns move almost alike.
 
 Correlation is the cosine between centered return series, so random hyperplanes (Charikar, 2002) put correlated
-symbols into the same bucket. Each bucket is searched with one matrix product and yields one peer per symbol.
+symbols into the same bucket. Each bucket is searched with one matrix product, or a crowded one block against block,
+so no two symbols that share a bucket go uncompared.
 """
 
 import math
@@ -14,8 +15,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.times import date_of, is_weekday
+from tickframe.operators.lookup import lookup
 from tickframe.operators.quotes import quote_order
-from tickframe.operators.ranking import newest, ranked, top_k
+from tickframe.operators.ranking import newest, top_k
 from tickframe.workspace import materialize
 
 MIN_RETURNS = 20
@@ -25,8 +27,7 @@ TARGET_CORRELATION = 0.85
 MISS_CHANCE = 0.01
 
 _BUCKET_SYMBOLS = 256
-_MAX_BLOCK_SYMBOLS = 2048
-_SIGNATURE_BITS = 48
+_BLOCK_SYMBOLS = 1024
 
 
 def daily_returns(quotes: DataFrame) -> DataFrame:
@@ -44,12 +45,13 @@ def correlated_peers(returns: DataFrame, seed: int = 0) -> DataFrame:
     )
     (dates,) = series.select(F.explode(F.map_keys("by_date")).alias("date")).agg(F.collect_set("date")).first()
     long_enough = series.where(F.size("by_date") >= MIN_RETURNS)
-    bucket_bits, tables = hashing_plan(long_enough.count())
-    signed = _signatures(_dense(long_enough, sorted(dates)), len(dates), tables, seed)
-    # A crowded bucket is searched in blocks. Ordering by the whole signature keeps the closest symbols together.
-    bucketed = signed.withColumn("bucket", F.shiftright("signature", _SIGNATURE_BITS - bucket_bits))
-    blocks = ranked(bucketed, ["signature", "symbol"], per=["table", "bucket"], data_type="long")
-    found = _search(blocks.withColumn("block", F.floor((F.col("position") - 1) / _MAX_BLOCK_SYMBOLS)))
+    vectors = materialize(_dense(long_enough, sorted(dates)))
+    # Symbols with equal series are each other's best peers, and only the first of them enters the search.
+    equals = materialize(vectors.groupBy("vector").agg(F.min("symbol").alias("first"), F.max("symbol").alias("last")))
+    twins = lookup(vectors, equals.where("first != last"), ["vector"], ["symbol"])
+    twins = twins.selectExpr("symbol", "IF(symbol = first, last, first) AS peer", "1D AS correlation")
+    bucketed = _buckets(equals.selectExpr("first AS symbol", "vector"), len(dates), *hashing_plan(equals.count()), seed)
+    found = twins.union(_search(_block_pairs(materialize(bucketed))))
     return top_k(found, 1, [F.desc("correlation"), "peer"], per=["symbol"]).drop("position")
 
 
@@ -66,21 +68,31 @@ def _dense(series: DataFrame, dates: list[date]) -> DataFrame:
     return series.select("symbol", vector.alias("vector")).where(F.array_min("vector") < F.array_max("vector"))
 
 
-def _signatures(vectors: DataFrame, dimensions: int, tables: int, seed: int) -> DataFrame:
-    """One row per symbol and hash table, whose ``signature`` holds the series' side of each hyperplane."""
+def _buckets(vectors: DataFrame, dimensions: int, bits: int, tables: int, seed: int) -> DataFrame:
+    """One row per symbol and hash table, whose ``bucket`` holds the table and the series' side of each hyperplane."""
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hyperplanes = np.random.default_rng(seed).standard_normal((tables, dimensions, _SIGNATURE_BITS))
-        place_values = 1 << np.arange(_SIGNATURE_BITS)
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hyperplanes = np.random.default_rng(seed).standard_normal((tables, dimensions, bits))
+        place_values = 1 << np.arange(bits)
         for batch in batches:
             returns = batch["vector"].flatten().to_numpy().reshape(-1, dimensions)
             centered = returns - returns.mean(axis=1, keepdims=True)
             for table, planes in enumerate(hyperplanes):
-                signatures = (centered @ planes > 0) @ place_values
-                numbered = batch.append_column("table", pa.repeat(table, len(batch)))
-                yield numbered.append_column("signature", pa.array(signatures))
+                yield batch.append_column("bucket", pa.array((centered @ planes > 0) @ place_values + (table << bits)))
 
-    return vectors.mapInArrow(sign, "symbol string, vector array<double>, table bigint, signature bigint")
+    return vectors.mapInArrow(assign, "symbol string, vector array<double>, bucket bigint")
+
+
+def _block_pairs(bucketed: DataFrame) -> DataFrame:
+    """Deal each bucket into blocks, and copy each row into every ``pair`` of blocks that its own is part of."""
+    sizes = bucketed.groupBy("bucket").agg(F.ceil(F.count("*") / _BLOCK_SYMBOLS).alias("blocks"))
+    own, blocks = F.pmod(F.xxhash64("symbol"), F.col("blocks")), F.col("blocks")
+    return (
+        lookup(bucketed, sizes, ["bucket"], ["symbol"])
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .where((own != F.col("partner")) | (blocks == 1))
+        .select("symbol", "vector", "bucket", (F.least(own, "partner") * blocks + F.greatest(own, "partner")).alias("pair"))
+    )
 
 
 def _search(blocks: DataFrame) -> DataFrame:
@@ -92,5 +104,5 @@ def _search(blocks: DataFrame) -> DataFrame:
         peers = pa.table({"symbol": symbols, "peer": symbols.take(correlations.argmax(axis=1)), "correlation": best})
         return peers.filter(best >= MIN_CORRELATION)
 
-    by_block = blocks.groupBy("table", "bucket", "block")
+    by_block = blocks.groupBy("bucket", "pair")
     return by_block.applyInArrow(best_peers, "symbol string, peer string, correlation double")
