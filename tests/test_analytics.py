@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.building import MONDAY, data_files, frame, group_limit, quote, quote_run
 from tests.comparing import assert_same_rows, records, run_sql, tuples
+from tickframe import presets
 from tickframe.operators.daily import daily_stats, volatility_metrics
 from tickframe.operators.features import ml_features, newest_features
 from tickframe.operators.indicators import relative_strength
@@ -127,7 +128,7 @@ def test_reports_give_the_same_from_stored_tables(spark, small_dir, lake):
         reports.cross_symbol_comparison: reports.CROSS_SYMBOL_COMPARISON_SQL,
         reports.most_volatile: reports.MOST_VOLATILE_SQL,
         reports.portfolio_overview: reports.PORTFOLIO_OVERVIEW_SQL,
-        reports.price_ma_series: reports.PRICE_MA_SERIES_SQL,
+        presets.price_ma_series: presets.PRICE_MA_SERIES_SQL,
         reports.newest_analytics_rows: reports.NEWEST_ROWS_SQL,
         signals.evening_signal_replay: signals.EVENING_SIGNALS_SQL,
     }.items():

@@ -1,14 +1,20 @@
 """How the work is run: the shape of the plans, and where intermediate results go."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.building import group_limit
+from tickframe import presets
 from tickframe.operators.features import ml_features
 from tickframe.queries import forum, quotes, reports, signals, trending
 from tickframe.session import default_setting
+from tickframe.sources.analytics import open_analytics
 from tickframe.sources.inputs import Inputs
+from tickframe.sources.scans import Scans
 from tickframe.sources.tables import DAILY_STATS
 from tickframe.workspace import materialize, run_together, scratch_scope, shared_folder
 
@@ -33,12 +39,36 @@ def test_signals_reuse_the_features_shuffle_and_read_only_their_columns(spark, s
     assert "ReadSchema: struct<quote_id:bigint,symbol:string,quoted_at:timestamp_ntz,price:double>" in plan
 
 
+@pytest.mark.parametrize("query", [signals.signal_history, signals.signal_forward_returns, reports.trend_spells])
+def test_a_chain_of_windows_over_cut_groups_scans_the_quotes_and_their_segments_once(spark, sample_dir, plan_of, query):
+    with group_limit(spark, 1_000):
+        plan = plan_of(query(spark, sample_dir))
+    assert plan.count("stock_quotes.parquet]") == 1
+    assert len(re.findall(r"ReadSchema: .*_segment:int>", plan)) == 1
+
+
+def test_a_watched_hot_symbol_is_spread_over_tasks_without_broadcasts_or_skew_handling(spark, sample_dir):
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    plain.conf.set("spark.sql.adaptive.enabled", False)
+    with group_limit(plain, 1_000):
+        watched = open_analytics(plain, sample_dir).of_symbols(Inputs(plain, sample_dir).watchlist()).features()
+    tasks = watched.select("symbol", F.spark_partition_id().alias("task")).where("symbol = 'ZQVA'")
+    assert tasks.distinct().count() >= 4
+
+
+def test_the_trending_history_reads_only_the_scans_of_its_days(spark, small_dir, plan_of):
+    plan = plan_of(Scans.of(Inputs(spark, small_dir)).last_of_each_day(2).by_community())
+    assert plan.count("In(scan_at, [2025-03-27T22:00,2025-03-28T22:00])") == 2
+    assert "In(scan_at, [2025-03-22T22:00," in plan_of(trending.trending_history(spark, small_dir))
+
+
 def test_filters_on_symbol_and_days_reach_the_files(spark, small_dir, lake, plan_of):
-    assert "EqualTo(symbol,ZQVA)" in plan_of(reports.price_ma_series(spark, small_dir))
-    recent = reports.recent_daily_stats(spark, small_dir)
+    assert "EqualTo(symbol,ZQVA)" in plan_of(presets.price_ma_series(spark, small_dir))
+    recent = presets.recent_daily_stats(spark, small_dir)
     assert "GreaterThanOrEqual(quoted_at,2025-03-21T00:00)" in plan_of(recent)
     lake.overwrite(DAILY_STATS, recent)
-    assert "PartitionFilters: [isnotnull(date" in plan_of(reports.recent_daily_stats(spark, small_dir, lake.root))
+    assert "PartitionFilters: [isnotnull(date" in plan_of(presets.recent_daily_stats(spark, small_dir, lake.root))
 
 
 @pytest.mark.parametrize(

@@ -8,8 +8,10 @@ import pytest
 
 from tests.building import SCAN, data_files, frame, land, listing, post, thread
 from tests.comparing import assert_same_rows, run_sql, tuples
+from tickframe import presets
 from tickframe.operators import forum, trending
-from tickframe.operators.watchlist import promotion_decisions
+from tickframe.operators.list_edits import list_changes, starting_members
+from tickframe.operators.watchlist import promotion_decisions, promotion_requests
 from tickframe.plans.forum import merge_post_mentions
 from tickframe.queries import trending as queries
 from tickframe.sources.inputs import Inputs
@@ -88,7 +90,9 @@ def test_a_skipped_ticker_keeps_its_slot_and_a_ticker_is_added_once(spark):
     }
     rows = [(scan_at, "quillpit", *count) for scan_at, scan in counts.items() for count in scan.items()]
     by_community = frame(spark, rows, "scan_at timestamp_ntz, community string, ticker string, mentions bigint")
-    decisions = promotion_decisions(trending.trending_totals(by_community), frame(spark, [(1, "OLD")], "watchlist"))
+    totals = trending.trending_totals(by_community)
+    members = starting_members(frame(spark, [(1, "OLD")], "watchlist"), frame(spark, [], "ignore_list"))
+    decisions = promotion_decisions(totals, list_changes(members, promotions=promotion_requests(totals)).to_frame())
     assert [row[2:] for row in tuples(decisions, "scan_at", "position", "ticker", "decision")] == [
         ("OLD", "already_in_watchlist"),
         ("AAA", "added"),
@@ -130,7 +134,7 @@ def test_views_give_the_same_from_stored_snapshots(spark, small_dir, lake):
     queries.daily_trending(spark, small_dir, lake.root)
     for view, sql in {
         queries.trending_as_of: queries.TRENDING_AS_OF_SQL,
-        queries.mention_matrix: queries.MENTION_MATRIX_SQL,
+        presets.mention_matrix: presets.MENTION_MATRIX_SQL,
         queries.trending_history: queries.TRENDING_HISTORY_SQL,
     }.items():
         assert_same_rows(view(spark, small_dir, lake_root=lake.root), run_sql(sql, small_dir))

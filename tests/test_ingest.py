@@ -13,7 +13,7 @@ from tickframe.operators.quotes import price_anomalies
 from tickframe.operators.responses import classify_payloads, ingest_summary, validate_quotes
 from tickframe.plans import ingest
 from tickframe.plans.maintenance import compact_processed_zone
-from tickframe.queries.ingest import lineage_manifest, timestamp_migration_job
+from tickframe.queries.ingest import backfill_job, lineage_manifest, timestamp_migration_job
 from tickframe.queries.runs import collect_and_analyze_job, end_of_day_job
 from tickframe.sources import tables
 from tickframe.sources.lake import RUN_LOG, Lake
@@ -121,7 +121,50 @@ def test_migration_also_reads_parquet_nanosecond_timestamps(spark, tmp_path, lak
         migrated = timestamp_migration_job(spark, str(tmp_path), lake.root)
         assert tuples(migrated, "quoted_at", "processed_at") == [(datetime(1969, 12, 31, 23, 59, 59, 999999), None)]
     assert pq.read_table(lake.path(tables.MIGRATED_QUOTES)).schema.field("quoted_at").type == pa.timestamp("us")
-    assert lake.read(RUN_LOG).first().figures == {"converted": "1", "failed": "0"}
+    assert lake.read(RUN_LOG).first().figures == {"converted": "1", "failed": "0", "rows_written": "1"}
+
+
+def write_legacy_file(path: Path, first_id: int, rows: int = 2_000) -> bytes:
+    """A file of quotes at the start of 1970, in several row groups."""
+    ids = pa.array(range(first_id, first_id + rows), pa.int64())
+    table = pa.table({"quote_id": ids, "symbol": pa.array(["ZQVA"] * rows, pa.string()), "quoted_ns": ids, "volume": ids})
+    path.parent.mkdir(exist_ok=True)
+    pq.write_table(table, path, row_group_size=500)
+    return path.read_bytes()
+
+
+def test_migration_counts_and_names_damaged_files_and_takes_no_row_of_theirs(spark, tmp_path, lake):
+    folder = tmp_path / "legacy_quotes.parquet"
+    write_legacy_file(folder / "good [1] 100%.parquet", 0)
+    write_legacy_file(folder / "no_rows.parquet", 0, rows=0)
+    # Two files are damaged on purpose: one is cut off, and one has a broken row group behind a sound footer.
+    content = write_legacy_file(folder / "torn.parquet", 10_000)
+    last_group = pq.read_metadata(folder / "torn.parquet").row_group(3).column(0).dictionary_page_offset
+    (folder / "torn.parquet").write_bytes(content[:last_group] + b"\xff" * 100 + content[last_group + 100 :])
+    (folder / "cut.parquet").write_bytes(content[:1000])
+    assert timestamp_migration_job(spark, str(tmp_path), lake.root).count() == 2_000
+    log = lake.read(RUN_LOG).selectExpr("substring_index(figures.file, '/', -1)", "figures.converted", "figures.failed")
+    assert tuples(log) == [(None, "2", "2"), ("cut.parquet", None, None), ("torn.parquet", None, None)]
+
+
+def test_a_backfill_loads_a_repaired_file_and_appends_nothing_twice(spark, tmp_path, lake):
+    data_dir, repaired = land(tmp_path, stock_quotes=quote_run("ZQVA", [1])), tmp_path / "old" / "1970-01-01_b.parquet"
+    write_legacy_file(repaired.with_name("1970-01-01_a.parquet"), 0, rows=3)
+    content = write_legacy_file(repaired, 3, rows=2)
+    for version, status, rows in ((content[:50], "failed", 3), (content, "converted", 5)):
+        repaired.write_bytes(version)
+        overview = backfill_job(spark, data_dir, lake.root, old_files=str(repaired.parent))
+        assert tuples(overview, "date", "file_status", "migrated_rows", "symbols") == [
+            (date(1970, 1, 1), status, rows, 1),
+            (MONDAY.date(), None, 0, 1),
+        ]
+
+
+def test_a_late_response_extends_the_summary_of_its_run(spark, lake):
+    first = [response(1, quote_body()), response(2, None, "KWOJ")]
+    for responses in (first, [response(3, quote_body(), "VXUQ", fetched_at=datetime(2025, 3, 1), landed_at=LATE)]):
+        ingest.ingest_quotes(lake, frame(spark, responses, "quote_responses"), [ingest.write_run_summaries])
+    assert tuples(lake.read(tables.INGEST_RUNS), "date", "attempted", "failed") == [(date(2025, 3, 1), 3, 1)]
 
 
 def test_compaction_merges_files_of_two_schemas_and_refuses_to_work_in_place(spark, tmp_path, lake):

@@ -60,7 +60,7 @@ def test_missing_lists_start_empty_and_promotions_survive_the_edits(spark, tmp_p
     )
     watchlist_merge(spark, data_dir, lake.root)
     members = list_edit_job(spark, data_dir, lake.root)
-    assert tuples(members) == [("watchlist", "KWOJ", 1, None), ("watchlist", "NVDA", 2, MONDAY)]
+    assert tuples(members) == [("watchlist", "KWOJ", 2, SCAN), ("watchlist", "NVDA", 1, MONDAY)]
 
 
 def test_earlier_promotions_survive_a_save_that_failed(spark, tmp_path, lake):

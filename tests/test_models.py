@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.building import frame, quote_run
 from tests.comparing import assert_same_rows, run_sql, tuples
+from tickframe import presets
 from tickframe.models.next_move import predict_next_move
 from tickframe.models.quote_outliers import quote_outliers
 from tickframe.models.risk_clusters import PROFILE, risk_clusters
@@ -21,7 +22,7 @@ from tickframe.queries.analytics import DAILY_STATS_SQL, FEATURES_SQL, VOLATILIT
 from tickframe.sources.inputs import Inputs
 from tickframe.sources.lake import RUN_LOG
 
-CUTOFF = models.TRAINING_CUTOFF
+CUTOFF = presets.TRAINING_CUTOFF
 TAMPERED_FROM = datetime(2025, 3, 20)
 
 
@@ -42,7 +43,7 @@ def tampered_quotes(spark, sample_dir):
 
 
 def test_next_move_beats_chance_and_never_looks_ahead(spark, sample_dir, lake, tampered_quotes):
-    scored = models.next_move_classifier(spark, sample_dir, lake.root)
+    scored = presets.next_move_classifier(spark, sample_dir, lake.root)
     outcomes = f"""
         SELECT quote_id, lead(price) OVER (PARTITION BY symbol ORDER BY quoted_at, quote_id) > price AS went_up
         FROM ({FEATURES_SQL}) QUALIFY quoted_at >= DATE '{CUTOFF}'
@@ -61,7 +62,7 @@ def test_next_move_beats_chance_and_never_looks_ahead(spark, sample_dir, lake, t
 
 
 def test_volatility_forecast_beats_the_median_and_never_looks_ahead(spark, sample_dir, lake, tampered_quotes):
-    forecasts = models.volatility_forecast(spark, sample_dir, lake.root)
+    forecasts = presets.volatility_forecast(spark, sample_dir, lake.root)
     measured = f"SELECT symbol, date, annualized_volatility AS actual FROM ({VOLATILITY_SQL}) WHERE actual IS NOT NULL"
     wanted = f"{measured} QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY date) > 5 AND date >= '{CUTOFF}'"
     assert_same_rows(forecasts.drop("forecast"), run_sql(wanted, sample_dir))
@@ -77,6 +78,14 @@ def test_volatility_forecast_beats_the_median_and_never_looks_ahead(spark, sampl
     assert_same_rows(early(forecast_volatility(daily_volatility(tampered_quotes), CUTOFF).rows), early(forecasts))
 
 
+@pytest.mark.parametrize(("earlier_days", "model"), [(5, "running mean"), (6, "autoregression"), (8, "autoregression")])
+def test_a_forecast_is_fitted_on_any_number_of_examples_and_says_if_there_were_none(spark, earlier_days, model):
+    rows = [("ZQVA", CUTOFF - timedelta(days), 0.1 + days / 100) for days in range(earlier_days + 1)]
+    result = forecast_volatility(frame(spark, rows, "symbol string, date date, annualized_volatility double"), CUTOFF)
+    assert (result.quality["model"], result.quality["training_examples"]) == (model, earlier_days - 5)
+    assert 0.05 < result.rows.first().forecast < 0.2
+
+
 def test_risk_clusters_are_tight_and_numbered_by_volatility(spark, sample_dir):
     clustered = models.symbol_risk_clusters(spark, sample_dir)
     profiles = f"""

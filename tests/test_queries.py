@@ -8,6 +8,7 @@ import pytest
 from tests.awkward_tables import awkward_tables
 from tests.building import group_limit, land
 from tests.comparing import assert_same_rows, run_sql
+from tickframe import presets
 from tickframe.cli import Query, named_queries
 from tickframe.queries import (
     analytics,
@@ -29,11 +30,11 @@ SQL_OF = {
     analytics.analytics_refresh_job: analytics.TABLE_FRESHNESS_SQL,
     analytics.catalog_register_job: analytics.PARTITION_COUNTS_SQL,
     analytics.daily_stats_job: analytics.DAILY_STATS_SQL,
-    analytics.daily_stats_upsert: analytics.MERGED_DAILY_STATS_SQL,
+    presets.daily_stats_upsert: presets.MERGED_DAILY_STATS_SQL,
     analytics.ml_features_job: analytics.FEATURES_SQL,
-    analytics.ml_features_upsert: analytics.FEATURES_SQL,
+    presets.ml_features_upsert: analytics.FEATURES_SQL,
     analytics.volatility_metrics_job: analytics.VOLATILITY_SQL,
-    analytics.volatility_upsert: analytics.VOLATILITY_SQL,
+    presets.volatility_upsert: analytics.VOLATILITY_SQL,
     buzz.anomaly_buzz: buzz.ANOMALY_BUZZ_SQL,
     buzz.buzz_and_volatility: buzz.BUZZ_AND_VOLATILITY_SQL,
     buzz.co_mention_groups: buzz.CO_MENTION_GROUPS_SQL,
@@ -71,9 +72,9 @@ SQL_OF = {
     reports.most_volatile: reports.MOST_VOLATILE_SQL,
     reports.newest_analytics_rows: reports.NEWEST_ROWS_SQL,
     reports.portfolio_overview: reports.PORTFOLIO_OVERVIEW_SQL,
-    reports.price_ma_series: reports.PRICE_MA_SERIES_SQL,
+    presets.price_ma_series: presets.PRICE_MA_SERIES_SQL,
     reports.range_movers: reports.RANGE_MOVERS_SQL,
-    reports.recent_daily_stats: reports.RECENT_DAILY_STATS_SQL,
+    presets.recent_daily_stats: presets.RECENT_DAILY_STATS_SQL,
     reports.risk_transitions: reports.RISK_TRANSITIONS_SQL,
     reports.symbol_detail: reports.SYMBOL_DETAIL_SQL,
     reports.symbol_feature_history: reports.FEATURE_HISTORY_SQL,
@@ -81,6 +82,7 @@ SQL_OF = {
     runs.collect_and_analyze_job: runs.REBUILD_OVERVIEW_SQL,
     runs.daily_digest_job: runs.DIGEST_SQL,
     runs.end_of_day_job: runs.EVENING_DIGEST_SQL,
+    runs.live_portfolio_job: runs.LIVE_PORTFOLIO_SQL,
     runs.promoted_universe_ingest: runs.UNIVERSE_INGEST_SQL,
     signals.buy_signal_job: signals.BUY_SIGNALS_SQL,
     signals.evening_signal_replay: signals.EVENING_SIGNALS_SQL,
@@ -99,8 +101,9 @@ SQL_OF = {
     trending.community_top_tickers: trending.COMMUNITY_TOP_TICKERS_SQL,
     trending.daily_trending: trending.SNAPSHOT_ROWS_SQL,
     trending.forum_scan_job: trending.LATEST_SCAN_SQL,
-    trending.mention_matrix: trending.MENTION_MATRIX_SQL,
+    presets.mention_matrix: presets.MENTION_MATRIX_SQL,
     trending.promotion_replay: trending.PROMOTIONS_SQL,
+    trending.steered_scan_job: trending.STEERED_SCANS_SQL,
     trending.trending_as_of: trending.TRENDING_AS_OF_SQL,
     trending.trending_history: trending.TRENDING_HISTORY_SQL,
     trending.trending_totals: trending.TRENDING_TOTALS_SQL,
@@ -108,10 +111,13 @@ SQL_OF = {
     trending.watchlist_merge: trending.GROWN_WATCHLIST_SQL,
 }
 
+# Every command that needs no more than the input tables, with its preset if it needs options.
+RUNNABLE = {name: getattr(presets, name, query) for name, query in named_queries().items() if name != "backfill_job"}
+
 # The queries that run a window or a rank over groups that can be large.
 CUTTING = (
     analytics.ml_features_job,
-    analytics.ml_features_upsert,
+    presets.ml_features_upsert,
     analytics.volatility_metrics_job,
     buzz.mention_prices,
     lists.list_change_history,
@@ -119,7 +125,7 @@ CUTTING = (
     lists.quotes_while_watched,
     models.momentum_models,
     reports.most_volatile,
-    reports.price_ma_series,
+    presets.price_ma_series,
     reports.symbol_detail,
     reports.symbol_feature_history,
     reports.trend_spells,
@@ -128,6 +134,7 @@ CUTTING = (
     signals.signal_forward_returns,
     signals.signal_history,
     signals.signals_by_profile,
+    trending.steered_scan_job,
 )
 
 
@@ -136,7 +143,7 @@ def pytest_generate_tests(metafunc):
 
 
 class QueriesOnTables:
-    queries = tuple(named_queries().values())
+    queries = tuple(RUNNABLE.values())
     expects_rows = False
 
     @pytest.fixture(scope="class")

@@ -7,12 +7,14 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import frame, group_limit
+from tests.building import frame, group_limit, setting
 from tests.comparing import assert_same_rows, records, tuples
 from tickframe.operators.asof import asof_join
+from tickframe.operators.lookup import lookup
 from tickframe.operators.ranking import newest, ranked, top_k
 from tickframe.operators.segments import SEGMENT
 from tickframe.operators.series import Series
+from tickframe.workspace import materialize
 
 SCHEMA = "key string, time int, id int, value int"
 
@@ -43,7 +45,7 @@ def ordered_groups(rows: list[dict]) -> list[list[dict]]:
 @pytest.fixture
 def series(spark, cut_groups) -> Series:
     series = Series.of(frame(spark, ROWS, SCHEMA), ["key"], ["time", "id"])
-    assert series.is_cut
+    assert series.cut is not None
     return series
 
 
@@ -86,9 +88,10 @@ def test_running_values_continue_from_segment_to_segment(series):
 def test_a_hot_key_with_one_single_time_is_cut_evenly_and_others_stay_whole(spark):
     rows = spark.range(90_000).selectExpr("IF(id % 3 = 0, 0, id % 500 + 1) AS key", "7 AS time", "id")
     with group_limit(spark, 2_000):
-        sizes = tuples(Series.of(rows, ["key"], ["time", "id"]).rows.groupBy("key", SEGMENT).count())
+        series = Series.of(rows, ["key"], ["time", "id"])
+    sizes = tuples(series.cut.groupBy("key", SEGMENT).count())
     assert max(size for _, _, size in sizes) <= 2_000
-    assert {segment for key, segment, _ in sizes if key != 0} == {0}
+    assert {key for key, _, _ in sizes} == {0} and series.whole.count() == 60_000
 
 
 def test_a_group_can_be_cut_into_as_many_segments_as_the_largest_tables_need(spark):
@@ -96,17 +99,27 @@ def test_a_group_can_be_cut_into_as_many_segments_as_the_largest_tables_need(spa
         series = Series.of(spark.range(1, 100_001).selectExpr("id DIV 1000000 AS key", "id"), ["key"], ["id"])
     checked = series.rolling(lambda window: {"behind": F.lag("id", 1, 0).over(window)}, before=1).numbered("number")
     is_right = (F.col("number") == F.col("id")) & (F.col("behind") == F.col("id") - 1)
-    assert tuples(checked.rows.agg(F.count_if(is_right), F.max(SEGMENT))) == [(100_000, 100_000)]
+    assert tuples(checked.cut.agg(F.count_if(is_right), F.max(SEGMENT))) == [(100_000, 100_000)]
 
 
 def test_segments_do_not_depend_on_how_the_rows_are_partitioned(spark, series):
     shuffled = Series.of(frame(spark, ROWS[::-1], SCHEMA).repartition(3), ["key"], ["time", "id"])
-    assert_same_rows(shuffled.rows, series.rows)
+    assert_same_rows(shuffled.cut, series.cut)
 
 
 @pytest.mark.parametrize(("key", "is_cut"), [("id % 1000", False), ("IF(id % 10 = 0, id % 1000, -1)", True)])
-def test_a_large_source_is_measured_and_cut_only_if_a_group_is_too_large(spark, key, is_cut):
-    assert Series.of(spark.range(5_000_000).selectExpr(f"{key} AS key", "id"), ["key"], ["id"]).is_cut == is_cut
+def test_a_table_is_cut_only_if_a_group_is_too_large_however_small_its_files(spark, key, is_cut):
+    stored = materialize(spark.range(5_000_000).selectExpr(f"{key} AS key", "id DIV 2000 AS day", "id % 2000 AS id"))
+    assert (Series.of(stored, ["key"], ["day", "id"]).cut is not None) == is_cut
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_that_is_too_large_to_broadcast_gives_the_plain_join_and_spreads_a_hot_key(spark, no_broadcasts, how):
+    rows, table = frame(spark, ROWS, SCHEMA), frame(spark, [("hot", 1), ("cold", 2), (None, 3)], "key string, fact int")
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        joined = records(lookup(rows, table, ["key"], ["id"], how).withColumn("task", F.spark_partition_id()))
+    assert max(Counter(row.pop("task") for row in joined).values()) < 400
+    assert_same_rows(joined, rows.join(table, "key", how))
 
 
 @pytest.mark.parametrize("per", [[], ["key"]])

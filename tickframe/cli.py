@@ -94,4 +94,5 @@ def _add_option(add_argument: Callable, name: str, kind, default) -> None:
         parsing = {"nargs": "+"}
     else:
         parsing = {"type": _PARSERS.get(kind, kind)}
-    add_argument("--" + name.replace("_", "-"), default=default, help="default: %(default)s", **parsing)
+    usage = {"required": True} if default is inspect.Parameter.empty else {"help": "default: %(default)s"}
+    add_argument("--" + name.replace("_", "-"), default=default, **usage, **parsing)

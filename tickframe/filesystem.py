@@ -34,6 +34,12 @@ def has_match(spark: SparkSession, pattern: str) -> bool:
     return bool(filesystem.globStatus(location))
 
 
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The last part of each path that matches the glob ``pattern``."""
+    filesystem, location = _resolve(spark, pattern)
+    return [status.getPath().getName() for status in filesystem.globStatus(location) or ()]
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create one small file without starting a Spark job."""
     filesystem, location = _resolve(spark, path)

@@ -14,10 +14,10 @@ _PROBABILITY_BINS = 10_000
 
 @dataclass(frozen=True)
 class Evaluated:
-    """A model's output rows, and how well it did on those that it never learned from."""
+    """A model's output rows, with what was fitted and how well it did on the rows that it never learned from."""
 
     rows: DataFrame
-    quality: dict[str, float | int | None]
+    quality: dict[str, str | float | int | None]
 
 
 def with_input_vector(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
@@ -30,17 +30,18 @@ def linear_form(model: LinearRegressionModel | LogisticRegressionModel, inputs:
     return sum(terms, F.lit(model.intercept))
 
 
-def fit_probability(training: DataFrame, inputs: Sequence[str], label: str) -> Column:
-    """Fit a logistic regression, and give the chance that the boolean ``label`` is true as an expression.
+def fit_probability(training: DataFrame, inputs: Sequence[str], label: str) -> tuple[Column, dict]:
+    """Fit a logistic regression. Gives the chance that the boolean ``label`` is true, and what to record of the fit.
 
     Without examples of both classes there is nothing to fit, and the chance is the smoothed share of true labels.
     """
     examples, positives = training.agg(F.count(label), F.count_if(label)).first()
     if positives in (0, examples):
-        return F.lit((positives + 1) / (examples + 2))
+        return F.lit((positives + 1) / (examples + 2)), {"model": "constant", "training_examples": examples}
     labeled = with_input_vector(training, inputs).select("features", F.col(label).cast("double").alias("label"))
     model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(labeled)
-    return 1 / (1 + F.exp(-linear_form(model, inputs)))
+    chance = 1 / (1 + F.exp(-linear_form(model, inputs)))
+    return chance, {"model": "logistic regression", "training_examples": examples}
 
 
 def classifier_quality(scored: DataFrame, label: str) -> dict[str, float | int | None]:

@@ -44,5 +44,6 @@ def predict_next_move(features: Series, cutoff: date) -> Evaluated:
     examples = materialize(labeled.select(*shown, "next_at", *inputs))
     earlier = examples.where(F.col("next_at") < time_literal(cutoff))
     later = examples.where(F.col("quoted_at") >= time_literal(cutoff))
-    scored = later.select(*shown, fit_probability(earlier, list(inputs), "went_up").alias("probability"))
-    return Evaluated(scored, classifier_quality(scored, "went_up"))
+    probability, fit = fit_probability(earlier, list(inputs), "went_up")
+    scored = later.select(*shown, probability.alias("probability"))
+    return Evaluated(scored, fit | classifier_quality(scored, "went_up"))

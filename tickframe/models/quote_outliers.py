@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickframe.functions.numbers import percent_change
 from tickframe.functions.times import date_of
+from tickframe.operators.lookup import lookup
 from tickframe.operators.quotes import priced, quote_series
 from tickframe.workspace import materialize
 
@@ -38,9 +39,9 @@ def quote_outliers(quotes: DataFrame, min_score: float = 6.0) -> DataFrame:
     leaves_earlier_level = _distance(price, F.col("level_before")) > F.abs(move) / 2
     comes_back = _distance(F.col("level_after"), F.col("previous_price")) < _distance(F.col("level_after"), price)
     kind = F.when(F.col("level_after").isNull(), UNCONFIRMED).when(comes_back, BAD_TICK).otherwise(JUMP)
+    suspects = moves.where((F.abs(move) >= min_score * _TICK_NOISE) & leaves_earlier_level)
     return (
-        moves.where((F.abs(move) >= min_score * _TICK_NOISE) & leaves_earlier_level)
-        .join(learn_pace(moves), ["symbol", "overnight"])
+        lookup(suspects, learn_pace(moves), ["symbol", "overnight"], ["quote_id"])
         .where(score >= min_score)
         .select(
             "quote_id",

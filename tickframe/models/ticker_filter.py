@@ -11,7 +11,8 @@ from tickframe.functions.evaluation import evaluated_once
 from tickframe.functions.text import WORD_CHARACTER
 from tickframe.models.learning import Evaluated, classifier_quality, fit_probability
 from tickframe.operators.forum import POST, forum_messages
-from tickframe.workspace import materialize, materialize_if_large
+from tickframe.operators.lookup import lookup
+from tickframe.workspace import materialize
 
 _CANDIDATE = r"^\$?[A-Z]{2,5}$"
 _HELD_OUT_ONE_IN = 5
@@ -27,16 +28,17 @@ def ticker_filter(posts: DataFrame, symbols: DataFrame, skipped_words: DataFrame
     if anything. A fifth of the words is ``held_out`` of training, and the quality is measured on those.
     """
     uses = materialize(_word_uses(posts))
-    bare = uses.where(F.col("bare_uses") > 0).join(materialize(_word_facts(uses, symbols, skipped_words)), "word")
+    bare = lookup(uses.where(F.col("bare_uses") > 0), _word_facts(uses, symbols, skipped_words), ["word"], POST)
     is_training = F.col("known_ticker").isNotNull() & ~F.col("held_out")
     inputs = _model_inputs()
     examples = materialize(_with_neighbor_evidence(bare, bare.where(is_training)).withColumns(inputs))
+    probability, fit = fit_probability(examples.where(is_training), list(inputs), "known_ticker")
     scored = (
-        examples.withColumn("probability", fit_probability(examples.where(is_training), list(inputs), "known_ticker"))
+        examples.withColumn("probability", probability)
         .withColumn("is_ticker", F.col("probability") >= 0.5)
         .select(*POST, "position", "word", "probability", "is_ticker", "known_ticker", "held_out")
     )
-    return Evaluated(scored, classifier_quality(scored.where("held_out"), "known_ticker"))
+    return Evaluated(scored, fit | classifier_quality(scored.where("held_out"), "known_ticker"))
 
 
 def _model_inputs() -> dict[str, Column]:
@@ -98,5 +100,5 @@ def _with_neighbor_evidence(rows: DataFrame, training: DataFrame) -> DataFrame:
     evidence = F.sum(is_ticker - usual) / (F.count("*") + _NEIGHBOR_SMOOTHING)
     for side in _SIDES:
         neighbors = training.groupBy(side).agg(evidence.alias(f"evidence_{side}"))
-        rows = rows.join(materialize_if_large(neighbors), side, "left")
+        rows = lookup(rows, neighbors, [side], POST, "left")
     return rows

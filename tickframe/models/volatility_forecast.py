@@ -14,7 +14,6 @@ MIN_EARLIER_DAYS = 5
 # Keeps the logarithm finite for a day on which the price stood still.
 _FLOOR = 0.005
 _INPUTS = ("last_day", "last_week", "all_days")
-_MIN_EXAMPLES = 30
 
 
 def forecast_volatility(volatility: DataFrame, cutoff: date) -> Evaluated:
@@ -22,6 +21,7 @@ def forecast_volatility(volatility: DataFrame, cutoff: date) -> Evaluated:
 
     The model is a heterogeneous autoregression (Corsi, 2009) of log volatility on its mean over the last day, the
     last five days and all earlier days. Working in logarithms keeps the rare day with a jump from skewing it.
+    If no earlier day can be learned from, the forecast is the mean of all earlier days, and the quality says so.
     """
     days = Window.partitionBy("symbol").orderBy("date")
     earlier_days = days.rowsBetween(Window.unboundedPreceding, -1)
@@ -41,7 +41,7 @@ def forecast_volatility(volatility: DataFrame, cutoff: date) -> Evaluated:
     training_rows, typical = (
         examples.where(is_earlier).agg(F.count_if(has_history), F.percentile_approx("actual", 0.5)).first()
     )
-    level = _fit(examples.where(is_earlier & has_history)) if training_rows >= _MIN_EXAMPLES else F.col("all_days")
+    level = _fit(examples.where(is_earlier & has_history)) if training_rows else F.col("all_days")
     forecast = F.greatest(F.exp(level) - _FLOOR, F.lit(0.0))
     rows = examples.where(~is_earlier & has_history).select("symbol", "date", "actual", forecast.alias("forecast"))
     errors = rows.agg(
@@ -49,7 +49,8 @@ def forecast_volatility(volatility: DataFrame, cutoff: date) -> Evaluated:
         F.avg(F.abs(F.col("actual") - F.col("forecast"))).alias("mean_absolute_error"),
         F.avg(F.abs(F.col("actual") - F.lit(typical))).alias("error_of_constant_median"),
     )
-    return Evaluated(rows, errors.first().asDict())
+    fit = {"model": "autoregression" if training_rows else "running mean", "training_examples": training_rows}
+    return Evaluated(rows, fit | errors.first().asDict())
 
 
 def _fit(training: DataFrame) -> Column:

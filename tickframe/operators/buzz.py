@@ -7,12 +7,12 @@ from tickframe.functions.times import date_of, hours
 from tickframe.operators.asof import asof_join
 from tickframe.operators.daily import per_symbol_day
 from tickframe.operators.forum import POST
+from tickframe.operators.lookup import lookup
 from tickframe.operators.quotes import only_symbols, priced
 from tickframe.operators.ranking import ranked
 from tickframe.operators.reports import latest_per_symbol
 from tickframe.operators.trending import most_mentioned_first
 from tickframe.operators.watchlist import flag_watched
-from tickframe.workspace import materialize_if_large
 
 
 def trending_with_signals(
@@ -78,7 +78,7 @@ def mention_prices(mentions: DataFrame, quotes: DataFrame) -> DataFrame:
     """The last known price of each mention when it was posted and a day later. Reads ``mentions`` twice."""
     posts = mentions.select(F.col("ticker").alias("symbol"), *POST, "created_at")
     probes = posts.withColumn("asked_at", F.explode(F.array("created_at", F.col("created_at") + hours(24))))
-    mentioned = only_symbols(priced(quotes), materialize_if_large(posts.select("symbol").distinct()))
+    mentioned = only_symbols(priced(quotes), posts)
     prices = mentioned.select("symbol", "quoted_at", "quote_id", "price")
     at_post = F.col("asked_at") == F.col("created_at")
     return (
@@ -117,8 +117,7 @@ def anomaly_buzz(moves: DataFrame, mentions: DataFrame) -> DataFrame:
         return F.sum(F.when((offset >= hours(start_hours)) & (offset < hours(end_hours)), F.col("mentions")))
 
     attention = (
-        moves.select(*key, "first_at", nearby_days.alias("day"))
-        .join(posts, ["symbol", "day"])
+        lookup(posts, moves.select(*key, "first_at", nearby_days.alias("day")), ["symbol", "day"], ["created_at"])
         .groupBy(*key)
         .agg(mentions_within(-24, 0).alias("mentions_before"), mentions_within(0, 24).alias("mentions_after"))
     )

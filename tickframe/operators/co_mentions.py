@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tickframe.operators.forum import POST
 from tickframe.operators.graph import connected_components, pagerank
-from tickframe.workspace import materialize, materialize_if_large
+from tickframe.operators.lookup import lookup
+from tickframe.workspace import materialize
 
 _STRIPE_TICKERS = 32
 
@@ -22,13 +23,11 @@ def ticker_co_mentions(mentions: DataFrame) -> DataFrame:
     members = baskets.select("basket", "posts", F.explode("tickers").alias("ticker"))
     sat_out = F.max(F.when(F.col("posts") == 1, F.col("basket"))).alias("sat_out")
     tickers = materialize(members.groupBy("ticker").agg(F.sum("posts").alias("posts"), sat_out))
-    candidates = (
-        _pair_counts(_without_sitters(baskets, tickers))
-        .join(tickers.toDF("ticker_a", "posts_a", "sat_out_a"), "ticker_a")
-        .join(tickers.toDF("ticker_b", "posts_b", "sat_out_b"), "ticker_b")
-    )
+    candidates = materialize(_pair_counts(_without_sitters(baskets, tickers)))
+    candidates = lookup(candidates, tickers.toDF("ticker_a", "posts_a", "sat_out_a"), ["ticker_a"], ["ticker_b"])
+    candidates = lookup(candidates, tickers.toDF("ticker_b", "posts_b", "sat_out_b"), ["ticker_b"], ["ticker_a"])
     # The wider of the two baskets cannot hold both tickers, or it would be the widest for both.
-    lookup = {
+    missed = {
         "basket": F.least("sat_out_a", "sat_out_b"),
         "ticker": F.when(F.least("sat_out_a", "sat_out_b") == F.col("sat_out_a"), F.col("ticker_b")).otherwise(
             F.col("ticker_a")
@@ -36,8 +35,8 @@ def ticker_co_mentions(mentions: DataFrame) -> DataFrame:
     }
     shared = F.col("shared_posts")
     return (
-        candidates.withColumns(lookup)
-        .join(members, list(lookup), "left")
+        candidates.withColumns(missed)
+        .join(members, list(missed), "left")
         .withColumn("shared_posts", F.col("met") + F.coalesce("posts", F.lit(0)))
         .where(shared >= 2)
         .select("ticker_a", "ticker_b", "shared_posts", "posts_a", "posts_b")
@@ -84,7 +83,7 @@ def co_mention_groups(pairs: DataFrame, min_overlap: float = 0.2) -> DataFrame:
     links = pairs.where(F.col("overlap") >= min_overlap).selectExpr("ticker_a AS src", "ticker_b AS dst")
     labels = connected_components(links)
     groups = labels.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    named = labels.join(materialize_if_large(groups), "component")
+    named = lookup(labels, groups, ["component"], ["node"])
     return named.selectExpr("node AS ticker", "group_id", "group_size")
 
 

@@ -22,7 +22,7 @@ def per_symbol_day(quotes: DataFrame, *measures: Column) -> DataFrame:
 
 
 def daily_stats(quotes: DataFrame) -> DataFrame:
-    """Price and volume statistics per symbol and day, of a table or a stream.
+    """Price and volume statistics per symbol and day.
 
     ``total_volume`` adds up the day's snapshots, so it overstates a feed that reports cumulative volume.
     """
@@ -40,6 +40,42 @@ def daily_stats(quotes: DataFrame) -> DataFrame:
     )
 
 
+def daily_moments(quotes: DataFrame) -> DataFrame:
+    """Per symbol and day what ``daily_stats`` needs, in a form that can be merged with that of other quotes."""
+    return per_symbol_day(
+        quotes,
+        F.count("price").alias("prices"),
+        F.avg("price").alias("avg_price"),
+        (F.var_pop("price") * F.count("price")).alias("squares"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+        F.sum("volume").alias("total_volume"),
+        F.count("*").alias("data_points"),
+    )
+
+
+def merged_moments(moments: DataFrame, *extras: Column) -> DataFrame:
+    """Merge the few ``daily_moments`` of each symbol and day (Chan, Golub and LeVeque, 1979)."""
+    prices, mean, day = F.col("prices"), F.col("avg_price"), Window.partitionBy("symbol", "date")
+    overall = moments.withColumn("overall", F.try_divide(F.sum(prices * mean).over(day), F.sum(prices).over(day)))
+    return overall.groupBy("symbol", "date").agg(
+        *(F.sum(name).alias(name) for name in ("prices", "total_volume", "data_points")),
+        F.first("overall").alias("avg_price"),
+        F.sum(F.col("squares") + prices * (mean - F.col("overall")) ** 2).alias("squares"),
+        F.min("min_price").alias("min_price"),
+        F.max("max_price").alias("max_price"),
+        *extras,
+    )
+
+
+def stats_of_moments(moments: DataFrame) -> DataFrame:
+    """Add the remaining columns of ``daily_stats``."""
+    daily_range = F.col("max_price") - F.col("min_price")
+    deviation = F.sqrt(F.try_divide(F.col("squares") * F.signum(daily_range), F.col("prices") - 1))
+    range_pct = F.try_divide(daily_range, "avg_price") * 100
+    return moments.withColumns({"volatility": deviation, "daily_range": daily_range, "range_pct": range_pct})
+
+
 def daily_bars(quotes: DataFrame) -> DataFrame:
     """The first, highest, lowest and last polled price of each symbol and day, and the shares really traded.
 

@@ -10,7 +10,6 @@ from tickframe.functions.numbers import percent_change
 from tickframe.functions.times import date_of
 from tickframe.operators.quotes import newest_per_symbol, only_symbols, quote_order, quote_series
 from tickframe.operators.series import Series, WindowColumns
-from tickframe.sizing import is_small
 from tickframe.workspace import materialize
 
 SHORT_ROWS = 7
@@ -105,8 +104,6 @@ def newest_features(quotes: DataFrame, count: int) -> DataFrame:
     """
     order = quote_order(quotes)
     columns = ["symbol", *order, "date", *TREND_COLUMNS]
-    if is_small(quotes):
-        return ml_features(quotes).select(*columns)
     tail_rows = count + _SPARE_ROWS + LOOKBACK_ROWS
     tails = Series.of_bounded_groups(newest_per_symbol(quotes, tail_rows), ["symbol"], order)
     symbol = Window.partitionBy("symbol")

@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickframe.operators.lookup import lookup
 from tickframe.workspace import checkpoint, materialize
 
 _STEPS_PER_CHECKPOINT = 8
 _MAX_CHECKPOINTS = 40
+_LINKS_PER_PART = 100_000
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -28,7 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         passes.append(leaders)
     labels = passes.pop()
     for leaders in reversed(passes):
-        merged = leaders.join(labels.toDF("component", "merged_into"), "component", "left")
+        merged = lookup(leaders, labels.toDF("component", "merged_into"), ["component"], ["node"], "left")
         labels = merged.select("node", F.coalesce("merged_into", "component").alias("component"))
     return labels
 
@@ -42,9 +44,9 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
+    half_led = lookup(links, leaders.toDF("src", "a"), ["src"], ["dst"])
     return (
-        links.join(leaders.toDF("src", "a"), "src")
-        .join(leaders.toDF("dst", "b"), "dst")
+        lookup(half_led, leaders.toDF("dst", "b"), ["dst"], ["src"])
         .where(F.col("a") != F.col("b"))
         .select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst"))
         .distinct()
@@ -68,16 +70,16 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
     node_count, mean_weight = nodes.agg(F.count("*"), F.avg("link_weight")).first()
     if not node_count:
         return nodes.withColumn("score", F.lit(0.0))
-    shares = both_ways(edges).join(nodes.withColumnRenamed("node", "src"), "src")
-    # A loop without weight hands each node its own last two scores, which saves a second join per step.
-    links = materialize(
-        shares.selectExpr("src AS node", "dst", "weight / link_weight AS share", "false AS is_loop").union(
-            nodes.selectExpr("node", "node AS dst", "0D", "true")
-        )
+    # A hub's links are dealt into parts, and each part gets its own copy of the hub's score.
+    parted = nodes.withColumn("parts", F.ceil(F.col("neighbors") / _LINKS_PER_PART))
+    shares = lookup(both_ways(edges), parted.withColumnRenamed("node", "src"), ["src"], ["dst"]).selectExpr(
+        "src AS node", "pmod(xxhash64(dst), parts) AS part", "dst", "weight / link_weight AS share", "false AS is_loop"
     )
+    # A loop without weight hands each node its own last two scores, which saves a second join per step.
+    links = materialize(shares.union(nodes.selectExpr("node", "0L", "node AS dst", "0D", "true")))
     # Scores in an undirected graph follow the degrees closely, which makes those a good first guess.
     first_guess = f"1 - {damping}D + {damping}D * link_weight / {mean_weight}D AS score"
-    state = nodes.selectExpr("node", first_guess, "double(NULL) AS previous", "double(NULL) AS boost")
+    state = parted.selectExpr("node", "parts", first_guess, "double(NULL) AS previous", "double(NULL) AS boost")
     for _ in range(_MAX_CHECKPOINTS):
         for _ in range(_STEPS_PER_CHECKPOINT):
             state = _pagerank_step(state, links, damping)
@@ -94,17 +96,20 @@ def _pagerank_step(state: DataFrame, links: DataFrame, damping: float) -> DataFr
     The Chebyshev ``boost`` is a column, not a literal, so that every step reuses the same generated code.
     """
     return (
-        state.hint("shuffle_hash")
-        .join(links, "node")
+        state.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .hint("shuffle_hash")
+        .join(links, ["node", "part"])
         .groupBy("dst")
         .agg(
             F.expr(f"1 - {damping}D + {damping}D * sum(score * share) AS updated"),
             F.expr("max(score) FILTER (WHERE is_loop) AS latest"),
             F.expr("max(previous) FILTER (WHERE is_loop) AS older"),
+            F.expr("max(parts) FILTER (WHERE is_loop) AS parts"),
             F.expr("max(boost) AS last_boost"),
         )
         .selectExpr(
             "dst AS node",
+            "parts",
             "updated",
             "latest AS previous",
             f"coalesce(1 / (1 - {damping**2 / 4}D * last_boost), 2) AS boost",

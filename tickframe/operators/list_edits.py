@@ -1,7 +1,7 @@
 """Replaying users' add and remove requests against the watchlist and the ignore list.
 
 After an edit a ticker is a member exactly if that edit was an add. So an edit changes its list exactly if it differs
-from the ticker's previous one, and the replay needs no loop.
+from the ticker's previous one, and the replay needs no loop. A promotion is an add at the time of its scan.
 """
 
 from pyspark.sql import DataFrame
@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from tickframe.functions.text import clean_ticker
 from tickframe.functions.times import newest_first
 from tickframe.operators.asof import asof_join
+from tickframe.operators.lookup import lookup
 from tickframe.operators.quotes import only_symbols, priced
 from tickframe.operators.ranking import newest, ranked
 from tickframe.operators.series import Series
-from tickframe.operators.watchlist import distinct_entries
 
 WATCHLIST = "watchlist"
 IGNORE_LIST = "ignore"
@@ -21,7 +21,13 @@ ADD = "add"
 REMOVE = "remove"
 MEMBER = ["list_name", "ticker"]
 
-_EDIT_ORDER = ["edited_at", "edit_id"]
+# Only promotions have a scan position and nulls sort first, so at equal times the edits precede the scan.
+_EVENT_ORDER = ["edited_at", "scan_position", "edit_id"]
+
+
+def distinct_entries(symbol_list: DataFrame, column: str = "symbol") -> DataFrame:
+    """Each entry of a list once, at its first ``list_position``."""
+    return symbol_list.groupBy(column).agg(F.min("list_position").alias("list_position"))
 
 
 def clean_edits(edits: DataFrame) -> DataFrame:
@@ -37,22 +43,45 @@ def starting_members(watchlist: DataFrame, ignore_list: DataFrame) -> DataFrame:
     return watched.withColumn("list_name", F.lit(WATCHLIST)).union(ignored.withColumn("list_name", F.lit(IGNORE_LIST)))
 
 
-def list_changes(members: DataFrame, edits: DataFrame) -> Series:
-    """Each ticker's alternating adds and removes on each list. A starting member begins with an add without a time."""
-    requests = clean_edits(edits).distinct()
-    events = requests.unionByName(members.withColumn("op", F.lit(ADD)), allowMissingColumns=True)
+def list_changes(members: DataFrame, edits: DataFrame | None = None, promotions: DataFrame | None = None) -> Series:
+    """Each ticker's alternating adds and removes on each list. A starting member begins with an add without a time.
+
+    ``promotions`` has ``scan_at``, ``ticker``, and the ticker's ``position`` and ``mentions`` in that scan.
+    """
+    absent = {"edit_id": "long", "edited_at": "timestamp_ntz", "scan_position": "int", "mentions": "long"}
+    events = members.withColumns({"op": F.lit(ADD), **{name: F.lit(None).cast(kind) for name, kind in absent.items()}})
+    if edits is not None:
+        events = events.unionByName(clean_edits(edits).distinct(), allowMissingColumns=True)
+    if promotions is not None:
+        adds = promotions.groupBy(F.col("scan_at").alias("edited_at"), "ticker").agg(
+            F.min("position").alias("scan_position"), F.max("mentions").alias("mentions")
+        )
+        adds = adds.withColumns({"list_name": F.lit(WATCHLIST), "op": F.lit(ADD)})
+        events = events.unionByName(adds, allowMissingColumns=True)
     return (
-        Series.of(events, MEMBER, _EDIT_ORDER)
+        Series.of(events, MEMBER, _EVENT_ORDER)
         .rolling(lambda window: {"previous_op": F.lag("op", 1, REMOVE).over(window)}, before=1)
         .where(F.col("op") != F.col("previous_op"))
     )
 
 
 def apply_list_edits(changes: DataFrame) -> DataFrame:
-    """The final members of each list, in the order in which they last joined it."""
-    last_change = newest(changes, MEMBER, _EDIT_ORDER, ["op", *_EDIT_ORDER, "list_position"])
-    members = ranked(last_change.where(F.col("op") == ADD), [*_EDIT_ORDER, "list_position"], per=["list_name"])
-    return members.select(*MEMBER, "position", F.col("edited_at").alias("added_at"))
+    """The final members of each list, in the order in which they last joined it.
+
+    ``source`` says how: from the ``start``, by an ``edit``, or by a ``scan`` that counted so many ``mentions``.
+    """
+    last_change = newest(changes, MEMBER, _EVENT_ORDER, ["op", *_EVENT_ORDER, "list_position", "mentions"])
+    members = ranked(last_change.where(F.col("op") == ADD), [*_EVENT_ORDER, "list_position"], per=["list_name"])
+    source = F.when(F.isnotnull("scan_position"), "scan").when(F.isnotnull("edit_id"), "edit").otherwise("start")
+    return members.select(*MEMBER, "position", F.col("edited_at").alias("added_at"), source.alias("source"), "mentions")
+
+
+def without_ignored(counts: DataFrame, changes: DataFrame) -> DataFrame:
+    """Drop the rows whose ``ticker`` was on the ignore list at their ``scan_at``. Reads ``counts`` several times."""
+    states = changes.where(F.col("list_name") == IGNORE_LIST).select("ticker", *_EVENT_ORDER, "op")
+    asked = counts.select("ticker", "scan_at").distinct()
+    ignored = asof_join(asked, states, "ticker", ["scan_at"], _EVENT_ORDER).where(F.col("op") == ADD)
+    return lookup(counts, ignored.select(*asked.columns), asked.columns, ["community"], "left_anti")
 
 
 def audit_log(changes: DataFrame) -> DataFrame:

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tickframe.functions.numbers import percent_change, round_half_away
 from tickframe.functions.times import date_of, from_epoch_nanos, is_weekday, weekday_from_number, weekday_number
+from tickframe.operators.lookup import lookup
 from tickframe.operators.ranking import newest, top_k
 from tickframe.operators.series import Series
-from tickframe.workspace import materialize_if_large
+from tickframe.workspace import materialize
 
 DEFAULT_UNIVERSE = ("ZQVA", "KWOJ", "VXUQ", "JYQO", "QZEL")
 MEASURES = ("price", "volume", "open_price", "high", "low", "previous_close", "net_change")
@@ -17,9 +18,10 @@ MOVE_QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99
 def quote_order(quotes: DataFrame) -> list[str]:
     """The columns that order a symbol's quotes.
 
-    At equal times, history (which has no ``response_id``) comes before the quotes that were ingested later.
+    A quote has only one of the three ids, and nulls sort first. So at equal times backfilled quotes come first, then
+    the history, then the quotes that were ingested later.
     """
-    return [column for column in ("quoted_at", "response_id", "quote_id") if column in quotes.columns]
+    return [column for column in ("quoted_at", "response_id", "quote_id", "legacy_id") if column in quotes.columns]
 
 
 def quote_series(quotes: DataFrame) -> Series:
@@ -35,11 +37,11 @@ def newest_per_symbol(quotes: DataFrame, count: int) -> DataFrame:
 def with_lead_in(quotes: DataFrame, since: Column, count: int) -> DataFrame:
     """The rows from the time ``since`` on, and the ``count`` rows of each symbol before them.
 
-    That is all a rolling calculation over the later rows needs. Unless the input is small the result is stored,
-    so that measuring and cutting it don't search the older history again.
+    That is all a rolling calculation over the later rows needs. The result is stored, so that measuring and cutting
+    it don't search the older history again.
     """
     lead_in = newest_per_symbol(quotes.where(F.col("quoted_at") < since), count).drop("position")
-    return materialize_if_large(quotes.where(F.col("quoted_at") >= since).unionByName(lead_in))
+    return materialize(quotes.where(F.col("quoted_at") >= since).unionByName(lead_in))
 
 
 def priced(quotes: DataFrame) -> DataFrame:
@@ -52,9 +54,15 @@ def change_from_close() -> Column:
     return F.when((F.col("previous_close") == 0) & F.col("price").isNotNull(), 0.0).otherwise(change)
 
 
+def with_symbol_facts(rows: DataFrame, facts: DataFrame) -> DataFrame:
+    """Join ``facts``, which has one row per symbol, without sending a busy symbol's rows to one task."""
+    spread_by = [column for column in (*quote_order(rows), "date") if column in rows.columns]
+    return lookup(rows, facts, ["symbol"], spread_by)
+
+
 def only_symbols(rows: DataFrame, symbols: DataFrame) -> DataFrame:
-    """The rows whose symbol occurs in ``symbols``. Spark broadcasts the list only if it is small enough."""
-    return rows.join(symbols.select("symbol"), "symbol", "left_semi")
+    """The rows whose symbol occurs in ``symbols``."""
+    return with_symbol_facts(rows, symbols.select("symbol").distinct())
 
 
 def restrict_to_universe(quotes: DataFrame, watchlist: DataFrame, symbols: str | None = None) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.operators.series import Series
-from tickframe.sizing import is_small
 from tickframe.workspace import materialize
 
 
@@ -17,8 +16,6 @@ def ranked(
 
     ``by`` holds ascending sort keys that tell a group's rows apart; negate a number to put the highest first.
     """
-    if is_small(rows):
-        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*per).orderBy(*by)).cast(data_type))
     order = {f"_by_{index}": F.col(key) if isinstance(key, str) else key for index, key in enumerate(by)}
     stored = materialize(rows.withColumns({**order, "_all": F.lit(0)}))
     numbered = Series.of(stored, per or ["_all"], list(order)).numbered(name).to_frame()

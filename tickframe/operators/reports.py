@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from tickframe.functions.labels import ma_trend, risk_bucket
 from tickframe.functions.numbers import highest_first
 from tickframe.operators.daily import most_volatile_first, per_symbol_day, volatility_rank
+from tickframe.operators.list_edits import distinct_entries
 from tickframe.operators.quotes import change_from_close, newest_per_symbol, quote_order
 from tickframe.operators.ranking import newest, ranked, top_k
 from tickframe.operators.series import Series
-from tickframe.operators.watchlist import distinct_entries
 
 _DAY_COLUMNS = ("avg_price", "min_price", "max_price", "volatility", "total_volume")
 
@@ -105,6 +105,23 @@ def _with_newest_rows(symbols: DataFrame, stats: DataFrame, features: DataFrame,
     )
 
 
+def live_portfolio(
+    members: DataFrame, quotes: DataFrame, gaps: DataFrame, overview: DataFrame, signals: DataFrame
+) -> DataFrame:
+    """Each member of the watchlist with its newest quote, its missed days, its ``overview`` and its active signals."""
+    latest = latest_per_symbol(quotes, "quoted_at", "price", "previous_close")
+    facts = [
+        latest.select("symbol", "quoted_at", "price", change_from_close().alias("change_pct")),
+        gaps.groupBy("symbol").agg(F.sum("missed_days").alias("missed_days")),
+        overview.select("symbol", "avg_price", "ma_signal", "annualized_volatility", "risk"),
+        signals.groupBy("symbol").agg(F.sort_array(F.collect_list("signal")).alias("signals")),
+    ]
+    portfolio = members.select("symbol", "position", "source")
+    for fact in facts:
+        portfolio = portfolio.join(fact, "symbol", "left")
+    return portfolio.fillna(0, ["missed_days"]).withColumn("signals", F.coalesce("signals", F.array()))
+
+
 def range_movers(stats: DataFrame, count: int = 10) -> DataFrame:
     """The symbols whose latest day had the widest price range."""
     latest = latest_per_symbol(stats, "date", "avg_price", "range_pct", "total_volume")
@@ -164,3 +181,19 @@ def rebuild_overview(stats: DataFrame, features: DataFrame, volatility: DataFram
         .join(per_symbol_day(new_quotes, F.count("*").alias("new_quotes")), key, "left")
         .fillna(0, ["feature_rows", "new_quotes"])
     )
+
+
+def backfill_overview(
+    files: DataFrame, backfilled: DataFrame, stats: DataFrame, features: DataFrame, volatility: DataFrame
+) -> DataFrame:
+    """Per date: whether its old ``files`` could be read, how many rows they gave, and what the tables now hold."""
+    measures = [
+        (files, [F.max("file_status").alias("file_status")]),
+        (backfilled, [F.count("*").alias("migrated_rows")]),
+        (stats, [F.count("*").alias("symbols")]),
+        (features, [F.count("*").alias("feature_rows"), F.avg("ma_30d").alias("mean_ma_30d")]),
+        (volatility, [F.avg("annualized_volatility").alias("mean_volatility")]),
+    ]
+    by_date = [table.groupBy("date").agg(*columns) for table, columns in measures]
+    joined = reduce(lambda left, right: left.join(right, "date", "full"), by_date)
+    return joined.fillna(0, ["migrated_rows", "symbols", "feature_rows"])

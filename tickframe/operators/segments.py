@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.evaluation import evaluated_once
-from tickframe.sizing import MAX_GROUP_ROWS_SETTING, is_small
-from tickframe.workspace import checkpoint
+from tickframe.workspace import materialize
+
+MAX_GROUP_ROWS_SETTING = "spark.tickframe.maxGroupRows"
 
 SEGMENT = "_segment"
 LAST_SEGMENT = "_last_segment"
@@ -25,21 +26,20 @@ _SEGMENTS_PER_LIMIT = 8
 _SAMPLES_PER_SEGMENT = 16
 
 
-def cut_large_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
-    """Add ``SEGMENT`` and ``LAST_SEGMENT`` (both 0 in a group left whole), or give None if no group is too large.
+def cut_large_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups that stay whole, and those of the others, if any, with ``SEGMENT`` and ``LAST_SEGMENT``.
 
-    This reads the key and order columns of ``rows`` up to twice.
+    The cut rows are stored. That also frees them of any partitioning by key, which would keep a group in one task.
     """
-    if is_small(rows):
-        return None
     largest, total = rows.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
     limit = _group_limit(rows.sparkSession, total or 0)
     if not total or largest <= limit:
-        return None
+        return rows, None
     segment_rows = max(limit // _SEGMENTS_PER_LIMIT, 1)
     most_cuts = 2 * largest // segment_rows
-    cuts = checkpoint(_cut_points(rows, keys, order, segment_rows, most_cuts))
-    return _assign_segments(rows, cuts, keys, order, most_cuts)
+    cuts = materialize(_cut_points(rows, keys, order, segment_rows, most_cuts))
+    whole = rows.join(F.broadcast(cuts.select(*keys)), list(keys), "left_anti").select(*rows.columns)
+    return whole, materialize(_assign_segments(rows, cuts, keys, order, most_cuts))
 
 
 def _group_limit(spark: SparkSession, total_rows: int) -> int:
@@ -75,9 +75,9 @@ def _assign_segments(
 ) -> DataFrame:
     """Number each row by how many of its group's cut points it has reached, by a binary search in generated code."""
     segment = F.col(SEGMENT)
-    rows = rows.join(F.broadcast(cuts), list(keys), "left").withColumn(SEGMENT, F.lit(0))
+    rows = rows.join(F.broadcast(cuts), list(keys)).withColumn(SEGMENT, F.lit(0))
     for step in (2**bit for bit in reversed(range(most_cuts.bit_length()))):
         reached = F.get("_cuts", segment + (step - 1)) <= F.struct(*order)
         rows = rows.withColumn(SEGMENT, F.when(reached, segment + step).otherwise(segment))
     # Written out as one expression, the search would triple in size with every step.
-    return rows.drop("_cuts").fillna(0, [LAST_SEGMENT]).withColumn(SEGMENT, evaluated_once(segment))
+    return rows.drop("_cuts").withColumn(SEGMENT, evaluated_once(segment))

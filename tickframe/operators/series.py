@@ -1,8 +1,8 @@
 """Window calculations over ordered groups of any size.
 
 A plain window sorts each group in one task, which stalls when one symbol holds a third of a table. A ``Series``
-cuts such a group into segments and passes between them only what the calculation needs: a few neighboring rows
-or one running value. The results are those of the plain window, and so is the plan when no group is cut.
+stores such a group in segments and passes between them only what the calculation needs: a few neighboring rows
+or one running value. All other groups get the plain window, and the results are those of the plain window.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickframe.operators.segments import LAST_SEGMENT, SEGMENT, cut_large_groups
+from tickframe.workspace import materialize
 
 WindowColumns = Callable[[WindowSpec], dict[str, Column]]
 
@@ -23,94 +24,99 @@ _CARRIED = "_carried"
 
 @dataclass(frozen=True)
 class Series:
-    """Rows grouped by ``keys`` and ordered within each group by ``order``, ascending with nulls first."""
+    """Rows grouped by ``keys`` and ordered within each group by ``order``, ascending with nulls first.
 
-    rows: DataFrame
+    ``whole`` holds the groups that fit in a task, and ``cut`` the segments of the others, if there are any.
+    """
+
+    whole: DataFrame
+    cut: DataFrame | None
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    is_cut: bool
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
         """Measure the groups of ``rows`` and cut the large ones. ``order`` must tell a group's rows apart.
 
-        Measuring reads ``rows``, so pass a stored table or something that is cheap to derive from one.
+        Measuring reads ``rows``, so pass a stored table or something that is cheap to derive from one. After that,
+        any chain of calculations reads them only once for the cut groups and once for the others.
         """
-        cut = cut_large_groups(rows, keys, order)
-        return cls(rows if cut is None else cut, tuple(keys), tuple(order), is_cut=cut is not None)
+        return cls(*cut_large_groups(rows, keys, order), tuple(keys), tuple(order))
 
     @classmethod
     def of_bounded_groups(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
         """A series that needs no measuring, because the caller has limited the size of its groups."""
-        return cls(rows, tuple(keys), tuple(order), is_cut=False)
+        return cls(rows, None, tuple(keys), tuple(order))
 
     def to_frame(self) -> DataFrame:
-        return self.rows.drop(SEGMENT, LAST_SEGMENT) if self.is_cut else self.rows
+        return self.whole if self.cut is None else self.whole.unionByName(self.cut.drop(SEGMENT, LAST_SEGMENT))
 
     def where(self, condition: Column | str) -> Series:
         """Drop rows. Later calculations see the remaining rows as neighbors."""
-        return replace(self, rows=self.rows.where(condition))
+        return self._with(self.whole.where(condition), lambda cut: cut.where(condition))
 
     def with_columns(self, columns: Mapping[str, Column]) -> Series:
         """Add columns that depend on their own row only."""
-        return replace(self, rows=self.rows.withColumns(dict(columns)))
+        return self._with(self.whole.withColumns(dict(columns)), lambda cut: cut.withColumns(dict(columns)))
 
     def rolling(self, *columns: WindowColumns, before: int = 0, after: int = 0) -> Series:
         """Add columns computed over a window. They may look at most ``before`` rows back and ``after`` rows ahead."""
-        computed = {name: column for over in columns for name, column in over(self._window()).items()}
-        if not self.is_cut:
-            return self.with_columns(computed)
-        padded = self.rows.withColumn(_BORROWED, F.lit(False))
-        if before:
-            padded = padded.unionByName(self._lend(before, to_later=True))
-        if after:
-            padded = padded.unionByName(self._lend(after, to_later=False))
-        return replace(self, rows=padded.withColumns(computed).where(~F.col(_BORROWED)).drop(_BORROWED))
+
+        def computed(partition: Sequence[str]) -> dict[str, Column]:
+            return {name: column for over in columns for name, column in over(self._window(partition)).items()}
+
+        def across_segments(cut: DataFrame) -> DataFrame:
+            padded = cut.withColumn(_BORROWED, F.lit(False))
+            if before:
+                padded = padded.unionByName(self._lend(before, to_later=True))
+            if after:
+                padded = padded.unionByName(self._lend(after, to_later=False))
+            return padded.withColumns(computed(self._segment())).where(~F.col(_BORROWED)).drop(_BORROWED)
+
+        return self._with(self.whole.withColumns(computed(self.keys)), across_segments)
 
     def numbered(self, name: str) -> Series:
         """Number each group's rows from 1, as a long."""
-        within = F.row_number().over(self._window()).cast("long")
-        return self._running(name, within, F.count("*"), F.sum, _add)
+        return self._running(name, lambda so_far: F.row_number().over(so_far).cast("long"), F.count("*"), F.sum, _add)
 
     def running_total(self, name: str, value: Column) -> Series:
         """Add the sum of ``value``, which must not be null, over this row and all earlier ones."""
-        return self._running(name, F.sum(value).over(self._so_far()), F.sum(value), F.sum, _add)
+        return self._running(name, F.sum(value).over, F.sum(value), F.sum, _add)
 
     def carry_forward(self, name: str, value: Column) -> Series:
         """Add the most recent non-null ``value``, this row's included."""
         return self._running(
             name,
-            within=F.last(value, ignorenulls=True).over(self._so_far()),
+            within=F.last(value, ignorenulls=True).over,
             per_segment=F.max_by(value, F.when(value.isNotNull(), F.struct(*self.order))),
             across_segments=lambda column: F.last(column, ignorenulls=True),
             combine=F.coalesce,
         )
 
-    def _window(self) -> WindowSpec:
-        return Window.partitionBy(*self._partition()).orderBy(*self.order)
+    def _with(self, whole: DataFrame, change_cut: Callable[[DataFrame], DataFrame]) -> Series:
+        return replace(self, whole=whole, cut=None if self.cut is None else change_cut(self.cut))
 
-    def _so_far(self) -> WindowSpec:
-        return self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    def _window(self, partition: Sequence[str]) -> WindowSpec:
+        return Window.partitionBy(*partition).orderBy(*self.order)
 
-    def _partition(self) -> tuple[str, ...]:
-        # With LAST_SEGMENT among the partition columns, the filter in ``_cut_rows`` passes below earlier windows.
-        return (*self.keys, LAST_SEGMENT, SEGMENT) if self.is_cut else self.keys
+    def _so_far(self, partition: Sequence[str]) -> WindowSpec:
+        return self._window(partition).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    def _cut_rows(self) -> DataFrame:
-        return self.rows.where(F.col(LAST_SEGMENT) > 0)
+    def _segment(self) -> tuple[str, ...]:
+        return (*self.keys, SEGMENT)
 
     def _lend(self, count: int, to_later: bool) -> DataFrame:
         """Copies of the ``count`` rows just before (or after) each segment, labeled with that segment.
 
-        A segment may hold fewer than ``count`` rows, so one row can be lent to several segments.
+        A segment may hold fewer than ``count`` rows, so one row can be lent to several segments. The copies are
+        stored, which keeps the plan of a chain from doubling with each step.
         """
         towards, away = (F.asc, F.desc) if to_later else (F.desc, F.asc)
         step, end = (1, F.col(LAST_SEGMENT)) if to_later else (-1, F.lit(0))
-        from_edge = Window.partitionBy(*self._partition()).orderBy(*map(away, self.order))
+        from_edge = Window.partitionBy(*self._segment()).orderBy(*map(away, self.order))
         along_edges = Window.partitionBy(*self.keys).orderBy(*map(towards, self.order))
-        return (
-            self._cut_rows()
-            .withColumn("_depth", F.row_number().over(from_edge))
+        return materialize(
+            self.cut.withColumn("_depth", F.row_number().over(from_edge))
             .where(F.col("_depth") <= count)
             .withColumn("_reach", F.coalesce(F.lead(SEGMENT, count).over(along_edges), end))
             .where(F.col("_reach") != F.col(SEGMENT))
@@ -122,27 +128,25 @@ class Series:
     def _running(
         self,
         name: str,
-        within: Column,
+        within: Callable[[WindowSpec], Column],
         per_segment: Column,
         across_segments: Callable[[str], Column],
         combine: Callable[[Column, Column], Column],
     ) -> Series:
         """Combine a running value ``within`` each segment with the one carried over from all earlier segments."""
-        if not self.is_cut:
-            return self.with_columns({name: within})
-        earlier = Window.partitionBy(*self.keys).orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
-        carried = (
-            self._cut_rows()
-            .groupBy(*self._partition())
-            .agg(per_segment.alias(_CARRIED))
-            .withColumn(_CARRIED, across_segments(_CARRIED).over(earlier))
-        )
-        rows = (
-            self.rows.withColumn(name, within)
-            .join(F.broadcast(carried), list(self._partition()), "left")
-            .withColumn(name, combine(F.col(name), F.col(_CARRIED)))
-        )
-        return replace(self, rows=rows.drop(_CARRIED))
+
+        def continued(cut: DataFrame) -> DataFrame:
+            earlier = Window.partitionBy(*self.keys).orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
+            totals = cut.groupBy(*self._segment()).agg(per_segment.alias(_CARRIED))
+            carried = materialize(totals.withColumn(_CARRIED, across_segments(_CARRIED).over(earlier)))
+            return (
+                cut.withColumn(name, within(self._so_far(self._segment())))
+                .join(F.broadcast(carried), list(self._segment()), "left")
+                .withColumn(name, combine(F.col(name), F.col(_CARRIED)))
+                .drop(_CARRIED)
+            )
+
+        return self._with(self.whole.withColumn(name, within(self._so_far(self.keys))), continued)
 
 
 def _add(within: Column, carried: Column) -> Column:

@@ -1,21 +1,15 @@
 """Growing the watchlist from trending tickers."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.functions.times import date_of
-from tickframe.operators.ranking import ranked
 from tickframe.settings import ScanSettings
 
 ADDED = "added"
 PROMOTION_SOURCE = "forum"
 
 
-def distinct_entries(symbol_list: DataFrame, column: str = "symbol") -> DataFrame:
-    """Each entry of a list once, at its first ``list_position``."""
-    return symbol_list.groupBy(column).agg(F.min("list_position").alias("list_position"))
-
-
 def flag_watched(tickers: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Add ``in_watchlist`` to rows with a ``ticker``."""
     watched = watchlist.select(F.col("symbol").alias("ticker"), F.lit(True).alias("in_watchlist")).distinct()
@@ -23,20 +17,21 @@ def flag_watched(tickers: DataFrame, watchlist: DataFrame) -> DataFrame:
     return flagged.select(*tickers.columns, "in_watchlist")
 
 
-def promotion_decisions(totals: DataFrame, watchlist: DataFrame, settings: ScanSettings = ScanSettings()) -> DataFrame:
-    """Decide on each scan's leading tickers, with the watchlist growing from scan to scan.
+def promotion_requests(totals: DataFrame, settings: ScanSettings = ScanSettings()) -> DataFrame:
+    """Each scan's leading tickers that have enough mentions. A skipped ticker doesn't free its slot."""
+    is_leader = F.col("position") <= settings.promote_top
+    return totals.where(is_leader & (F.col("mentions") >= settings.promote_min_mentions))
+
 
-    Nothing is ever removed and a skipped ticker doesn't free its slot. So no loop over the scans is needed:
-    an unwatched ticker is added by the first scan in which it leads with enough mentions.
-    """
-    has_enough = F.col("mentions") >= settings.promote_min_mentions
-    first_chance = F.min(F.when(has_enough, F.col("scan_at"))).over(Window.partitionBy("ticker"))
+def promotion_decisions(totals: DataFrame, changes: DataFrame, settings: ScanSettings = ScanSettings()) -> DataFrame:
+    """What became of each scan's leading tickers, given the list ``changes`` that their ``promotion_requests`` made."""
+    promoted = changes.where(F.isnotnull("scan_position")).selectExpr("edited_at AS scan_at", "ticker", "true AS is_new")
     decision = (
-        F.when(~has_enough, "below_threshold")
-        .when(F.col("in_watchlist") | (F.col("scan_at") > first_chance), "already_in_watchlist")
-        .otherwise(ADDED)
+        F.when(F.col("mentions") < settings.promote_min_mentions, "below_threshold")
+        .when(F.col("is_new"), ADDED)
+        .otherwise("already_in_watchlist")
     )
-    leaders = flag_watched(totals.where(F.col("position") <= settings.promote_top), watchlist)
+    leaders = totals.where(F.col("position") <= settings.promote_top).join(promoted, ["scan_at", "ticker"], "left")
     return leaders.select("scan_at", "position", "ticker", "mentions", decision.alias("decision"))
 
 
@@ -44,16 +39,3 @@ def watchlist_additions(decisions: DataFrame) -> DataFrame:
     """The promotions among ``decisions`` as entries of the additions log."""
     added = decisions.where(F.col("decision") == ADDED).drop("decision")
     return added.withColumns({"source": F.lit(PROMOTION_SOURCE), "date": date_of("scan_at")})
-
-
-def merge_watchlist(watchlist: DataFrame, additions: DataFrame) -> DataFrame:
-    """Append the additions in the order of their promotion. A symbol that is already listed keeps its place."""
-    entries = watchlist.select("symbol", "list_position").unionByName(
-        additions.selectExpr("ticker AS symbol", "position AS list_position", "scan_at", "mentions"),
-        allowMissingColumns=True,
-    )
-    # Listed symbols have no scan time, and nulls sort first.
-    first_entry = F.min(F.struct("scan_at", "list_position", "mentions"))
-    merged = entries.groupBy("symbol").agg(first_entry.alias("entry")).select("symbol", "entry.*")
-    in_order = ranked(merged, ["scan_at", "list_position"])
-    return in_order.select("symbol", "position", date_of("scan_at").alias("added_on"), "mentions")

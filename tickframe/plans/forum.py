@@ -6,41 +6,86 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickframe import filesystem
 from tickframe.functions.times import date_of
 from tickframe.operators import forum, trending
-from tickframe.operators.list_edits import WATCHLIST
-from tickframe.operators.watchlist import merge_watchlist, promotion_decisions, watchlist_additions
+from tickframe.operators.list_edits import IGNORE_LIST, WATCHLIST, without_ignored
+from tickframe.operators.watchlist import flag_watched, promotion_decisions, promotion_requests, watchlist_additions
+from tickframe.plans.lists import extend_history
 from tickframe.settings import ScanSettings
 from tickframe.sources.lake import Lake
+from tickframe.sources.lists import Lists
 from tickframe.sources.scans import Scans
-from tickframe.sources.symbol_lists import list_path, load_symbol_list, save_symbol_list
-from tickframe.sources.tables import POST_MENTIONS, POST_VERSIONS, TRENDING, WATCHLIST_ADDITIONS
+from tickframe.sources.tables import POST_MENTIONS, POST_VERSIONS, SCANS_DONE, TRENDING, WATCHLIST_ADDITIONS
 from tickframe.workspace import materialize, run_together
 
 
 @dataclass(frozen=True)
 class Promotions:
+    """The ``decisions`` on some scans' leaders, the timeline's ``changes`` with them, and the saved ``watchlist``."""
+
     decisions: DataFrame
+    changes: DataFrame
     watchlist: DataFrame
     watchlist_size: int
 
+    def beside(self, totals: DataFrame) -> DataFrame:
+        """Add its ``decision`` to each ranked ticker."""
+        decisions = self.decisions.select("scan_at", "ticker", "decision")
+        return totals.drop("communities").join(decisions, ["scan_at", "ticker"], "left")
 
-def run_scans(lake: Lake, scans: Scans, starting_watchlist: DataFrame) -> DataFrame:
-    """Store the snapshots of ``scans`` and promote their leaders. Returns the ranked tickers with their decisions."""
-    settings = scans.settings
-    by_community = materialize(scans.by_community())
+
+def store_scans(lists: Lists, scans: Scans, by_community: DataFrame) -> Promotions:
+    """Store the snapshots of ``scans`` and promote their leaders, from the stored counts ``by_community``."""
     _, promotions = run_together(
-        lake.spark,
-        partial(write_trending, lake, trending.daily_scans(scans.listings), by_community, settings),
-        partial(grow_watchlist, lake, by_community, starting_watchlist, settings),
+        lists.lake.spark,
+        partial(write_trending, lists.lake, trending.daily_scans(scans.listings), by_community, scans.settings),
+        partial(grow_watchlist, lists, by_community, scans.settings),
     )
-    return (
-        trending.trending_totals(by_community, settings.min_mentions)
-        .join(promotions.decisions.select("scan_at", "ticker", "decision"), ["ticker", "scan_at"], "left")
-        .drop("communities")
-        .withColumn("watchlist_size", F.lit(promotions.watchlist_size).cast("long"))
+    return promotions
+
+
+def run_scans(lists: Lists, scans: Scans) -> DataFrame:
+    """Parse and store ``scans``. Returns their ranked tickers, with the decisions and the size of the watchlist."""
+    by_community = materialize(scans.by_community())
+    promotions, totals = run_together(
+        lists.lake.spark,
+        partial(store_scans, lists, scans, by_community),
+        partial(trending.trending_totals, by_community, scans.settings.min_mentions),
+    )
+    size = F.lit(promotions.watchlist_size).cast("long").alias("watchlist_size")
+    return promotions.beside(totals).select("ticker", "scan_at", "mentions", "position", "decision", size)
+
+
+def run_new_scans(lists: Lists, settings: ScanSettings = ScanSettings()) -> None:
+    """Parse and store only the scans that have not run in this lake, or whose pages have changed since."""
+    lake, scans = lists.lake, Scans.steered_by(lists, settings)
+    landed = materialize(scans.fingerprints())
+    pending = [row.scan_at for row in landed.join(lake.read(SCANS_DONE), landed.columns, "left_anti").collect()]
+    if pending:
+        store_scans(lists, scans.at(pending), materialize(scans.at(pending).by_community()))
+        lake.overwrite(SCANS_DONE, landed)
+    lake.record("forum_scans", parsed=len(pending))
+
+
+def run_timeline(lists: Lists, settings: ScanSettings = ScanSettings()) -> tuple[DataFrame, Promotions]:
+    """Run all landed edits and scans in time order, each scan under the ignore list as it then stood.
+
+    Only edits change the ignore list, and a promotion is an add, so this takes no loop over the scans.
+    Returns the ranked tickers, each with its decision and whether it is watched in the end, and the promotions.
+    """
+    inputs = lists.inputs
+    lists.log_edits(inputs.list_edits())
+    scans = Scans(inputs.listings(), inputs.threads(), inputs.stop_words().toDF("ticker"), settings)
+    counts, changes = run_together(inputs.spark, lambda: materialize(scans.by_community()), lists.changes)
+    by_community = materialize(without_ignored(counts, changes))
+    promotions, totals, _ = run_together(
+        inputs.spark,
+        partial(store_scans, lists, scans, by_community),
+        partial(trending.trending_totals, by_community, settings.min_mentions),
+        partial(lists.save, changes, [IGNORE_LIST]),
     )
+    extend_history(lists.lake, promotions.changes)
+    return flag_watched(promotions.beside(totals), promotions.watchlist), promotions
 
 
 def write_trending(lake: Lake, daily_scans: DataFrame, by_community: DataFrame, settings: ScanSettings) -> None:
@@ -53,42 +98,23 @@ def write_trending(lake: Lake, daily_scans: DataFrame, by_community: DataFrame,
     lake.replace_partitions(TRENDING, trending.trending_snapshot(daily_scans, by_community, settings.min_mentions))
 
 
-def with_logged_additions(lake: Lake, starting_watchlist: DataFrame) -> DataFrame:
-    """The starting watchlist, followed by the tickers that scans have promoted in this lake."""
-    if not lake.has(WATCHLIST_ADDITIONS):
-        return starting_watchlist
-    grown = merge_watchlist(starting_watchlist, lake.read(WATCHLIST_ADDITIONS))
-    return grown.selectExpr("position AS list_position", "symbol")
-
-
-def current_watchlist(lake: Lake, starting_watchlist: DataFrame) -> DataFrame:
-    """The lake's saved watchlist. If there is none, as after a save that failed, the additions log restores it."""
-    path = list_path(lake, WATCHLIST)
-    is_saved = filesystem.has_match(lake.spark, filesystem.join(path, "chunk=*"))
-    return load_symbol_list(lake.spark, path) if is_saved else with_logged_additions(lake, starting_watchlist)
-
-
-def grow_watchlist(
-    lake: Lake, by_community: DataFrame, starting_watchlist: DataFrame, settings: ScanSettings = ScanSettings()
-) -> Promotions:
-    """Promote the leaders of each scan, log the additions by day and save the grown watchlist.
+def grow_watchlist(lists: Lists, by_community: DataFrame, settings: ScanSettings = ScanSettings()) -> Promotions:
+    """Promote the leaders of each scan at that scan's time, log the additions by day and save the watchlist.
 
-    What these same scans added in an earlier attempt is decided anew, so a rerun gives the same decisions.
+    A rerun puts the same events on the timeline, so it decides the same and brings no removed ticker back.
     """
-    leaders = trending.top_trending(by_community, settings.promote_top, settings.min_mentions)
-    watchlist = current_watchlist(lake, starting_watchlist)
-    own_additions = lake.read(WATCHLIST_ADDITIONS).join(leaders, ["scan_at", "ticker"], "left_semi")
-    before_scans = watchlist.join(own_additions.selectExpr("ticker AS symbol"), "symbol", "left_anti")
-    decisions = materialize(promotion_decisions(leaders, before_scans, settings))
-    additions = watchlist_additions(decisions)
-    grown, _ = run_together(
+    lake = lists.lake
+    leaders = materialize(trending.top_trending(by_community, settings.promote_top, settings.min_mentions))
+    changes = lists.changes(promotion_requests(leaders, settings))
+    decisions = promotion_decisions(leaders, changes, settings)
+    members, _ = run_together(
         lake.spark,
-        lambda: materialize(merge_watchlist(watchlist, additions)),
-        lambda: lake.append_new(WATCHLIST_ADDITIONS, additions, ["ticker"]),
+        partial(lists.save, changes, [WATCHLIST]),
+        partial(lake.append_new, WATCHLIST_ADDITIONS, watchlist_additions(decisions), ["scan_at", "ticker"]),
     )
-    size, _ = run_together(lake.spark, grown.count, partial(save_symbol_list, grown, list_path(lake, WATCHLIST)))
+    size = members.count()
     lake.record("watchlist", size=size)
-    return Promotions(decisions, grown, size)
+    return Promotions(decisions, changes, members.withColumnRenamed("ticker", "symbol"), size)
 
 
 def merge_post_mentions(lake: Lake, scans: Scans) -> None:

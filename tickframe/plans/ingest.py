@@ -9,12 +9,13 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickframe.functions.times import date_of
 from tickframe.operators import responses as ops
+from tickframe.operators.lookup import lookup
 from tickframe.operators.quotes import price_anomalies
 from tickframe.sources import tables
-from tickframe.sources.inputs import Inputs
 from tickframe.sources.lake import Lake
 from tickframe.workspace import materialize, run_together
 
@@ -41,9 +42,14 @@ def write_price_alerts(lake: Lake, classified: DataFrame) -> None:
 
 
 def write_run_summaries(lake: Lake, classified: DataFrame) -> None:
-    """A run's summary covers the responses given here and replaces its earlier one, so pass runs whole."""
-    summaries = ops.ingest_summary(classified).withColumn("date", date_of("started_at"))
-    lake.upsert(tables.INGEST_RUNS, summaries, ["run_id"])
+    """Summarize each touched run anew from all of its stored outcomes, so a late response extends its summary."""
+    outcomes, runs = classified.withColumn("date", date_of("fetched_at")), classified.select("run_id").distinct()
+    lake.append_new(tables.RESPONSE_OUTCOMES, outcomes, _RESPONSE)
+    earlier = lake.read(tables.INGEST_RUNS).join(runs, "run_id")
+    days = outcomes.select("date").union(earlier.select(F.explode(F.sequence("date", date_of("ended_at")))))
+    stored = lookup(lake.read_partitions_of(tables.RESPONSE_OUTCOMES, days), runs, ["run_id"], _RESPONSE)
+    summaries = ops.ingest_summary(stored).withColumn("date", date_of("started_at"))
+    lake.replace_rows(tables.INGEST_RUNS, summaries, ["run_id"], stale=earlier.select("run_id", "date"))
 
 
 ZONE_SINKS = (write_raw_quotes, write_quotes, write_quarantine)
@@ -71,20 +77,6 @@ def ingest_quotes(lake: Lake, responses: DataFrame, sinks: Sequence[Sink] = ALL_
     return Ingested(classified, dict(counts))
 
 
-def ingested_quotes(lake: Lake) -> DataFrame:
-    """The records that ingests have put into the processed zone."""
-    zone = lake.read(tables.PROCESSED_QUOTES).where("response_id IS NOT NULL")
-    return zone.drop("quote_id", *tables.PROCESSED_QUOTES.partition_by)
-
-
-def all_quotes(inputs: Inputs, lake: Lake) -> DataFrame:
-    """The quote history and the quotes ingested into the lake since. The history is read in place, never copied."""
-    history = inputs.quotes()
-    if not lake.has(tables.PROCESSED_QUOTES):
-        return history
-    return history.unionByName(ingested_quotes(lake), allowMissingColumns=True).select(*history.columns, "response_id")
-
-
 def lineage(lake: Lake) -> DataFrame:
     """The files that hold each ingested quote in the processed and in the raw zone."""
     processed = lake.read(tables.PROCESSED_QUOTES, with_files=True)

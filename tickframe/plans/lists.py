@@ -3,34 +3,21 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tickframe.operators import list_edits as ops
-from tickframe.plans.forum import with_logged_additions
+from tickframe.operators.list_edits import audit_log
 from tickframe.sources.lake import Lake
-from tickframe.sources.symbol_lists import list_path, save_symbol_list
+from tickframe.sources.lists import Lists
 from tickframe.sources.tables import LIST_HISTORY
-from tickframe.workspace import materialize, run_together
+from tickframe.workspace import run_together
 
 
-def edit_lists(lake: Lake, watchlist: DataFrame, ignore_list: DataFrame, edits: DataFrame) -> DataFrame:
-    """Replay all edits over the starting lists, save both lists and extend their history. Returns the members.
-
-    Replaying from the start puts a late edit in its place. Tickers that scans have promoted in this lake count as
-    starting members, so saving the watchlist doesn't lose them.
-    """
-    starting = ops.starting_members(with_logged_additions(lake, watchlist), ignore_list)
-    changes = materialize(ops.list_changes(starting, edits).to_frame())
-    members = materialize(ops.apply_list_edits(changes))
+def edit_lists(lists: Lists, edits: DataFrame) -> DataFrame:
+    """Put the edits on the timeline, late ones in their place, then save both lists. Returns the members."""
+    lists.log_edits(edits)
+    changes = lists.changes()
+    members, _ = run_together(lists.lake.spark, partial(lists.save, changes), partial(extend_history, lists.lake, changes))
+    return members
 
-    def save(list_name: str) -> None:
-        entries = members.where(F.col("list_name") == list_name).withColumnRenamed("ticker", "symbol")
-        save_symbol_list(entries, list_path(lake, list_name))
 
-    run_together(
-        lake.spark,
-        partial(save, ops.WATCHLIST),
-        partial(save, ops.IGNORE_LIST),
-        partial(lake.append_new, LIST_HISTORY, ops.audit_log(changes), ["edit_id"]),
-    )
-    return members
+def extend_history(lake: Lake, changes: DataFrame) -> None:
+    lake.append_new(LIST_HISTORY, audit_log(changes), ["edit_id"])

@@ -1,20 +1,45 @@
 """Rewriting stored quotes into a better shape. The source is only read, so a failed rewrite loses nothing."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickframe import filesystem
+from tickframe.functions.times import date_of
 from tickframe.operators.quotes import normalize_timestamps
 from tickframe.sources.lake import Lake
-from tickframe.sources.tables import MIGRATED_QUOTES, PROCESSED_QUOTES
+from tickframe.sources.salvage import Salvaged, salvage_parquet
+from tickframe.sources.schemas import LEGACY_QUOTES
+from tickframe.sources.tables import BACKFILLED_QUOTES, MIGRATED_QUOTES, PROCESSED_QUOTES
 
 
-def migrate_timestamps(lake: Lake, legacy_quotes: DataFrame) -> DataFrame:
-    """Store quotes that have nanosecond times with microsecond timestamps, and return them as read back."""
-    converted = lake.overwrite(MIGRATED_QUOTES, normalize_timestamps(legacy_quotes))
-    lake.record("timestamp_migration", converted=converted, failed=legacy_quotes.count() - converted)
+def migrate_timestamps(lake: Lake, old_files: str) -> DataFrame:
+    """Store the readable files of quotes with nanosecond times as a new data set, and return it as read back."""
+    found = salvage_parquet(lake.spark, old_files, LEGACY_QUOTES)
+    rows_written = lake.overwrite(MIGRATED_QUOTES, normalize_timestamps(found.rows))
+    _record_files(lake, "timestamp_migration", found, rows_written=rows_written)
     return lake.read(MIGRATED_QUOTES)
 
 
+def backfill_quotes(lake: Lake, old_files: str) -> DataFrame:
+    """Add the quotes in the readable old files to the processed zone, unless it holds them already.
+
+    Returns the ``file_status`` of each file that has a ``date`` in its name or folder.
+    """
+    found = salvage_parquet(lake.spark, old_files, LEGACY_QUOTES)
+    quotes = normalize_timestamps(found.rows).withColumnRenamed("quote_id", "legacy_id")
+    lake.append_new(BACKFILLED_QUOTES, quotes.withColumn("date", date_of("quoted_at")), ["legacy_id"])
+    _record_files(lake, "backfill", found)
+    statuses = [*((uri, "converted") for uri in found.readable), *((uri, "failed") for uri in found.errors)]
+    day = F.regexp_extract("uri", r".*(\d{4}-\d\d-\d\d)", 1).try_cast("date").alias("date")
+    return lake.spark.createDataFrame(statuses, "uri string, file_status string").select(day, "file_status").dropna()
+
+
+def _record_files(lake: Lake, step: str, found: Salvaged, **figures: int) -> None:
+    for uri, error in found.errors.items():
+        lake.record("unreadable_file", file=uri, error=error)
+    lake.record(step, converted=len(found.readable), failed=len(found.errors), **figures)
+
+
 def compact_processed_zone(source: Lake, target: Lake) -> DataFrame:
     """Rewrite a processed zone of many small files, in whatever schemas, as few files in the declared schema."""
     if len({filesystem.qualified(lake.spark, lake.root) for lake in (source, target)}) == 1:

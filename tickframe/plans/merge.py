@@ -5,17 +5,21 @@ It recomputes the rows that they affect from the quotes, not from earlier result
 Only the partitions of those rows are rewritten.
 """
 
+from datetime import timedelta
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.functions.times import date_of, start_of
 from tickframe.operators import daily, features
 from tickframe.operators.backtest import signal_history
-from tickframe.operators.quotes import quote_order, quote_series, with_lead_in
+from tickframe.operators.lookup import lookup
+from tickframe.operators.quotes import quote_order, quote_series, with_lead_in, with_symbol_facts
 from tickframe.settings import SignalRules
 from tickframe.sources.lake import Lake
 from tickframe.sources.tables import DAILY_STATS, ML_FEATURES_BY_DATE, SIGNAL_HISTORY, VOLATILITY_METRICS
-from tickframe.workspace import materialize, materialize_if_large
+from tickframe.workspace import materialize
 
 _SYMBOL_DAY = ["symbol", "date"]
 
@@ -28,12 +32,28 @@ def new_days(quotes: DataFrame, is_new: Column) -> DataFrame:
 def first_changes(quotes: DataFrame, is_new: Column) -> DataFrame:
     """For each symbol with new quotes, the start of the earliest one's day, as ``since``."""
     since = start_of(F.min(date_of("quoted_at")))
-    return materialize_if_large(quotes.where(is_new).groupBy("symbol").agg(since.alias("since")))
+    return quotes.where(is_new).groupBy("symbol").agg(since.alias("since"))
+
+
+def reach_back(rows: DataFrame, changes: DataFrame, lead_in_rows: int) -> DataFrame:
+    """The latest dates of a table partitioned by ``date`` that hold every changed symbol's tail and its lead-in.
+
+    ``changes`` is ``first_changes`` with each symbol's ``first_day``, before which there is nothing to look for.
+    """
+    start, earliest = changes.agg(F.min("since").cast("date"), F.min("first_day")).first()
+    if start is None:
+        return rows.limit(0)
+    for first in (start - timedelta(days=4**power) for power in count()):
+        opened = rows.where(F.col("date") >= first)
+        days = opened.groupBy(*_SYMBOL_DAY).count().join(changes, "symbol").where("date < date(since)")
+        supplied = days.groupBy("symbol").agg(F.sum("count").alias("rows")).where(F.col("rows") >= lead_in_rows)
+        if first <= earliest or changes.where(F.col("first_day") < first).join(supplied, "symbol", "anti").isEmpty():
+            return opened
 
 
 def _changed_tails(rows: DataFrame, changes: DataFrame, lead_in_rows: int) -> DataFrame:
     """The part of each changed symbol's series that may be affected, behind the earlier rows that it depends on."""
-    return with_lead_in(rows.join(changes, "symbol"), F.col("since"), lead_in_rows)
+    return with_lead_in(with_symbol_facts(rows, changes), F.col("since"), lead_in_rows)
 
 
 def merge_daily_stats(lake: Lake, quotes: DataFrame, is_new: Column) -> None:
@@ -41,7 +61,7 @@ def merge_daily_stats(lake: Lake, quotes: DataFrame, is_new: Column) -> None:
     if earliest is None:
         return
     recent = quotes.where(F.col("quoted_at") >= start_of(F.lit(earliest))).withColumn("date", date_of("quoted_at"))
-    affected = recent.join(materialize_if_large(new_days(quotes, is_new)), _SYMBOL_DAY, "left_semi")
+    affected = lookup(recent, new_days(quotes, is_new), _SYMBOL_DAY, quote_order(quotes), "left_semi")
     lake.upsert(DAILY_STATS, daily.daily_stats(affected), _SYMBOL_DAY)
 
 
@@ -80,7 +100,7 @@ def merge_volatility(lake: Lake, quotes: DataFrame, is_new: Column) -> None:
 
 
 def merge_signal_history(lake: Lake, changes: DataFrame, rules: SignalRules = SignalRules()) -> None:
-    """Check the stored features again from ``first_changes`` on, adding new signals and withdrawing untrue ones."""
+    """Check the stored features again, adding new signals and withdrawing untrue ones. See ``reach_back``."""
     needed = ("symbol", "quoted_at", "quote_id", "date", *features.TREND_COLUMNS)
     feature_rows = lake.read(ML_FEATURES_BY_DATE).select(*needed)
     if not lake.has(SIGNAL_HISTORY):
@@ -88,9 +108,10 @@ def merge_signal_history(lake: Lake, changes: DataFrame, rules: SignalRules = Si
         return
     is_affected = F.col("quoted_at") >= F.col("since")
     columns = SIGNAL_HISTORY.schema.names
-    tails = _changed_tails(feature_rows, changes, 1)
+    tails = _changed_tails(reach_back(feature_rows, changes, 1), changes, 1)
     holding = signal_history(quote_series(tails), rules).where(is_affected).select(*columns, F.lit(True).alias("holds"))
-    stored = lake.read(SIGNAL_HISTORY).join(changes, "symbol").where(is_affected)
+    (start,) = changes.agg(F.min("since").cast("date")).first()
+    stored = with_symbol_facts(lake.read(SIGNAL_HISTORY).where(F.col("date") >= F.lit(start)), changes).where(is_affected)
     is_withdrawn = F.col("holds").isNull()
     differences = holding.join(stored, columns, "full").where(is_withdrawn | F.col("since").isNull())
     lake.upsert(SIGNAL_HISTORY, differences, ["quote_id", "signal"], deleted=is_withdrawn)

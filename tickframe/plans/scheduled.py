@@ -4,20 +4,23 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickframe.operators.list_edits import WATCHLIST
-from tickframe.operators.quotes import only_symbols
+from tickframe.operators.quotes import coverage_gaps, only_symbols
+from tickframe.operators.reports import live_portfolio, portfolio_overview
 from tickframe.operators.responses import ingest_by_symbol
-from tickframe.plans.alerts import publish_digest
-from tickframe.plans.forum import grow_watchlist, run_scans
-from tickframe.plans.ingest import all_quotes, ingest_quotes
+from tickframe.plans.alerts import publish_digest, publish_signals
+from tickframe.plans.forum import grow_watchlist, run_new_scans, run_timeline
+from tickframe.plans.ingest import ingest_quotes
 from tickframe.plans.rebuild import rebuild_analytics
 from tickframe.settings import DigestSettings, ScanSettings, SignalRules
 from tickframe.sources.inputs import Inputs
 from tickframe.sources.lake import Lake
+from tickframe.sources.lists import Lists
+from tickframe.sources.quotes import all_quotes
 from tickframe.sources.scans import Scans
-from tickframe.sources.symbol_lists import list_path, load_symbol_list
-from tickframe.sources.tables import DAILY_STATS, DIGEST, ML_FEATURES
+from tickframe.sources.tables import DAILY_STATS, DIGEST, ML_FEATURES, VOLATILITY_METRICS
 from tickframe.workspace import run_together
 
 
@@ -33,12 +36,12 @@ def collect_and_analyze(inputs: Inputs, lake: Lake, feature_layout: str | None =
 def prepare_digest(
     inputs: Inputs, lake: Lake, feature_layout: str | None = None, scan: ScanSettings = ScanSettings()
 ) -> None:
-    """Build what a digest reads: the daily statistics and features, and beside them all landed forum scans."""
+    """Build what a digest reads: the daily statistics and features, and beside them the new forum scans."""
     tables = [DAILY_STATS.name, ML_FEATURES.name]
     run_together(
         lake.spark,
         partial(rebuild_analytics, lake, all_quotes(inputs, lake), tables, feature_layout),
-        partial(run_scans, lake, Scans.of(inputs, scan), inputs.watchlist()),
+        partial(run_new_scans, Lists(inputs, lake), scan),
     )
 
 
@@ -62,7 +65,7 @@ def end_of_day(
     run_together(
         lake.spark,
         partial(rebuild_analytics, lake, all_quotes(inputs, lake), feature_layout=feature_layout),
-        partial(run_scans, lake, Scans.of(inputs, scan), inputs.watchlist()),
+        partial(run_new_scans, Lists(inputs, lake), scan),
     )
     published = publish_digest(lake, day, digest, rules)
     sections = dict(published.groupBy("section").count().collect())
@@ -72,11 +75,32 @@ def end_of_day(
 
 def ingest_promoted_universe(inputs: Inputs, lake: Lake, scan: ScanSettings = ScanSettings()) -> DataFrame:
     """Grow the watchlist from all scans, ingest only the responses for the saved list, and report on each symbol."""
-    grown = grow_watchlist(lake, Scans.of(inputs, scan).by_community(), inputs.watchlist(), scan).watchlist
-    universe = load_symbol_list(lake.spark, list_path(lake, WATCHLIST))
-    ingested = ingest_quotes(lake, only_symbols(inputs.responses(), universe))
+    lists = Lists(inputs, lake)
+    grown = grow_watchlist(lists, Scans.steered_by(lists, scan).by_community(), scan).watchlist
+    ingested = ingest_quotes(lake, only_symbols(inputs.responses(), lists.current(WATCHLIST)))
     return (
-        grown.selectExpr("symbol", "added_on IS NOT NULL AS promoted")
+        grown.selectExpr("symbol", "source = 'scan' AS promoted")
         .join(ingest_by_symbol(ingested.classified), "symbol", "left")
         .fillna(0, ["stored", "quarantined"])
     )
+
+
+def refresh_portfolio(
+    inputs: Inputs, lake: Lake, rules: SignalRules, symbol: str | None = None, scan: ScanSettings = ScanSettings()
+) -> DataFrame:
+    """Bring the lists, the quotes, the analytics and the signals up to date, then report on the watchlist from them."""
+    lists = Lists(inputs, lake)
+
+    def refresh_market() -> DataFrame:
+        ingest_quotes(lake, inputs.responses())
+        rebuild_analytics(lake, all_quotes(inputs, lake))
+        return publish_signals(lake, rules)
+
+    def shown(rows: DataFrame) -> DataFrame:
+        return rows if symbol is None else rows.where(F.col("symbol") == symbol)
+
+    (_, promotions), signals = run_together(lake.spark, partial(run_timeline, lists, scan), refresh_market)
+    watchlist, quotes = shown(lists.current(WATCHLIST)), all_quotes(inputs, lake)
+    tables = (shown(lake.read(table)) for table in (DAILY_STATS, ML_FEATURES, VOLATILITY_METRICS))
+    overview, gaps = portfolio_overview(watchlist, *tables), coverage_gaps(quotes, watchlist)
+    return live_portfolio(shown(promotions.watchlist), shown(quotes), gaps, overview, signals)

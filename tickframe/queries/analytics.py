@@ -1,6 +1,6 @@
 """Building, merging and publishing the three analytics tables.
 
-They cover the input quotes and any that were ingested into the same lake.
+They cover the input quotes and any that were ingested or backfilled into the same lake.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,20 +12,17 @@ from pyspark.sql import functions as F
 from tickframe.functions.times import time_literal
 from tickframe.operators.features import FEATURE_COLUMNS
 from tickframe.plans import merge
-from tickframe.plans.ingest import all_quotes
 from tickframe.plans.rebuild import ANALYTICS_TABLES, describe_analytics, rebuild_analytics, register_analytics
 from tickframe.sources.inputs import Inputs
 from tickframe.sources.lake import Lake, Table
+from tickframe.sources.quotes import all_quotes
 from tickframe.sources.tables import DAILY_STATS, ML_FEATURES, VOLATILITY_METRICS
 
-# Where the merges start unless ``since`` is given. A schedule passes the start of its previous run.
-DEFAULT_SINCE = datetime(2025, 3, 21, 12)
-
 _PUBLISHED_FEATURES = ("quote_id", "symbol", "quoted_at", "price", "volume", *FEATURE_COLUMNS)
 
 
 def _open(spark: SparkSession, data_dir: str, output_root: str | None) -> tuple[Lake, DataFrame]:
-    """The lake, and the input quotes together with any that were ingested into it."""
+    """The lake, and the input quotes together with any that were ingested or backfilled into it."""
     lake = Lake.open(spark, output_root)
     return lake, all_quotes(Inputs(spark, data_dir), lake)
 
@@ -145,7 +142,8 @@ def catalog_register_job(
 
 
 def _processed_since(since: datetime) -> Column:
-    return F.col("processed_at") >= time_literal(since)
+    """A backfilled quote may have no processing time. It counts as old."""
+    return (F.col("processed_at") >= time_literal(since)).eqNullSafe(True)
 
 
 def _bring_up_to_date(
@@ -158,18 +156,8 @@ def _bring_up_to_date(
     return lake.read(table)
 
 
-MERGED_DAILY_STATS_SQL = f"""
-SELECT * FROM ({DAILY_STATS_SQL}) JOIN (
-    SELECT symbol, quoted_at::DATE AS date,
-        CASE WHEN min(processed_at) >= '{DEFAULT_SINCE}' THEN 'inserted'
-            WHEN max(processed_at) >= '{DEFAULT_SINCE}' THEN 'updated' ELSE 'unchanged' END AS merge_action
-    FROM stock_quotes GROUP BY symbol, date
-) USING (symbol, date)
-"""
-
-
 def daily_stats_upsert(
-    spark: SparkSession, data_dir: str, output_root: str | None = None, since: datetime = DEFAULT_SINCE
+    spark: SparkSession, data_dir: str, output_root: str | None = None, *, since: datetime
 ) -> DataFrame:
     """Merge the quotes processed from ``since`` on into the stored daily statistics, and say what each row became."""
     lake, quotes = _open(spark, data_dir, output_root)
@@ -178,7 +166,7 @@ def daily_stats_upsert(
 
 
 def ml_features_upsert(
-    spark: SparkSession, data_dir: str, output_root: str | None = None, since: datetime = DEFAULT_SINCE
+    spark: SparkSession, data_dir: str, output_root: str | None = None, *, since: datetime
 ) -> DataFrame:
     """Merge the quotes processed from ``since`` on into the stored features, which must be laid out by date."""
     lake, quotes = _open(spark, data_dir, output_root)
@@ -187,7 +175,7 @@ def ml_features_upsert(
 
 
 def volatility_upsert(
-    spark: SparkSession, data_dir: str, output_root: str | None = None, since: datetime = DEFAULT_SINCE
+    spark: SparkSession, data_dir: str, output_root: str | None = None, *, since: datetime
 ) -> DataFrame:
     """Merge the quotes processed from ``since`` on into the stored volatility table and its ranks."""
     lake, quotes = _open(spark, data_dir, output_root)

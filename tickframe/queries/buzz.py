@@ -15,6 +15,9 @@ from tickframe.queries.signals import BUY_SIGNALS_SQL
 from tickframe.queries.trending import LATEST_TOTALS_SQL
 from tickframe.sources.analytics import Days, open_analytics
 from tickframe.sources.inputs import Inputs
+from tickframe.sources.lake import Lake
+from tickframe.sources.lists import Lists, open_watchlist
+from tickframe.sources.quotes import open_quotes
 from tickframe.sources.scans import Scans, open_post_mentions
 from tickframe.workspace import materialize
 
@@ -31,11 +34,12 @@ LEFT JOIN ({NEWEST_VOLATILITY_SQL}) USING (symbol)
 def trending_with_signals(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Show which of the latest scan's trending tickers have a buy signal, with their latest price and volatility."""
     inputs = Inputs(spark, data_dir)
-    totals = materialize(trending_totals(Scans.of(inputs).only().by_community()))
+    scans = Scans.steered_by(Lists(inputs, Lake.open(spark, lake_root)))
+    totals = materialize(trending_totals(scans.only().by_community()))
     discussed = open_analytics(spark, data_dir, lake_root).of_symbols(totals.selectExpr("ticker AS symbol"))
     signals = buy_signals(discussed.newest_features(2))
     return buzz.trending_with_signals(
-        totals, signals, discussed.daily_stats(), discussed.newest_volatility(), inputs.watchlist()
+        totals, signals, discussed.daily_stats(), discussed.newest_volatility(), open_watchlist(inputs, lake_root)
     )
 
 
@@ -98,7 +102,7 @@ ASOF LEFT JOIN prices next_day ON ticker = next_day.symbol AND created_at + INTE
 def mention_prices(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Price every forum mention at the time of its post and one day later."""
     inputs = Inputs(spark, data_dir)
-    return buzz.mention_prices(materialize(open_post_mentions(inputs, lake_root)), inputs.quotes())
+    return buzz.mention_prices(materialize(open_post_mentions(inputs, lake_root)), open_quotes(inputs, lake_root))
 
 
 ANOMALY_BUZZ_SQL = f"""
@@ -118,7 +122,8 @@ GROUP BY ALL
 def anomaly_buzz(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Compare forum attention in the day before and the day after each large price move."""
     inputs = Inputs(spark, data_dir)
-    return buzz.anomaly_buzz(buzz.anomaly_days(price_anomalies(inputs.quotes())), open_post_mentions(inputs, lake_root))
+    moves = materialize(buzz.anomaly_days(price_anomalies(open_quotes(inputs, lake_root))))
+    return buzz.anomaly_buzz(moves, materialize(open_post_mentions(inputs, lake_root)))
 
 
 IGNORE_CANDIDATES_SQL = f"""
@@ -132,7 +137,8 @@ SELECT *, row_number() OVER (ORDER BY mentions DESC, ticker)::INT AS position FR
 def ignore_candidates(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Suggest words for the ignore list: counted as tickers, but never cashtagged, quoted or watched."""
     inputs = Inputs(spark, data_dir)
-    return buzz.ignore_candidates(open_post_mentions(inputs, lake_root), inputs.quotes(), inputs.watchlist())
+    quotes, watchlist = open_quotes(inputs, lake_root), open_watchlist(inputs, lake_root)
+    return buzz.ignore_candidates(open_post_mentions(inputs, lake_root), quotes, watchlist)
 
 
 CO_MENTIONS_SQL = f"""

@@ -7,6 +7,7 @@ from tickframe.plans.forum import merge_post_mentions
 from tickframe.settings import ScanSettings
 from tickframe.sources.inputs import Inputs
 from tickframe.sources.lake import Lake
+from tickframe.sources.lists import Lists
 from tickframe.sources.scans import Scans
 from tickframe.sources.tables import POST_MENTIONS
 
@@ -66,7 +67,7 @@ def scan_messages(spark: SparkSession, data_dir: str, scan: ScanSettings = ScanS
     return forum.forum_messages(Scans.of(Inputs(spark, data_dir), scan).posts_with_text())
 
 
-MESSAGE_MENTIONS_SQL = rf"""
+TICKER_WORDS_SQL = rf"""
 WITH tokens AS (
     SELECT * EXCLUDE (text), unnest(regexp_extract_all(text, '\$?[\p{{L}}\p{{N}}_]+')) AS token FROM ({MESSAGES_SQL})
 )
@@ -74,9 +75,10 @@ SELECT scan_at, community, post_id, position, ltrim(token, '$') AS ticker,
     count(*) FILTER (token LIKE '$%') AS cashtags, greatest(cashtags, 1) AS mentions
 FROM tokens
 WHERE regexp_full_match(token, '\$[A-Z]{{1,5}}|[A-Z]{{2,5}}')
-    AND ltrim(token, '$') NOT IN (SELECT word FROM stop_words UNION SELECT ticker FROM ignore_list)
+    AND ltrim(token, '$') NOT IN (SELECT word FROM stop_words)
 GROUP BY scan_at, community, post_id, position, ticker
 """
+MESSAGE_MENTIONS_SQL = f"FROM ({TICKER_WORDS_SQL}) WHERE ticker NOT IN (SELECT ticker FROM ignore_list)"
 
 
 def scan_mentions(spark: SparkSession, data_dir: str, scan: ScanSettings = ScanSettings()) -> DataFrame:
@@ -98,5 +100,5 @@ def post_mentions(
 ) -> DataFrame:
     """Merge the overlapping scans into one stored table of mentions in which every post counts once."""
     lake = Lake.open(spark, output_root)
-    merge_post_mentions(lake, Scans.of(Inputs(spark, data_dir), scan))
+    merge_post_mentions(lake, Scans.steered_by(Lists(Inputs(spark, data_dir), lake), scan))
     return lake.read(POST_MENTIONS).drop("date")

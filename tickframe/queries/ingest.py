@@ -2,12 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickframe.operators.reports import backfill_overview
 from tickframe.operators.responses import classify_payloads, ingest_summary
 from tickframe.plans import ingest
-from tickframe.plans.maintenance import compact_processed_zone, migrate_timestamps
+from tickframe.plans.maintenance import backfill_quotes, compact_processed_zone, migrate_timestamps
+from tickframe.plans.rebuild import rebuild_analytics
 from tickframe.sources.inputs import Inputs
 from tickframe.sources.lake import Lake
-from tickframe.sources.tables import RAW_QUOTES
+from tickframe.sources.quotes import all_quotes, ingested_quotes
+from tickframe.sources.tables import BACKFILLED_QUOTES, DAILY_STATS, ML_FEATURES, RAW_QUOTES, VOLATILITY_METRICS
 
 CLASSIFIED_RESPONSES_SQL = r"""
 WITH documents AS (
@@ -55,7 +58,7 @@ def quote_ingest_job(spark: SparkSession, data_dir: str, output_root: str | None
     """
     lake = Lake.open(spark, output_root)
     ingest.ingest_quotes(lake, Inputs(spark, data_dir).responses())
-    return ingest.ingested_quotes(lake)
+    return ingested_quotes(lake)
 
 
 RESPONSE_OUTCOMES_SQL = f"SELECT response_id, run_id, symbol, outcome FROM ({CLASSIFIED_RESPONSES_SQL})"
@@ -118,8 +121,22 @@ FROM legacy_quotes
 
 
 def timestamp_migration_job(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Rewrite the old quotes with their nanosecond times floored to microseconds, which Spark can read."""
-    return migrate_timestamps(Lake.open(spark, output_root), Inputs(spark, data_dir).legacy_quotes())
+    """Rewrite the old quotes with their nanosecond times floored to microseconds, which Spark can read.
+
+    A file that can't be read stops no other. The run log names it and counts the converted and the failed files.
+    """
+    return migrate_timestamps(Lake.open(spark, output_root), Inputs(spark, data_dir).path("legacy_quotes"))
+
+
+def backfill_job(spark: SparkSession, data_dir: str, output_root: str | None = None, *, old_files: str) -> DataFrame:
+    """Load a folder of old quote files with nanosecond times, and extend the analytics tables back over them.
+
+    A file that can't be read stops no other and is named in the run log. A rerun loads it once it is repaired.
+    """
+    lake = Lake.open(spark, output_root)
+    files = backfill_quotes(lake, old_files)
+    rebuild_analytics(lake, all_quotes(Inputs(spark, data_dir), lake))
+    return backfill_overview(files, *map(lake.read, (BACKFILLED_QUOTES, DAILY_STATS, ML_FEATURES, VOLATILITY_METRICS)))
 
 
 def compaction_job(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:

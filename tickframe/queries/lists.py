@@ -7,6 +7,7 @@ from tickframe.operators.series import Series
 from tickframe.plans.lists import edit_lists
 from tickframe.sources.inputs import Inputs
 from tickframe.sources.lake import Lake
+from tickframe.sources.lists import Lists
 from tickframe.workspace import materialize
 
 
@@ -45,7 +46,7 @@ FROM (
 def list_edit_job(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Merge users' add and remove requests into both lists, save them and extend their history."""
     inputs = Inputs(spark, data_dir)
-    return edit_lists(Lake.open(spark, output_root), inputs.watchlist(), inputs.ignore_list(), inputs.list_edits())
+    return edit_lists(Lists(inputs, Lake.open(spark, output_root)), inputs.list_edits()).drop("source", "mentions")
 
 
 CHANGE_HISTORY_SQL = f"""

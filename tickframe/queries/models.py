@@ -19,9 +19,6 @@ from tickframe.sources.inputs import Inputs
 from tickframe.sources.lake import Lake
 from tickframe.sources.scans import Scans
 
-# The first day that is held out of training unless ``cutoff`` is given.
-TRAINING_CUTOFF = date(2025, 3, 17)
-
 
 def _recorded(lake: Lake, model_name: str, result: Evaluated) -> DataFrame:
     lake.record(model_name, **result.quality)
@@ -29,7 +26,7 @@ def _recorded(lake: Lake, model_name: str, result: Evaluated) -> DataFrame:
 
 
 def next_move_classifier(
-    spark: SparkSession, data_dir: str, output_root: str | None = None, cutoff: date = TRAINING_CUTOFF
+    spark: SparkSession, data_dir: str, output_root: str | None = None, *, cutoff: date
 ) -> DataFrame:
     """Learn before ``cutoff`` whether a symbol's next price is higher, and score the feature rows from then on."""
     result = predict_next_move(open_analytics(spark, data_dir).feature_series(), cutoff)
@@ -37,7 +34,7 @@ def next_move_classifier(
 
 
 def volatility_forecast(
-    spark: SparkSession, data_dir: str, output_root: str | None = None, cutoff: date = TRAINING_CUTOFF
+    spark: SparkSession, data_dir: str, output_root: str | None = None, *, cutoff: date
 ) -> DataFrame:
     """Learn before ``cutoff`` to forecast daily volatility from a symbol's earlier days, and forecast from then on."""
     result = forecast_volatility(open_analytics(spark, data_dir).volatility(), cutoff)

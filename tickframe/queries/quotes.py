@@ -1,10 +1,12 @@
-"""Questions that the stored quotes answer directly."""
+"""Questions that the stored quotes answer directly. With ``lake_root``, that lake's quotes and watchlist count too."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.operators import daily, indicators, quotes, reports
 from tickframe.queries.analytics import LOG_RETURNS_SQL
 from tickframe.sources.inputs import Inputs
+from tickframe.sources.lists import open_watchlist
+from tickframe.sources.quotes import open_quotes
 
 PRICE_ANOMALIES_SQL = """
 SELECT quote_id, symbol, quoted_at, if(move > 0.30, 'high', 'medium') AS severity,
@@ -14,9 +16,11 @@ WHERE price > 0 AND move > 0.20
 """
 
 
-def price_anomalies(spark: SparkSession, data_dir: str, medium: float = 0.20, high: float = 0.30) -> DataFrame:
+def price_anomalies(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None, medium: float = 0.20, high: float = 0.30
+) -> DataFrame:
     """Flag the quotes that moved more than the fraction ``medium`` from the previous close, with a severity."""
-    flagged = quotes.price_anomalies(Inputs(spark, data_dir).quotes(), medium, high)
+    flagged = quotes.price_anomalies(open_quotes(Inputs(spark, data_dir), lake_root), medium, high)
     evidence = ("severity", "change_percent", "old_price", "new_price", "threshold")
     return flagged.select("quote_id", "symbol", "quoted_at", *evidence)
 
@@ -27,10 +31,12 @@ WHERE symbol IN (SELECT symbol FROM watchlist) OR NOT EXISTS (FROM watchlist) AN
 """
 
 
-def tracked_quotes(spark: SparkSession, data_dir: str, symbols: str | None = None) -> DataFrame:
+def tracked_quotes(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None, symbols: str | None = None
+) -> DataFrame:
     """Keep the quotes of the comma list ``symbols``, or without one those of the watchlist."""
     inputs = Inputs(spark, data_dir)
-    tracked = quotes.restrict_to_universe(inputs.quotes(), inputs.watchlist(), symbols)
+    tracked = quotes.restrict_to_universe(open_quotes(inputs, lake_root), open_watchlist(inputs, lake_root), symbols)
     return tracked.select("quote_id", "symbol", "quoted_at", "price", "volume")
 
 
@@ -41,9 +47,9 @@ FROM stock_quotes QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY quoted
 """
 
 
-def latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_quotes(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Give each symbol's newest whole quote, and how stale it is."""
-    return quotes.latest_quotes(Inputs(spark, data_dir).quotes())
+    return quotes.latest_quotes(open_quotes(Inputs(spark, data_dir), lake_root))
 
 
 SIGNED_MOVERS_SQL = f"""
@@ -55,9 +61,9 @@ SELECT row_number() OVER (ORDER BY abs(change_pct) DESC, symbol)::INT AS positio
 """
 
 
-def signed_movers(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+def signed_movers(spark: SparkSession, data_dir: str, lake_root: str | None = None, count: int = 10) -> DataFrame:
     """Find the biggest gainers and losers against the previous close, from each symbol's latest quote."""
-    return reports.signed_movers(Inputs(spark, data_dir).quotes(), count)
+    return reports.signed_movers(open_quotes(Inputs(spark, data_dir), lake_root), count)
 
 
 COVERAGE_GAPS_SQL = """
@@ -77,10 +83,10 @@ FROM missed GROUP BY symbol, run
 """
 
 
-def quote_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def quote_coverage_gaps(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Find the runs of weekdays on which a watched symbol has no price, so that they can be fetched again."""
     inputs = Inputs(spark, data_dir)
-    return quotes.coverage_gaps(inputs.quotes(), inputs.watchlist())
+    return quotes.coverage_gaps(open_quotes(inputs, lake_root), open_watchlist(inputs, lake_root))
 
 
 QUOTE_QUALITY_SQL = """
@@ -92,9 +98,9 @@ FROM (SELECT *, count(DISTINCT price) OVER (PARTITION BY symbol, quoted_at) AS p
 """
 
 
-def quote_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def quote_quality_report(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Count per date the flaws that validation lets through: missing prices, repeats, conflicts and late quotes."""
-    return quotes.quality_report(Inputs(spark, data_dir).quotes())
+    return quotes.quality_report(open_quotes(Inputs(spark, data_dir), lake_root))
 
 
 DAILY_BARS_SQL = """
@@ -106,25 +112,25 @@ FROM stock_quotes GROUP BY symbol, date
 """
 
 
-def daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_bars(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Give one candlestick per symbol and day, with a volume that doesn't grow with the polling rate."""
-    return daily.daily_bars(Inputs(spark, data_dir).quotes())
+    return daily.daily_bars(open_quotes(Inputs(spark, data_dir), lake_root))
 
 
 QUOTE_RETURNS_SQL = f"SELECT quote_id, symbol, quoted_at, price, log_return FROM ({LOG_RETURNS_SQL})"
 
 
-def log_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_returns(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Give each quote's log return, to trace a day's volatility back to the moves behind it."""
-    returns = daily.log_returns(quotes.quote_series(Inputs(spark, data_dir).quotes())).to_frame()
+    returns = daily.log_returns(quotes.quote_series(open_quotes(Inputs(spark, data_dir), lake_root))).to_frame()
     return returns.select("quote_id", "symbol", "quoted_at", "price", "log_return")
 
 
-def relative_strength(spark: SparkSession, data_dir: str, period: int = 14) -> DataFrame:
+def relative_strength(spark: SparkSession, data_dir: str, lake_root: str | None = None, period: int = 14) -> DataFrame:
     """Give the relative strength index, from 0 to 100, along each symbol's whole series."""
-    return indicators.relative_strength(Inputs(spark, data_dir).quotes(), period)
+    return indicators.relative_strength(open_quotes(Inputs(spark, data_dir), lake_root), period)
 
 
-def approx_move_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_move_quantiles(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Estimate each day's distribution of price moves, to judge the anomaly and large-move thresholds."""
-    return quotes.move_quantiles(Inputs(spark, data_dir).quotes())
+    return quotes.move_quantiles(open_quotes(Inputs(spark, data_dir), lake_root))

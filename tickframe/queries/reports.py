@@ -1,28 +1,41 @@
 """Reports and dashboard views over the analytics tables."""
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickframe.operators import daily, indicators, reports
 from tickframe.queries.analytics import DAILY_STATS_SQL, FEATURES_SQL, VOLATILITY_SQL
-from tickframe.sources.analytics import Days, open_analytics
+from tickframe.sources.analytics import Analytics, Days, open_analytics
 from tickframe.sources.inputs import Inputs
+from tickframe.sources.lists import open_watchlist
+from tickframe.workspace import run_together
 
-# The day reported on unless ``as_of`` is given. It is fixed, not today, so that a run can be repeated.
-REPORT_DAY = date(2025, 3, 28)
 
-RECENT_DAILY_STATS_SQL = f"""
-SELECT symbol, date, avg_price, volatility, total_volume FROM ({DAILY_STATS_SQL})
-WHERE date BETWEEN DATE '{REPORT_DAY}' - 7 AND DATE '{REPORT_DAY}'
-"""
+def _watched(
+    spark: SparkSession, data_dir: str, lake_root: str | None, symbol: str | None = None
+) -> tuple[DataFrame, Analytics]:
+    """The chosen ``symbol`` or else the watchlist, and the analytics narrowed to it."""
+    analytics = open_analytics(spark, data_dir, lake_root)
+    if symbol is not None:
+        return spark.range(1).select(F.lit(symbol).alias("symbol")), analytics.of_symbols(symbol)
+    watchlist = open_watchlist(Inputs(spark, data_dir), lake_root)
+    return watchlist, analytics.of_symbols(watchlist)
+
+
+def _newest_tables(spark: SparkSession, analytics: Analytics) -> list[DataFrame]:
+    return run_together(spark, analytics.daily_stats, partial(analytics.newest_features, 1), analytics.newest_volatility)
 
 
 def recent_daily_stats(
-    spark: SparkSession, data_dir: str, lake_root: str | None = None, as_of: date = REPORT_DAY, days: int = 7
+    spark: SparkSession, data_dir: str, lake_root: str | None = None, as_of: date | None = None, days: int = 7
 ) -> DataFrame:
-    """Report every symbol's daily statistics on ``as_of`` and the ``days`` before it."""
-    stats = open_analytics(spark, data_dir, lake_root).daily_stats(Days(as_of - timedelta(days), as_of))
+    """Report every symbol's daily statistics on ``as_of``, by default the newest date, and the ``days`` before it."""
+    analytics = open_analytics(spark, data_dir, lake_root)
+    last = as_of or analytics.latest_day().last
+    stats = analytics.daily_stats(Days(last and last - timedelta(days), last))
     return stats.select("symbol", "date", "avg_price", "volatility", "total_volume")
 
 
@@ -76,7 +89,7 @@ def symbol_feature_history(
     spark: SparkSession, data_dir: str, lake_root: str | None = None, symbol: str | None = None, count: int = 100
 ) -> DataFrame:
     """List the newest feature rows of one ``symbol``, or by default of each watched symbol."""
-    chosen = open_analytics(spark, data_dir, lake_root).of_symbols(symbol or Inputs(spark, data_dir).watchlist())
+    _, chosen = _watched(spark, data_dir, lake_root, symbol)
     return reports.symbol_feature_history(chosen.newest_features(count), count)
 
 
@@ -91,19 +104,11 @@ def momentum_trend(
     spark: SparkSession, data_dir: str, lake_root: str | None = None, symbol: str | None = None
 ) -> DataFrame:
     """Report the daily mean, highest and lowest momentum of one ``symbol``, or by default of the watched symbols."""
-    chosen = open_analytics(spark, data_dir, lake_root).of_symbols(symbol or Inputs(spark, data_dir).watchlist())
+    _, chosen = _watched(spark, data_dir, lake_root, symbol)
     return reports.momentum_trend(chosen.features())
 
 
-PRICE_MA_SERIES_SQL = f"""
-SELECT quote_id, row_number() OVER (ORDER BY quoted_at, quote_id) AS position, quoted_at, price, ma_7d, ma_30d
-FROM ({FEATURES_SQL}) WHERE symbol = 'ZQVA'
-"""
-
-
-def price_ma_series(
-    spark: SparkSession, data_dir: str, lake_root: str | None = None, symbol: str = "ZQVA"
-) -> DataFrame:
+def price_ma_series(spark: SparkSession, data_dir: str, lake_root: str | None = None, *, symbol: str) -> DataFrame:
     """Give one symbol's whole history of price and moving averages, numbered in time order, for charting."""
     features = open_analytics(spark, data_dir, lake_root).of_symbols(symbol).feature_series()
     return reports.price_ma_series(features).drop("symbol")
@@ -124,12 +129,12 @@ LEFT JOIN ({NEWEST_VOLATILITY_SQL}) USING (symbol)
 """
 
 
-def symbol_detail(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Give each watched symbol's detail card, from its newest row in all three analytics tables."""
-    watchlist = Inputs(spark, data_dir).watchlist()
-    watched = open_analytics(spark, data_dir, lake_root).of_symbols(watchlist)
-    tables = watched.daily_stats(), watched.newest_features(1), watched.newest_volatility()
-    return reports.symbol_detail(watchlist, *tables)
+def symbol_detail(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None, symbol: str | None = None
+) -> DataFrame:
+    """Give the detail card of one ``symbol``, or by default of each watched one, from its newest analytics rows."""
+    symbols, analytics = _watched(spark, data_dir, lake_root, symbol)
+    return reports.symbol_detail(symbols, *_newest_tables(spark, analytics))
 
 
 PORTFOLIO_OVERVIEW_SQL = f"""
@@ -151,10 +156,8 @@ def portfolio_overview(
     medium_risk_below: float = 40.0,
 ) -> DataFrame:
     """Show each watched symbol's latest price, volume, momentum, trend and risk label."""
-    watchlist = Inputs(spark, data_dir).watchlist()
-    watched = open_analytics(spark, data_dir, lake_root).of_symbols(watchlist)
-    tables = watched.daily_stats(), watched.newest_features(1), watched.newest_volatility()
-    return reports.portfolio_overview(watchlist, *tables, low_risk_below, medium_risk_below)
+    watchlist, analytics = _watched(spark, data_dir, lake_root)
+    return reports.portfolio_overview(watchlist, *_newest_tables(spark, analytics), low_risk_below, medium_risk_below)
 
 
 NEWEST_ROWS_SQL = f"""
@@ -177,7 +180,8 @@ def newest_analytics_rows(
 ) -> DataFrame:
     """Show the newest rows of each analytics table, as a check after a rebuild."""
     analytics = open_analytics(spark, data_dir, lake_root)
-    return reports.newest_rows(analytics.daily_stats(), analytics.newest_features(count), analytics.volatility(), count)
+    days, features = run_together(spark, partial(analytics.latest_days, count), partial(analytics.newest_features, count))
+    return reports.newest_rows(analytics.daily_stats(days), features, analytics.volatility(days), count)
 
 
 RANGE_MOVERS_SQL = f"""

@@ -5,17 +5,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.operators.reports import rebuild_overview
+from tickframe.operators.signals import profile_rules
 from tickframe.plans import scheduled
 from tickframe.plans.alerts import publish_digest
-from tickframe.plans.ingest import ingested_quotes
 from tickframe.queries.analytics import DAILY_STATS_SQL, FEATURES_SQL, VOLATILITY_SQL
 from tickframe.queries.ingest import CLASSIFIED_RESPONSES_SQL, INGESTED_QUOTES_SQL
-from tickframe.queries.reports import RANGE_MOVERS_SQL
-from tickframe.queries.signals import BUY_SIGNALS_SQL
-from tickframe.queries.trending import GROWN_WATCHLIST_SQL, LATEST_TOTALS_SQL, PROMOTIONS_SQL
+from tickframe.queries.quotes import COVERAGE_GAPS_SQL, LATEST_QUOTES_SQL
+from tickframe.queries.reports import PORTFOLIO_OVERVIEW_SQL, RANGE_MOVERS_SQL
+from tickframe.queries.signals import BUY_SIGNALS_SQL, SIGNALS_BY_PROFILE_SQL
+from tickframe.queries.trending import GROWN_WATCHLIST_SQL, LATEST_TOTALS_SQL, PROMOTIONS_SQL, TIMELINE_SQL
 from tickframe.settings import DigestSettings, ScanSettings, SignalRules
 from tickframe.sources.inputs import Inputs
 from tickframe.sources.lake import Lake
+from tickframe.sources.quotes import ingested_quotes
 from tickframe.sources.tables import DAILY_STATS, ML_FEATURES, VOLATILITY_METRICS
 
 DIGEST_SQL = f"""
@@ -119,3 +121,36 @@ def promoted_universe_ingest(
 ) -> DataFrame:
     """Close the loop from forum to lake: grow the watchlist, then ingest quotes for the grown list only."""
     return scheduled.ingest_promoted_universe(Inputs(spark, data_dir), Lake.open(spark, output_root), scan)
+
+
+LIVE_PORTFOLIO_SQL = f"""
+{_WITH_INGESTED_QUOTES}, {TIMELINE_SQL}, watchlist AS (SELECT list_position, symbol FROM members)
+SELECT symbol, position, source, quoted_at, price,
+    if(previous_close = 0, 0 * price, round((price - previous_close) / previous_close * 100, 4)) AS change_pct,
+    coalesce(missed, 0)::BIGINT AS missed_days, avg_price, ma_signal, annualized_volatility, risk,
+    coalesce(raised, []) AS signals
+FROM members JOIN ({PORTFOLIO_OVERVIEW_SQL}) USING (symbol)
+LEFT JOIN ({LATEST_QUOTES_SQL}) USING (symbol)
+LEFT JOIN (SELECT symbol, sum(missed_days) AS missed FROM ({COVERAGE_GAPS_SQL}) GROUP BY symbol) USING (symbol)
+LEFT JOIN (
+    SELECT symbol, list(signal ORDER BY signal) AS raised FROM ({SIGNALS_BY_PROFILE_SQL})
+    WHERE profile_name = 'careful' GROUP BY symbol
+) USING (symbol)
+"""
+
+
+def live_portfolio_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str | None = None,
+    profile: str = "careful",
+    symbol: str | None = None,
+    scan: ScanSettings = ScanSettings(),
+) -> DataFrame:
+    """Refresh one lake and show its watchlist, or one ``symbol`` of it, with quotes, coverage, risk and signals.
+
+    The watchlist takes in all edits and promotions, and the signals are those of the saved ``profile``.
+    """
+    inputs = Inputs(spark, data_dir)
+    rules = profile_rules(inputs.signal_settings(), profile)
+    return scheduled.refresh_portfolio(inputs, Lake.open(spark, output_root), rules, symbol, scan)

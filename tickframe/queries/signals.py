@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.operators import backtest, signals
 from tickframe.plans.alerts import publish_signals
-from tickframe.plans.ingest import all_quotes
 from tickframe.plans.rebuild import rebuild_analytics
 from tickframe.queries.analytics import FEATURES_SQL
 from tickframe.settings import SignalRules
 from tickframe.sources.analytics import open_analytics
 from tickframe.sources.inputs import Inputs
 from tickframe.sources.lake import Lake
+from tickframe.sources.quotes import all_quotes
 from tickframe.sources.tables import ML_FEATURES
 from tickframe.workspace import materialize
 
@@ -49,11 +49,17 @@ def buy_signal_job(
     rules: SignalRules = SignalRules(),
     rebuild: bool = True,
     feature_layout: str | None = None,
+    profile: str | None = None,
 ) -> DataFrame:
-    """Detect and store the active buy signals. Without ``rebuild`` it uses the features that the lake already has."""
-    lake = Lake.open(spark, output_root)
+    """Detect and store the active buy signals, under ``rules`` or in their place those of a saved ``profile``.
+
+    Without ``rebuild`` it uses the features that the lake already has.
+    """
+    inputs, lake = Inputs(spark, data_dir), Lake.open(spark, output_root)
     if rebuild:
-        rebuild_analytics(lake, all_quotes(Inputs(spark, data_dir), lake), [ML_FEATURES.name], feature_layout)
+        rebuild_analytics(lake, all_quotes(inputs, lake), [ML_FEATURES.name], feature_layout)
+    if profile is not None:
+        rules = signals.profile_rules(inputs.signal_settings(), profile)
     return publish_signals(lake, rules)
 
 

@@ -7,7 +7,6 @@ By default each takes in the files that have landed since its last run, stops an
 from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.operators.list_edits import starting_members
-from tickframe.plans.ingest import ingested_quotes
 from tickframe.queries.forum import MESSAGE_MENTIONS_SQL, MESSAGES_SQL, POST_MENTIONS_SQL
 from tickframe.queries.ingest import INGESTED_QUOTES_SQL
 from tickframe.queries.lists import LIST_EVENTS_SQL
@@ -15,6 +14,7 @@ from tickframe.settings import ScanSettings, SignalRules, StreamSettings
 from tickframe.sources import tables
 from tickframe.sources.inputs import Inputs
 from tickframe.sources.lake import Lake
+from tickframe.sources.quotes import ingested_quotes
 from tickframe.streaming import forum, lists, quotes, responses
 
 
@@ -24,7 +24,7 @@ def stream_quote_ingest(
     """Ingest quote responses as they land, storing each accepted one exactly once."""
     lake = Lake.open(spark, output_root)
     landed = Inputs(spark, data_dir).stream("quote_responses", stream.files_per_batch)
-    responses.stream_ingest(landed, lake, stream.interval).awaitTermination()
+    responses.stream_ingest(landed, lake, stream).awaitTermination()
     return ingested_quotes(lake)
 
 
@@ -42,7 +42,7 @@ def stream_anomaly_alerts(
     """Raise one alert for each newly landed quote that moved more than 20% from its previous close."""
     lake = Lake.open(spark, output_root)
     landed = Inputs(spark, data_dir).stream("quote_responses", stream.files_per_batch)
-    responses.stream_price_alerts(landed, lake, stream.interval).awaitTermination()
+    responses.stream_price_alerts(landed, lake, stream).awaitTermination()
     return lake.read(tables.PRICE_ALERTS).drop("threshold", "date")
 
 
@@ -52,7 +52,7 @@ def stream_daily_stats(
     """Keep the daily statistics current as quotes arrive, in place of the nightly rebuild."""
     lake = Lake.open(spark, output_root)
     arriving = Inputs(spark, data_dir).stream("stock_quotes", stream.files_per_batch)
-    quotes.stream_daily_stats(arriving, lake, stream.interval).awaitTermination()
+    quotes.stream_daily_stats(arriving, lake, stream).awaitTermination()
     return lake.read(tables.DAILY_STATS)
 
 
@@ -68,7 +68,7 @@ def stream_latest_quotes(
     """Keep a table of each symbol's newest quote current as quotes arrive."""
     lake = Lake.open(spark, output_root)
     arriving = Inputs(spark, data_dir).stream("stock_quotes", stream.files_per_batch)
-    quotes.stream_latest_quotes(arriving, lake, stream.interval).awaitTermination()
+    quotes.stream_latest_quotes(arriving, lake, stream).awaitTermination()
     return lake.read(tables.LATEST_QUOTES).drop("bucket")
 
 
@@ -82,7 +82,7 @@ def stream_buy_signals(
     """Check the buy rules as each symbol's quotes arrive, and correct the stored signals for late quotes."""
     lake = Lake.open(spark, output_root)
     arriving = Inputs(spark, data_dir).stream("stock_quotes", stream.files_per_batch)
-    quotes.stream_signals(arriving, lake, stream.interval, rules).awaitTermination()
+    quotes.stream_signals(arriving, lake, stream, rules).awaitTermination()
     return lake.read(tables.SIGNAL_HISTORY).drop("date")
 
 
@@ -105,7 +105,7 @@ def stream_trending(
     """Keep mention counts over the last 24 hours, every 6 hours, as forum pages land."""
     inputs, lake = Inputs(spark, data_dir), Lake.open(spark, output_root)
     listings, threads = _page_streams(inputs, stream)
-    forum.stream_trending(listings, threads, inputs.skipped_words(), lake, stream.interval, scan).awaitTermination()
+    forum.stream_trending(listings, threads, inputs.skipped_words(), lake, stream, scan).awaitTermination()
     return lake.read(tables.TRENDING_WINDOWS).drop("date")
 
 
@@ -134,7 +134,7 @@ def stream_scan_counts(
     """Match posts with their comments as both land, and keep each scan's counts per community."""
     inputs, lake = Inputs(spark, data_dir), Lake.open(spark, output_root)
     listings, threads = _page_streams(inputs, stream)
-    forum.stream_scan_counts(listings, threads, inputs.skipped_words(), lake, stream.interval, scan).awaitTermination()
+    forum.stream_scan_counts(listings, threads, inputs.skipped_words(), lake, stream, scan).awaitTermination()
     return lake.read(tables.SCAN_COUNTS).drop("date")
 
 
@@ -156,5 +156,5 @@ def stream_list_edits(
     inputs, lake = Inputs(spark, data_dir), Lake.open(spark, output_root)
     edits = inputs.stream("list_edits", stream.files_per_batch)
     members = starting_members(inputs.watchlist(), inputs.ignore_list())
-    lists.stream_list_edits(edits, members, lake, stream.interval).awaitTermination()
+    lists.stream_list_edits(edits, members, lake, stream).awaitTermination()
     return lake.read(tables.LIST_MEMBERS).drop("bucket")

@@ -6,17 +6,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.operators import trending, watchlist
-from tickframe.plans.forum import grow_watchlist, run_scans, write_trending
-from tickframe.queries.forum import MESSAGE_MENTIONS_SQL
+from tickframe.operators.list_edits import list_changes, starting_members
+from tickframe.plans.forum import grow_watchlist, run_scans, run_timeline, write_trending
+from tickframe.queries.forum import MESSAGE_MENTIONS_SQL, TICKER_WORDS_SQL
+from tickframe.queries.lists import LIST_EVENTS_SQL
 from tickframe.settings import ScanSettings
 from tickframe.sources.inputs import Inputs
 from tickframe.sources.lake import Lake
+from tickframe.sources.lists import Lists, open_watchlist
 from tickframe.sources.scans import Scans, open_snapshots
 from tickframe.sources.tables import TRENDING, WATCHLIST_ADDITIONS
 from tickframe.workspace import materialize
 
-MAIN_COMMUNITIES = ("quillpit", "marrowfund", "oddlotlane")
-
 COMMUNITY_TOP_TICKERS_SQL = f"""
 SELECT *, row_number() OVER (PARTITION BY scan_at, community ORDER BY mentions DESC, ticker)::INT AS position
 FROM (SELECT scan_at, community, ticker, sum(mentions)::BIGINT AS mentions FROM ({MESSAGE_MENTIONS_SQL}) GROUP BY ALL)
@@ -55,9 +56,9 @@ def daily_trending(
     spark: SparkSession, data_dir: str, output_root: str | None = None, scan: ScanSettings = ScanSettings()
 ) -> DataFrame:
     """Store the snapshot of each day's last scan, and read all snapshots back as rows."""
-    lake, scans = Lake.open(spark, output_root), Scans.of(Inputs(spark, data_dir), scan)
-    by_community = materialize(scans.last_of_each_day().by_community())
-    write_trending(lake, trending.daily_scans(scans.listings), by_community, scan)
+    lake = Lake.open(spark, output_root)
+    scans = Scans.steered_by(Lists(Inputs(spark, data_dir), lake), scan).last_of_each_day()
+    write_trending(lake, trending.daily_scans(scans.listings), materialize(scans.by_community()), scan)
     return trending.snapshot_rows(lake.read(TRENDING))
 
 
@@ -78,27 +79,15 @@ FROM used JOIN snapshots USING (scan_date) WHERE in_top_20
 def trending_as_of(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Show each day's top 20 tickers, falling back to the day before, and mark those on the watchlist."""
     inputs = Inputs(spark, data_dir)
-    return trending.trending_as_of(open_snapshots(inputs, lake_root), inputs.watchlist())
-
-
-MENTION_MATRIX_SQL = f"""
-WITH leaders AS MATERIALIZED ({SNAPSHOT_ROWS_SQL}), cells AS MATERIALIZED ({COMMUNITY_TOP_TICKERS_SQL})
-SELECT scan_date, ticker, leaders.position, leaders.mentions AS total,
-    ticker IN (SELECT symbol FROM watchlist) AS in_watchlist,
-    coalesce(max(cells.mentions) FILTER (community = 'quillpit'), 0) AS quillpit,
-    coalesce(max(cells.mentions) FILTER (community = 'marrowfund'), 0) AS marrowfund,
-    coalesce(max(cells.mentions) FILTER (community = 'oddlotlane'), 0) AS oddlotlane
-FROM leaders LEFT JOIN cells USING (scan_at, ticker)
-WHERE in_top_20 GROUP BY scan_date, ticker, leaders.position, leaders.mentions
-"""
+    return trending.trending_as_of(open_snapshots(inputs, lake_root), open_watchlist(inputs, lake_root))
 
 
 def mention_matrix(
-    spark: SparkSession, data_dir: str, lake_root: str | None = None, communities: Sequence[str] = MAIN_COMMUNITIES
+    spark: SparkSession, data_dir: str, lake_root: str | None = None, *, communities: Sequence[str]
 ) -> DataFrame:
     """Break each day's top 20 tickers down into one column per main community."""
     inputs = Inputs(spark, data_dir)
-    return trending.mention_matrix(open_snapshots(inputs, lake_root), inputs.watchlist(), communities)
+    return trending.mention_matrix(open_snapshots(inputs, lake_root), open_watchlist(inputs, lake_root), communities)
 
 
 TRENDING_HISTORY_SQL = f"""
@@ -112,7 +101,7 @@ WHERE (SELECT count(DISTINCT scan_date) FROM week) >= 2
 
 def trending_history(spark: SparkSession, data_dir: str, lake_root: str | None = None, days: int = 7) -> DataFrame:
     """Track the leading tickers of the last ``days`` across the daily snapshots."""
-    return trending.trending_history(open_snapshots(Inputs(spark, data_dir), lake_root), days)
+    return trending.trending_history(open_snapshots(Inputs(spark, data_dir), lake_root, days), days)
 
 
 PROMOTIONS_SQL = f"""
@@ -129,8 +118,11 @@ FROM leaders
 def promotion_replay(spark: SparkSession, data_dir: str, scan: ScanSettings = ScanSettings()) -> DataFrame:
     """Replay the promotion of trending tickers over all scans, without storing anything."""
     inputs = Inputs(spark, data_dir)
-    leaders = trending.top_trending(Scans.of(inputs, scan).by_community(), scan.promote_top, scan.min_mentions)
-    return watchlist.promotion_decisions(leaders, inputs.watchlist(), scan)
+    by_community = Scans.of(inputs, scan).by_community()
+    leaders = materialize(trending.top_trending(by_community, scan.promote_top, scan.min_mentions))
+    members = starting_members(inputs.watchlist(), inputs.ignore_list())
+    changes = list_changes(members, promotions=watchlist.promotion_requests(leaders, scan))
+    return watchlist.promotion_decisions(leaders, changes.to_frame(), scan)
 
 
 GROWN_WATCHLIST_SQL = f"""
@@ -148,9 +140,9 @@ def watchlist_merge(
     spark: SparkSession, data_dir: str, output_root: str | None = None, scan: ScanSettings = ScanSettings()
 ) -> DataFrame:
     """Merge the tickers that any scan promotes into the saved watchlist, and log each day's additions."""
-    inputs = Inputs(spark, data_dir)
-    by_community = Scans.of(inputs, scan).by_community()
-    return grow_watchlist(Lake.open(spark, output_root), by_community, inputs.watchlist(), scan).watchlist
+    lists = Lists(Inputs(spark, data_dir), Lake.open(spark, output_root))
+    grown = grow_watchlist(lists, Scans.steered_by(lists, scan).by_community(), scan).watchlist
+    return grown.selectExpr("symbol", "position", "IF(source = 'scan', date(added_at), NULL) AS added_on", "mentions")
 
 
 WATCHLIST_ADDITIONS_SQL = f"""
@@ -188,5 +180,53 @@ def forum_scan_job(
     scan: ScanSettings = ScanSettings(),
 ) -> DataFrame:
     """Run one scan, by default the latest, from its landed pages to the day's snapshot and the grown watchlist."""
-    inputs = Inputs(spark, data_dir)
-    return run_scans(Lake.open(spark, output_root), Scans.of(inputs, scan).only(scan_at), inputs.watchlist())
+    lists = Lists(Inputs(spark, data_dir), Lake.open(spark, output_root))
+    return run_scans(lists, Scans.steered_by(lists, scan).only(scan_at))
+
+
+# Defines ``totals`` under each scan's own ignore list, and the ``changes`` and final ``members`` of the watchlist.
+TIMELINE_SQL = f"""
+events AS MATERIALIZED ({LIST_EVENTS_SQL}),
+totals AS MATERIALIZED (
+    SELECT *, row_number() OVER (PARTITION BY scan_at ORDER BY mentions DESC, ticker)::INT AS position
+    FROM (SELECT scan_at, ticker, sum(mentions)::BIGINT AS mentions FROM ({TICKER_WORDS_SQL}) GROUP BY ALL) counts
+    WHERE mentions >= 2 AND 'add' IS DISTINCT FROM (
+        SELECT op FROM events
+        WHERE list_name = 'ignore' AND ticker = counts.ticker AND (edited_at IS NULL OR edited_at <= scan_at)
+        ORDER BY edited_at DESC NULLS LAST, edit_id DESC LIMIT 1)
+), changes AS MATERIALIZED (
+    FROM (
+        FROM events WHERE list_name = 'watchlist' UNION ALL BY NAME
+        SELECT ticker, 'add' AS op, scan_at AS edited_at, position AS slot FROM totals
+        WHERE position <= 5 AND mentions >= 10
+    ) QUALIFY op <> lag(op, 1, 'remove') OVER (
+        PARTITION BY ticker ORDER BY edited_at NULLS FIRST, slot NULLS FIRST, edit_id)
+), members AS MATERIALIZED (
+    SELECT ticker AS symbol,
+        row_number() OVER (ORDER BY edited_at NULLS FIRST, slot NULLS FIRST, edit_id, place) AS list_position,
+        CASE WHEN slot IS NOT NULL THEN 'scan' WHEN edit_id IS NOT NULL THEN 'edit' ELSE 'start' END AS source
+    FROM (
+        FROM changes QUALIFY row_number() OVER (
+            PARTITION BY ticker ORDER BY edited_at DESC NULLS LAST, slot DESC NULLS LAST, edit_id DESC) = 1
+    ) WHERE op = 'add'
+)
+"""
+
+STEERED_SCANS_SQL = f"""
+WITH {TIMELINE_SQL}
+SELECT totals.*,
+    CASE WHEN position > 5 THEN NULL WHEN mentions < 10 THEN 'below_threshold'
+        WHEN slot IS NULL THEN 'already_in_watchlist' ELSE 'added' END AS decision,
+    totals.ticker IN (SELECT symbol FROM members) AS in_watchlist
+FROM totals LEFT JOIN changes ON changes.ticker = totals.ticker AND edited_at = scan_at AND slot = position
+"""
+
+
+def steered_scan_job(
+    spark: SparkSession, data_dir: str, output_root: str | None = None, scan: ScanSettings = ScanSettings()
+) -> DataFrame:
+    """Run all scans and list edits on one timeline, so that the lists steer each scan and share its promotions.
+
+    It stores each day's snapshot and additions, saves both lists and extends their history.
+    """
+    return run_timeline(Lists(Inputs(spark, data_dir), Lake.open(spark, output_root)), scan)[0]

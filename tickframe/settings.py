@@ -1,5 +1,6 @@
 """The switches and thresholds that users tune."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 
@@ -19,12 +20,13 @@ class SignalRules:
 
 @dataclass(frozen=True)
 class ScanSettings:
-    """How far back a forum scan looks, what counts as trending, and what is promoted to the watchlist."""
+    """Which communities (by default all) a forum scan reads and how far back, what is trending and what is promoted."""
 
     lookback_hours: int = 24
     min_mentions: int = 2
     promote_top: int = 5
     promote_min_mentions: int = 10
+    communities: Sequence[str] | None = None
 
 
 @dataclass(frozen=True)
@@ -37,7 +39,11 @@ class DigestSettings:
 
 @dataclass(frozen=True)
 class StreamSettings:
-    """How a stream is paced. Without an ``interval`` it stops once the landed files are used up."""
+    """How a stream is paced. Without an ``interval`` it stops once the landed files are used up.
+
+    A table without a date is laid out in ``key_buckets`` folders, of which a batch opens those that hold its keys.
+    """
 
     interval: str | None = None
     files_per_batch: int | None = None
+    key_buckets: int = 16

@@ -6,7 +6,7 @@ A report says which symbols and days it wants. Stored tables then skip partition
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from datetime import date
+from datetime import date, timedelta
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,13 +15,11 @@ from pyspark.sql import functions as F
 from tickframe.functions.times import date_of, start_of
 from tickframe.operators.daily import daily_stats, daily_volatility
 from tickframe.operators.features import feature_series, newest_features
-from tickframe.operators.quotes import only_symbols, quote_series, with_lead_in
+from tickframe.operators.quotes import only_symbols, quote_series, with_lead_in, with_symbol_facts
 from tickframe.operators.series import Series
-from tickframe.sizing import is_small
 from tickframe.sources.inputs import Inputs
 from tickframe.sources.lake import Lake
 from tickframe.sources.tables import DAILY_STATS, ML_FEATURES, VOLATILITY_METRICS
-from tickframe.workspace import materialize
 
 
 class Days(NamedTuple):
@@ -44,8 +42,22 @@ class Analytics(Protocol):
     def of_symbols(self, symbols: DataFrame | str) -> Analytics:
         """The same tables for one symbol, or for those in a frame."""
 
+    def all_days(self) -> Days:
+        """The oldest and the newest date on which anything was quoted."""
+
     def latest_day(self) -> Days:
         """The newest date on which anything was quoted."""
+        last = self.all_days().last
+        return Days(last, last)
+
+    def latest_days(self, rows: int) -> Days:
+        """The newest dates that together have at least so many rows of daily statistics, or else all."""
+        everything = self.all_days()
+        days = Days(everything.last, everything.last)
+        while days != everything and self.daily_stats(days).count() < rows:
+            span = min((days.last - days.first) * 4 + timedelta(days=3), everything.last - everything.first)
+            days = Days(days.last - span, days.last)
+        return days
 
     def daily_stats(self, days: Days | None = None) -> DataFrame:
         """The daily statistics."""
@@ -67,15 +79,14 @@ class Analytics(Protocol):
 
 
 @dataclass(frozen=True)
-class ComputedAnalytics:
+class ComputedAnalytics(Analytics):
     quotes: DataFrame
 
     def of_symbols(self, symbols: DataFrame | str) -> Analytics:
         return ComputedAnalytics(_of_symbols(self.quotes, symbols))
 
-    def latest_day(self) -> Days:
-        (day,) = self.quotes.agg(F.max("quoted_at").cast("date")).first()
-        return Days(day, day)
+    def all_days(self) -> Days:
+        return Days(*self.quotes.agg(F.min("quoted_at").cast("date"), F.max("quoted_at").cast("date")).first())
 
     def daily_stats(self, days: Days | None = None) -> DataFrame:
         if days is None:
@@ -91,10 +102,8 @@ class ComputedAnalytics:
         return self.feature_series().to_frame()
 
     def newest_volatility(self) -> DataFrame:
-        if is_small(self.quotes):
-            return self.volatility()
-        last_days = materialize(self.quotes.groupBy("symbol").agg(F.max(date_of("quoted_at")).alias("last_day")))
-        return daily_volatility(with_lead_in(self.quotes.join(last_days, "symbol"), start_of(F.col("last_day")), 1))
+        last_days = self.quotes.groupBy("symbol").agg(F.max(date_of("quoted_at")).alias("last_day"))
+        return daily_volatility(with_lead_in(with_symbol_facts(self.quotes, last_days), start_of(F.col("last_day")), 1))
 
     def newest_features(self, count: int) -> DataFrame:
         return newest_features(self.quotes, count)
@@ -107,16 +116,15 @@ class ComputedAnalytics:
 
 
 @dataclass(frozen=True)
-class StoredAnalytics:
+class StoredAnalytics(Analytics):
     lake: Lake
     symbols: DataFrame | str | None = None
 
     def of_symbols(self, symbols: DataFrame | str) -> Analytics:
         return replace(self, symbols=symbols)
 
-    def latest_day(self) -> Days:
-        (day,) = self.daily_stats().agg(F.max("date")).first()
-        return Days(day, day)
+    def all_days(self) -> Days:
+        return Days(*self.daily_stats().agg(F.min("date"), F.max("date")).first())
 
     def daily_stats(self, days: Days | None = None) -> DataFrame:
         return self._narrowed(self.lake.read(DAILY_STATS), days)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe import filesystem
-from tickframe.sizing import SMALL_SOURCE_BYTES, source_bytes
 from tickframe.sources import schemas
 
 # Capitalized words that look like tickers but rarely mean one, for inputs without a stop_words table.
@@ -60,7 +59,7 @@ class Inputs:
 
     def stop_words(self) -> DataFrame:
         """The stop list; a missing one is replaced by ``DEFAULT_STOP_WORDS``."""
-        if filesystem.exists(self.spark, self._path("stop_words")):
+        if filesystem.exists(self.spark, self.path("stop_words")):
             return self._read("stop_words")
         return self.spark.range(1).select(F.explode(F.lit(DEFAULT_STOP_WORDS)).alias("word"))
 
@@ -76,19 +75,19 @@ class Inputs:
         # The file source takes a plain path for a folder. As a glob, the name may also be a single file.
         return reader.parquet(filesystem.join(self.folder, f"{{{table}}}.parquet"))
 
-    def _path(self, table: str) -> str:
+    def path(self, table: str) -> str:
         return filesystem.join(self.folder, f"{table}.parquet")
 
     def _read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(schemas.BY_TABLE[table]).parquet(self._path(table))
+        return self.spark.read.schema(schemas.BY_TABLE[table]).parquet(self.path(table))
 
     def _read_bodies(self, table: str, id_column: str) -> DataFrame:
         """Parsing costs far more than reading, so a table with too few splits to use every core is spread first."""
         rows = self._read(table)
         cores = self.spark.sparkContext.defaultParallelism
-        return rows.repartition(cores, id_column) if source_bytes(rows) < SMALL_SOURCE_BYTES else rows
+        return rows.repartition(cores, id_column) if rows.rdd.getNumPartitions() < cores else rows
 
     def _read_optional(self, table: str) -> DataFrame:
-        if filesystem.exists(self.spark, self._path(table)):
+        if filesystem.exists(self.spark, self.path(table)):
             return self._read(table)
         return schemas.empty_frame(self.spark, schemas.BY_TABLE[table])

@@ -74,6 +74,11 @@ class Lake:
         """Whether the stored table has top-level partition folders that match the two globs."""
         return filesystem.has_match(self.spark, filesystem.join(self.path(table), f"{column}={value}"))
 
+    def partition_names(self, table: Table) -> list[str]:
+        """The values of the table's first partition column, as its folders spell them. No file is opened."""
+        folders = filesystem.matching_names(self.spark, filesystem.join(self.path(table), f"{table.partition_by[0]}=*"))
+        return [folder.partition("=")[2] for folder in folders]
+
     def is_complete(self, table: Table) -> bool:
         """Whether a write of the table has ever finished. A first write that failed leaves only the folder."""
         return filesystem.exists(self.spark, filesystem.join(self.path(table), "_SUCCESS"))

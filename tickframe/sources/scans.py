@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickframe.functions.text import without_prose
 from tickframe.functions.times import time_literal
 from tickframe.operators import forum
-from tickframe.operators.trending import daily_scans, mentions_by_community, only_daily_scans, trending_snapshot
+from tickframe.operators.trending import daily_scans, mentions_by_community, trending_snapshot
 from tickframe.settings import ScanSettings
 from tickframe.sources.inputs import Inputs
 from tickframe.sources.lake import Lake
+from tickframe.sources.lists import Lists
 from tickframe.sources.tables import POST_MENTIONS, TRENDING
 from tickframe.workspace import materialize
 
@@ -29,28 +32,43 @@ class Scans:
     def of(cls, inputs: Inputs, settings: ScanSettings = ScanSettings()) -> Scans:
         return cls(inputs.listings(), inputs.threads(), inputs.skipped_words(), settings)
 
-    def latest_time(self) -> datetime | None:
-        return self.listings.agg(F.max("scan_at")).first()[0]
+    @classmethod
+    def steered_by(cls, lists: Lists, settings: ScanSettings = ScanSettings()) -> Scans:
+        """The scans under a lake's current ignore list, in place of the starting one."""
+        return cls(lists.inputs.listings(), lists.inputs.threads(), lists.skipped_words(), settings)
 
-    def only(self, scan_at: datetime | None = None) -> Scans:
-        """One scan, by default the latest. The pages of the others are never parsed."""
-        scan_at = scan_at or self.latest_time()
-        is_wanted = F.col("scan_at") == time_literal(scan_at) if scan_at else F.lit(False)
+    def at(self, times: Sequence[datetime]) -> Scans:
+        """Some scans. Their times reach the files as a filter, so the pages of the others are skipped unread."""
+        is_wanted = F.col("scan_at").isin(*map(time_literal, times))
         return replace(self, listings=self.listings.where(is_wanted), threads=self.threads.where(is_wanted))
 
-    def last_of_each_day(self) -> Scans:
-        scans = daily_scans(self.listings)
-        listings, threads = only_daily_scans(self.listings, scans), only_daily_scans(self.threads, scans)
-        return replace(self, listings=listings, threads=threads)
-
-    def posts(self) -> DataFrame:
-        """Each scan's recent posts, with their messages reduced to possible tickers."""
-        return forum.recent_posts(forum.sightings(self.listings, self.threads), self.settings.lookback_hours)
+    def only(self, scan_at: datetime | None = None) -> Scans:
+        """One scan, by default the latest."""
+        scan_at = scan_at or self.listings.agg(F.max("scan_at")).first()[0]
+        return self.at([scan_at] if scan_at else [])
+
+    def last_of_each_day(self, days: int | None = None) -> Scans:
+        """The last scan of each day, or only of the latest ``days``."""
+        times = sorted(row.scan_at for row in daily_scans(self.listings).collect())
+        return self.at([time for time in times if days is None or (times[-1].date() - time.date()).days < days])
+
+    def fingerprints(self) -> DataFrame:
+        """For each ``scan_at`` a ``fingerprint`` that changes with its pages or the settings. No body is read."""
+        pages = self.listings.select("scan_at", F.xxhash64("listing_id", "fetched_at").alias("listing")).unionByName(
+            self.threads.select("scan_at", F.xxhash64("fetch_id", "fetched_at").alias("thread")), True
+        )
+        sums = [F.sum(F.col(kind).cast("decimal(20)")).alias(kind) for kind in ("listing", "thread")]
+        fingerprint = F.xxhash64("listing", "thread", F.lit(repr(self.settings))).alias("fingerprint")
+        return pages.groupBy("scan_at").agg(*sums).dropna(subset="listing").select("scan_at", fingerprint)
+
+    def posts(self, condense: forum.Condenser = without_prose) -> DataFrame:
+        """Each scan's recent posts, by default with their messages reduced to possible tickers."""
+        pages = (forum.in_communities(table, self.settings.communities) for table in (self.listings, self.threads))
+        return forum.recent_posts(forum.sightings(*pages, condense), self.settings.lookback_hours)
 
     def posts_with_text(self) -> DataFrame:
         """Each scan's recent posts, with their messages in full."""
-        seen = forum.sightings(self.listings, self.threads, forum.whole_text)
-        return forum.recent_posts(seen, self.settings.lookback_hours)
+        return self.posts(forum.whole_text)
 
     def mentions(self) -> DataFrame:
         """One row per mention. A post that several scans saw counts in each."""
@@ -64,12 +82,14 @@ class Scans:
         return forum.post_mentions(forum.latest_versions(self.posts()), self.skipped_words)
 
 
-def open_snapshots(inputs: Inputs, lake_root: str | None = None) -> DataFrame:
-    """The daily snapshots stored under ``lake_root``, or without one, computed from the landed pages."""
+def open_snapshots(inputs: Inputs, lake_root: str | None = None, days: int | None = None) -> DataFrame:
+    """The daily snapshots, all or those of the latest ``days``: as stored under ``lake_root``, or else computed."""
     if lake_root:
-        return Lake(inputs.spark, lake_root).read(TRENDING)
-    scans = Scans.of(inputs)
-    return trending_snapshot(daily_scans(scans.listings), materialize(scans.last_of_each_day().by_community()))
+        lake = Lake(inputs.spark, lake_root)
+        latest = F.lit(max(lake.partition_names(TRENDING), default=None)).cast("date")
+        return lake.read(TRENDING).where(F.lit(True) if days is None else F.col("scan_date") > latest - days)
+    scans = Scans.of(inputs).last_of_each_day(days)
+    return trending_snapshot(daily_scans(scans.listings), materialize(scans.by_community()))
 
 
 def open_post_mentions(inputs: Inputs, lake_root: str | None = None) -> DataFrame:

@@ -5,16 +5,16 @@ from dataclasses import replace
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickframe.sources import schemas
 from tickframe.sources.lake import Table
 from tickframe.sources.schemas import QUOTE_MEASURES, QUOTE_RESPONSES, STOCK_QUOTES
 
 BY_DATE = ("date",)
-KEY_BUCKETS = 16
 
 
-def bucket_of(*key: str) -> Column:
+def bucket_of(buckets: int, *key: str) -> Column:
     """The partition of a row in a table that has no date, so that a small upsert rewrites only part of it."""
-    return F.pmod(F.hash(*key), KEY_BUCKETS)
+    return F.pmod(F.hash(*key), buckets)
 
 
 # Ingest. Dates and hours are those of processing.
@@ -38,6 +38,17 @@ MIGRATED_QUOTES = Table(
     f"quote_id bigint, symbol string, quoted_at timestamp_ntz, {QUOTE_MEASURES}, processed_at timestamp_ntz",
     rebalance=False,
 )
+# Recovered old quotes, by the date on which they were quoted. Their ids are unrelated to those of the history.
+BACKFILLED_QUOTES = Table(
+    "processed/backfilled_quotes",
+    f"legacy_id bigint, symbol string, quoted_at timestamp_ntz, {QUOTE_MEASURES}, processed_at timestamp_ntz, date date",
+    BY_DATE,
+)
+RESPONSE_OUTCOMES = Table(
+    "reports/response_outcomes",
+    "response_id bigint, run_id string, symbol string, fetched_at timestamp_ntz, outcome string, date date",
+    BY_DATE,
+)
 QUARANTINE = Table("quarantine/responses", f"{QUOTE_RESPONSES}, outcome string, date date", BY_DATE)
 PRICE_ALERTS = Table(
     "alerts/price_anomalies",
@@ -62,8 +73,8 @@ DAILY_STATS = Table(
 )
 ML_FEATURES = Table(
     "analytics/ml_features",
-    f"""{STOCK_QUOTES}, response_id bigint, date date, price_lag_1 double, price_lag_7 double, volume_lag_1 bigint,
-    ma_7d double, ma_30d double, volatility_7d double, volatility_30d double, volume_ma_7d double,
+    f"""{STOCK_QUOTES}, response_id bigint, legacy_id bigint, date date, price_lag_1 double, price_lag_7 double,
+    volume_lag_1 bigint, ma_7d double, ma_30d double, volatility_7d double, volatility_30d double, volume_ma_7d double,
     volume_ma_30d double, price_momentum_7d double, price_change double""",
     ("symbol",),
     rebalance=False,
@@ -115,6 +126,8 @@ TRENDING = Table(
     ("scan_date",),
     "json",
 )
+# What each scan's pages were when it last ran, so that it runs again only if they change.
+SCANS_DONE = Table("forum/scans_done", "scan_at timestamp_ntz, fingerprint bigint", rebalance=False)
 POST_MENTIONS = Table(
     "forum/post_mentions",
     """community string, post_id string, ticker string, scan_at timestamp_ntz, created_at timestamp_ntz,
@@ -145,6 +158,8 @@ WATCHLIST_ADDITIONS = Table(
     BY_DATE,
     "json",
 )
+# Every edit, also those that changed nothing: a promotion or a late edit can give them an effect.
+LIST_EDITS = Table("lists/edits", schemas.LIST_EDITS, ("list_name",))
 LIST_HISTORY = Table(
     "lists/history",
     "edit_id bigint, ticker string, action string, edited_at timestamp_ntz, list_name string",

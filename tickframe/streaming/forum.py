@@ -2,7 +2,7 @@
 
 A thread may land long before or after its post, and a page fetched again may take back what an earlier one said.
 A stream-stream join could neither wait without limit nor retract. So each stream logs what it has sighted, without
-the prose, and recounts from that log only what a batch touches.
+the prose and by the date of the scan, and recounts from that log only what a batch touches.
 """
 
 from datetime import date, timedelta
@@ -13,14 +13,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickframe.functions.times import date_of
 from tickframe.operators import forum
+from tickframe.operators.lookup import lookup
 from tickframe.operators.trending import trending_windows
-from tickframe.settings import ScanSettings
+from tickframe.settings import ScanSettings, StreamSettings
 from tickframe.sources.lake import Lake, Table, partition_values
-from tickframe.sources.tables import BY_DATE, POST_MENTIONS, SCAN_COUNTS, TRENDING_WINDOWS
-from tickframe.streaming.runner import log_batch, start_stream, stream_folder
+from tickframe.sources.tables import BY_DATE, POST_MENTIONS, SCAN_COUNTS, TRENDING_WINDOWS, bucket_of
+from tickframe.streaming.runner import keep_bucket_count, log_batch, start_stream, stream_folder
 from tickframe.workspace import materialize
 
-_POST_MENTIONS = Table(f"{stream_folder('trending')}/post_mentions", POST_MENTIONS.ddl, BY_DATE)
+_POST_MENTIONS = Table(stream_folder("trending/post_mentions"), POST_MENTIONS.ddl, BY_DATE)
 
 
 def stream_scan_counts(
@@ -28,21 +29,24 @@ def stream_scan_counts(
     threads: DataFrame,
     skipped_words: DataFrame,
     lake: Lake,
-    interval: str | None = None,
+    stream: StreamSettings = StreamSettings(),
     settings: ScanSettings = ScanSettings(),
 ) -> StreamingQuery:
     """Keep each scan's numbers of pages, posts, comments, mentions and tickers per community current."""
     key = ["scan_at", "community"]
+    listings, threads = (forum.in_communities(table, settings.communities) for table in (listings, threads))
     pages = listings.select(*key, "listing_id")
 
     def recount(batch: DataFrame, batch_id: int) -> None:
-        seen = _with_earlier_sightings(lake, "scan_counts", batch, batch_id, key)
+        log, new = _log_sightings(lake, "scan_counts", batch, batch_id)
+        same_days = log.where(F.col("date").isin(partition_values(new, "date")))
+        seen = lookup(same_days, new.select(*key).distinct(), key, ["post_id", "listing_id"])
         posts = materialize(forum.recent_posts(seen, settings.lookback_hours))
         counts = forum.scan_counts(seen.where(F.col("listing_id").isNotNull()), posts, skipped_words)
         lake.upsert(SCAN_COUNTS, counts.withColumn("date", date_of("scan_at")), key)
 
     sighted = forum.sightings(listings, threads).unionByName(pages, allowMissingColumns=True)
-    return start_stream(sighted, lake, "scan_counts", recount, interval)
+    return start_stream(sighted, lake, "scan_counts", recount, stream.interval)
 
 
 def stream_trending(
@@ -50,13 +54,23 @@ def stream_trending(
     threads: DataFrame,
     skipped_words: DataFrame,
     lake: Lake,
-    interval: str | None = None,
+    stream: StreamSettings = StreamSettings(),
     settings: ScanSettings = ScanSettings(),
 ) -> StreamingQuery:
-    """Keep the ticker ranking of every sliding 24-hour window current, with each post counted once."""
+    """Keep the ticker ranking of every sliding 24-hour window current, with each post counted once.
+
+    A post's versions may lie under any dates of the log. An index of posts, laid out in buckets, says under which.
+    """
+    keep_bucket_count(lake, "trending", stream.key_buckets)
+    listings, threads = (forum.in_communities(table, settings.communities) for table in (listings, threads))
 
     def recount(batch: DataFrame, batch_id: int) -> None:
-        seen = _with_earlier_sightings(lake, "trending", batch, batch_id, forum.POST)
+        log, new = _log_sightings(lake, "trending", batch, batch_id)
+        places = new.select(*forum.POST, "date", bucket_of(stream.key_buckets, *forum.POST).alias("bucket")).distinct()
+        index, touched = log_batch(lake, "trending/post_dates", places, batch_id, "bucket")
+        index = index.where(F.col("bucket").isin(partition_values(touched, "bucket")))
+        dates = partition_values(index.join(touched, forum.POST, "left_semi"), "date")
+        seen = log.where(F.col("date").isin(dates)).join(touched, forum.POST, "left_semi")
         posts = forum.latest_versions(forum.recent_posts(seen, settings.lookback_hours))
         mentions = forum.post_mentions(posts, skipped_words).withColumn("date", date_of("created_at"))
         # Versions of a post may disagree on its time, so its old rows may lie under any date that it was seen with.
@@ -64,19 +78,11 @@ def stream_trending(
         lake.replace_rows(_POST_MENTIONS, mentions, forum.POST, stale=versions)
         _rank_windows(lake, partition_values(versions, "date"), settings)
 
-    return start_stream(forum.sightings(listings, threads), lake, "trending", recount, interval)
+    return start_stream(forum.sightings(listings, threads), lake, "trending", recount, stream.interval)
 
 
-def _with_earlier_sightings(lake: Lake, name: str, batch: DataFrame, batch_id: int, key: list[str]) -> DataFrame:
-    """Log the batch, and give its rows together with all earlier ones that share a ``key`` with them."""
-    log, is_new = log_batch(lake, name, batch, batch_id)
-    new, earlier = log.where(is_new), log.where(~is_new)
-    if batch_id == 0:
-        return new
-    touched = materialize(new.select(*key).distinct())
-    # The range of the leading key lets Parquet skip the files of older scans.
-    in_range = F.col(key[0]) >= touched.agg(F.min(key[0])).scalar()
-    return new.unionByName(earlier.where(in_range).join(touched, key, "left_semi"))
+def _log_sightings(lake: Lake, name: str, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    return log_batch(lake, f"{name}/sightings", batch.withColumn("date", date_of("scan_at")), batch_id, "date")
 
 
 def _rank_windows(lake: Lake, changed_dates: set[date], settings: ScanSettings) -> None:

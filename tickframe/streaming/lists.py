@@ -7,29 +7,32 @@ from pyspark.sql.streaming import StreamingQuery
 from tickframe import filesystem
 from tickframe.operators.list_edits import MEMBER, REMOVE, clean_edits
 from tickframe.operators.ranking import newest
+from tickframe.settings import StreamSettings
 from tickframe.sources.lake import Lake
 from tickframe.sources.tables import LIST_MEMBERS, bucket_of
-from tickframe.streaming.runner import start_stream, stream_folder
+from tickframe.streaming.runner import keep_bucket_count, start_stream, stream_folder
 
 _STREAM = "list_edits"
 
 
 def stream_list_edits(
-    edits: DataFrame, starting_members: DataFrame, lake: Lake, interval: str | None = None
+    edits: DataFrame, starting_members: DataFrame, lake: Lake, stream: StreamSettings = StreamSettings()
 ) -> StreamingQuery:
     """Keep the members of both lists current.
 
     The state holds each ticker's deciding edit, removals included, so an older add that arrives late changes nothing.
     """
-    if not filesystem.exists(lake.spark, filesystem.join(lake.root, stream_folder(_STREAM))):
-        lake.overwrite(LIST_MEMBERS, starting_members.withColumn("bucket", bucket_of(*MEMBER)))
+    keep_bucket_count(lake, _STREAM, stream.key_buckets)
+    bucket = bucket_of(stream.key_buckets, *MEMBER)
+    if not filesystem.exists(lake.spark, filesystem.join(lake.root, stream_folder(_STREAM), "checkpoint")):
+        lake.overwrite(LIST_MEMBERS, starting_members.withColumn("bucket", bucket))
     deciding = (
         newest(clean_edits(edits), MEMBER, ["edited_at", "edit_id"], ["op", "edit_id", "edited_at"])
         .withColumnsRenamed({"edit_id": "last_edit_id", "edited_at": "last_edited_at"})
-        .withColumn("bucket", bucket_of(*MEMBER))
+        .withColumn("bucket", bucket)
     )
 
     def store(decided: DataFrame, _: int) -> None:
         lake.upsert(LIST_MEMBERS, decided, MEMBER, deleted=F.col("op") == REMOVE)
 
-    return start_stream(deciding, lake, _STREAM, store, interval, "update")
+    return start_stream(deciding, lake, _STREAM, store, stream.interval, "update")

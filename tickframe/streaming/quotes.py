@@ -1,54 +1,94 @@
 """Streams over stored quotes. None has a watermark, because a quote must count however late it comes."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickframe.operators.daily import daily_stats
+from tickframe.functions.times import date_of
+from tickframe.operators.daily import daily_moments, merged_moments, stats_of_moments
+from tickframe.operators.features import LOOKBACK_ROWS
 from tickframe.operators.quotes import quote_order
-from tickframe.plans.merge import first_changes, merge_features, merge_signal_history
-from tickframe.settings import SignalRules
-from tickframe.sources.lake import Lake
-from tickframe.sources.tables import DAILY_STATS, LATEST_QUOTES, bucket_of
-from tickframe.streaming.runner import log_batch, start_stream
+from tickframe.plans.merge import first_changes, merge_features, merge_signal_history, reach_back
+from tickframe.settings import SignalRules, StreamSettings
+from tickframe.sources.lake import Lake, Table
+from tickframe.sources.tables import BY_DATE, DAILY_STATS, LATEST_QUOTES, bucket_of
+from tickframe.streaming.runner import keep_bucket_count, log_batch, start_stream, stream_folder
+from tickframe.workspace import materialize, run_together
+
+_MOMENTS = Table(
+    stream_folder("daily_stats/moments"),
+    """symbol string, date date, prices bigint, avg_price double, squares double, min_price double, max_price double,
+    total_volume bigint, data_points bigint, batch_id bigint""",
+    BY_DATE,
+)
+_FIRST_DAYS = Table(stream_folder("signals/first_days"), "symbol string, first_day date, bucket int", ("bucket",))
+
 
+def stream_daily_stats(quotes: DataFrame, lake: Lake, stream: StreamSettings = StreamSettings()) -> StreamingQuery:
+    """Keep the daily statistics current.
 
-def stream_daily_stats(quotes: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
-    """Keep the daily statistics current. The state is one small row per symbol and day."""
+    The stream holds no state. A batch is merged into the stored moments of the dates that it touches, and each row
+    of those names the last batch that it holds, so a repeated batch counts once.
+    """
+    key = ["symbol", "date"]
 
-    def store(changed_days: DataFrame, _: int) -> None:
-        lake.upsert(DAILY_STATS, changed_days, ["symbol", "date"])
+    def store(batch: DataFrame, batch_id: int) -> None:
+        fresh = materialize(daily_moments(batch).withColumn("batch_id", F.lit(batch_id)))
+        stored, is_current = lake.read_partitions_of(_MOMENTS, fresh), F.col("batch_id") == batch_id
+        unmerged = fresh.join(stored.where(is_current), key, "left_anti")
+        merged = materialize(merged_moments(stored.unionByName(unmerged), F.max("batch_id").alias("batch_id")))
+        run_together(
+            lake.spark,
+            partial(lake.replace_partitions, _MOMENTS, merged),
+            partial(lake.upsert, DAILY_STATS, stats_of_moments(merged.where(is_current)), key),
+        )
 
-    return start_stream(daily_stats(quotes), lake, "daily_stats", store, interval, "update")
+    return start_stream(quotes, lake, "daily_stats", store, stream.interval)
 
 
-def stream_latest_quotes(quotes: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
+def stream_latest_quotes(quotes: DataFrame, lake: Lake, stream: StreamSettings = StreamSettings()) -> StreamingQuery:
     """Keep each symbol's newest quote and its number of quotes current. The state is one row per symbol."""
+    keep_bucket_count(lake, "latest_quotes", stream.key_buckets)
     quote = F.struct("quote_id", "quoted_at", "price", "volume", "previous_close")
     latest = (
         quotes.groupBy("symbol")
         .agg(F.max_by(quote, F.struct(*quote_order(quotes))).alias("quote"), F.count("*").alias("quotes_seen"))
-        .select("symbol", "quote.*", "quotes_seen", bucket_of("symbol").alias("bucket"))
+        .select("symbol", "quote.*", "quotes_seen", bucket_of(stream.key_buckets, "symbol").alias("bucket"))
     )
 
     def store(changed_symbols: DataFrame, _: int) -> None:
         lake.upsert(LATEST_QUOTES, changed_symbols, ["symbol"])
 
-    return start_stream(latest, lake, "latest_quotes", store, interval, "update")
+    return start_stream(latest, lake, "latest_quotes", store, stream.interval, "update")
 
 
 def stream_signals(
-    quotes: DataFrame, lake: Lake, interval: str | None = None, rules: SignalRules = SignalRules()
+    quotes: DataFrame, lake: Lake, stream: StreamSettings = StreamSettings(), rules: SignalRules = SignalRules()
 ) -> StreamingQuery:
     """Keep the feature table and the signal history current.
 
     A late quote can land anywhere in its series, so the series is kept in a table instead of per-symbol state.
-    That also lets many tasks share one busy symbol.
+    That also lets many tasks share one busy symbol. A batch reads only as many dates back as its features need.
     """
+    keep_bucket_count(lake, "signals", stream.key_buckets)
 
     def check(batch: DataFrame, batch_id: int) -> None:
-        seen, is_new = log_batch(lake, "signals", batch, batch_id)
-        merge_features(lake, seen, is_new)
-        merge_signal_history(lake, first_changes(seen, is_new), rules)
+        seen, new = log_batch(lake, "signals/quotes", batch.withColumn("date", date_of("quoted_at")), batch_id, "date")
+        is_new = F.col("batch_id") == batch_id
+        changes = _with_first_days(lake, first_changes(new, is_new), stream.key_buckets)
+        merge_features(lake, reach_back(seen, changes, LOOKBACK_ROWS), is_new)
+        merge_signal_history(lake, changes, rules)
+
+    return start_stream(quotes, lake, "signals", check, stream.interval)
+
 
-    return start_stream(quotes, lake, "signals", check, interval)
+def _with_first_days(lake: Lake, changes: DataFrame, key_buckets: int) -> DataFrame:
+    """Add the date of each changed symbol's oldest quote, and store it where it is new."""
+    changes = changes.withColumn("bucket", bucket_of(key_buckets, "symbol"))
+    known = lake.read_partitions_of(_FIRST_DAYS, changes).selectExpr("symbol", "first_day AS known_day")
+    dated = changes.join(known, "symbol", "left").withColumn("first_day", F.least("known_day", date_of("since")))
+    dated = materialize(dated)
+    lake.upsert(_FIRST_DAYS, dated.where("first_day IS DISTINCT FROM known_day"), ["symbol"])
+    return dated.select("symbol", "since", "first_day")

@@ -8,23 +8,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tickframe.plans.ingest import ZONE_SINKS, ingest_quotes, write_price_alerts
+from tickframe.settings import StreamSettings
 from tickframe.sources.lake import Lake
 from tickframe.streaming.runner import start_stream
 
 
-def stream_ingest(responses: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
+def stream_ingest(responses: DataFrame, lake: Lake, stream: StreamSettings = StreamSettings()) -> StreamingQuery:
     """Store each accepted response once in the raw and processed zones, and each other one in the quarantine."""
 
     def store(batch: DataFrame, _: int) -> None:
         ingest_quotes(lake, batch, ZONE_SINKS)
 
-    return start_stream(responses, lake, "ingest", store, interval)
+    return start_stream(responses, lake, "ingest", store, stream.interval)
 
 
-def stream_price_alerts(responses: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
+def stream_price_alerts(responses: DataFrame, lake: Lake, stream: StreamSettings = StreamSettings()) -> StreamingQuery:
     """Log one alert for each accepted response that lies far from its previous close."""
 
     def alert(batch: DataFrame, _: int) -> None:
         ingest_quotes(lake, batch, [write_price_alerts])
 
-    return start_stream(responses, lake, "price_alerts", alert, interval)
+    return start_stream(responses, lake, "price_alerts", alert, stream.interval)

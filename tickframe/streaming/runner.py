@@ -2,13 +2,17 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickframe import filesystem
-from tickframe.sources.lake import Lake, Table
-from tickframe.workspace import scratch_scope
+from tickframe.sources.lake import Lake, Table, partition_values
+from tickframe.workspace import materialize, scratch_scope
+
+# A log's partition is compacted once it has this many files below that size.
+MAX_SMALL_FILES = 16
+_SMALL_FILE_BYTES = 4 * 2**20
 
 
 def stream_folder(name: str) -> str:
@@ -16,15 +20,34 @@ def stream_folder(name: str) -> str:
     return f"streams/{name}"
 
 
-def log_batch(lake: Lake, name: str, batch: DataFrame, batch_id: int) -> tuple[DataFrame, Column]:
-    """Keep a batch in the stream's own log, in place of any earlier attempt at it.
+def log_batch(lake: Lake, folder: str, batch: DataFrame, batch_id: int, column: str) -> tuple[DataFrame, DataFrame]:
+    """Keep a batch in a log that is partitioned by ``column``. Returns all rows logged so far, and this batch's.
 
-    Returns all rows logged so far, and the condition that holds for this batch's.
+    Only the batch's own partitions are opened. Those that hold an earlier attempt at it, or many small files, are
+    first rewritten.
     """
-    rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-    log = Table(f"{stream_folder(name)}/log", rows.schema.toNullable().toDDL(), ("batch_id",), rebalance=False)
-    lake.replace_partitions(log, rows)
-    return lake.read(log), F.col("batch_id") == batch_id
+    rows = materialize(batch.withColumn("batch_id", F.lit(batch_id).cast("long")))
+    log = Table(stream_folder(folder), rows.schema.toNullable().toDDL(), (column,))
+    if lake.has(log):
+        stored = lake.read(log, with_files=True)
+        small_files = F.count_distinct(F.when(F.col("size_bytes") < _SMALL_FILE_BYTES, F.col("uri")))
+        is_untidy = (F.max("batch_id") >= batch_id) | (small_files >= MAX_SMALL_FILES)
+        touched = stored.where(F.col(column).isin(partition_values(rows, column))).groupBy(column)
+        if untidy := partition_values(touched.agg(is_untidy.alias("is_untidy")).where("is_untidy"), column):
+            kept = stored.where(F.col(column).isin(untidy) & (F.col("batch_id") < batch_id))
+            lake.replace_partitions(log, kept, also_clear=untidy)
+    lake.append(log, rows)
+    return lake.read(log), rows
+
+
+def keep_bucket_count(lake: Lake, name: str, key_buckets: int) -> None:
+    """Note a stream's number of key buckets at its first start, and refuse another later: keys would be misplaced."""
+    marker = filesystem.join(lake.root, stream_folder(name), "key_buckets=")
+    noted = filesystem.matching_names(lake.spark, f"{marker}*")
+    if not noted:
+        filesystem.write_text(lake.spark, f"{marker}{key_buckets}", "")
+    elif noted != [f"key_buckets={key_buckets}"]:
+        raise ValueError(f"The stream {name} was started with {noted[0]}. Keep that, or start it in a new lake.")
 
 
 def start_stream(

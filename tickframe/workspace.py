@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickframe import filesystem
 from tickframe.session import default_setting
-from tickframe.sizing import is_small
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -44,15 +43,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_if_large(rows: DataFrame) -> DataFrame:
-    """``materialize``, unless the sources are small enough to read again.
-
-    Use it on an aggregate before joining it with a large table. Spark can then broadcast it if it proves small,
-    and split the join's hot keys if not, which it can't do with an aggregation between the shuffle and the join.
-    """
-    return rows if is_small(rows) else materialize(rows)
-
-
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut the lineage of ``rows`` with a reliable checkpoint, which is the cheaper choice inside a loop."""
     spark = rows.sparkSession
