@@ -76,7 +76,7 @@ def find_leaks(
         leaks = map_texts("text", partial(_Searcher, share, rule), _LEAKS)
         searched = documents.select("doc_id", document_key().alias("key"), leaks.alias("leaks"))
         found.append(materialize(searched.select("doc_id", "key", F.inline("leaks"))))
-    return reduce(lambda first, second: first.union(second), found)
+    return reduce(DataFrame.union, found)
 
 
 def flag_contaminated(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
