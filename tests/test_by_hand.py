@@ -80,7 +80,8 @@ def test_buzz_around_a_move_counts_each_day_from_its_start_but_not_its_end(spark
 
 def test_a_spike_is_a_share_three_deviations_above_that_of_the_seven_days_before(spark):
     posts = [("NEW", 2, 900), ("USUAL", 3, 10), ("USUAL", 10, 95), ("NEW", 10, 3), ("QUIET", 10, 2)]
-    buzz = frame(spark, [(symbol, march(day), count) for symbol, day, count in posts], "symbol string, date date, posts long")
+    rows = [(symbol, march(day), count) for symbol, day, count in posts]
+    buzz = frame(spark, rows, "symbol string, date date, posts long")
     assert tuples(mention_spikes(buzz)) == [("NEW", march(10), 3, 0, 3), ("USUAL", march(3), 10, 0, 10)]
 
 

@@ -16,7 +16,7 @@ from tickframe.sources.analytics import open_analytics
 from tickframe.sources.inputs import Inputs
 from tickframe.sources.scans import Scans
 from tickframe.sources.tables import DAILY_STATS
-from tickframe.workspace import materialize, run_together, scratch_scope, shared_folder
+from tickframe.workspace import distill, materialize, run_together, scratch_scope, shared_folder
 
 
 @pytest.fixture
@@ -97,6 +97,12 @@ def test_a_scratch_scope_removes_its_own_tables_and_nothing_else(spark):
     assert outside.count() == 3
 
 
+def test_only_the_result_of_a_distilled_computation_is_left(spark):
+    before = set(Path(shared_folder(spark)).iterdir())
+    assert distill(spark, lambda: materialize(materialize(spark.range(9)).where("id < 4"))).count() == 4
+    assert len(set(Path(shared_folder(spark)).iterdir()) - before) == 1
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

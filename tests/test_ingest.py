@@ -127,7 +127,7 @@ def test_migration_also_reads_parquet_nanosecond_timestamps(spark, tmp_path, lak
 def write_legacy_file(path: Path, first_id: int, rows: int = 2_000) -> bytes:
     """A file of quotes at the start of 1970, in several row groups."""
     ids = pa.array(range(first_id, first_id + rows), pa.int64())
-    table = pa.table({"quote_id": ids, "symbol": pa.array(["ZQVA"] * rows, pa.string()), "quoted_ns": ids, "volume": ids})
+    table = pa.table({"quote_id": ids, "symbol": pa.repeat("ZQVA", rows), "quoted_ns": ids, "volume": ids})
     path.parent.mkdir(exist_ok=True)
     pq.write_table(table, path, row_group_size=500)
     return path.read_bytes()

@@ -30,7 +30,8 @@ def nested(levels: int) -> str:
 def test_only_one_complete_document_is_read(plain):
     deep = f'{{"b": {nested(300)}, "a": 3}}'
     good = {' {"a": 1}\n': 1, '{"a": 1, "a": 2}': 2, deep: 3}
-    broken = [None, "", '{"a": 1', "{'a': 1}", '[{"a": 1}]', deep[:-1], deep + "}", *('{"a": 1}' + end for end in TRAILERS)]
+    broken = [None, "", '{"a": 1', "{'a': 1}", '[{"a": 1}]', deep[:-1], deep + "}"]
+    broken += ['{"a": 1}' + end for end in TRAILERS]
     bodies = frame(plain, [(body,) for body in [*good, *broken]], "body string")
     assert dict(with_json(bodies, "a", ".a", "int").collect()) == good | dict.fromkeys(broken)
 

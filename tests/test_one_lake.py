@@ -39,7 +39,8 @@ def test_the_saved_lists_steer_scans_and_reports(spark, tmp_path, data_dir, lake
     land(tmp_path, list_edits=[(1, "ignore", SCAN + HOUR, "junk", "add")])
     lists.list_edit_job(spark, data_dir, lake.root)
     assert tuples(trending.forum_scan_job(spark, data_dir, lake.root), "ticker", "decision") == [("KWOJ", "added")]
-    assert set(tuples(trending.trending_as_of(spark, data_dir, lake.root), "ticker", "in_watchlist")) == {("KWOJ", True)}
+    shown = trending.trending_as_of(spark, data_dir, lake.root)
+    assert set(tuples(shown, "ticker", "in_watchlist")) == {("KWOJ", True)}
     overview = reports.portfolio_overview(spark, data_dir, lake.root)
     assert tuples(overview, "position", "symbol") == [(1, "ZQVA"), (2, "KWOJ")]
 
@@ -55,7 +56,7 @@ def test_a_later_removal_survives_a_rerun_and_an_earlier_one_undoes_no_promotion
     ]
 
 
-def test_on_the_timeline_edits_precede_a_scan_and_only_a_later_scan_brings_a_ticker_back(spark, tmp_path, data_dir, lake):
+def test_edits_precede_a_scan_and_only_a_later_scan_brings_a_ticker_back(spark, tmp_path, data_dir, lake):
     later = SCAN + 6 * HOUR
     edits = [
         (1, "ignore", SCAN, "JUNK", "add"),
@@ -66,8 +67,9 @@ def test_on_the_timeline_edits_precede_a_scan_and_only_a_later_scan_brings_a_tic
     ]
     pages = [page(2, later, "JUNK", "KWOJ", "ZQVA"), page(3, later, "ELSE", community="other")]
     land(tmp_path, list_edits=edits, forum_listings=pages)
+    one_community = ScanSettings(communities=["quillpit"])
     for _ in range(2):
-        assert tuples(trending.steered_scan_job(spark, data_dir, lake.root, ScanSettings(communities=["quillpit"]))) == [
+        assert tuples(trending.steered_scan_job(spark, data_dir, lake.root, one_community)) == [
             (SCAN, "KWOJ", 20, 1, "added", True),
             (later, "JUNK", 20, 1, "added", False),
             (later, "KWOJ", 19, 2, "added", True),
@@ -93,7 +95,8 @@ def test_views_see_ingested_quotes_one_symbol_and_a_saved_profile(spark, data_di
     assert tuples(quotes.latest_quotes(spark, data_dir, lake.root), "price") == [(110,)]
     assert tuples(quotes.signed_movers(spark, data_dir, lake.root), "change_pct") == [(10,)]
     assert tuples(quotes.quote_coverage_gaps(spark, data_dir, lake.root), "missed_days") == [(1,)]
-    assert tuples(signals.buy_signal_job(spark, data_dir, lake.root, profile="careful"), "signal") == [("Momentum Surge",)]
+    careful = signals.buy_signal_job(spark, data_dir, lake.root, profile="careful")
+    assert tuples(careful, "signal") == [("Momentum Surge",)]
     assert signals.buy_signal_job(spark, data_dir, lake.root, rebuild=False, profile="unknown").isEmpty()
     assert tuples(reports.symbol_detail(spark, data_dir, symbol="NONE"), "symbol", "avg_price") == [("NONE", None)]
 

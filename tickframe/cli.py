@@ -7,7 +7,7 @@ import inspect
 import logging
 import pkgutil
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from types import NoneType, UnionType
 
@@ -32,13 +32,13 @@ def named_queries() -> dict[str, Query]:
     return found
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tickframe", description="Run a market analytics job or report.")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, query in sorted(named_queries().items()):
+def build_parser(commands: Mapping[str, Query] | None = None) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tickframe", description="Run a job or report on a folder of tables.")
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
+    for name, query in sorted((commands or named_queries()).items()):
         description = inspect.getdoc(query)
         summary = description.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=description)
+        command = subparsers.add_parser(name, help=summary, description=description)
         command.set_defaults(query=query)
         command.add_argument("data_dir", help="the folder of input tables")
         command.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder")
@@ -67,8 +67,8 @@ def query_options(arguments: argparse.Namespace) -> dict:
     return options
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, commands: Mapping[str, Query] | None = None) -> None:
+    arguments = build_parser(commands).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tickframe").setLevel(logging.INFO)
     spark = build_session(conf=dict(setting.split("=", 1) for setting in arguments.conf))

@@ -87,11 +87,12 @@ def _block_pairs(bucketed: DataFrame) -> DataFrame:
     """Deal each bucket into blocks, and copy each row into every ``pair`` of blocks that its own is part of."""
     sizes = bucketed.groupBy("bucket").agg(F.ceil(F.count("*") / _BLOCK_SYMBOLS).alias("blocks"))
     own, blocks = F.pmod(F.xxhash64("symbol"), F.col("blocks")), F.col("blocks")
+    pair = F.least(own, "partner") * blocks + F.greatest(own, "partner")
     return (
         lookup(bucketed, sizes, ["bucket"], ["symbol"])
         .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .where((own != F.col("partner")) | (blocks == 1))
-        .select("symbol", "vector", "bucket", (F.least(own, "partner") * blocks + F.greatest(own, "partner")).alias("pair"))
+        .select("symbol", "vector", "bucket", pair.alias("pair"))
     )
 
 

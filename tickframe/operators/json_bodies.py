@@ -48,7 +48,8 @@ def _made_shallow(body: Column) -> Column:
 
     def copy(state: Column, piece: Column) -> Column:
         kept = F.when((state.depth == _MAX_DEPTH) & piece.isin("[", "{"), "null").otherwise(piece)
-        return after(state, piece, F.when(state.depth > _MAX_DEPTH, state.result).otherwise(F.concat(state.result, kept)))
+        text = F.when(state.depth > _MAX_DEPTH, state.result).otherwise(F.concat(state.result, kept))
+        return after(state, piece, text)
 
     def folded(first: bool | str, step) -> Column:
         return F.aggregate(pieces, F.struct(F.lit(0).alias("depth"), F.lit(first).alias("result")), step).result

@@ -59,7 +59,7 @@ def list_changes(members: DataFrame, edits: DataFrame | None = None, promotions:
         adds = adds.withColumns({"list_name": F.lit(WATCHLIST), "op": F.lit(ADD)})
         events = events.unionByName(adds, allowMissingColumns=True)
     return (
-        Series.of(events, MEMBER, _EVENT_ORDER)
+        Series.of_stored(events, MEMBER, _EVENT_ORDER)
         .rolling(lambda window: {"previous_op": F.lag("op", 1, REMOVE).over(window)}, before=1)
         .where(F.col("op") != F.col("previous_op"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.session import shuffle_partitions
-from tickframe.workspace import materialize
+from tickframe.workspace import materialize_measured
 
 _SALT = "_lookup_salt"
 _ROW_OVERHEAD_BYTES = 16
@@ -20,8 +20,8 @@ def lookup(
 
     ``table`` is computed at once. The size allowed is the session's ``spark.sql.autoBroadcastJoinThreshold``.
     """
-    table = materialize(table)
-    (size,) = table.select(F.sum(F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES)).first()
+    row_bytes = F.octet_length(F.to_json(F.struct(*table.columns))) + _ROW_OVERHEAD_BYTES
+    table, size = materialize_measured(table, F.sum(row_bytes))
     if (size or 0) <= _broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, keys, spread_by, how)

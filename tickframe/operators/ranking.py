@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.operators.series import Series
-from tickframe.workspace import materialize
 
 
 def ranked(
@@ -17,9 +16,8 @@ def ranked(
     ``by`` holds ascending sort keys that tell a group's rows apart; negate a number to put the highest first.
     """
     order = {f"_by_{index}": F.col(key) if isinstance(key, str) else key for index, key in enumerate(by)}
-    stored = materialize(rows.withColumns({**order, "_all": F.lit(0)}))
-    numbered = Series.of(stored, per or ["_all"], list(order)).numbered(name).to_frame()
-    return numbered.select(*rows.columns, F.col(name).cast(data_type))
+    series = Series.of_stored(rows.withColumns({**order, "_all": F.lit(0)}), per or ["_all"], list(order))
+    return series.numbered(name).to_frame().select(*rows.columns, F.col(name).cast(data_type))
 
 
 def top_k(rows: DataFrame, k: int, by: Sequence[Column | str], per: Sequence[str] = ()) -> DataFrame:

@@ -32,7 +32,7 @@ def cut_large_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     The cut rows are stored. That also frees them of any partitioning by key, which would keep a group in one task.
     """
     largest, total = rows.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
-    limit = _group_limit(rows.sparkSession, total or 0)
+    limit = group_limit(rows.sparkSession, total or 0)
     if not total or largest <= limit:
         return rows, None
     segment_rows = max(limit // _SEGMENTS_PER_LIMIT, 1)
@@ -42,7 +42,8 @@ def cut_large_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     return whole, materialize(_assign_segments(rows, cuts, keys, order, most_cuts))
 
 
-def _group_limit(spark: SparkSession, total_rows: int) -> int:
+def group_limit(spark: SparkSession, total_rows: int) -> int:
+    """The most rows that a group may have, in a table of so many, and stay whole."""
     least, most = GROUP_ROWS_RANGE
     tolerated = min(max(2 * total_rows // spark.sparkContext.defaultParallelism, least), most)
     wanted = int(spark.conf.get(MAX_GROUP_ROWS_SETTING, None) or tolerated)

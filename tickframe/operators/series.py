@@ -13,8 +13,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickframe.operators.segments import LAST_SEGMENT, SEGMENT, cut_large_groups
-from tickframe.workspace import materialize
+from tickframe.operators.segments import LAST_SEGMENT, SEGMENT, cut_large_groups, group_limit
+from tickframe.workspace import materialize, materialize_measured
 
 WindowColumns = Callable[[WindowSpec], dict[str, Column]]
 
@@ -43,6 +43,13 @@ class Series:
         """
         return cls(*cut_large_groups(rows, keys, order), tuple(keys), tuple(order))
 
+    @classmethod
+    def of_stored(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
+        """``of`` for rows that are costly to derive. They are stored first, which counts them and may settle it."""
+        stored, total = materialize_measured(rows, F.count("*"))
+        fits_in_a_task = total <= group_limit(rows.sparkSession, total)
+        return (cls.of_bounded_groups if fits_in_a_task else cls.of)(stored, keys, order)
+
     @classmethod
     def of_bounded_groups(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
         """A series that needs no measuring, because the caller has limited the size of its groups."""

@@ -25,7 +25,7 @@ def promotion_requests(totals: DataFrame, settings: ScanSettings = ScanSettings(
 
 def promotion_decisions(totals: DataFrame, changes: DataFrame, settings: ScanSettings = ScanSettings()) -> DataFrame:
     """What became of each scan's leading tickers, given the list ``changes`` that their ``promotion_requests`` made."""
-    promoted = changes.where(F.isnotnull("scan_position")).selectExpr("edited_at AS scan_at", "ticker", "true AS is_new")
+    promoted = changes.dropna(subset="scan_position").selectExpr("edited_at AS scan_at", "ticker", "true AS is_new")
     decision = (
         F.when(F.col("mentions") < settings.promote_min_mentions, "below_threshold")
         .when(F.col("is_new"), ADDED)

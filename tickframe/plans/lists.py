@@ -14,8 +14,8 @@ from tickframe.workspace import run_together
 def edit_lists(lists: Lists, edits: DataFrame) -> DataFrame:
     """Put the edits on the timeline, late ones in their place, then save both lists. Returns the members."""
     lists.log_edits(edits)
-    changes = lists.changes()
-    members, _ = run_together(lists.lake.spark, partial(lists.save, changes), partial(extend_history, lists.lake, changes))
+    lake, changes = lists.lake, lists.changes()
+    members, _ = run_together(lake.spark, partial(lists.save, changes), partial(extend_history, lake, changes))
     return members
 
 

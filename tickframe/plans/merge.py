@@ -111,7 +111,8 @@ def merge_signal_history(lake: Lake, changes: DataFrame, rules: SignalRules = Si
     tails = _changed_tails(reach_back(feature_rows, changes, 1), changes, 1)
     holding = signal_history(quote_series(tails), rules).where(is_affected).select(*columns, F.lit(True).alias("holds"))
     (start,) = changes.agg(F.min("since").cast("date")).first()
-    stored = with_symbol_facts(lake.read(SIGNAL_HISTORY).where(F.col("date") >= F.lit(start)), changes).where(is_affected)
+    recent = lake.read(SIGNAL_HISTORY).where(F.col("date") >= F.lit(start))
+    stored = with_symbol_facts(recent, changes).where(is_affected)
     is_withdrawn = F.col("holds").isNull()
     differences = holding.join(stored, columns, "full").where(is_withdrawn | F.col("since").isNull())
     lake.upsert(SIGNAL_HISTORY, differences, ["quote_id", "signal"], deleted=is_withdrawn)

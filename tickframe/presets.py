@@ -37,7 +37,8 @@ def price_ma_series(spark: SparkSession, data_dir: str, lake_root: str | None =
 
 
 MENTION_MATRIX_SQL = f"""
-WITH leaders AS MATERIALIZED ({trending.SNAPSHOT_ROWS_SQL}), cells AS MATERIALIZED ({trending.COMMUNITY_TOP_TICKERS_SQL})
+WITH leaders AS MATERIALIZED ({trending.SNAPSHOT_ROWS_SQL}),
+cells AS MATERIALIZED ({trending.COMMUNITY_TOP_TICKERS_SQL})
 SELECT scan_date, ticker, leaders.position, leaders.mentions AS total,
     ticker IN (SELECT symbol FROM watchlist) AS in_watchlist,
     coalesce(max(cells.mentions) FILTER (community = 'quillpit'), 0) AS quillpit,

@@ -26,7 +26,8 @@ def _watched(
 
 
 def _newest_tables(spark: SparkSession, analytics: Analytics) -> list[DataFrame]:
-    return run_together(spark, analytics.daily_stats, partial(analytics.newest_features, 1), analytics.newest_volatility)
+    newest_features = partial(analytics.newest_features, 1)
+    return run_together(spark, analytics.daily_stats, newest_features, analytics.newest_volatility)
 
 
 def recent_daily_stats(
@@ -180,7 +181,7 @@ def newest_analytics_rows(
 ) -> DataFrame:
     """Show the newest rows of each analytics table, as a check after a rebuild."""
     analytics = open_analytics(spark, data_dir, lake_root)
-    days, features = run_together(spark, partial(analytics.latest_days, count), partial(analytics.newest_features, count))
+    days, features = analytics.latest_days(count), analytics.newest_features(count)
     return reports.newest_rows(analytics.daily_stats(days), features, analytics.volatility(days), count)
 
 

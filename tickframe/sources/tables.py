@@ -41,7 +41,8 @@ MIGRATED_QUOTES = Table(
 # Recovered old quotes, by the date on which they were quoted. Their ids are unrelated to those of the history.
 BACKFILLED_QUOTES = Table(
     "processed/backfilled_quotes",
-    f"legacy_id bigint, symbol string, quoted_at timestamp_ntz, {QUOTE_MEASURES}, processed_at timestamp_ntz, date date",
+    f"""legacy_id bigint, symbol string, quoted_at timestamp_ntz, {QUOTE_MEASURES},
+    processed_at timestamp_ntz, date date""",
     BY_DATE,
 )
 RESPONSE_OUTCOMES = Table(

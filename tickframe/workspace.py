@@ -8,7 +8,7 @@ from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tickframe import filesystem
 from tickframe.session import default_setting
@@ -43,6 +43,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """``materialize``, and the value of the aggregate ``measure`` over all rows, taken while they are written."""
+    seen = Observation()
+    return materialize(rows.observe(seen, measure.alias("value"))), seen.get["value"]
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut the lineage of ``rows`` with a reliable checkpoint, which is the cheaper choice inside a loop."""
     spark = rows.sparkSession
@@ -63,6 +69,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scratch_folder.reset(token)
 
 
+def distill(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` the result of ``compute``, and discard the intermediate tables that it took to get there."""
+    outside = copy_context()
+    with scratch_scope(spark):
+        return outside.run(materialize, compute())
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps as concurrent Spark jobs and return their results in order.
 
