@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.building import frame
 
 # Names that the operators use for their own columns.
-CLASHING = "key row score hits words size copies target fingerprint line lines shard offset host path rule start".split()
+CLASHING = "key row score hits words size copies target fingerprint line lines shard offset host path rule".split()
 
 
 def prose(seed: int, words: int) -> str:

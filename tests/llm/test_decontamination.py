@@ -18,10 +18,8 @@ def test_the_filter_loses_no_match_that_aligning_everything_finds(spark):
         return "".join(rng.choices("acgt", k=count))
 
     items = [letters(length) for length in (30, 39, 40, 47, 50)]
-    texts = [
-        letters(rng.choice([0, 30])) + misspelled(rng.choice(items), rng.randint(0, 9), rng, "acgt") + letters(number % 9)
-        for number in range(200)
-    ]
+    copies = [misspelled(rng.choice(items), rng.randint(0, 9), rng, "acgt") for _ in range(200)]
+    texts = [letters(rng.choice([0, 30])) + copy + letters(rng.randrange(9)) for copy in copies]
     expected = [
         (doc_id, item_id, edits)
         for doc_id, text in enumerate(texts)
@@ -47,7 +45,8 @@ def test_reformatted_and_partial_copies_are_found_where_they_stand(spark):
 
 def test_odd_rows_on_both_sides(spark):
     item = prose(5, 20)
-    benchmark = frame(spark, [(1, item), (1, item), (None, item), (2, None), (3, ""), (4, "yes"), (5, "a" * 99)], BENCHMARK)
+    items = [(1, item), (1, item), (None, item), (2, None), (3, ""), (4, "yes"), (5, "a" * 99)]
+    benchmark = frame(spark, items, BENCHMARK)
     long = prose(6, 150_000) + " " + item
     rows = [(1, None), (2, ""), (3, "yes"), (3, "yes"), (3, item), (None, long), (4, "a" * 20_000)]
     table = documents(spark, rows)

@@ -28,6 +28,9 @@ LONE_PAGES = {
     ),
     "<form><main><table><tr><td>a<td>b<tr><td>c<td>d</table></main></form>": "a\nb\nc\nd",
     "<article></article><footer>Only this</footer>": "",
+    "<div><p>The story itself, in full.</div><div><article>Next</article><article>Last</article></div>": (
+        "The story itself, in full."
+    ),
     "just   text": "just text",
     "</p></div><![weird]><p><b>cut<i> off</b></p><p": "cut off",
     "<div>" * 3000 + "deep": "deep",

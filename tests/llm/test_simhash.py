@@ -41,7 +41,8 @@ def test_components_are_those_of_comparing_all_pairs(spark, key_length, block_si
     centers = [rng.getrandbits(64) for _ in range(30)]
     flipped = [sum(1 << bit for bit in rng.sample(range(64), rng.randint(1, 5))) for _ in range(700)]
     values = sorted({(rng.choice([centers[0], rng.choice(centers)]) ^ bits) - 2**63 for bits in flipped})
-    found = hamming_components(frame(spark, [(value,) for value in values], "fingerprint long"), 4, key_length, block_size)
+    fingerprints = frame(spark, [(value,) for value in values], "fingerprint long")
+    found = hamming_components(fingerprints, 4, key_length, block_size)
     assert partition(tuples(found)) == partition(components(values, are_near).items())
 
 
@@ -54,7 +55,8 @@ def test_union_find_joins_chains_and_hubs_that_no_task_sees_whole(spark):
 
 def test_odd_rows_get_their_groups_and_one_of_each_stays(spark):
     long = prose(7, 70_000)
-    rows = [(1, None), (2, " \v"), (3, "Few WORDS"), (4, "few\nwords"), (5, "FÉW\u00a0words"), (7, long), (6, long + " x")]
+    rows = [(1, None), (2, " \v"), (3, "Few WORDS"), (4, "few\nwords"), (5, "FÉW\u00a0words")]
+    rows += [(7, long), (6, long + " x")]
     table = documents(spark, [*rows, (8, "twice"), (8, "twice"), (8, "same id"), (None, "twice"), (None, "alone")])
     groups = tuples(simhash_groups(table), "doc_id", "component_id", "fingerprint")
     assert [group for _, group, _ in groups] == [None, 8, 1, 1, 3, 3, 5, 6, 6, 8, 8, 8]

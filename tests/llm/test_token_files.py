@@ -19,6 +19,7 @@ ODD_TEXTS = [
     "It's  CAFÉ, cafe\u0301 \u0301x ΟΔΟΣ 12'll 😀\u00a0no\u2003break\x1cword\x85end",
     "a <|endoftext|>b <|startoftext|>",
     "sepa\x01rator \x01 \x00",
+    "J\u030c Ab.'s x.<|endoftext|> A,b!?c <|ENDOFTEXT|> Xa.\u0301",
     "x" * 20_000,
     prose(1, 30_000),
 ]
@@ -47,8 +48,8 @@ def test_odd_texts_come_back_as_the_library_encodes_them_in_id_order(spark, tmp_
     ]
 
 
-@pytest.mark.parametrize(("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")])
-def test_files_have_the_chosen_encoding_small_row_groups_and_page_indexes(spark, tmp_path, encoding, stored_as, capsys):
+@pytest.mark.parametrize(("encoding", "stored"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")])
+def test_files_have_the_chosen_encoding_small_row_groups_and_page_indexes(spark, tmp_path, encoding, stored, capsys):
     texts = [prose(seed, 100) for seed in range(400)]
     layout = Layout(encoding, row_group_bytes=32_000, page_bytes=8_000)
     folder = str(tmp_path)
@@ -56,7 +57,7 @@ def test_files_have_the_chosen_encoding_small_row_groups_and_page_indexes(spark,
     for path in tmp_path.glob("shards/*.parquet"):
         metadata = pq.read_metadata(path)
         ids, lists = metadata.row_group(0).column(0), metadata.row_group(0).column(4)
-        assert metadata.num_row_groups > 1 and stored_as in lists.encodings
+        assert metadata.num_row_groups > 1 and stored in lists.encodings
         assert ids.has_column_index and lists.has_offset_index
     read_token_files(spark, folder).where("doc_id = 7").drop("token_ids").explain("formatted")
     plan = capsys.readouterr().out

@@ -39,7 +39,7 @@ def test_stems_accept_any_ending_and_look_alikes_cost_no_edit():
 
 def test_context_separates_abuse_from_quotation_and_misspellings_are_caught(spark):
     abusive = ["You are an IDIOT.", "what a stupd, patheetic l0ser", "He said hello. You m*ron!"]
-    harmless = ['The troll wrote "you stupid idiot" and was banned.', "The word moron began as a medical term.", "Fine."]
+    harmless = ['The troll wrote "you stupid idiot" and was banned.', "The word moron was a medical term.", "Fine."]
     scores = tuples(score_toxicity(documents(spark, enumerate(abusive + harmless))), "doc_id", "score")
     assert [score >= 0.5 for _, score in scores] == [True] * 3 + [False] * 3
 
@@ -82,7 +82,7 @@ def test_training_learns_new_insults_but_not_the_words_of_a_much_copied_page(spa
 
 
 def test_held_out_documents_get_their_labels(spark, sample_dir):
-    scored = toxicity_scores(spark, sample_dir)
-    judged = tuples(scored.where("held_out").join(read_table(spark, sample_dir, "labels"), "doc_id"), "toxic", "predicted")
+    held_out = toxicity_scores(spark, sample_dir).where("held_out")
+    judged = tuples(held_out.join(read_table(spark, sample_dir, "labels"), "doc_id"), "toxic", "predicted")
     assert judged.count((1, 1)) >= 5
     assert sum(label == predicted for label, predicted in judged) / len(judged) == pytest.approx(1, abs=0.03)

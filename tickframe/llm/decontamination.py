@@ -56,7 +56,7 @@ class LeakRule:
 def find_leaks(
     documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(), chars_per_pass: int = 1_000_000
 ) -> DataFrame:
-    """One row per document and leaked item: ``doc_id``, ``key``, ``item_id``, ``start``, ``end``, ``edits``, ``coverage``.
+    """One row per document, by ``doc_id`` and ``key``, and leaked ``item_id``.
 
     ``start`` and ``end`` span all the item's matches, in code points from 0. ``edits`` belongs to the best passage,
     and ``coverage`` is the share of the item's passages that were found.

@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickframe.llm.batches import decoded, map_texts, slices
-from tickframe.llm.html_tokens import ARTICLE, CONTAINER, MAIN, PAGE, TEXT, TITLE, read_page
+from tickframe.llm.html_tokens import ARTICLE, CONTAINER, PAGE, TEXT, TITLE, read_page
 from tickframe.llm.urls import host
 from tickframe.operators.lookup import lookup
 from tickframe.workspace import materialize
@@ -124,7 +124,8 @@ def _class_orders(page: dict) -> Iterator[tuple]:
 
 def _slot_prose(pages: DataFrame, template: DataFrame) -> DataFrame:
     """The ``prose`` that an average page with a slot has in it, inner slots included."""
-    filled = _per_page(_with_host_table(pages, template, F.lit(0)), _filled_slots, "host string, token long, prose double")
+    guided = _with_host_table(pages, template, F.col("support"))
+    filled = _per_page(guided, _filled_slots, "host string, token long, prose double")
     return filled.groupBy("host", "token").agg(F.round(F.avg("prose"), 3).alias("prose"))
 
 
@@ -160,9 +161,13 @@ def _main_text(page: dict) -> Iterator[tuple]:
 
 
 def _main_slot(page: dict, guide: dict[int, float | None]) -> int:
-    """The place of the main slot: from the best one that the markup names, inwards until an article or a title."""
-    kinds, owners = page["kinds"], page["owners"]
-    prose = {place: guide.get(token) or 0 for place, token in enumerate(page["tokens"]) if kinds[place] >= CONTAINER}
+    """The place of the main slot: from the best one that the markup names, inwards until an article or a title.
+
+    Articles that stand side by side are teasers, and their tag says nothing.
+    """
+    tokens, owners, repeats = page["tokens"], page["owners"], Counter(page["tokens"])
+    kinds = [kind if repeats[token] == 1 else min(kind, CONTAINER) for token, kind in zip(tokens, page["kinds"])]
+    prose = {place: guide.get(token) or 0 for place, token in enumerate(tokens) if kinds[place] >= CONTAINER}
     titled = {owner for kind, owner in zip(kinds, owners) if kind == TITLE and owner}
     slot = max(prose, key=lambda place: (kinds[place], prose[place]))
     for place in prose:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickframe.llm.documents import document_key
 from tickframe.llm.minhash import Similarity, similar_components
-from tickframe.workspace import materialize
+from tickframe.workspace import distill, materialize
 
 
 def line_groups(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -15,7 +15,8 @@ def line_groups(documents: DataFrame, similarity: Similarity = Similarity()) ->
     """
     places = documents.select(document_key().alias("key"), _lines().alias("lines"))
     places = places.select("key", F.posexplode_outer("lines").alias("line_no", "line")).where(~_is_blank(F.col("line")))
-    distinct = places.groupBy("line").agg(F.count("*").alias("copies"), F.min(F.struct("key", "line_no")).alias("first"))
+    first = F.min(F.struct("key", "line_no"))
+    distinct = places.groupBy("line").agg(F.count("*").alias("copies"), first.alias("first"))
     # The numbers are stored together with the lines, so a task that is run again can't put them out of step.
     lines = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
     labels = similar_components(lines.selectExpr("node AS member", "line AS text"), similarity)
@@ -31,8 +32,7 @@ def drop_repeated_lines(documents: DataFrame, similarity: Similarity = Similarit
     and lines of any length count whole. Identical rows are one document and get the same result. An empty table
     gives no rows, and further columns are ignored.
     """
-    firsts = line_groups(documents, similarity).groupBy("group").agg(F.min("first").alias("first")).select("first.*")
-    kept = firsts.groupBy("key").agg(F.collect_list("line_no").alias("kept"))
+    kept = distill(documents.sparkSession, lambda: _kept_line_numbers(line_groups(documents, similarity)))
     joined = documents.select(document_key().alias("key"), "text").join(kept, "key", "left")
     split = joined.select("key.doc_id", "kept", _lines().alias("lines"))
     blank = F.array_compact(F.transform("lines", lambda line, line_no: F.when(_is_blank(line), line_no)))
@@ -45,6 +45,11 @@ def drop_repeated_lines(documents: DataFrame, similarity: Similarity = Similarit
     )
 
 
+def _kept_line_numbers(groups: DataFrame) -> DataFrame:
+    firsts = groups.groupBy("group").agg(F.min("first").alias("first")).select("first.*")
+    return firsts.groupBy("key").agg(F.collect_list("line_no").alias("kept"))
+
+
 def _lines() -> Column:
     return F.split("text", "\n")
 

@@ -67,7 +67,7 @@ def nearest_neighbors(queries: DataFrame, vectors: DataFrame, k: int = 20, searc
 
 
 def exact_neighbors(queries: DataFrame, vectors: DataFrame, k: int = 20, max_queries: int = 100) -> DataFrame:
-    """The true ``nearest_neighbors`` of at most ``max_queries`` queries, picked by a hash, from one scan of all vectors."""
+    """The true ``nearest_neighbors`` of at most ``max_queries`` queries, picked by a hash, from one full scan."""
     sample = _usable(queries).orderBy(F.xxhash64("vec_id")).limit(max_queries).toDF("query_id", "embedding")
     sample = sample.withColumn("floor", F.lit(-math.inf)).toArrow()
 
@@ -87,7 +87,8 @@ def _usable(vectors: DataFrame) -> DataFrame:
 def _hashing(queries: DataFrame, vectors: DataFrame, search: Search) -> CrossPolytopeHash:
     norm = F.aggregate("embedding", F.lit(0.0), lambda total, number: F.hypot(total, number))
     lengths = vectors.select(F.size("embedding"), norm).union(queries.select(F.size("embedding"), F.lit(None)))
-    dimensions, max_norm, rows = lengths.toDF("size", "norm").selectExpr("max(size)", "max(norm)", "count(norm)").first()
+    extremes = lengths.toDF("size", "norm").select(F.max("size"), F.max("norm"), F.count("norm"))
+    dimensions, max_norm, rows = extremes.first()
     bits = max((rows // search.bucket_rows).bit_length(), 2)
     return CrossPolytopeHash(dimensions or 1, max_norm or 1.0, bits, search.tables, search.seed)
 

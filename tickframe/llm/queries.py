@@ -6,7 +6,6 @@ constants state the same results in DuckDB SQL for the tests, as far as SQL can.
 """
 
 import os
-from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,11 +55,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def url_verdicts(
-    spark: SparkSession, data_dir: str, blocklist: DataFrame | None = None, rules: Mapping[str, str] = URL_RULES
-) -> DataFrame:
-    """Whether each page may be used, by the longest rule that fits its URL or else by a list of blocked ``url``."""
-    return judge_urls(read_table(spark, data_dir, "pages"), rule_table(spark, rules), blocklist)
+def url_verdicts(spark: SparkSession, data_dir: str, blocklist: str | None = None) -> DataFrame:
+    """Whether each page may be used: by the longest rule that fits, or else by the ``url`` column of a blocklist."""
+    blocked = spark.read.parquet(blocklist) if blocklist else None
+    return judge_urls(read_table(spark, data_dir, "pages"), rule_table(spark, URL_RULES), blocked)
 
 
 URL_RULES_SQL = """

@@ -22,7 +22,7 @@ from tickframe.llm.buckets import bucket_components
 from tickframe.llm.documents import document_key, with_decisions
 from tickframe.llm.union_find import LINKS, unite
 from tickframe.operators.lookup import lookup
-from tickframe.workspace import materialize
+from tickframe.workspace import materialize, materialize_measured
 
 BITS = 64
 HASH_SEED = 42
@@ -102,8 +102,8 @@ def hamming_components(
     if not 0 <= max_distance < BITS // 2:
         raise ValueError(f"max_distance must be from 0 to {BITS // 2 - 1}.")
     ring = Ring(max_distance)
-    distinct = materialize(fingerprints.select(F.col("fingerprint").alias("member")).distinct())
-    length = key_length or ring.key_length(distinct.count())
+    distinct, total = materialize_measured(fingerprints.selectExpr("fingerprint AS member").distinct(), F.count("*"))
+    length = key_length or ring.key_length(total)
     tables = [(start, mask) for start in range(ring.segments) for mask in ring.key_masks(start, length)]
     keys = [
         F.struct(F.lit(start).alias("start"), F.xxhash64(F.lit(number), _masked("member", mask)).alias("key"))

@@ -13,7 +13,7 @@ from tickframe.llm.simhash import shingle_hashes
 from tickframe.llm.toxicity import CONTEXTS, ToxicityModel, context_strength, distinct_words, lexicon_hits
 from tickframe.operators.lookup import lookup
 from tickframe.session import shuffle_partitions
-from tickframe.workspace import materialize
+from tickframe.workspace import materialize, scratch_scope
 
 STEM_LENGTHS = (4, 5, 6)
 
@@ -37,7 +37,11 @@ def train(
     Labels with a null id or value are ignored, a document labeled both ways is toxic, and without any labeled words
     the result is ``start``.
     """
-    examples = _weighted(_examples(documents, labels, max_examples))
+    with scratch_scope(documents.sparkSession):
+        return _fitted(start, _weighted(_examples(documents, labels, max_examples)), max_words)
+
+
+def _fitted(start: ToxicityModel, examples: DataFrame, max_words: int) -> ToxicityModel:
     vocabulary = materialize(_word_counts(examples))
     toxic, clean, words = vocabulary.select(F.sum("toxic"), F.sum("clean"), F.count("*")).first()
     if not words:

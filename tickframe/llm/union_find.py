@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickframe.llm.batches import scrambled
 from tickframe.operators.lookup import lookup
-from tickframe.workspace import materialize
+from tickframe.workspace import materialize_measured
 
 LINKS = "src long, dst long"
 
@@ -37,9 +37,9 @@ def connected_components(links: DataFrame, links_per_task: int = 500_000) -> Dat
     while True:
         unite_share = partial(_unite_share, seed=len(passes), limit=2 * links_per_task)
         by_node = links.mapInArrow(unite_share, "node long, root long").groupBy("node")
-        rooted = materialize(by_node.agg(F.min("root").alias("component"), F.collect_set("root").alias("roots")))
+        rooted = by_node.agg(F.min("root").alias("component"), F.collect_set("root").alias("roots"))
+        rooted, disputes = materialize_measured(rooted, F.sum(F.size("roots") - 1))
         passes.append(rooted.drop("roots"))
-        (disputes,) = rooted.select(F.sum(F.size("roots") - 1)).first()
         if not disputes:
             break
         links = rooted.select("component", F.explode(F.array_remove("roots", F.col("component")))).toDF("src", "dst")

@@ -25,7 +25,7 @@ def rule_table(spark: SparkSession, verdicts: Mapping[str, str]) -> DataFrame:
 def judge_urls(
     pages: DataFrame, rules: DataFrame, blocklist: DataFrame | None = None, bits_per_key: float = 16
 ) -> DataFrame:
-    """For each row of ``pages`` its ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and whether it ``is_listed``.
+    """For each page its ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and whether it ``is_listed``.
 
     A ``rule`` is a lower-case host followed by a path. It fits that host and its subdomains where the URL's path
     starts with its own. The longest fitting rule gives the verdict; in a tie ``BLOCK`` wins, then the last by name.
@@ -40,7 +40,8 @@ def judge_urls(
     if blocklist is not None:
         blocked = blocklist.select(canonical_url("url").alias("key")).dropna().distinct()
         listed = listed.unionByName(blocked, allowMissingColumns=True)
-    parsed = pages.select(F.struct("page_id", "url").alias("page"), host("url").alias("host"), path("url").alias("path"))
+    page = F.struct("page_id", "url").alias("page")
+    parsed = pages.select(page, host("url").alias("host"), path("url").alias("path"))
     keys = F.array_compact(F.array_append(_fitting_rule_keys(rules), canonical_url("page.url")))
     hits = bloom_join(parsed.select("page", F.explode_outer(keys).alias("key")), listed, "key", ["page"], bits_per_key)
     findings = hits.groupBy("page").agg(
