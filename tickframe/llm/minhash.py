@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.llm.batches import code_points, decoded, pieces, ranges, scrambled, utf8
+from tickframe.llm.batches import code_points, decoded, pieces, scrambled, utf8
 from tickframe.llm.buckets import bucket_components
 from tickframe.llm.union_find import LINKS
 from tickframe.session import shuffle_partitions
@@ -21,6 +21,7 @@ _ENTRY = np.dtype([("bucket", "<i8"), ("member", "<i8"), ("log_weight", "i1")])
 _LEAST_WEIGHT = 512
 _ENTRIES_PER_SHARD = 1_000_000
 _SHINGLES_IN_CACHE = 65_536
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -41,19 +42,21 @@ class Similarity:
 
         Case and the amount of white space don't count. A text shorter than a shingle is one shingle.
         """
-        plain = [" ".join(decoded(text).lower().split()).ljust(self.shingle_chars) for text in texts]
-        lengths, codes = np.fromiter(map(len, plain), np.int64), code_points("".join(plain))
-        hashes = np.zeros(len(codes) - self.shingle_chars + 1, np.uint64)
-        for offset in range(self.shingle_chars):
+        plain = [_single_spaced(decoded(text).lower()).ljust(self.shingle_chars) for text in texts]
+        lengths, codes = np.fromiter(map(len, plain), np.int64), code_points("".join(plain)).astype(np.uint64)
+        hashes = codes[self.shingle_chars - 1 :].copy()
+        for offset in range(self.shingle_chars - 1):
+            hashes *= _GOLDEN_RATIO
             hashes += codes[offset : offset + len(hashes)]
-            hashes *= np.uint64(0x9E3779B97F4A7C15)
-        counts = lengths - self.shingle_chars + 1
-        return hashes[ranges(np.cumsum(lengths) - lengths, counts)], counts
+        is_within_text = np.ones(len(hashes), bool)
+        is_within_text[np.cumsum(lengths[:-1])[:, None] - np.arange(1, self.shingle_chars)] = False
+        return hashes[is_within_text], lengths - self.shingle_chars + 1
 
     def band_keys(self, hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """One key per text and band, from the minima of the shingles under ``rows_per_band`` permutations."""
         seeds = scrambled(np.arange(1, self.bands * self.rows_per_band + 1, dtype=np.uint64)) | np.uint64(1)
-        values, starts = scrambled(hashes).astype(np.uint32) | np.uint32(1), np.cumsum(counts) - counts
+        values = ((hashes ^ hashes >> 32) * _GOLDEN_RATIO >> 32).astype(np.uint32) | np.uint32(1)
+        starts = np.cumsum(counts) - counts
         signatures, permuted = np.empty((len(seeds), len(counts)), np.uint32), np.empty_like(values)
         for minima, multiplier in zip(signatures, seeds.astype(np.uint32)):
             np.minimum.reduceat(np.multiply(values, multiplier, out=permuted), starts, out=minima)
@@ -61,6 +64,11 @@ class Similarity:
         return scrambled(bands.sum(axis=1)).view(np.int64).T
 
 
+def _single_spaced(text: str) -> str:
+    # The space is the only white space that counts as printable.
+    return text.strip() if text.isprintable() and "  " not in text else " ".join(text.split())
+
+
 def similar_components(
     texts: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = 2**19
 ) -> DataFrame:
@@ -74,8 +82,7 @@ def similar_components(
     candidates = materialize(texts.join(entries.select("member").distinct().hint("shuffle_hash"), "member"))
 
     def find_links(groups: DataFrame) -> DataFrame:
-        # Near copies meet in most of their bands. Their texts travel only once for all of those.
-        named = groups.select("members").distinct().select(F.xxhash64("members").alias("group"), "members")
+        named = _merged(groups).select(F.xxhash64("members").alias("group"), "members")
         filled = named.select("group", F.explode("members").alias("member")).join(candidates, "member")
         gathered = filled.repartition("group").groupBy("group").agg(F.collect_list(F.struct("member", "text")))
         return gathered.drop("group").mapInArrow(partial(_verified_links, similarity=similarity), LINKS)
@@ -83,6 +90,17 @@ def similar_components(
     return bucket_components(entries, find_links, block_shingles)
 
 
+def _merged(groups: DataFrame) -> DataFrame:
+    """Replace the groups that have the same first member by their union, unless that is over twice the largest.
+
+    Near copies meet in most of their bands. This way their texts travel, and are compared, once for all of those.
+    """
+    variants = groups.groupBy(F.col("members")[0]).agg(F.collect_set("members").alias("variants"))
+    united = variants.withColumn("union", F.sort_array(F.array_distinct(F.flatten("variants"))))
+    fits = F.size("union") <= 2 * F.array_max(F.transform("variants", lambda members: F.size(members)))
+    return united.select(F.explode(F.when(fits, F.array("union")).otherwise(F.col("variants"))).alias("members"))
+
+
 def _shared_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``bucket``, ``member`` and ``weight`` of the band entries that aren't alone in their bucket.
 
@@ -110,12 +128,13 @@ def _dealt(entries: np.ndarray, shards: int) -> pa.RecordBatch:
     order = np.argsort(entries["bucket"])
     buckets, is_shared = entries["bucket"][order], np.zeros(len(entries), bool)
     is_shared[order[2:]] = buckets[2:] == buckets[:-2]
-    anywhere = scrambled(entries["member"].astype(np.uint64)).view(np.int64)
-    parcels = np.where(is_shared, anywhere, entries["bucket"]) % shards * 2 + is_shared
-    order = np.argsort(parcels, kind="stable")
-    labels, starts = np.unique(parcels[order], return_index=True)
-    contents = [part.tobytes() for part in np.split(entries[order], starts)[1:]]
-    return pa.record_batch({"shard": labels // 2, "is_shared": labels % 2 == 1, "entries": pa.array(contents, "binary")})
+    parcels = entries["bucket"] % shards * 2
+    parcels[is_shared] = scrambled(entries["member"][is_shared].view(np.uint64)) % shards * 2 + 1
+    order = np.argsort(parcels.astype(np.min_scalar_type(2 * shards)), kind="stable")
+    starts = np.flatnonzero(np.diff(parcels[order], prepend=-1))
+    contents = pa.array([part.tobytes() for part in np.split(entries.take(order), starts)[1:]], "binary")
+    shard, mark = np.divmod(parcels[order[starts]], 2)
+    return pa.record_batch({"shard": shard, "is_shared": mark == 1, "entries": contents})
 
 
 def _without_singles(parcels: pa.Table) -> pa.Table:
