@@ -6,29 +6,30 @@ written last. Row groups and pages are small and have min/max indexes, so a read
 range of ids decodes little else, and one that wants only counts never opens the lists.
 """
 
+import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, filterfalse, pairwise
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tickframe import filesystem
-from tickframe.llm.batches import decoded, pieces, utf8
+from tickframe.llm.batches import pieces, utf8
+from tickframe.llm.token_encoding import WordEncoder, encode_texts
 from tickframe.operators.lookup import lookup
 from tickframe.session import shuffle_partitions
 
 SHARDS = "doc_id long, shard int, offset long, n_tokens long, token_ids array<int>"
 MANIFEST = "shard int, first_doc_id long, last_doc_id long, documents long, shard_tokens long, shard_start long"
 
-_ID = np.dtype("<i4")
-_REMEMBERED_WORDS = 500_000
-_WORDS_PER_CALL = 512
-_SEPARATOR = "\x01"
+_PIECE_BYTES = 6 * 2**20
 
 
 @dataclass(frozen=True)
@@ -69,7 +70,7 @@ def write_token_files(
     """Encode each row's whole ``text``, append ``end_id``, and write a new data set in ascending ``doc_id`` order.
 
     ``tokenizer_file`` is for the tokenizers library and need only be readable where the job is submitted. Set
-    ``by_word`` if it drops white space and no token spans any: each distinct word is then encoded once per task,
+    ``by_word`` if it drops white space and no token spans any: each distinct word is then encoded once per worker,
     which gives the same ids several times faster. ``shards`` defaults to the session's shuffle partitions.
 
     A null or empty text is just ``end_id``. Null ids come last. Rows that share an id are all written, in an order
@@ -79,7 +80,7 @@ def write_token_files(
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    shared = spark.sparkContext.broadcast(tokenizer)
+    shared = spark.sparkContext.broadcast({"tokenizer": tokenizer})
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
     # Texts are smaller than their ids, so they are sorted first.
     ordered = (
@@ -88,7 +89,7 @@ def write_token_files(
         .sortWithinPartitions(*order)
         .withColumn("shard", F.spark_partition_id())
     )
-    encoded = ordered.mapInArrow(lambda batches: _shard(batches, _Encoder(shared.value, by_word), end_id), SHARDS)
+    encoded = ordered.mapInArrow(partial(_shard, shared=shared, by_word=by_word, end_id=end_id), SHARDS)
     encoded.write.options(**layout.options()).parquet(filesystem.join(folder, "shards"))
     _manifest(_shards(spark, folder)).write.parquet(filesystem.join(folder, "manifest"))
 
@@ -104,7 +105,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataFrame:
-    """``doc_id``, ``start`` and ``token_ids`` of the parts of documents that make up the ids ``start`` to ``stop - 1``."""
+    """The ids from ``start`` up to ``stop``, as ``doc_id``, ``start`` and ``token_ids`` of each document's part."""
     shard_start = F.col("shard_start")
     touched = read_manifest(spark, folder).where((shard_start < stop) & (shard_start + F.col("shard_tokens") > start))
     ends = touched.select(F.min("shard"), F.max("shard"), F.max(shard_start)).fillna(-1).first()
@@ -127,7 +128,7 @@ def ids_crc32(token_ids: Column | str) -> Column:
     """The unsigned CRC-32 of a list of ids as little-endian 32-bit integers."""
 
     def checksums(lists: pa.Array) -> pa.Array:
-        ids = lists.values.to_numpy().astype(_ID, copy=False)
+        ids = lists.values.to_numpy().astype("<i4", copy=False)
         return pa.array([zlib.crc32(ids[start:stop]) for start, stop in pairwise(lists.offsets.to_pylist())], "int64")
 
     return F.arrow_udf(checksums, "long")(token_ids)
@@ -149,45 +150,20 @@ def _manifest(shards: DataFrame) -> DataFrame:
     return totals.withColumn("shard_start", running - F.col("shard_tokens"))
 
 
-class _Encoder:
-    """Turns texts into the bytes of their ids."""
-
-    def __init__(self, tokenizer: Tokenizer, by_word: bool):
-        self._tokenizer = tokenizer
-        self._by_word = by_word
-        self._known: dict[bytes, bytes] = {}
-
-    def __call__(self, texts: list[bytes]) -> list[bytes]:
-        if not self._by_word:
-            return self._encode(texts)
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        split = [text.split() for text in texts]
-        new = list(set(filterfalse(self._known.__contains__, chain.from_iterable(split))))
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            words = new[start : start + _WORDS_PER_CALL]
-            self._known.update(zip(words, self._encode_words(words)))
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
-
-    def _encode(self, texts: list[bytes]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(list(map(decoded, texts)), add_special_tokens=False)
-        return [np.array(encoding.ids, _ID).tobytes() for encoding in encodings]
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        """One text of many words takes half the time of many texts of one. It serves if its separators stand out."""
-        separator, joined = self._encode([_SEPARATOR.encode(), f" {_SEPARATOR} ".encode().join(words)])
-        cuts = np.flatnonzero(np.isin(np.frombuffer(joined, _ID), np.frombuffer(separator, _ID))) * _ID.itemsize
-        if len(separator) != _ID.itemsize or len(cuts) != len(words) - 1:
-            return self._encode(words)
-        return [joined[cut + _ID.itemsize : end] for cut, end in pairwise([-_ID.itemsize, *cuts.tolist(), len(joined)])]
-
-
-def _shard(batches: Iterator[pa.RecordBatch], encode: _Encoder, end_id: int) -> Iterator[pa.RecordBatch]:
-    end, written = np.array(end_id, _ID).tobytes(), 0
-    for rows in (batch[piece] for batch in batches for piece in pieces(batch["text"])):
-        encoded = encode(rows["text"].to_pylist())
-        ids = np.frombuffer(end.join(encoded) + end, _ID)
-        bounds = np.cumsum([0, *(len(part) // _ID.itemsize + 1 for part in encoded)])
+def _shard(
+    batches: Iterator[pa.RecordBatch], shared: Broadcast, by_word: bool, end_id: int
+) -> Iterator[pa.RecordBatch]:
+    # A task has one core, so the library's own threads would only spin.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    # A Python worker keeps a broadcast value between its tasks, and with it the words that it has encoded.
+    kept = shared.value
+    if "encode" not in kept:
+        kept["encode"] = WordEncoder(kept["tokenizer"]) if by_word else partial(encode_texts, kept["tokenizer"])
+    written = 0
+    for rows in (batch[piece] for batch in batches for piece in pieces(batch["text"], _PIECE_BYTES)):
+        encoded = kept["encode"](rows["text"].to_pylist())
+        ids = np.insert(encoded.values.to_numpy(), encoded.offsets.to_numpy()[1:], end_id)
+        bounds = encoded.offsets.to_numpy() + np.arange(len(rows) + 1)
         lists = pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
         columns = [rows["doc_id"], rows["shard"], written + bounds[:-1], np.diff(bounds), lists]
         yield pa.record_batch(columns, names=["doc_id", "shard", "offset", "n_tokens", "token_ids"])
