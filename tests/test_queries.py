@@ -30,11 +30,8 @@ SQL_OF = {
     analytics.analytics_refresh_job: analytics.TABLE_FRESHNESS_SQL,
     analytics.catalog_register_job: analytics.PARTITION_COUNTS_SQL,
     analytics.daily_stats_job: analytics.DAILY_STATS_SQL,
-    presets.daily_stats_upsert: presets.MERGED_DAILY_STATS_SQL,
     analytics.ml_features_job: analytics.FEATURES_SQL,
-    presets.ml_features_upsert: analytics.FEATURES_SQL,
     analytics.volatility_metrics_job: analytics.VOLATILITY_SQL,
-    presets.volatility_upsert: analytics.VOLATILITY_SQL,
     buzz.anomaly_buzz: buzz.ANOMALY_BUZZ_SQL,
     buzz.buzz_and_volatility: buzz.BUZZ_AND_VOLATILITY_SQL,
     buzz.co_mention_groups: buzz.CO_MENTION_GROUPS_SQL,
@@ -58,6 +55,13 @@ SQL_OF = {
     lists.list_membership_periods: lists.MEMBERSHIP_PERIODS_SQL,
     lists.quotes_while_watched: lists.QUOTES_WHILE_WATCHED_SQL,
     models.momentum_models: models.MOMENTUM_MODELS_SQL,
+    presets.daily_stats_upsert: presets.MERGED_DAILY_STATS_SQL,
+    presets.live_portfolio_job: presets.LIVE_PORTFOLIO_SQL,
+    presets.mention_matrix: presets.MENTION_MATRIX_SQL,
+    presets.ml_features_upsert: analytics.FEATURES_SQL,
+    presets.price_ma_series: presets.PRICE_MA_SERIES_SQL,
+    presets.recent_daily_stats: presets.RECENT_DAILY_STATS_SQL,
+    presets.volatility_upsert: analytics.VOLATILITY_SQL,
     quotes.daily_bars: quotes.DAILY_BARS_SQL,
     quotes.latest_quotes: quotes.LATEST_QUOTES_SQL,
     quotes.log_returns: quotes.QUOTE_RETURNS_SQL,
@@ -72,9 +76,7 @@ SQL_OF = {
     reports.most_volatile: reports.MOST_VOLATILE_SQL,
     reports.newest_analytics_rows: reports.NEWEST_ROWS_SQL,
     reports.portfolio_overview: reports.PORTFOLIO_OVERVIEW_SQL,
-    presets.price_ma_series: presets.PRICE_MA_SERIES_SQL,
     reports.range_movers: reports.RANGE_MOVERS_SQL,
-    presets.recent_daily_stats: presets.RECENT_DAILY_STATS_SQL,
     reports.risk_transitions: reports.RISK_TRANSITIONS_SQL,
     reports.symbol_detail: reports.SYMBOL_DETAIL_SQL,
     reports.symbol_feature_history: reports.FEATURE_HISTORY_SQL,
@@ -82,7 +84,6 @@ SQL_OF = {
     runs.collect_and_analyze_job: runs.REBUILD_OVERVIEW_SQL,
     runs.daily_digest_job: runs.DIGEST_SQL,
     runs.end_of_day_job: runs.EVENING_DIGEST_SQL,
-    runs.live_portfolio_job: runs.LIVE_PORTFOLIO_SQL,
     runs.promoted_universe_ingest: runs.UNIVERSE_INGEST_SQL,
     signals.buy_signal_job: signals.BUY_SIGNALS_SQL,
     signals.evening_signal_replay: signals.EVENING_SIGNALS_SQL,
@@ -101,7 +102,6 @@ SQL_OF = {
     trending.community_top_tickers: trending.COMMUNITY_TOP_TICKERS_SQL,
     trending.daily_trending: trending.SNAPSHOT_ROWS_SQL,
     trending.forum_scan_job: trending.LATEST_SCAN_SQL,
-    presets.mention_matrix: presets.MENTION_MATRIX_SQL,
     trending.promotion_replay: trending.PROMOTIONS_SQL,
     trending.steered_scan_job: trending.STEERED_SCANS_SQL,
     trending.trending_as_of: trending.TRENDING_AS_OF_SQL,
@@ -117,15 +117,15 @@ RUNNABLE = {name: getattr(presets, name, query) for name, query in named_queries
 # The queries that run a window or a rank over groups that can be large.
 CUTTING = (
     analytics.ml_features_job,
-    presets.ml_features_upsert,
     analytics.volatility_metrics_job,
     buzz.mention_prices,
     lists.list_change_history,
     lists.list_edit_job,
     lists.quotes_while_watched,
     models.momentum_models,
-    reports.most_volatile,
+    presets.ml_features_upsert,
     presets.price_ma_series,
+    reports.most_volatile,
     reports.symbol_detail,
     reports.symbol_feature_history,
     reports.trend_spells,

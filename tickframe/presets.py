@@ -1,4 +1,4 @@
-"""The commands that need a date, a symbol or communities, set to fixed ones for the sample period of March 2025.
+"""The commands that take a date, a symbol, a profile or communities, preset for the sample period of March 2025.
 
 They give the same result whenever they are run, which suits demonstrations and regression tests. The commands of
 the same names in ``tickframe.queries`` take these values as options and assume none of them.
@@ -8,12 +8,13 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickframe.queries import analytics, models, reports, trending
+from tickframe.queries import analytics, models, quotes, reports, runs, signals, trending
 
 REPORT_DAY = date(2025, 3, 28)
 SECOND_LOAD = datetime(2025, 3, 21, 12)
 TRAINING_CUTOFF = date(2025, 3, 17)
 BUSIEST_SYMBOL = "ZQVA"
+PROFILE = "careful"
 MAIN_COMMUNITIES = ("quillpit", "marrowfund", "oddlotlane")
 
 RECENT_DAILY_STATS_SQL = f"""
@@ -22,8 +23,8 @@ WHERE date BETWEEN DATE '{REPORT_DAY}' - 7 AND DATE '{REPORT_DAY}'
 """
 
 
-def recent_daily_stats(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    return reports.recent_daily_stats(spark, data_dir, lake_root, as_of=REPORT_DAY)
+def recent_daily_stats(spark: SparkSession, data_dir: str, lake_root: str | None = None, **options) -> DataFrame:
+    return reports.recent_daily_stats(spark, data_dir, lake_root, **{"as_of": REPORT_DAY} | options)
 
 
 PRICE_MA_SERIES_SQL = f"""
@@ -32,8 +33,8 @@ FROM ({analytics.FEATURES_SQL}) WHERE symbol = '{BUSIEST_SYMBOL}'
 """
 
 
-def price_ma_series(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    return reports.price_ma_series(spark, data_dir, lake_root, symbol=BUSIEST_SYMBOL)
+def price_ma_series(spark: SparkSession, data_dir: str, lake_root: str | None = None, **options) -> DataFrame:
+    return reports.price_ma_series(spark, data_dir, lake_root, **{"symbol": BUSIEST_SYMBOL} | options)
 
 
 MENTION_MATRIX_SQL = f"""
@@ -49,8 +50,8 @@ WHERE in_top_20 GROUP BY scan_date, ticker, leaders.position, leaders.mentions
 """
 
 
-def mention_matrix(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    return trending.mention_matrix(spark, data_dir, lake_root, communities=MAIN_COMMUNITIES)
+def mention_matrix(spark: SparkSession, data_dir: str, lake_root: str | None = None, **options) -> DataFrame:
+    return trending.mention_matrix(spark, data_dir, lake_root, **{"communities": MAIN_COMMUNITIES} | options)
 
 
 MERGED_DAILY_STATS_SQL = f"""
@@ -63,21 +64,41 @@ SELECT * FROM ({analytics.DAILY_STATS_SQL}) JOIN (
 """
 
 
-def daily_stats_upsert(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    return analytics.daily_stats_upsert(spark, data_dir, output_root, since=SECOND_LOAD)
+def daily_stats_upsert(spark: SparkSession, data_dir: str, output_root: str | None = None, **options) -> DataFrame:
+    return analytics.daily_stats_upsert(spark, data_dir, output_root, **{"since": SECOND_LOAD} | options)
 
 
-def ml_features_upsert(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    return analytics.ml_features_upsert(spark, data_dir, output_root, since=SECOND_LOAD)
+def ml_features_upsert(spark: SparkSession, data_dir: str, output_root: str | None = None, **options) -> DataFrame:
+    return analytics.ml_features_upsert(spark, data_dir, output_root, **{"since": SECOND_LOAD} | options)
 
 
-def volatility_upsert(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    return analytics.volatility_upsert(spark, data_dir, output_root, since=SECOND_LOAD)
+def volatility_upsert(spark: SparkSession, data_dir: str, output_root: str | None = None, **options) -> DataFrame:
+    return analytics.volatility_upsert(spark, data_dir, output_root, **{"since": SECOND_LOAD} | options)
 
 
-def next_move_classifier(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    return models.next_move_classifier(spark, data_dir, output_root, cutoff=TRAINING_CUTOFF)
+def next_move_classifier(spark: SparkSession, data_dir: str, output_root: str | None = None, **options) -> DataFrame:
+    return models.next_move_classifier(spark, data_dir, output_root, **{"cutoff": TRAINING_CUTOFF} | options)
 
 
-def volatility_forecast(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    return models.volatility_forecast(spark, data_dir, output_root, cutoff=TRAINING_CUTOFF)
+def volatility_forecast(spark: SparkSession, data_dir: str, output_root: str | None = None, **options) -> DataFrame:
+    return models.volatility_forecast(spark, data_dir, output_root, **{"cutoff": TRAINING_CUTOFF} | options)
+
+
+LIVE_PORTFOLIO_SQL = f"""
+{runs.WITH_INGESTED_QUOTES_SQL}, {trending.TIMELINE_SQL}, watchlist AS (SELECT list_position, symbol FROM members)
+SELECT symbol, position, source, quoted_at, price,
+    if(previous_close = 0, 0 * price, round((price - previous_close) / previous_close * 100, 4)) AS change_pct,
+    coalesce(missed, 0)::BIGINT AS missed_days, avg_price, ma_signal, annualized_volatility, risk,
+    coalesce(raised, []) AS signals
+FROM members JOIN ({reports.PORTFOLIO_OVERVIEW_SQL}) USING (symbol)
+LEFT JOIN ({quotes.LATEST_QUOTES_SQL}) USING (symbol)
+LEFT JOIN (SELECT symbol, sum(missed_days) AS missed FROM ({quotes.COVERAGE_GAPS_SQL}) GROUP BY symbol) USING (symbol)
+LEFT JOIN (
+    SELECT symbol, list(signal ORDER BY signal) AS raised FROM ({signals.SIGNALS_BY_PROFILE_SQL})
+    WHERE profile_name = '{PROFILE}' GROUP BY symbol
+) USING (symbol)
+"""
+
+
+def live_portfolio_job(spark: SparkSession, data_dir: str, output_root: str | None = None, **options) -> DataFrame:
+    return runs.live_portfolio_job(spark, data_dir, output_root, **{"profile": PROFILE} | options)

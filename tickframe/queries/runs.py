@@ -10,10 +10,9 @@ from tickframe.plans import scheduled
 from tickframe.plans.alerts import publish_digest
 from tickframe.queries.analytics import DAILY_STATS_SQL, FEATURES_SQL, VOLATILITY_SQL
 from tickframe.queries.ingest import CLASSIFIED_RESPONSES_SQL, INGESTED_QUOTES_SQL
-from tickframe.queries.quotes import COVERAGE_GAPS_SQL, LATEST_QUOTES_SQL
-from tickframe.queries.reports import PORTFOLIO_OVERVIEW_SQL, RANGE_MOVERS_SQL
-from tickframe.queries.signals import BUY_SIGNALS_SQL, SIGNALS_BY_PROFILE_SQL
-from tickframe.queries.trending import GROWN_WATCHLIST_SQL, LATEST_TOTALS_SQL, PROMOTIONS_SQL, TIMELINE_SQL
+from tickframe.queries.reports import RANGE_MOVERS_SQL
+from tickframe.queries.signals import BUY_SIGNALS_SQL
+from tickframe.queries.trending import GROWN_WATCHLIST_SQL, LATEST_TOTALS_SQL, PROMOTIONS_SQL
 from tickframe.settings import DigestSettings, ScanSettings, SignalRules
 from tickframe.sources.inputs import Inputs
 from tickframe.sources.lake import Lake
@@ -58,7 +57,7 @@ def daily_digest_job(
 
 
 # Makes ``stock_quotes`` mean the history and the ingested quotes together, for the query that follows it.
-_WITH_INGESTED_QUOTES = f"""
+WITH_INGESTED_QUOTES_SQL = f"""
 WITH ingested AS ({INGESTED_QUOTES_SQL}),
 enlarged AS (
     SELECT * REPLACE (row_number() OVER (ORDER BY response_id NULLS FIRST, quote_id) AS quote_id)
@@ -67,7 +66,7 @@ enlarged AS (
 """
 
 REBUILD_OVERVIEW_SQL = f"""
-{_WITH_INGESTED_QUOTES}
+{WITH_INGESTED_QUOTES_SQL}
 SELECT symbol, date, avg_price, total_volume, data_points, annualized_volatility, volatility_rank,
     coalesce(feature_rows, 0) AS feature_rows, coalesce(new_quotes, 0) AS new_quotes
 FROM ({DAILY_STATS_SQL}) JOIN ({VOLATILITY_SQL}) USING (symbol, date)
@@ -89,7 +88,7 @@ def collect_and_analyze_job(
     return overview if was_rebuilt else overview.limit(0)
 
 
-EVENING_DIGEST_SQL = f"{_WITH_INGESTED_QUOTES} SELECT * FROM ({DIGEST_SQL}) WHERE EXISTS (FROM ingested)"
+EVENING_DIGEST_SQL = f"{WITH_INGESTED_QUOTES_SQL} SELECT * FROM ({DIGEST_SQL}) WHERE EXISTS (FROM ingested)"
 
 
 def end_of_day_job(
@@ -123,34 +122,18 @@ def promoted_universe_ingest(
     return scheduled.ingest_promoted_universe(Inputs(spark, data_dir), Lake.open(spark, output_root), scan)
 
 
-LIVE_PORTFOLIO_SQL = f"""
-{_WITH_INGESTED_QUOTES}, {TIMELINE_SQL}, watchlist AS (SELECT list_position, symbol FROM members)
-SELECT symbol, position, source, quoted_at, price,
-    if(previous_close = 0, 0 * price, round((price - previous_close) / previous_close * 100, 4)) AS change_pct,
-    coalesce(missed, 0)::BIGINT AS missed_days, avg_price, ma_signal, annualized_volatility, risk,
-    coalesce(raised, []) AS signals
-FROM members JOIN ({PORTFOLIO_OVERVIEW_SQL}) USING (symbol)
-LEFT JOIN ({LATEST_QUOTES_SQL}) USING (symbol)
-LEFT JOIN (SELECT symbol, sum(missed_days) AS missed FROM ({COVERAGE_GAPS_SQL}) GROUP BY symbol) USING (symbol)
-LEFT JOIN (
-    SELECT symbol, list(signal ORDER BY signal) AS raised FROM ({SIGNALS_BY_PROFILE_SQL})
-    WHERE profile_name = 'careful' GROUP BY symbol
-) USING (symbol)
-"""
-
-
 def live_portfolio_job(
     spark: SparkSession,
     data_dir: str,
     output_root: str | None = None,
-    profile: str = "careful",
+    profile: str | None = None,
     symbol: str | None = None,
     scan: ScanSettings = ScanSettings(),
 ) -> DataFrame:
     """Refresh one lake and show its watchlist, or one ``symbol`` of it, with quotes, coverage, risk and signals.
 
-    The watchlist takes in all edits and promotions, and the signals are those of the saved ``profile``.
+    The watchlist takes in all edits and promotions, and the signals are those of the saved ``profile``, if any.
     """
     inputs = Inputs(spark, data_dir)
-    rules = profile_rules(inputs.signal_settings(), profile)
+    rules = SignalRules() if profile is None else profile_rules(inputs.signal_settings(), profile)
     return scheduled.refresh_portfolio(inputs, Lake.open(spark, output_root), rules, symbol, scan)
