@@ -5,10 +5,12 @@ signed axis that it is nearest to, and a table's bucket is the choice of one axi
 """
 
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 
 _ROUNDS = 3
+_CHOICES_AT_ONCE = 2**20
 
 
 def hadamard(columns: np.ndarray) -> np.ndarray:
@@ -49,7 +51,12 @@ class CrossPolytopeHash:
         size = 1 << self.dimensions.bit_length()
         columns = np.zeros((size, len(units)), np.float32)
         columns[: units.shape[1]] = units.T
-        return np.stack([self._nearest_in_table(columns, table, count) for table in range(self.tables)], axis=1)
+        nearest = np.empty((len(units), self.tables, min(count, 2**self.bits)), np.int64)
+        step = max(_CHOICES_AT_ONCE // (count * size), 1)
+        for start, table in product(range(0, len(units), step), range(self.tables)):
+            rows = slice(start, start + step)
+            nearest[rows, table] = self._nearest_in_table(columns[:, rows], table, count)
+        return nearest
 
     def _nearest_in_table(self, columns: np.ndarray, table: int, count: int) -> np.ndarray:
         """Extend the best ``count`` choices by one polytope at a time. The last may use only some coordinates."""

@@ -4,11 +4,10 @@ import logging
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.llm.cross_polytope import CrossPolytopeHash
@@ -51,7 +50,7 @@ def nearest_neighbors(queries: DataFrame, vectors: DataFrame, k: int = 20, searc
     """
     queries, vectors = materialize(_usable(queries).toDF("query_id", "embedding")), _usable(vectors)
     hashing = _hashing(queries, vectors, search)
-    index = materialize(vectors.withColumn("buckets", _bucket_lists(hashing.buckets, hashing.dimensions)))
+    index = _with_buckets(vectors, hashing.buckets, hashing.dimensions)
     needed = _probes_needed(queries, index, k, hashing, search)
     # The home buckets come first. What they hold sets a floor, below which further probes report nothing.
     found, waiting, done, probes = None, queries.withColumn("floor", F.lit(-math.inf)), 0, 1
@@ -118,14 +117,11 @@ def _candidates(
 
     A bucket with many vectors or many queries becomes a grid, in which each block of one meets each of the other.
     """
-    probed = _bucket_lists(lambda rows: hashing.probes(rows, probes.stop)[:, :, probes], hashing.dimensions)
-    asking = materialize(queries.withColumn("buckets", probed))
+    asking = _with_buckets(queries, lambda rows: hashing.probes(rows, probes.stop)[:, :, probes], hashing.dimensions)
     asking, stored = (side.withColumn("bucket", F.explode("buckets")).drop("buckets") for side in (asking, index))
     blocks = F.ceil(F.count("*") / block_rows)
-    grid = asking.groupBy("bucket").agg(blocks.alias("rows")).join(
-        stored.groupBy("bucket").agg(blocks.alias("columns")), "bucket"
-    )
-    grid = materialize(grid)
+    rows, columns = (side.groupBy("bucket").agg(blocks) for side in (asking, stored))
+    grid = materialize(rows.join(columns, "bucket").toDF("bucket", "rows", "columns"))
 
     def dealt(side: DataFrame, id_column: str, own: str, other: str) -> DataFrame:
         placed = lookup(side, grid, ["bucket"], [id_column])
@@ -145,13 +141,16 @@ def _best(pairs: DataFrame, k: int) -> DataFrame:
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def _bucket_lists(buckets_of: Callable[[np.ndarray], np.ndarray], dimensions: int) -> Column:
-    def bucket_lists(embeddings: pa.Array) -> pa.Array:
-        parts = (embeddings[start : start + _ROWS_AT_ONCE] for start in range(0, len(embeddings), _ROWS_AT_ONCE))
-        matrices = map(partial(_matrix, dimensions=dimensions), parts)
-        return pa.array([row.ravel() for matrix in matrices for row in buckets_of(matrix)], pa.list_(pa.int64()))
+def _with_buckets(rows: DataFrame, buckets_of: Callable[[np.ndarray], np.ndarray], dimensions: int) -> DataFrame:
+    """Store the rows with the list of ``buckets`` of their embedding."""
 
-    return F.arrow_udf(bucket_lists, "array<long>")("embedding")
+    def add_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in pa.table(batch).to_batches(_ROWS_AT_ONCE):
+                buckets = buckets_of(_matrix(part["embedding"], dimensions)).reshape(len(part), -1)
+                yield part.append_column("buckets", pa.array(list(buckets), pa.list_(pa.int64())))
+
+    return materialize(rows.mapInArrow(add_buckets, f"{rows.schema.toNullable().toDDL()}, buckets array<long>"))
 
 
 def _matrix(embeddings: pa.Array | pa.ChunkedArray, dimensions: int | None = None) -> np.ndarray:
