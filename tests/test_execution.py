@@ -98,9 +98,9 @@ def test_a_scratch_scope_removes_its_own_tables_and_nothing_else(spark):
 
 
 def test_only_the_result_of_a_distilled_computation_is_left(spark):
-    before = set(Path(shared_folder(spark)).iterdir())
+    before = set(Path(shared_folder(spark)).glob("*/table-*"))
     assert distill(spark, lambda: materialize(materialize(spark.range(9)).where("id < 4"))).count() == 4
-    assert len(set(Path(shared_folder(spark)).iterdir()) - before) == 1
+    assert len(set(Path(shared_folder(spark)).glob("*/table-*")) - before) == 1
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

@@ -62,6 +62,15 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         filesystem.delete(location, True)
 
 
+def folder_until_exit(spark: SparkSession, parent: str) -> str:
+    """Make a new folder inside ``parent`` and have that folder, and nothing else, removed when the process ends."""
+    folder = unique_child(parent, "scratch")
+    filesystem, location = _resolve(spark, folder)
+    filesystem.mkdirs(location)
+    filesystem.deleteOnExit(location)
+    return folder
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import cache
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -16,6 +17,7 @@ from tickframe.session import default_setting
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+_session_scratch = cache(filesystem.folder_until_exit)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,10 +36,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table, for a result that several later steps read.
 
     Unlike a checkpoint, the table tells the optimizer its true size and lets each reader skip columns. Nothing
-    reads the shuffle files behind it again, so Spark is told to free them at once.
+    reads the shuffle files behind it again, so Spark is told to free them at once. The table lasts until the
+    enclosing ``scratch_scope`` ends, or without one, the process.
     """
     spark = rows.sparkSession
-    path = filesystem.unique_child(_scratch_folder.get() or shared_folder(spark), "table")
+    path = filesystem.unique_child(_scratch_folder.get() or _session_scratch(spark, shared_folder(spark)), "table")
     with default_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
