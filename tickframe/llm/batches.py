@@ -1,20 +1,28 @@
 """Running Python on texts in pieces of bounded size, and the array idioms that the operators share."""
 
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from tickframe.session import default_setting
+
 TextFunction = Callable[[list[bytes]], list]
 
 PIECE_BYTES = 2**20
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Have the jobs inside this block hand Python a few megabytes at a time, unless the session has its own limit."""
+    return default_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", 3 * PIECE_BYTES)
+
+
 def utf8(text: Column | str) -> Column:
     """The bytes of a text column. Null is empty."""
     return F.coalesce(text, F.lit("")).cast("binary")

@@ -5,19 +5,23 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickframe.llm.batches import small_batches
 from tickframe.llm.union_find import connected_components
 from tickframe.operators.lookup import lookup
 from tickframe.workspace import materialize
 
-FindLinks = Callable[[DataFrame], DataFrame]
+Step = Callable[[DataFrame], DataFrame]
 
 
-def bucket_components(entries: DataFrame, find_links: FindLinks, block_weight: int) -> DataFrame:
+def bucket_components(
+    entries: DataFrame, find_links: Step, block_weight: int, merge_blocks: Step = lambda blocks: blocks
+) -> DataFrame:
     """``node`` and ``component`` of every member that is linked to another member of one of its buckets.
 
     ``entries`` has ``bucket``, a long ``member`` and its ``weight``, and must be cheap to read again. ``find_links``
     gets rows of ``bucket`` and an array of ``members``, which weigh about two blocks at most. It returns ``src`` and
-    ``dst`` of enough links to connect what is connected within each array.
+    ``dst`` of enough links to connect what is connected within each array. ``merge_blocks`` may first replace
+    overlapping blocks by their union.
 
     A bucket heavier than ``block_weight`` is first searched block by block, which takes linear time and joins a crowd
     of near copies. Then whatever is outside its largest component is compared with all its blocks. So the result is
@@ -25,16 +29,22 @@ def bucket_components(entries: DataFrame, find_links: FindLinks, block_weight: i
     """
     blocks = entries.groupBy("bucket").agg(F.ceil(F.sum("weight") / block_weight).alias("blocks"))
     dealt = lookup(entries, blocks.where("blocks > 1"), ["bucket"], ["member"], "left").fillna(1, ["blocks"])
-    labels = connected_components(find_links(_gathered(dealt, _block("blocks"))))
+    labels = connected_components(_stored(find_links(merge_blocks(_gathered(dealt, _block("blocks"))))))
     crowded = dealt.where("blocks > 1")
     if crowded.isEmpty():
         return labels
     labeled = crowded.join(labels.withColumnRenamed("node", "member"), "member", "left")
     labeled = materialize(labeled.withColumn("component", F.coalesce("component", "member")))
-    missed = find_links(_unsettled_block_pairs(labeled, block_weight))
+    missed = _stored(find_links(_unsettled_block_pairs(labeled, block_weight)))
     return connected_components(missed.union(labels))
 
 
+def _stored(links: DataFrame) -> DataFrame:
+    """Find the links in a job of their own, so that a task needs one Python worker, and feed that in small batches."""
+    with small_batches(links.sparkSession):
+        return materialize(links)
+
+
 def _block(blocks: str) -> Column:
     return F.pmod(F.xxhash64("bucket", "member"), F.col(blocks))
 

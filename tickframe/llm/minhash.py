@@ -82,18 +82,19 @@ def similar_components(
     candidates = materialize(texts.join(entries.select("member").distinct().hint("shuffle_hash"), "member"))
 
     def find_links(groups: DataFrame) -> DataFrame:
-        named = _merged(groups).select(F.xxhash64("members").alias("group"), "members")
+        named = groups.select(F.xxhash64("members").alias("group"), "members")
         filled = named.select("group", F.explode("members").alias("member")).join(candidates, "member")
         gathered = filled.repartition("group").groupBy("group").agg(F.collect_list(F.struct("member", "text")))
         return gathered.drop("group").mapInArrow(partial(_verified_links, similarity=similarity), LINKS)
 
-    return bucket_components(entries, find_links, block_shingles)
+    return bucket_components(entries, find_links, block_shingles, _merged)
 
 
 def _merged(groups: DataFrame) -> DataFrame:
     """Replace the groups that have the same first member by their union, unless that is over twice the largest.
 
     Near copies meet in most of their bands. This way their texts travel, and are compared, once for all of those.
+    A text is in one block per band, which bounds what is gathered here.
     """
     variants = groups.groupBy(F.col("members")[0]).agg(F.collect_set("members").alias("variants"))
     united = variants.withColumn("union", F.sort_array(F.array_distinct(F.flatten("variants"))))
