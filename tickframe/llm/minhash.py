@@ -29,7 +29,7 @@ class Similarity:
     """When two texts are alike, and how hard to look for such pairs.
 
     With the defaults, a pair exactly at the threshold becomes a candidate with a chance of 99.7%, and one at 0.85
-    with 99.996%. Candidates are verified, so no pair below the threshold is ever linked.
+    with 99.996%. Each link is verified, so no pair below the threshold is ever linked.
     """
 
     threshold: float = 0.8
@@ -75,14 +75,14 @@ def similar_components(
     """``node`` and ``component`` of every text that is alike to another, directly or through a chain.
 
     ``texts`` is a stored table of a unique long ``member`` and its ``text``. ``block_shingles`` bounds what one
-    comparison holds in memory, and doesn't change the result.
+    comparison holds in memory. Whatever it is, every link between two texts that share a band is found.
     """
     texts = texts.select("member", utf8("text").alias("text"))
     entries = materialize(_shared_buckets(texts, similarity))
     candidates = materialize(texts.join(entries.select("member").distinct().hint("shuffle_hash"), "member"))
 
     def find_links(groups: DataFrame) -> DataFrame:
-        named = groups.select(F.xxhash64("members").alias("group"), "members")
+        named = groups.select("members").distinct().select(F.xxhash64("members").alias("group"), "members")
         filled = named.select("group", F.explode("members").alias("member")).join(candidates, "member")
         gathered = filled.repartition("group").groupBy("group").agg(F.collect_list(F.struct("member", "text")))
         return gathered.drop("group").mapInArrow(partial(_verified_links, similarity=similarity), LINKS)
