@@ -6,7 +6,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 from tests.awkward_tables import awkward_tables
-from tests.building import group_limit, land
+from tests.building import group_limit, land, setting
 from tests.comparing import assert_same_rows, run_sql
 from tickframe import presets
 from tickframe.cli import Query, named_queries
@@ -114,7 +114,7 @@ SQL_OF = {
 # Every command that needs no more than the input tables, with its preset if it needs options.
 RUNNABLE = {name: getattr(presets, name, query) for name, query in named_queries().items() if name != "backfill_job"}
 
-# The queries that run a window or a rank over groups that can be large.
+# The queries that run a window, a rank or a join over groups that can be large.
 CUTTING = (
     analytics.ml_features_job,
     analytics.volatility_metrics_job,
@@ -125,6 +125,8 @@ CUTTING = (
     models.momentum_models,
     presets.ml_features_upsert,
     presets.price_ma_series,
+    quotes.quote_coverage_gaps,
+    reports.momentum_trend,
     reports.most_volatile,
     reports.symbol_detail,
     reports.symbol_feature_history,
@@ -192,7 +194,7 @@ class TestCutGroups(QueriesOnTables):
     @pytest.fixture(scope="class")
     @classmethod
     def data_dir(cls, spark, tmp_path_factory):
-        with group_limit(spark, 40):
+        with group_limit(spark, 40), setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
             yield land(tmp_path_factory.mktemp("cut"), **awkward_tables(seed=2))
 
 

@@ -57,7 +57,7 @@ def change_from_close() -> Column:
 def with_symbol_facts(rows: DataFrame, facts: DataFrame) -> DataFrame:
     """Join ``facts``, which has one row per symbol, without sending a busy symbol's rows to one task."""
     spread_by = [column for column in (*quote_order(rows), "date") if column in rows.columns]
-    return lookup(rows, facts, ["symbol"], spread_by)
+    return lookup(rows, facts, ["symbol"], spread_by or rows.columns)
 
 
 def only_symbols(rows: DataFrame, symbols: DataFrame) -> DataFrame:
