@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tickframe import filesystem
-from tickframe.llm.batches import pieces, utf8
+from tickframe.llm.batches import pieces, small_batches, utf8
 from tickframe.llm.token_encoding import WordEncoder, encode_texts
 from tickframe.operators.lookup import lookup
 from tickframe.session import shuffle_partitions
@@ -29,7 +29,7 @@ from tickframe.session import shuffle_partitions
 SHARDS = "doc_id long, shard int, offset long, n_tokens long, token_ids array<int>"
 MANIFEST = "shard int, first_doc_id long, last_doc_id long, documents long, shard_tokens long, shard_start long"
 
-_PIECE_BYTES = 6 * 2**20
+_PIECE_BYTES = 4 * 2**20
 
 
 @dataclass(frozen=True)
@@ -90,7 +90,8 @@ def write_token_files(
         .withColumn("shard", F.spark_partition_id())
     )
     encoded = ordered.mapInArrow(partial(_shard, shared=shared, by_word=by_word, end_id=end_id), SHARDS)
-    encoded.write.options(**layout.options()).parquet(filesystem.join(folder, "shards"))
+    with small_batches(spark):
+        encoded.write.options(**layout.options()).parquet(filesystem.join(folder, "shards"))
     _manifest(_shards(spark, folder)).write.parquet(filesystem.join(folder, "manifest"))
 
 
@@ -168,3 +169,4 @@ def _shard(
         columns = [rows["doc_id"], rows["shard"], written + bounds[:-1], np.diff(bounds), lists]
         yield pa.record_batch(columns, names=["doc_id", "shard", "offset", "n_tokens", "token_ids"])
         written += len(ids)
+        pa.default_memory_pool().release_unused()
