@@ -1,6 +1,6 @@
 """Cross-polytope hashing of vectors (Andoni, Indyk, Laarhoven, Razenshteyn and Schmidt, 2015).
 
-A pseudo-rotation is three rounds of random signs and a fast Hadamard transform. A rotated unit vector belongs to the
+A pseudo-rotation is three stages of random signs and a fast Hadamard transform. A rotated unit vector belongs to the
 signed axis that it is nearest to, and a table's bucket is the choice of one axis in each of its polytopes.
 """
 
@@ -9,7 +9,7 @@ from itertools import product
 
 import numpy as np
 
-_ROUNDS = 3
+_STAGES = 3
 _CHOICES_AT_ONCE = 2**20
 
 
@@ -65,7 +65,7 @@ class CrossPolytopeHash:
         buckets, nearness = np.full((rows, 1), table), np.zeros((rows, 1), np.float32)
         for used in range(0, self.bits, size.bit_length()):
             bits, rotated = min(size.bit_length(), self.bits - used), columns
-            for signs in random.choice(np.float32([-1, 1]), (_ROUNDS, size, 1)):
+            for signs in random.choice(np.float32([-1, 1]), (_STAGES, size, 1)):
                 rotated = hadamard(rotated * signs)
             coordinates = rotated[: 1 << bits - 1].T
             axes, gains = _largest(np.hstack([coordinates, -coordinates]), count)

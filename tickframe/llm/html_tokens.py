@@ -32,9 +32,10 @@ _ENDS["tr"] = {"td", "th", "tr"}
 # Words in a class, id or role that mark furniture, and those that turn such a name into a remark on the layout.
 _FURNITURE_NAMES = frozenset(
     """
-    ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo related replies share sharing sidebar social sponsor sponsored subscribe widget
+    ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments complementary
+    consent contentinfo cookie cookies dialog footer gdpr header masthead menu menubar modal nav navbar navigation
+    newsletter notice pagination popup promo promotion related replies share sharing sidebar signup social sponsor
+    sponsored subscribe toolbar topbar widget
     """.split()
 )
 _LAYOUT_NAMES = frozenset("and category has no tag with without".split())

@@ -33,7 +33,7 @@ def train(
     """Adapt the model ``start`` to ``labels``, which has ``doc_id`` and ``toxic`` (0 or 1).
 
     It learns from at most ``max_examples`` labeled documents, picked by a hash of their id, and keeps at most
-    ``max_words`` new terms and as many harmless words. These bound all that is broadcast or reaches the driver.
+    ``max_words`` new terms and as many harmless words. These bound all that is broadcast or collected.
     Labels with a null id or value are ignored, a document labeled both ways is toxic, and without any labeled words
     the result is ``start``.
     """
