@@ -18,6 +18,8 @@ JVM_OPTIONS = (
     "-XX:+UseParallelGC",
     "-XX:+UseTransparentHugePages",
     "-Xms3g",
+    # Without Hadoop's native library every local file costs a forked chmod.
+    "-Djdk.lang.Process.launchMechanism=VFORK",
 )
 
 

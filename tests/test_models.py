@@ -17,6 +17,7 @@ from tickframe.models.risk_clusters import PROFILE, risk_clusters
 from tickframe.models.volatility_forecast import forecast_volatility
 from tickframe.operators.daily import daily_volatility
 from tickframe.operators.features import feature_series
+from tickframe.operators.quotes import quote_series
 from tickframe.queries import models
 from tickframe.queries.analytics import DAILY_STATS_SQL, FEATURES_SQL, VOLATILITY_SQL
 from tickframe.sources.inputs import Inputs
@@ -75,7 +76,8 @@ def test_volatility_forecast_beats_the_median_and_never_looks_ahead(spark, sampl
     def early(result):
         return result.where(F.col("date") <= TAMPERED_FROM.date()).drop("actual")
 
-    assert_same_rows(early(forecast_volatility(daily_volatility(tampered_quotes), CUTOFF).rows), early(forecasts))
+    tampered = daily_volatility(quote_series(tampered_quotes))
+    assert_same_rows(early(forecast_volatility(tampered, CUTOFF).rows), early(forecasts))
 
 
 @pytest.mark.parametrize(("earlier_days", "model"), [(5, "running mean"), (6, "autoregression"), (8, "autoregression")])

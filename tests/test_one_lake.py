@@ -7,7 +7,7 @@ import pytest
 
 from tests.building import MONDAY, SCAN, land, listing, post, quote_body, quote_run, response
 from tests.comparing import records, tuples
-from tickframe.queries import ingest, lists, quotes, reports, runs, signals, trending
+from tickframe.queries import ingest, lists, quotes, reports, runs, signals, streams, trending
 from tickframe.settings import ScanSettings
 from tickframe.sources.lake import RUN_LOG
 from tickframe.sources.tables import LIST_HISTORY, WATCHLIST_ADDITIONS
@@ -43,6 +43,7 @@ def test_the_saved_lists_steer_scans_and_reports(spark, tmp_path, data_dir, lake
     assert set(tuples(shown, "ticker", "in_watchlist")) == {("KWOJ", True)}
     overview = reports.portfolio_overview(spark, data_dir, lake.root)
     assert tuples(overview, "position", "symbol") == [(1, "ZQVA"), (2, "KWOJ")]
+    assert tuples(streams.stream_scan_counts(spark, data_dir, lake.root), "tickers", "mentions") == [(1, 20)]
 
 
 def test_a_later_removal_survives_a_rerun_and_an_earlier_one_undoes_no_promotion(spark, tmp_path, data_dir, lake):
@@ -103,6 +104,6 @@ def test_views_see_ingested_quotes_one_symbol_and_a_saved_profile(spark, data_di
 
 def test_the_live_portfolio_of_one_symbol_joins_all_that_the_lake_knows(spark, tmp_path, data_dir, lake):
     land(tmp_path, list_edits=[])
-    assert tuples(runs.live_portfolio_job(spark, data_dir, lake.root, symbol="ZQVA")) == [
+    assert tuples(runs.live_portfolio_job(spark, data_dir, lake.root, profile="careful", symbol="ZQVA")) == [
         ("ZQVA", 1, "start", MONDAY + 2 * DAY, 110, 10, 1, 110, "Bullish", None, "High", ["Momentum Surge"])
     ]

@@ -130,9 +130,9 @@ def volatility_measures() -> list[Column]:
     return [*realized_volatility(), *trading_range(), *trading_activity()]
 
 
-def daily_volatility(quotes: DataFrame) -> DataFrame:
+def daily_volatility(quotes: Series) -> DataFrame:
     """Volatility, range and activity per symbol and day, without the rank."""
-    return per_symbol_day(log_returns(quote_series(quotes)).to_frame(), *volatility_measures())
+    return per_symbol_day(log_returns(quotes).to_frame(), *volatility_measures())
 
 
 def most_volatile_first() -> list[Column | str]:
@@ -146,7 +146,7 @@ def volatility_rank(volatility: DataFrame) -> DataFrame:
 
 def volatility_metrics(quotes: DataFrame) -> DataFrame:
     """The published volatility table."""
-    return volatility_rank(daily_volatility(quotes))
+    return volatility_rank(daily_volatility(quote_series(quotes)))
 
 
 def risk_transitions(volatility: DataFrame, low: float = 0.20, high: float = 0.40) -> DataFrame:

@@ -10,7 +10,7 @@ from tickframe.functions.numbers import percent_change
 from tickframe.functions.times import date_of
 from tickframe.operators.quotes import newest_per_symbol, only_symbols, quote_order, quote_series
 from tickframe.operators.series import Series, WindowColumns
-from tickframe.workspace import materialize
+from tickframe.workspace import materialize_measured
 
 SHORT_ROWS = 7
 LONG_ROWS = 30
@@ -110,15 +110,15 @@ def newest_features(quotes: DataFrame, count: int) -> DataFrame:
     is_whole_series = F.max("position").over(symbol) < tail_rows
     has_its_history = F.col("is_whole_series") | (F.col("position") <= tail_rows - LOOKBACK_ROWS)
     is_settled = F.col("is_whole_series") | (F.count_if(has_all_features()).over(symbol) >= count)
-    computed = materialize(
+    computed, unsettled_rows = materialize_measured(
         with_features(tails)
         .to_frame()
         .withColumn("is_whole_series", is_whole_series)
         .where(has_its_history)
-        .select(*columns, has_all_features().alias("is_feature_row"), is_settled.alias("is_settled"))
+        .select(*columns, has_all_features().alias("is_feature_row"), is_settled.alias("is_settled")),
+        F.count_if(~F.col("is_settled")),
     )
     settled = computed.where("is_settled AND is_feature_row").select(*columns)
-    unsettled = computed.where("NOT is_settled")
-    if unsettled.isEmpty():
+    if not unsettled_rows:
         return settled
-    return settled.union(ml_features(only_symbols(quotes, unsettled)).select(*columns))
+    return settled.union(ml_features(only_symbols(quotes, computed.where("NOT is_settled"))).select(*columns))

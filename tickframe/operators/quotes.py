@@ -8,7 +8,6 @@ from tickframe.functions.times import date_of, from_epoch_nanos, is_weekday, wee
 from tickframe.operators.lookup import lookup
 from tickframe.operators.ranking import newest, top_k
 from tickframe.operators.series import Series
-from tickframe.workspace import materialize
 
 DEFAULT_UNIVERSE = ("ZQVA", "KWOJ", "VXUQ", "JYQO", "QZEL")
 MEASURES = ("price", "volume", "open_price", "high", "low", "previous_close", "net_change")
@@ -34,14 +33,15 @@ def newest_per_symbol(quotes: DataFrame, count: int) -> DataFrame:
     return top_k(quotes, count, [F.desc(column) for column in quote_order(quotes)], per=["symbol"])
 
 
-def with_lead_in(quotes: DataFrame, since: Column, count: int) -> DataFrame:
+def with_lead_in(quotes: DataFrame, since: Column, count: int) -> Series:
     """The rows from the time ``since`` on, and the ``count`` rows of each symbol before them.
 
     That is all a rolling calculation over the later rows needs. The result is stored, so that measuring and cutting
     it don't search the older history again.
     """
     lead_in = newest_per_symbol(quotes.where(F.col("quoted_at") < since), count).drop("position")
-    return materialize(quotes.where(F.col("quoted_at") >= since).unionByName(lead_in))
+    later = quotes.where(F.col("quoted_at") >= since)
+    return Series.of_stored(later.unionByName(lead_in), ["symbol"], quote_order(quotes))
 
 
 def priced(quotes: DataFrame) -> DataFrame:

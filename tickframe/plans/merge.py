@@ -16,6 +16,7 @@ from tickframe.operators import daily, features
 from tickframe.operators.backtest import signal_history
 from tickframe.operators.lookup import lookup
 from tickframe.operators.quotes import quote_order, quote_series, with_lead_in, with_symbol_facts
+from tickframe.operators.series import Series
 from tickframe.settings import SignalRules
 from tickframe.sources.lake import Lake
 from tickframe.sources.tables import DAILY_STATS, ML_FEATURES_BY_DATE, SIGNAL_HISTORY, VOLATILITY_METRICS
@@ -51,7 +52,7 @@ def reach_back(rows: DataFrame, changes: DataFrame, lead_in_rows: int) -> DataFr
             return opened
 
 
-def _changed_tails(rows: DataFrame, changes: DataFrame, lead_in_rows: int) -> DataFrame:
+def _changed_tails(rows: DataFrame, changes: DataFrame, lead_in_rows: int) -> Series:
     """The part of each changed symbol's series that may be affected, behind the earlier rows that it depends on."""
     return with_lead_in(with_symbol_facts(rows, changes), F.col("since"), lead_in_rows)
 
@@ -80,8 +81,7 @@ def merge_features(lake: Lake, quotes: DataFrame, is_new: Column) -> None:
         return
     tails = _changed_tails(quotes.withColumn("is_new", is_new), first_changes(quotes, is_new), features.LOOKBACK_ROWS)
     recomputed = features.with_features(
-        quote_series(tails),
-        lambda window: {"is_stale": F.max("is_new").over(features.last_rows(window, features.LONG_ROWS))},
+        tails, lambda window: {"is_stale": F.max("is_new").over(features.last_rows(window, features.LONG_ROWS))}
     )
     changes = recomputed.to_frame().where("is_stale")
     lake.upsert(ML_FEATURES_BY_DATE, changes, quote_order(quotes), deleted=~features.has_all_features())
@@ -90,7 +90,7 @@ def merge_features(lake: Lake, quotes: DataFrame, is_new: Column) -> None:
 def merge_volatility(lake: Lake, quotes: DataFrame, is_new: Column) -> None:
     """A new quote changes its own day and that of the next quote. Those dates are then ranked anew."""
     tails = _changed_tails(quotes.withColumn("is_new", is_new), first_changes(quotes, is_new), 1)
-    returns = daily.log_returns(quote_series(tails), lambda window: {"follows_new": F.lag("is_new").over(window)})
+    returns = daily.log_returns(tails, lambda window: {"follows_new": F.lag("is_new").over(window)})
     is_stale = F.bool_or(F.col("is_new") | F.col("follows_new")).alias("is_stale")
     recomputed = daily.per_symbol_day(returns.to_frame(), *daily.volatility_measures(), is_stale)
     changes = materialize(recomputed.where("is_stale").drop("is_stale"))
@@ -109,7 +109,7 @@ def merge_signal_history(lake: Lake, changes: DataFrame, rules: SignalRules = Si
     is_affected = F.col("quoted_at") >= F.col("since")
     columns = SIGNAL_HISTORY.schema.names
     tails = _changed_tails(reach_back(feature_rows, changes, 1), changes, 1)
-    holding = signal_history(quote_series(tails), rules).where(is_affected).select(*columns, F.lit(True).alias("holds"))
+    holding = signal_history(tails, rules).where(is_affected).select(*columns, F.lit(True).alias("holds"))
     (start,) = changes.agg(F.min("since").cast("date")).first()
     recent = lake.read(SIGNAL_HISTORY).where(F.col("date") >= F.lit(start))
     stored = with_symbol_facts(recent, changes).where(is_affected)

@@ -14,8 +14,10 @@ from tickframe.settings import ScanSettings, SignalRules, StreamSettings
 from tickframe.sources import tables
 from tickframe.sources.inputs import Inputs
 from tickframe.sources.lake import Lake
+from tickframe.sources.lists import Lists
 from tickframe.sources.quotes import ingested_quotes
 from tickframe.streaming import forum, lists, quotes, responses
+from tickframe.workspace import materialize
 
 
 def stream_quote_ingest(
@@ -104,8 +106,7 @@ def stream_trending(
 ) -> DataFrame:
     """Keep mention counts over the last 24 hours, every 6 hours, as forum pages land."""
     inputs, lake = Inputs(spark, data_dir), Lake.open(spark, output_root)
-    listings, threads = _page_streams(inputs, stream)
-    forum.stream_trending(listings, threads, inputs.skipped_words(), lake, stream, scan).awaitTermination()
+    forum.stream_trending(*_forum_sources(inputs, lake, stream), lake, stream, scan).awaitTermination()
     return lake.read(tables.TRENDING_WINDOWS).drop("date")
 
 
@@ -133,13 +134,14 @@ def stream_scan_counts(
 ) -> DataFrame:
     """Match posts with their comments as both land, and keep each scan's counts per community."""
     inputs, lake = Inputs(spark, data_dir), Lake.open(spark, output_root)
-    listings, threads = _page_streams(inputs, stream)
-    forum.stream_scan_counts(listings, threads, inputs.skipped_words(), lake, stream, scan).awaitTermination()
+    forum.stream_scan_counts(*_forum_sources(inputs, lake, stream), lake, stream, scan).awaitTermination()
     return lake.read(tables.SCAN_COUNTS).drop("date")
 
 
-def _page_streams(inputs: Inputs, stream: StreamSettings) -> list[DataFrame]:
-    return [inputs.stream(table, stream.files_per_batch) for table in ("forum_listings", "forum_threads")]
+def _forum_sources(inputs: Inputs, lake: Lake, stream: StreamSettings) -> list[DataFrame]:
+    """Both kinds of page as streams, and the words to skip as the lake has them when the stream starts."""
+    pages = [inputs.stream(table, stream.files_per_batch) for table in ("forum_listings", "forum_threads")]
+    return [*pages, materialize(Lists(inputs, lake).skipped_words())]
 
 
 LIST_MEMBERS_SQL = f"""

@@ -95,7 +95,7 @@ class ComputedAnalytics(Analytics):
 
     def volatility(self, days: Days | None = None) -> DataFrame:
         if days is None:
-            return daily_volatility(self.quotes)
+            return daily_volatility(quote_series(self.quotes))
         return daily_volatility(with_lead_in(self._until(days), days.start(), 1)).where(days.hold_date())
 
     def features(self) -> DataFrame:
