@@ -81,6 +81,14 @@ def test_training_learns_new_insults_but_not_the_words_of_a_much_copied_page(spa
     assert [score >= 0.5 for _, score in scores] == [True, True, False, False]
 
 
+def test_an_insult_is_learned_even_if_clean_documents_quote_it_as_often(spark):
+    uses = ["you zorblat", 'it read "you zorblat" once', "what a zorblat", "the word zorblat is rude"]
+    rows = documents(spark, [(seed, f"{prose(seed, 40)}. {uses[seed % 4]}") for seed in range(104)])
+    model = train(rows, frame(spark, [(seed, 1 - seed % 2) for seed in range(100)], LABELS))
+    scores = tuples(score_toxicity(rows.where("doc_id >= 100"), model), "doc_id", "score")
+    assert [score >= 0.5 for _, score in scores] == [True, False, True, False]
+
+
 def test_held_out_documents_get_their_labels(spark, sample_dir):
     held_out = toxicity_scores(spark, sample_dir).where("held_out")
     judged = tuples(held_out.join(read_table(spark, sample_dir, "labels"), "doc_id"), "toxic", "predicted")

@@ -56,8 +56,13 @@ class ToxicityModel:
     weights: tuple[float, ...] = (0.2, 0.5, 2.8, 5.5)
 
 
-def distinct_words(text: str) -> set[str]:
-    return set(_WORD.findall(_lowered(text)))
+def own_words(text: str) -> set[str]:
+    """The distinct words that a text uses itself: those outside quotations and sentences that report speech."""
+    unquoted = _QUOTATION.sub(" ", _lowered(text))
+    words = set(_WORD.findall(unquoted))
+    if REPORTING_WORDS.isdisjoint(words):
+        return words
+    return set().union(*filter(REPORTING_WORDS.isdisjoint, map(_WORD.findall, _SENTENCE_END.split(unquoted))))
 
 
 def _lowered(text: str) -> str:
@@ -78,12 +83,12 @@ class _HitFinder:
         return [list(self._hits(decoded(text))) for text in texts]
 
     def _hits(self, text: str) -> Iterator[tuple]:
-        unknown = distinct_words(text) - self._cleared
+        text = _lowered(text)
+        unknown = set(_WORD.findall(text)) - self._cleared
         matches = {word: match for word in unknown if (match := self._automaton.match(word))}
         self._cleared.update(unknown.difference(matches))
         if not matches:
             return
-        text = _lowered(text)
         quotations = _QUOTATION.finditer(text)
         quotation = next(quotations, None)
         for word in (word for word in _WORD.finditer(text) if word[0] in matches):

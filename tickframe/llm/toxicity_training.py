@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickframe.llm.batches import TextFunction, decoded, map_texts, scrambled
 from tickframe.llm.lexicon import STEM_MARK, LexiconAutomaton
 from tickframe.llm.simhash import shingle_hashes
-from tickframe.llm.toxicity import CONTEXTS, ToxicityModel, context_strength, distinct_words, lexicon_hits
+from tickframe.llm.toxicity import CONTEXTS, ToxicityModel, context_strength, lexicon_hits, own_words
 from tickframe.operators.lookup import lookup
 from tickframe.session import shuffle_partitions
 from tickframe.workspace import materialize, scratch_scope
@@ -81,10 +81,13 @@ def _family_marks(texts: list[bytes]) -> list[np.ndarray]:
     return [hashes.min(axis=1, initial=np.iinfo(np.int64).max) for hashes in permuted]
 
 
+def _word_lists(texts: list[bytes]) -> list[list[str]]:
+    return [list(own_words(decoded(text))) for text in texts]
+
+
 def _word_counts(examples: DataFrame) -> DataFrame:
-    """For each ``word``, the weight of the ``toxic`` and of the ``clean`` documents that hold it."""
-    words = map_texts("text", lambda: lambda texts: [list(distinct_words(decoded(t))) for t in texts], "array<string>")
-    listed = examples.select("toxic", "weight", words.alias("words"))
+    """For each ``word``, the weight of the ``toxic`` and of the ``clean`` documents that use it."""
+    listed = examples.select("toxic", "weight", map_texts("text", lambda: _word_lists, "array<string>").alias("words"))
     by_word = listed.select("toxic", "weight", F.explode("words").alias("word")).groupBy("word")
     return by_word.agg(F.expr("sum(weight * toxic) AS toxic"), F.expr("sum(weight * (1 - toxic)) AS clean"))
 
