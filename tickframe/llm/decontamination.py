@@ -131,7 +131,7 @@ class _Searcher:
             document = np.searchsorted(starts, origins[end - length // 2], "right") - 1
             span = origins[[end - length - edits, end - 1]] - starts[document]
             found[document].setdefault(self._item_ids[passage], []).append((passage, *span, edits))
-        return [[self._leak(text, *item) for item in items.items()] for text, items in zip(originals, found)]
+        return [list(self._leaks(text, items)) if items else [] for text, items in zip(originals, found)]
 
     def _normalized(self, folded: str) -> tuple[np.ndarray, np.ndarray]:
         """The code points with each run of other signs than letters and digits as one space, and which were kept."""
@@ -191,10 +191,11 @@ class _Searcher:
         fits = edits <= self._rule.edits(lengths)
         return zip(passages[fits].tolist(), ends[fits].tolist(), edits[fits].tolist())
 
-    def _leak(self, text: str, item_id: int | None, matches: list[tuple]) -> tuple:
-        passages, firsts, lasts, edits = zip(*matches)
-        span = [min(firsts), max(lasts)]
-        if len(text.casefold()) != len(text):
-            span = np.searchsorted(np.cumsum([len(letter.casefold()) for letter in text]), span, "right")
-        first, last = np.clip(span, 0, len(text) - 1).tolist()
-        return item_id, first, last + 1, min(edits), len(set(passages)) / self._passages_of[item_id]
+    def _leaks(self, text: str, matches_of_item: dict[int | None, list[tuple]]) -> Iterator[tuple]:
+        """Sum up each item's matches, with their places in the text as it was before folding made some letters two."""
+        has_grown = len(text.casefold()) > len(text)
+        folded_ends = np.cumsum([len(letter.casefold()) for letter in text]) if has_grown else np.arange(len(text)) + 1
+        for item_id, matches in matches_of_item.items():
+            passages, firsts, lasts, edits = zip(*matches)
+            first, last = np.searchsorted(folded_ends[:-1], [min(firsts), max(lasts)], "right").tolist()
+            yield item_id, first, last + 1, min(edits), len(set(passages)) / self._passages_of[item_id]
