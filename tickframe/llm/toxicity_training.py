@@ -18,7 +18,7 @@ from tickframe.workspace import materialize, scratch_scope
 STEM_LENGTHS = (4, 5, 6)
 
 # How many times the usual odds of being in a toxic document a word must have, and a stem, which covers unseen words.
-_WORD_ODDS, _STEM_ODDS = 4, 40
+_WORD_ODDS, _STEM_ODDS = 4, 20
 _WORDS_PER_STEM = 3
 _FAMILY_MARKS, _AGREEING_MARKS = 16, 6
 
