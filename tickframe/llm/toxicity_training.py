@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickframe.llm.batches import TextFunction, decoded, map_texts, scrambled
+from tickframe.llm.batches import TextFunction, decoded, map_texts, scrambled, small_batches
 from tickframe.llm.lexicon import STEM_MARK, LexiconAutomaton
 from tickframe.llm.simhash import shingle_hashes
 from tickframe.llm.toxicity import CONTEXTS, ToxicityModel, context_strength, lexicon_hits, own_words
@@ -37,7 +37,7 @@ def train(
     Labels with a null id or value are ignored, a document labeled both ways is toxic, and without any labeled words
     the result is ``start``.
     """
-    with scratch_scope(documents.sparkSession):
+    with scratch_scope(documents.sparkSession), small_batches(documents.sparkSession):
         return _fitted(start, _weighted(_examples(documents, labels, max_examples)), max_words)
 
 
