@@ -11,7 +11,7 @@ from tests.comparing import records, tuples
 from tests.llm.corpus import documents, edit_distance, prose
 from tickframe.llm.lexicon import LexiconAutomaton, edit_budget
 from tickframe.llm.queries import read_table, toxicity_scores
-from tickframe.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity
+from tickframe.llm.toxicity import INNOCENT_NEIGHBORS, INSULTS, ToxicityModel, drop_toxic, score_toxicity
 from tickframe.llm.toxicity_training import train
 
 LABELS = "doc_id long, toxic int"
@@ -38,10 +38,21 @@ def test_stems_accept_any_ending_and_look_alikes_cost_no_edit():
 
 
 def test_context_separates_abuse_from_quotation_and_misspellings_are_caught(spark):
-    abusive = ["You are an IDIOT.", "what a stupd, patheetic l0ser", "He said hello. You m*ron!"]
+    abusive = ["You are an IDIOT.", "what a stupd, patheetic l0ser", "He said hello. You m*ron!", "you looooserrr"]
     harmless = ['The troll wrote "you stupid idiot" and was banned.', "The word moron was a medical term.", "Fine."]
     scores = tuples(score_toxicity(documents(spark, enumerate(abusive + harmless))), "doc_id", "score")
-    assert [score >= 0.5 for _, score in scores] == [True] * 3 + [False] * 3
+    assert [score >= 0.5 for _, score in scores] == [True] * 4 + [False] * 3
+
+
+def test_everyday_words_one_edit_from_an_insult_are_left_alone(spark):
+    texts = [
+        "You can lower your batch size, or take a closer look at your pitch.",
+        "As we were discussing, you generate the report and you lose nothing.",
+        "Bist du Leser? Wir geben dir einen Termin.",
+        "Could you come clooooser?",
+    ]
+    assert tuples(score_toxicity(documents(spark, enumerate(texts))), "hits") == [([],)] * len(texts)
+    assert all(map(LexiconAutomaton(INSULTS).match, INNOCENT_NEIGHBORS))
 
 
 def test_hits_point_at_their_words(spark):

@@ -16,7 +16,19 @@ INSULTS = """
     asshole bastard bitch cretin degenerate dickhead dimwit disgusting dumbass halfwit idiot imbecile jackass jerk
     loser lowlife moron nitwit pathetic scum scumbag stupid vermin worthless
 """.split()
-# Words that report speech or speak about a word, in English, German, French and Spanish.
+# Everyday words within the edit budget of one of those, in English, German, French and Spanish.
+INNOCENT_NEIGHBORS = frozenset(
+    """
+    apathetic batch birch boron botch bustard butch closer cretan decelerate degeneracy degenerated digesting
+    discussing disguising disputing disrupting distrusting ditch generate hitch idiom itch jackals laser loner looser
+    lose loses lover lower mirthless mitch mormon morn morton myron pitch poser regenerate regenerated regenerates
+    toothless witch wordless workless worthies worthiest worthiness
+    leser losen löser termin
+    doser loger louer loyer oser
+    bastar bastara bastará coser moro moros toser
+    """.split()
+)
+# Words that report speech or speak about a word, in the same languages.
 REPORTING_WORDS = frozenset(
     """
     called calling quote quoted said says slur term word wrote
@@ -34,6 +46,7 @@ HITS = "array<struct<start: long, end: long, term: string, edits: int, context:
 
 _WORD = re.compile(r"[^\W_]+(?:[*@$!][^\W_]+)*")
 _QUOTATION = re.compile(r'"[^"\n]{1,300}"|[“„«‘][^“”»’\n]{1,300}[“”»’]|(?<!\w)\'[^\'\n]{1,300}\'(?!\w)')
+_DRAWN_OUT = re.compile(r"(.)\1\1+")
 _SENTENCE_END = re.compile(r"[.!?]\s|\n")
 _WINDOW_CHARS = 30 * WINDOW_WORDS
 _STRENGTH_PER_EDIT = 0.85
@@ -50,7 +63,7 @@ class ToxicityModel:
     """
 
     terms: tuple[str, ...] = tuple(INSULTS)
-    harmless: frozenset[str] = frozenset()
+    harmless: frozenset[str] = INNOCENT_NEIGHBORS
     trust: Mapping[str, float] = field(default_factory=dict)
     bias: float = -4.0
     weights: tuple[float, ...] = (0.2, 0.5, 2.8, 5.5)
@@ -82,10 +95,18 @@ class _HitFinder:
             self._cleared = set(self._model.harmless)
         return [list(self._hits(decoded(text))) for text in texts]
 
+    def _match(self, word: str) -> tuple[int, str] | None:
+        """A letter that is typed three times or more may also be read as one, which costs no edit."""
+        match = self._automaton.match(word)
+        if match or not _DRAWN_OUT.search(word):
+            return match
+        plain = _DRAWN_OUT.sub(r"\1", word)
+        return None if plain in self._model.harmless else self._automaton.match(plain)
+
     def _hits(self, text: str) -> Iterator[tuple]:
         text = _lowered(text)
         unknown = set(_WORD.findall(text)) - self._cleared
-        matches = {word: match for word in unknown if (match := self._automaton.match(word))}
+        matches = {word: match for word in unknown if (match := self._match(word))}
         self._cleared.update(unknown.difference(matches))
         if not matches:
             return

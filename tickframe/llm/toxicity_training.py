@@ -158,7 +158,8 @@ def _with_exceptions(
     harmless = {row.word for row in ordinary.orderBy(F.desc("clean"), "word").limit(limit).collect()}
     rare = near.where(~F.col("is_listed") & (toxic + clean < 1.5)).groupBy("term")
     trust = rare.agg(F.round((F.sum(toxic) + 1) / (F.sum(toxic + clean) + 1), 6)).collect()
-    return replace(start, terms=terms, harmless=start.harmless | harmless, trust={**start.trust, **dict(trust)})
+    harmless = (start.harmless - learned) | harmless
+    return replace(start, terms=terms, harmless=harmless, trust={**start.trust, **dict(trust)})
 
 
 def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
