@@ -27,6 +27,10 @@ LONE_PAGES = {
         "The story itself, told at length."
     ),
     "<form><main><table><tr><td>a<td>b<tr><td>c<td>d</table></main></form>": "a\nb\nc\nd",
+    f"""<form id=all><div class=menu>Home</div><div class="content-sidebar-wrap"><div><h1>Title</h1><p>{prose(1, 60)}
+    </div><div class=sidebar><p>{prose(2, 90)}</div><form>Search</form></div></form>""": f"Title\n{prose(1, 60)}",
+    f"<article></article><div class=comments-container><article>{prose(3, 60)}</article></div>": "",
+    f"<div class=page-header><h1>Site</h1></div><form><p>{prose(4, 60)}</form>": "",
     "<article></article><footer>Only this</footer>": "",
     "<div><p>The story itself, in full.</div><div><article>Next</article><article>Last</article></div>": (
         "The story itself, in full."

@@ -39,6 +39,10 @@ _FURNITURE_NAMES = frozenset(
     """.split()
 )
 _LAYOUT_NAMES = frozenset("and category has no tag with without".split())
+# Words with which such a name may also belong to a frame around the whole page, as in "content-sidebar-wrap".
+_FRAME_NAMES = frozenset("container content fixed layout page sticky wrap wrapper".split())
+# Less prose than this under a title is a masthead or a form's labels, not an article.
+_LEAST_ARTICLE_CHARS = 200
 
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _CUT_OFF_TAG = re.compile(r"<[a-zA-Z/!][^>]*")
@@ -46,6 +50,16 @@ _DIGITS = re.compile(r"\d+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
+@dataclass
+class _Frame:
+    """An element that is marked as furniture but might enclose the whole page, and what it holds itself."""
+
+    place: int
+    outer: "_Frame | None"
+    prose: int = 0
+    has_article: bool = False
+
+
 @dataclass
 class _Element:
     tag: str
@@ -56,15 +70,20 @@ class _Element:
     is_unread: bool = False
     in_article: bool = False
     in_link: bool = False
+    frame: _Frame | None = None
     unnamed_children: dict[str, int] = field(default_factory=dict)
 
 
 def read_page(html: str) -> tuple[list, ...]:
-    """The fields of ``PAGE``. The first token is the page itself, and whatever is left open ends with the page."""
-    reader = _PageReader()
+    """The fields of ``PAGE``. The first token is the page itself, and whatever is left open ends with the page.
+
+    A page that seems to be all furniture, because a form or a frame encloses its article, is read again without that.
+    """
     last_tag = html.rfind("<")
-    reader.feed(html[:last_tag] if _CUT_OFF_TAG.fullmatch(html, max(last_tag, 0)) else html)
-    reader.close()
+    html = html[:last_tag] if _CUT_OFF_TAG.fullmatch(html, max(last_tag, 0)) else html
+    reader = _PageReader(html, set())
+    if frames := reader.frames_around_article():
+        reader = _PageReader(html, frames)
     return tuple(map(list, zip(*reader.tokens)))
 
 
@@ -72,20 +91,44 @@ def _hashed(role: int, name: str) -> int:
     return xxh64_intdigest(name.encode(errors="replace"), role) >> 1
 
 
-def _furniture_names(attributes: dict[str, str | None]) -> set[str]:
+def _name_parts(attributes: dict[str, str | None]) -> list[set[str]]:
     names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")).split()
-    parts = [{part.lower() for part in _NAME_PART.findall(name)} for name in names]
+    return [{part.lower() for part in _NAME_PART.findall(name)} for name in names]
+
+
+def _may_be_frame(tag: str, attributes: dict[str, str | None]) -> bool:
+    return tag == "form" or (tag not in _FURNITURE and any(words & _FRAME_NAMES for words in _name_parts(attributes)))
+
+
+def _furniture_names(attributes: dict[str, str | None]) -> set[str]:
+    parts = _name_parts(attributes)
     return {word for words in parts if words.isdisjoint(_LAYOUT_NAMES) for word in words & _FURNITURE_NAMES}
 
 
 class _PageReader(HTMLParser):
-    def __init__(self):
+    def __init__(self, html: str, unmarked: set[int]):
+        """Read ``html``, and take the blocks that start at the places ``unmarked`` for no furniture."""
         super().__init__()
         self.tokens: list[tuple] = [(0, CONTAINER, -1, 0, None)]
         self._stack = [_Element("", block="", role=0, owner=0)]
         self._open_tags: Counter[str] = Counter()
         self._text: list[str] = []
         self._prose = 0
+        self._unmarked = unmarked
+        self._frames: list[_Frame] = []
+        self.feed(html)
+        self.close()
+
+    def frames_around_article(self) -> set[int]:
+        """The places of the frames around the longest titled prose, if the page has no content outside furniture."""
+        titled = (frame for frame in self._frames if frame.has_article and frame.prose >= _LEAST_ARTICLE_CHARS)
+        frame, places = max(titled, key=lambda frame: frame.prose, default=None), set()
+        if frame and any(prose or kind > CONTAINER for _, kind, _, prose, _ in self.tokens):
+            return places
+        while frame:
+            places.add(frame.place)
+            frame = frame.outer
+        return places
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _EMPTY or tag in _IMPLIED:
@@ -101,6 +144,8 @@ class _PageReader(HTMLParser):
             marks.discard("header")
         is_hidden = "hidden" in attributes or _HIDDEN_STYLE.search(attributes.get("style") or "")
         is_block = tag in _BLOCKS and not parent.is_unread
+        if is_block and len(self.tokens) in self._unmarked:
+            marks.clear()
         element = _Element(
             tag,
             block=tag if is_block else "" if tag in _UNREAD else parent.block,
@@ -110,7 +155,13 @@ class _PageReader(HTMLParser):
             is_unread=bool(parent.is_unread or tag in _UNREAD or is_hidden or (marks and not is_block)),
             in_article=parent.in_article or tag == "article",
             in_link=parent.in_link or tag == "a",
+            frame=None if marks else parent.frame,
         )
+        if is_block and marks and (parent.frame or not parent.is_furniture) and _may_be_frame(tag, attributes):
+            element.frame = _Frame(len(self.tokens), parent.frame)
+            self._frames.append(element.frame)
+        if element.frame and tag in ("article", "h1"):
+            element.frame.has_article = True
         if is_block:
             self._start_block(element, attributes)
         self._stack.append(element)
@@ -162,4 +213,6 @@ class _PageReader(HTMLParser):
         if text:
             content = (0, None) if element.is_furniture else (self._prose, text)
             self.tokens.append((_hashed(element.role, " " + text), TEXT, element.owner, *content))
+            if element.frame:
+                element.frame.prose += self._prose
         self._text, self._prose = [], 0
