@@ -10,7 +10,7 @@ from tests.comparing import records, tuples
 from tickframe.queries import ingest, lists, quotes, reports, runs, signals, streams, trending
 from tickframe.settings import ScanSettings
 from tickframe.sources.lake import RUN_LOG
-from tickframe.sources.tables import LIST_HISTORY, WATCHLIST_ADDITIONS
+from tickframe.sources.tables import LIST_EDITS, LIST_HISTORY, WATCHLIST_ADDITIONS
 
 HOUR, DAY = timedelta(hours=1), timedelta(days=1)
 
@@ -46,6 +46,15 @@ def test_the_saved_lists_steer_scans_and_reports(spark, tmp_path, data_dir, lake
     assert tuples(streams.stream_scan_counts(spark, data_dir, lake.root), "tickers", "mentions") == [(1, 20)]
 
 
+def test_streamed_edits_outdate_the_saved_lists_and_steer_the_next_scan(spark, tmp_path, data_dir, lake):
+    land(tmp_path, list_edits=[(1, "watchlist", SCAN - DAY, "VXUQ", "add")])
+    lists.list_edit_job(spark, data_dir, lake.root)
+    land(tmp_path, list_edits=[(2, "ignore", SCAN - HOUR, "junk", "add")] * 2)
+    streams.stream_list_edits(spark, data_dir, lake.root)
+    assert tuples(lake.read(LIST_EDITS), "edit_id", "ticker") == [(1, "VXUQ"), (2, "JUNK")]
+    assert tuples(trending.forum_scan_job(spark, data_dir, lake.root), "ticker", "decision") == [("KWOJ", "added")]
+
+
 def test_a_later_removal_survives_a_rerun_and_an_earlier_one_undoes_no_promotion(spark, tmp_path, data_dir, lake):
     trending.watchlist_merge(spark, data_dir, lake.root)
     edits = [(1, "watchlist", SCAN + HOUR, "JUNK", "remove"), (2, "watchlist", SCAN - 9 * DAY, "KWOJ", "remove")]

@@ -40,6 +40,12 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.globStatus(location) or ()]
 
 
+def last_change(spark: SparkSession, pattern: str) -> int:
+    """When the newest file that matches the glob ``pattern`` was written, in epoch milliseconds. 0 if there is none."""
+    filesystem, location = _resolve(spark, pattern)
+    return max((status.getModificationTime() for status in filesystem.globStatus(location) or ()), default=0)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create one small file without starting a Spark job."""
     filesystem, location = _resolve(spark, path)

@@ -6,7 +6,6 @@ By default each takes in the files that have landed since its last run, stops an
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickframe.operators.list_edits import starting_members
 from tickframe.queries.forum import MESSAGE_MENTIONS_SQL, MESSAGES_SQL, POST_MENTIONS_SQL
 from tickframe.queries.ingest import INGESTED_QUOTES_SQL
 from tickframe.queries.lists import LIST_EVENTS_SQL
@@ -157,6 +156,5 @@ def stream_list_edits(
     """Keep the members of the watchlist and the ignore list current as edits arrive."""
     inputs, lake = Inputs(spark, data_dir), Lake.open(spark, output_root)
     edits = inputs.stream("list_edits", stream.files_per_batch)
-    members = starting_members(inputs.watchlist(), inputs.ignore_list())
-    lists.stream_list_edits(edits, members, lake, stream).awaitTermination()
+    lists.stream_list_edits(edits, Lists(inputs, lake), stream).awaitTermination()
     return lake.read(tables.LIST_MEMBERS).drop("bucket")

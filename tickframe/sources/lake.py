@@ -83,6 +83,10 @@ class Lake:
         """Whether a write of the table has ever finished. A first write that failed leaves only the folder."""
         return filesystem.exists(self.spark, filesystem.join(self.path(table), "_SUCCESS"))
 
+    def written_at(self, table: Table) -> int:
+        """When the last write of the table finished, in epoch milliseconds. 0 if none has."""
+        return filesystem.last_change(self.spark, filesystem.join(self.path(table), "_SUCCESS"))
+
     def read(self, table: Table, with_files: bool = False, **options: str | bool) -> DataFrame:
         """The table with its declared schema, partition columns included. A missing table is empty.
 

@@ -27,8 +27,13 @@ class Lists:
     lake: Lake
 
     def log_edits(self, edits: DataFrame) -> None:
-        """Put the edits that it doesn't hold yet on the timeline."""
-        self.lake.append_new(LIST_EDITS, list_edits.clean_edits(edits).distinct(), ["edit_id", "edited_at", "ticker"])
+        """Put the edits that it doesn't hold yet on the timeline. Of the log, only their range of ids is read."""
+        new = list_edits.clean_edits(edits).distinct()
+        if self.lake.has(LIST_EDITS):
+            first, last = edits.agg(F.min("edit_id"), F.max("edit_id")).first()
+            logged = self.lake.read(LIST_EDITS).where(F.col("edit_id").between(F.lit(first), F.lit(last)))
+            new = new.join(logged, ["edit_id", "edited_at", *list_edits.MEMBER], "left_anti")
+        self.lake.append(LIST_EDITS, new)
 
     def changes(self, promotions: DataFrame | None = None) -> DataFrame:
         """The events that change a list, if the further ``promotions`` are put on the timeline."""
@@ -49,9 +54,10 @@ class Lists:
         return members
 
     def current(self, name: str) -> DataFrame:
-        """A list's ``list_position`` and ``symbol``: as saved, or where no save has succeeded, from the timeline."""
+        """A list's ``list_position`` and ``symbol``: as saved since the last edits, or else from the timeline."""
         path = list_path(self.lake, name)
-        if filesystem.has_match(self.lake.spark, filesystem.join(path, "chunk=*")):
+        saved_at = filesystem.last_change(self.lake.spark, filesystem.join(path, "chunk=*", "*"))
+        if saved_at > self.lake.written_at(LIST_EDITS):
             return load_symbol_list(self.lake.spark, path)
         if self.lake.has(LIST_EDITS) or (name == WATCHLIST and self.lake.has(WATCHLIST_ADDITIONS)):
             members = list_edits.apply_list_edits(self.changes().where(F.col("list_name") == name))

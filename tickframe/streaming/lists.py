@@ -5,34 +5,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickframe import filesystem
-from tickframe.operators.list_edits import MEMBER, REMOVE, clean_edits
+from tickframe.operators.list_edits import MEMBER, REMOVE, clean_edits, starting_members
 from tickframe.operators.ranking import newest
 from tickframe.settings import StreamSettings
-from tickframe.sources.lake import Lake
+from tickframe.sources.lists import Lists
 from tickframe.sources.tables import LIST_MEMBERS, bucket_of
 from tickframe.streaming.runner import keep_bucket_count, start_stream, stream_folder
+from tickframe.workspace import materialize
 
 _STREAM = "list_edits"
 
 
-def stream_list_edits(
-    edits: DataFrame, starting_members: DataFrame, lake: Lake, stream: StreamSettings = StreamSettings()
-) -> StreamingQuery:
-    """Keep the members of both lists current.
+def stream_list_edits(edits: DataFrame, lists: Lists, stream: StreamSettings = StreamSettings()) -> StreamingQuery:
+    """Keep the members of both lists current, and put each edit on the timeline that steers scans and reports.
 
     The state holds each ticker's deciding edit, removals included, so an older add that arrives late changes nothing.
     """
+    lake, cleaned = lists.lake, clean_edits(edits)
     keep_bucket_count(lake, _STREAM, stream.key_buckets)
     bucket = bucket_of(stream.key_buckets, *MEMBER)
     if not filesystem.exists(lake.spark, filesystem.join(lake.root, stream_folder(_STREAM), "checkpoint")):
-        lake.overwrite(LIST_MEMBERS, starting_members.withColumn("bucket", bucket))
-    deciding = (
-        newest(clean_edits(edits), MEMBER, ["edited_at", "edit_id"], ["op", "edit_id", "edited_at"])
-        .withColumnsRenamed({"edit_id": "last_edit_id", "edited_at": "last_edited_at"})
-        .withColumn("bucket", bucket)
-    )
-
-    def store(decided: DataFrame, _: int) -> None:
-        lake.upsert(LIST_MEMBERS, decided, MEMBER, deleted=F.col("op") == REMOVE)
-
-    return start_stream(deciding, lake, _STREAM, store, stream.interval, "update")
+        members = starting_members(lists.inputs.watchlist(), lists.inputs.ignore_list())
+        lake.overwrite(LIST_MEMBERS, members.withColumn("bucket", bucket))
+    deciding = newest(cleaned, MEMBER, ["edited_at", "edit_id"], ["op", "edit_id", "edited_at"])
+    both = deciding.withColumn("decides", F.lit(True)).unionByName(cleaned.withColumn("decides", F.lit(False)))
+
+    def store(batch: DataFrame, _: int) -> None:
+        batch = materialize(batch)
+        lists.log_edits(batch.where("NOT decides").drop("decides"))
+        decided = batch.where("decides").withColumnsRenamed({"edit_id": "last_edit_id", "edited_at": "last_edited_at"})
+        lake.upsert(LIST_MEMBERS, decided.withColumn("bucket", bucket), MEMBER, deleted=F.col("op") == REMOVE)
+
+    return start_stream(both, lake, _STREAM, store, stream.interval, "update")
