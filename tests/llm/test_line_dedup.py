@@ -1,12 +1,16 @@
 import random
 from functools import cache
 
+import numpy as np
+import pytest
+
 from tests.building import frame
 from tests.comparing import tuples
 from tests.llm.corpus import components, documents, misspelled, partition, prose
 from tickframe.llm.line_dedup import drop_repeated_lines
-from tickframe.llm.minhash import similar_components
+from tickframe.llm.minhash import Similarity, similar_components
 from tickframe.llm.queries import read_table, texts_without_repeated_lines
+from tickframe.llm.signatures import signatures
 
 
 @cache
@@ -20,6 +24,22 @@ def are_alike(one: str, other: str) -> bool:
     return 5 * len(fewer) >= 4 * len(more) and 5 * len(fewer & more) >= 4 * len(fewer | more)
 
 
+@pytest.mark.parametrize("union", [5, 20, 60, 250, 1_000])
+def test_sets_of_any_size_at_the_threshold_agree_as_often_as_they_overlap_and_share_a_band(union):
+    pairs, fewer = 2_000, union * 4 // 5
+    hashes = np.random.default_rng(union).integers(2**63, size=(pairs, union), dtype=np.uint64)
+    whole, part = (hashes.ravel(), np.full(pairs, union)), (hashes[:, :fewer].ravel(), np.full(pairs, fewer))
+    assert (signatures(*whole, 256) == signatures(*part, 256)).mean() == pytest.approx(0.8, abs=0.005)
+    assert (Similarity().band_keys(*whole) == Similarity().band_keys(*part)).any(axis=1).mean() >= 0.99
+
+
+def test_a_signature_depends_on_neither_order_nor_repeats_nor_the_other_sets_of_a_batch():
+    sets = [np.arange(size, dtype=np.uint64) for size in (1, 40, 5_000)]
+    together = signatures(np.concatenate(sets), np.array([1, 40, 5_000]), 96)
+    alone = [signatures(np.tile(hashes[::-1], 2), np.array([2 * len(hashes)]), 96) for hashes in sets]
+    assert (together == np.hstack(alone)).all()
+
+
 def test_components_of_crowded_buckets_are_those_of_comparing_all_pairs(spark):
     rng = random.Random(6)
     lines = [misspelled(prose(rng.choice([0, rng.randrange(40)]), 14), rng.randint(0, 4), rng) for _ in range(400)]

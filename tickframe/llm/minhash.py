@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tickframe.llm.batches import code_points, decoded, pieces, scrambled, utf8
 from tickframe.llm.buckets import bucket_components
+from tickframe.llm.signatures import signatures
 from tickframe.llm.union_find import LINKS
 from tickframe.session import shuffle_partitions
 from tickframe.workspace import materialize
@@ -53,14 +54,10 @@ class Similarity:
         return hashes[is_within_text], lengths - self.shingle_chars + 1
 
     def band_keys(self, hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """One key per text and band, from the minima of the shingles under ``rows_per_band`` permutations."""
-        seeds = scrambled(np.arange(1, self.bands * self.rows_per_band + 1, dtype=np.uint64)) | np.uint64(1)
-        values = ((hashes ^ hashes >> 32) * _GOLDEN_RATIO >> 32).astype(np.uint32) | np.uint32(1)
-        starts = np.cumsum(counts) - counts
-        signatures, permuted = np.empty((len(seeds), len(counts)), np.uint32), np.empty_like(values)
-        for minima, multiplier in zip(signatures, seeds.astype(np.uint32)):
-            np.minimum.reduceat(np.multiply(values, multiplier, out=permuted), starts, out=minima)
-        bands = (signatures * seeds[::-1, None]).reshape(self.bands, self.rows_per_band, -1)
+        """One key per text and band, from ``rows_per_band`` slots of its signature."""
+        slots = self.bands * self.rows_per_band
+        weights = scrambled(np.arange(1, slots + 1, dtype=np.uint64)) | np.uint64(1)
+        bands = (signatures(hashes, counts, slots) * weights[:, None]).reshape(self.bands, self.rows_per_band, -1)
         return scrambled(bands.sum(axis=1)).view(np.int64).T
 
 
@@ -168,6 +165,8 @@ def _jaccard_roots(hashes: np.ndarray, counts: np.ndarray, threshold: float) ->
     roots = np.arange(len(counts))
     for text in range(len(counts) - 1):
         others = text + 1 + np.flatnonzero(roots[text + 1 :] != roots[text])
+        if not len(others):
+            break
         common = np.bitwise_count(bitsets[others] & bitsets[text]).sum(axis=1)
         is_joined = np.zeros(len(roots), bool)
         is_joined[roots[others[common / (sizes[text] + sizes[others] - common) >= threshold]]] = True
