@@ -32,6 +32,38 @@ def test_the_filter_loses_no_match_that_aligning_everything_finds(spark):
     assert tuples(leaks, "doc_id", "item_id", "edits") == expected
 
 
+def test_excerpts_of_80_characters_or_13_words_are_found_at_every_offset(spark):
+    item, words = prose(7, 30), [word[:3] for word in prose(8, 50).split()]
+    excerpts = [(0, item[start : start + 80]) for start in range(len(item) - 79)]
+    excerpts += [(1, " ".join(words[start : start + 13])) for start in range(len(words) - 12)]
+    texts = [f"{prose(9, 10)} {excerpt} {prose(10, 10)}" for _, excerpt in excerpts]
+    table = documents(spark, enumerate([*texts, " ".join(words[5:15])]))
+    benchmark = frame(spark, [(0, item), (1, " ".join(words))], BENCHMARK)
+    expected = [(doc_id, item_id, 0) for doc_id, (item_id, _) in enumerate(excerpts)]
+    assert tuples(find_leaks(table, benchmark), "doc_id", "item_id", "edits") == expected
+    assert tuples(drop_contaminated(table, benchmark), "doc_id") == [(len(texts),)]
+
+
+def test_edited_excerpts_give_what_aligning_every_passage_does(spark):
+    # The item and its misspelled excerpts are made up for the test.
+    rng = random.Random(5)
+    words = ["".join(rng.choices("acgt", k=rng.randint(2, 5))) for _ in range(17)]
+    item = " ".join(words)
+    runs = [" ".join(words[start : start + 8]) for start in range(len(words) - 7)]
+    passages = [item[start : start + 40] for start in range(len(item) - 39)] + [run for run in runs if len(run) < 40]
+    excerpts = [item[start : start + rng.randint(30, 55)] for start in range(len(item) - 30) for _ in range(2)]
+    texts = [" ".join(f"x{misspelled(text, rng.randint(0, 6), rng, 'acgt')}x".split()) for text in excerpts]
+    expected = []
+    for doc_id, text in enumerate(texts):
+        distances = [(edit_distance(passage, text, anywhere=True), len(passage) // 10) for passage in passages]
+        if found := [edits for edits, budget in distances if edits <= budget]:
+            expected.append((doc_id, min(found), len(found) / len(passages)))
+    rule = LeakRule(passage_chars=40, error_rate=0.1, q=6, least_chars=20, passage_words=8)
+    leaks = find_leaks(documents(spark, enumerate(texts)), frame(spark, [(0, item)], BENCHMARK), rule)
+    assert 20 < len(expected) < len(texts)
+    assert tuples(leaks, "doc_id", "edits", "coverage") == expected
+
+
 def test_reformatted_and_partial_copies_are_found_where_they_stand(spark):
     item = "Die Straße: " + prose(1, 60)
     shouted = item.upper().replace(" ", " ,\n ")

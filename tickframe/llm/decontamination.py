@@ -2,7 +2,8 @@
 
 A passage of ``n`` characters that occurs with at most ``e`` edits shares at least ``n + 1 - q * (e + 1)`` of its
 q-grams with the document, on ``e + 1`` neighboring diagonals. So shared q-grams are counted in overlapping diagonal
-bands, and only the bands that reach this bound are aligned. No occurrence within the edit budget is missed.
+bands, in a window that slides over every offset of an item, and only the passages that reach this bound in a band are
+aligned. No occurrence within the edit budget is missed.
 """
 
 import math
@@ -10,6 +11,7 @@ import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -30,19 +32,23 @@ _BANDS_AT_ONCE = 10_000
 class LeakRule:
     """What counts as a leak: a passage of a benchmark item, with up to ``error_rate`` edits per character.
 
-    Case, punctuation and spacing don't count. Passages have ``passage_chars`` and overlap by half, so every excerpt
-    of one and a half times that length holds one. A shorter item is one passage. One below ``least_chars`` could be
-    anyone's phrase and is not searched for.
+    Case, punctuation and spacing don't count. Any ``passage_chars`` characters in a row are a passage, wherever they
+    start, and so are any ``passage_words`` words in a row that are shorter, and a whole shorter item. Less than
+    ``least_chars`` could be anyone's phrase: such words need the characters after them, and such an item is not
+    searched for.
     """
 
     passage_chars: int = 80
     error_rate: float = 0.08
     q: int = 9
     least_chars: int = 30
+    passage_words: int = 13
 
     def __post_init__(self):
         if not self.q <= self.least_chars <= self.passage_chars:
             raise ValueError("q, least_chars and passage_chars must not decrease in this order.")
+        if self.passage_words < 1:
+            raise ValueError("passage_words must be positive.")
         if self.least_shared(np.arange(self.least_chars, self.passage_chars + 1)).min() < 1:
             raise ValueError("At this error rate a match need share no q-gram. Lower q.")
 
@@ -96,25 +102,31 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: LeakRule
 
 
 class _Searcher:
-    """The passages of some benchmark items, with an index of their q-grams."""
+    """Some benchmark items end to end, with an index of their q-grams and their passages in order of start."""
 
     def __init__(self, items: list[tuple[int | None, str]], rule: LeakRule):
         self._rule = rule
         self._band = int(rule.edits(rule.passage_chars)) + 1
         self._is_letter = np.char.isalnum(np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1"))
         self._is_letter[ord(_FILLER)] = True
-        passages = [(item_id, passage) for item_id, text in items for passage in self._cut(text)]
-        self._item_ids = [item_id for item_id, _ in passages]
-        self._passages_of = dict.fromkeys(self._item_ids, 0)
-        self._lengths = np.array([len(passage) for _, passage in passages], np.int64)
-        self._passages = np.zeros((len(passages), rule.passage_chars), np.uint32)
-        for row, (item_id, passage) in zip(self._passages, passages):
-            row[: len(passage)] = passage
-            self._passages_of[item_id] += 1
-        self._slot_bits = min(self._passages.size.bit_length() + 4, 23)
-        places = ranges(np.arange(len(passages)) * rule.passage_chars, self._lengths - rule.q + 1)
-        slots = self._slots(self._passages.ravel())[places]
-        self._passage_at, self._offset_at = np.divmod(places[np.argsort(slots)], rule.passage_chars)
+        numbers: dict[int | None, int] = {}
+        letters, passages, offset = [np.zeros(0, np.uint32)], [np.zeros((3, 0), np.int64)], 0
+        for item_id, text in items:
+            codes = self._normalized(text.casefold() + " ")[0][:-1]
+            if len(codes) >= rule.least_chars:
+                starts, lengths = self._cut(codes)
+                number = numbers.setdefault(item_id, len(numbers))
+                passages.append(np.stack([starts + offset, lengths, np.full(len(starts), number)]))
+                letters.append(codes)
+                offset += len(codes)
+        self._item_ids, self._letters = list(numbers), np.concatenate(letters)
+        self._starts, self._lengths, self._items = np.concatenate(passages, axis=1)
+        self._passages_of = np.bincount(self._items).tolist()
+        self._needed = rule.least_shared(self._lengths)
+        self._least_needed = int(self._needed.min(initial=rule.passage_chars))
+        self._slot_bits = min(offset.bit_length() + 5, 23)
+        slots = self._slots(self._letters)
+        self._offset_at = np.argsort(slots)
         self._slot_sizes = np.bincount(slots, minlength=1 << self._slot_bits).astype(np.int32)
         self._slot_starts = np.cumsum(self._slot_sizes, dtype=np.int32) - self._slot_sizes
         self._is_used = self._slot_sizes > 0
@@ -126,11 +138,15 @@ class _Searcher:
         starts = np.cumsum([len(gap), *(len(text) + len(gap) for text in folded)])
         origins = np.flatnonzero(is_kept)
         found: list[dict] = [{} for _ in texts]
-        for passage, end, edits in self._matches(codes):
-            length = self._lengths[passage]
-            document = np.searchsorted(starts, origins[end - length // 2], "right") - 1
-            span = origins[[end - length - edits, end - 1]] - starts[document]
-            found[document].setdefault(self._item_ids[passage], []).append((passage, *span, edits))
+        for passages, firsts, lasts, edits in self._matches(codes):
+            documents = np.searchsorted(starts, origins[(firsts + lasts) // 2], "right") - 1
+            firsts, lasts = origins[firsts] - starts[documents], origins[lasts] - starts[documents]
+            pairs = documents << 32 | self._items[passages]
+            for pair in np.unique(pairs).tolist():
+                own = pairs == pair
+                seen, spans = found[pair >> 32].setdefault(pair & 0xFFFFFFFF, (set(), []))
+                seen.update(passages[own].tolist())
+                spans.append((firsts[own].min(), lasts[own].max(), int(edits[own].min())))
         return [list(self._leaks(text, items)) if items else [] for text, items in zip(originals, found)]
 
     def _normalized(self, folded: str) -> tuple[np.ndarray, np.ndarray]:
@@ -141,11 +157,18 @@ class _Searcher:
         is_kept[1:] |= is_letter[:-1]
         return np.where(is_letter, codes, np.uint32(ord(" ")))[is_kept], is_kept
 
-    def _cut(self, text: str) -> list[np.ndarray]:
-        codes, size = self._normalized(text.casefold() + " ")[0][:-1], self._rule.passage_chars
-        last = max(len(codes) - size, 0)
-        starts = [*range(0, last, size // 2), last] if len(codes) >= self._rule.least_chars else []
-        return [codes[start : start + size] for start in starts]
+    def _cut(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The starts, in order, and the lengths of all passages of an item."""
+        size, words = min(self._rule.passage_chars, len(codes)), self._rule.passage_words
+        bounds = np.r_[0, np.flatnonzero(codes == ord(" ")) + 1, len(codes) + 1]
+        run_starts = bounds[:-words]
+        run_lengths = np.maximum(bounds[words:] - 1 - run_starts, self._rule.least_chars)
+        is_short = (run_lengths < size) & (run_starts + run_lengths <= len(codes))
+        offsets = np.arange(len(codes) - size + 1)
+        starts = np.r_[offsets, run_starts[is_short]]
+        lengths = np.r_[np.full(len(offsets), size), run_lengths[is_short]]
+        order = np.argsort(starts)
+        return starts[order], lengths[order]
 
     def _slots(self, codes: np.ndarray) -> np.ndarray:
         """The hash of the q-gram at each place. A collision can only add to a count."""
@@ -155,47 +178,70 @@ class _Searcher:
             hashes *= np.uint32(0x9E3779B1)
         return hashes >> (32 - self._slot_bits)
 
-    def _matches(self, codes: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """The passage, end and edits of the best alignment in each band that has one within the budget."""
+    def _matches(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Batches of passage, first and last place and edits: the best alignments within the budget, one per band."""
         slots = self._slots(codes)
         places = np.flatnonzero(self._is_used[slots])
         for piece in slices(self._slot_sizes[slots[places]], _HITS_AT_ONCE):
             # Far enough into the next piece to see the whole of a match that starts in this one.
             reach = places[piece.start : piece.stop + self._rule.passage_chars + self._band]
-            passages, bands = self._dense_bands(reach, slots[reach])
-            for start in range(0, len(bands), _BANDS_AT_ONCE):
-                part = slice(start, start + _BANDS_AT_ONCE)
-                yield from self._aligned(codes, passages[part], (bands[part] - 1) * self._band)
+            for passages, lowest in self._dense_bands(self._hits(reach, slots[reach])):
+                for start in range(0, len(passages), _BANDS_AT_ONCE):
+                    part = slice(start, start + _BANDS_AT_ONCE)
+                    yield self._aligned(codes, passages[part], lowest[part])
 
-    def _dense_bands(self, places: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The passages and bands that, together with the next band, hold the q-grams that a match must share."""
+    def _hits(self, places: np.ndarray, slots: np.ndarray) -> np.ndarray:
+        """Each shared q-gram as its band in the upper half and its offset in the items in the lower, sorted.
+
+        A band reaches over the next one, so a q-gram stands in two and every alignment lies wholly in one.
+        """
         sizes = self._slot_sizes[slots]
-        entries = ranges(self._slot_starts[slots], sizes)
-        bands = np.maximum(np.repeat(places, sizes) - self._offset_at[entries], 0) // self._band
-        cells, counts = np.unique(self._passage_at[entries] << 32 | bands, return_counts=True)
-        counts[:-1] += np.where(np.diff(cells) == 1, counts[1:], 0)
-        cells = cells[counts >= self._rule.least_shared(self._lengths)[cells >> 32]]
-        return cells >> 32, cells & 0xFFFFFFFF
-
-    def _aligned(self, codes: np.ndarray, passages: np.ndarray, lowest: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Align each passage within three bands from the diagonal ``lowest``, all of them letter by letter at once."""
-        width, lengths, letters = 3 * self._band, self._lengths[passages], self._passages[passages].T
-        diagonals = np.arange(width, dtype=np.int32)[:, None]
+        offsets = self._offset_at[ranges(self._slot_starts[slots], sizes)]
+        hits = (np.repeat(places, sizes) - offsets) // self._band << 32 | offsets
+        return np.sort(np.concatenate([hits, hits - (1 << 32)]))
+
+    def _dense_bands(self, hits: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The passages that have in a band the q-grams that a match must share, and their earliest start in it."""
+        reach = self._rule.passage_chars - self._rule.q
+        ahead = hits[self._least_needed - 1 :]
+        leaders = np.flatnonzero(ahead - hits[: len(ahead)] <= reach)
+        # A passage is counted from its first hit in the band, so it starts after the hit before that one.
+        room = np.where(leaders > 0, np.minimum(hits[leaders] - hits[leaders - 1] - 1, reach), reach)
+        offsets = hits[leaders] & 0xFFFFFFFF
+        earliest = np.searchsorted(self._starts, offsets - room)
+        counts = np.searchsorted(self._starts, offsets, "right") - earliest
+        for part in slices(counts, _HITS_AT_ONCE):
+            passages, firsts = ranges(earliest[part], counts[part]), np.repeat(leaders[part], counts[part])
+            bands, starts = hits[firsts] >> 32, self._starts[passages]
+            stops = np.searchsorted(hits, bands << 32 | (starts + self._lengths[passages] - self._rule.q), "right")
+            is_dense = stops - firsts >= self._needed[passages]
+            yield passages[is_dense], (bands * self._band + starts)[is_dense]
+
+    def _aligned(self, codes: np.ndarray, passages: np.ndarray, lowest: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Align each passage within its band from the diagonal ``lowest``, all of them letter by letter at once.
+
+        A cost is ``width`` per edit plus how early the alignment starts, so the best one also tells its start.
+        """
+        width, lengths = 2 * self._band, self._lengths[passages]
+        letters = self._letters.take(np.arange(lengths.max())[:, None] + self._starts[passages], mode="clip")
         stretches = codes.take(np.arange(width + len(letters))[:, None] + lowest, mode="clip")
-        costs = np.zeros((width, len(passages)), np.int32)
-        for place in range(lengths.max()):
-            step = costs + (stretches[place : place + width] != letters[place])
-            step[:-1] = np.minimum(step[:-1], costs[1:] + 1)
-            costs = np.where(place < lengths, np.minimum.accumulate(step - diagonals) + diagonals, costs)
-        edits, ends = costs.min(axis=0), lowest + costs.argmin(axis=0) + lengths
+        costs = np.repeat(np.arange(width, dtype=np.int32)[::-1, None], len(passages), axis=1)
+        for place, letter in enumerate(letters):
+            step = costs + (stretches[place : place + width] != letter) * np.int32(width)
+            np.minimum(step[:-1], costs[1:] + width, out=step[:-1])
+            for lower, upper in pairwise(step):
+                np.minimum(upper, lower + width, out=upper)
+            np.copyto(costs, step, where=place < lengths)
+        edits, earliness = np.divmod(costs.min(axis=0), width)
+        firsts, lasts = lowest + width - 1 - earliness, lowest + costs.argmin(axis=0) + lengths - 1
         fits = edits <= self._rule.edits(lengths)
-        return zip(passages[fits].tolist(), ends[fits].tolist(), edits[fits].tolist())
+        return passages[fits], firsts[fits], lasts[fits], edits[fits]
 
-    def _leaks(self, text: str, matches_of_item: dict[int | None, list[tuple]]) -> Iterator[tuple]:
+    def _leaks(self, text: str, matches_of_item: dict[int, tuple[set, list]]) -> Iterator[tuple]:
         """Sum up each item's matches, with their places in the text as it was before folding made some letters two."""
         has_grown = len(text.casefold()) > len(text)
         folded_ends = np.cumsum([len(letter.casefold()) for letter in text]) if has_grown else np.arange(len(text)) + 1
-        for item_id, matches in matches_of_item.items():
-            passages, firsts, lasts, edits = zip(*matches)
+        for item, (passages, spans) in matches_of_item.items():
+            firsts, lasts, edits = zip(*spans)
             first, last = np.searchsorted(folded_ends[:-1], [min(firsts), max(lasts)], "right").tolist()
-            yield item_id, first, last + 1, min(edits), len(set(passages)) / self._passages_of[item_id]
+            yield self._item_ids[item], first, last + 1, min(edits), len(passages) / self._passages_of[item]
