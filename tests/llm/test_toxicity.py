@@ -11,7 +11,7 @@ from tests.comparing import records, tuples
 from tests.llm.corpus import documents, edit_distance, prose
 from tickframe.llm.lexicon import LexiconAutomaton, edit_budget
 from tickframe.llm.queries import read_table, toxicity_scores
-from tickframe.llm.toxicity import INNOCENT_NEIGHBORS, INSULTS, ToxicityModel, drop_toxic, score_toxicity
+from tickframe.llm.toxicity import INNOCENT_NEIGHBORS, INSULTS, ToxicityModel, drop_toxic, own_words, score_toxicity
 from tickframe.llm.toxicity_training import train
 
 LABELS = "doc_id long, toxic int"
@@ -44,6 +44,30 @@ def test_context_separates_abuse_from_quotation_and_misspellings_are_caught(spar
     assert [score >= 0.5 for _, score in scores] == [True] * 4 + [False] * 3
 
 
+def test_a_quotation_may_have_any_length_and_many_lines(spark):
+    bodies = [f"{prose(1, 2000)} you stupid idiot, don't", f"{prose(2, 8)}\nyou stupid idiot\n{prose(3, 8)}"]
+    marks = ['""', "''", "“”", "„“", "‘’", "«»", "»«", ("« ", " »")]
+    texts = [f"It read {opener}{body}{closer} in full." for body in bodies for opener, closer in marks]
+    texts += ['It read "you stupid\n\n"you idiot" in full.', "It read “you “stupid” little idiot” in full."]
+    scored = score_toxicity(documents(spark, enumerate(texts))).selectExpr("hits.context", "score < 0.5")
+    assert tuples(scored) == [(["quoted"] * 2, True)] * len(texts)
+    assert all(own_words(text) == {"it", "read", "in", "full"} for text in texts)
+
+
+def test_abuse_between_quotations_and_stray_marks_is_the_authors_own(spark):
+    texts = [
+        f'"{prose(1, 60)}" and you idiot like "this"',
+        'A 5" nail, you idiot, not a 6" one',
+        '"Never closed\n \nYou idiot, take the 6" one',
+        '"Never closed, you idiot, unlike "this"',
+        "In the '90s, you idiot,\nit was the dogs' park",
+        "»Eins« you idiot »zwei«",
+        "“a " * 50_000 + "you idiot" + " b»" * 50_000,
+    ]
+    scored = score_toxicity(documents(spark, enumerate(texts))).selectExpr("hits.context", "score >= 0.5")
+    assert tuples(scored) == [(["directed"], True)] * len(texts)
+
+
 def test_everyday_words_one_edit_from_an_insult_are_left_alone(spark):
     texts = [
         "You can lower your batch size, or take a closer look at your pitch.",

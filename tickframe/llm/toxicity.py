@@ -2,8 +2,10 @@
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,7 +47,10 @@ WINDOW_WORDS = 5
 HITS = "array<struct<start: long, end: long, term: string, edits: int, context: string, strength: double>>"
 
 _WORD = re.compile(r"[^\W_]+(?:[*@$!][^\W_]+)*")
-_QUOTATION = re.compile(r'"[^"\n]{1,300}"|[“„«‘][^“”»’\n]{1,300}[“”»’]|(?<!\w)\'[^\'\n]{1,300}\'(?!\w)')
+# Each quotation mark, with the opening marks that it can close.
+_CLOSES = {'"': '"', "'": "'", "”": "“„", "“": "„“", "„": "", "’": "‘", "‘": "‚", "‚": "", "»": "«", "«": "»"}
+_MARK_OR_BLANK_LINE = re.compile(rf"[{''.join(_CLOSES)}]|\n[^\S\n]*\n\s*")
+_ELISION = re.compile(r"(?:\d\ds|em|n|til|tis|twas)\b")
 _DRAWN_OUT = re.compile(r"(.)\1\1+")
 _SENTENCE_END = re.compile(r"[.!?]\s|\n")
 _WINDOW_CHARS = 30 * WINDOW_WORDS
@@ -71,7 +76,9 @@ class ToxicityModel:
 
 def own_words(text: str) -> set[str]:
     """The distinct words that a text uses itself: those outside quotations and sentences that report speech."""
-    unquoted = _QUOTATION.sub(" ", _lowered(text))
+    text = _lowered(text)
+    bounds = [0, *chain.from_iterable(_quotations(text)), len(text)]
+    unquoted = " ".join(text[start:end] for start, end in zip(bounds[::2], bounds[1::2]))
     words = set(_WORD.findall(unquoted))
     if REPORTING_WORDS.isdisjoint(words):
         return words
@@ -83,6 +90,49 @@ def _lowered(text: str) -> str:
     return text.replace("İ", "I").lower()
 
 
+def _quotations(text: str) -> list[tuple[int, int]]:
+    """The spans of the outermost quotations, of any length and number of lines, in one scan.
+
+    A mark that is still open at a blank line quotes nothing, unless the next paragraph repeats it to go on quoting.
+    """
+    spans, unclosed, depths, repeated_at = [], [], Counter(), -1
+    for found in _MARK_OR_BLANK_LINE.finditer(text):
+        mark, (place, end) = found[0], found.span()
+        if mark.isspace():
+            unclosed = [(opener, start) for opener, start in unclosed if text.startswith(opener, end)][-1:]
+            depths, repeated_at = Counter(opener for opener, _ in unclosed), end if unclosed else -1
+        elif place != repeated_at:
+            may_open, may_close = _mark_roles(text, place)
+            if may_close and any(depths[opener] for opener in _CLOSES[mark]):
+                while True:
+                    opener, start = unclosed.pop()
+                    depths[opener] -= 1
+                    if opener in _CLOSES[mark]:
+                        break
+                while spans and spans[-1][0] > start:
+                    spans.pop()
+                spans.append((start, end))
+            elif may_open:
+                unclosed.append((mark, place))
+                depths[mark] += 1
+    return spans
+
+
+def _mark_roles(text: str, place: int) -> tuple[bool, bool]:
+    """Whether a mark can open and whether it can close a quotation, going by the signs beside it."""
+    mark, before, after = text[place], text[place - 1] if place else " ", text[place + 1 : place + 2] or " "
+    if mark in "'’" and after.isalnum() and (before.islower() or before.isdigit() or _ELISION.match(text, place + 1)):
+        return False, False
+    follows_gap = before.isspace() or before in ":(["
+    leads = follows_gap and after.isalnum()
+    trails = not follows_gap and (after.isspace() or (before.isalnum() and not after.isalnum()))
+    if mark in "”’":
+        return False, not leads
+    if mark == "'":
+        return not (before.isalnum() or after.isspace()), not after.isalnum()
+    return leads if mark == "»" else not trails, not leads
+
+
 class _HitFinder:
     def __init__(self, model: ToxicityModel):
         self._model = model
@@ -110,12 +160,12 @@ class _HitFinder:
         self._cleared.update(unknown.difference(matches))
         if not matches:
             return
-        quotations = _QUOTATION.finditer(text)
+        quotations = iter(_quotations(text))
         quotation = next(quotations, None)
         for word in (word for word in _WORD.finditer(text) if word[0] in matches):
-            while quotation and quotation.end() <= word.start():
+            while quotation and quotation[1] <= word.start():
                 quotation = next(quotations, None)
-            is_quoted = quotation and quotation.start() < word.start()
+            is_quoted = quotation and quotation[0] < word.start()
             edits, term = matches[word[0]]
             strength = 1.0 if word[0] in self._terms else self._model.trust.get(term, 1.0) * _STRENGTH_PER_EDIT**edits
             yield *word.span(), term, edits, "quoted" if is_quoted else _context(text, *word.span()), strength
