@@ -77,6 +77,30 @@ def test_a_hosts_template_separates_articles_from_fixed_text_and_remarks(texts):
     assert [dict(texts)[100 + number] for number in range(1, 13)] == ["\n".join(article(n)) for n in range(1, 13)]
 
 
+def test_a_rare_layout_is_cleaned_as_if_it_were_alone_on_its_host(spark, no_broadcasts):
+    pages = {number: f"<div class=story><p>{prose(number, 400)}</div>" for number in range(1000, 1200)}
+    expected = {number: prose(number, 400) for number in pages}
+    for number in range(1, 13):
+        pages[number] = unmarked_page(number) + f"<div class={prose(number // 2, 1)}></div>"
+        expected[number] = "\n".join(article(number))
+    # A rare box within the common layout doesn't displace the article around it.
+    for number in (50, 51):
+        pages[number] = f"<div class=story><p>{prose(number, 40)}<div class=box>{prose(number + 9, 200)}</div></div>"
+        expected[number] = f"{prose(number, 40)}\n{prose(number + 9, 200)}"
+    rows = [(number, f"http://site.example/{number}", page) for number, page in pages.items()]
+    assert dict(tuples(extract_main_text(frame(spark, rows, PAGES)), "page_id", "text")) == expected
+
+
+def test_a_layout_that_is_rare_within_a_rare_frame_is_cleaned_too(spark):
+    pages = [f"<div class=blog>{unmarked_page(number)}</div>" for number in range(1, 7)]
+    pages += [f"<div class=blog><div class=post>{prose(number, 40)}</div></div>" for number in range(1000, 1070)]
+    pages += [f"<div class=story>{prose(number, 40)}</div>" for number in range(2000, 2800)]
+    rows = [(number, f"http://site.example/{number}", page) for number, page in enumerate(pages)]
+    expected = ["\n".join(article(number)) for number in range(1, 7)]
+    expected += [prose(number, 40) for number in [*range(1000, 1070), *range(2000, 2800)]]
+    assert tuples(extract_main_text(frame(spark, rows, PAGES)), "page_id", "text") == list(enumerate(expected))
+
+
 def test_copies_are_no_template_and_each_keeps_its_row(texts):
     assert texts.count((200, "The same page")) == 8
     assert texts[0] == (None, "Nameless")

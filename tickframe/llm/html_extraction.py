@@ -6,13 +6,15 @@
    The valid classes are the template.
 3. The template's containers are slots. What remains in them is data, and the main text is that of the innermost
    slot which, over the whole host, holds most of the prose.
+4. The pages of a layout that is too rare for the host's template also count as a host of their own. Its template
+   leads further inwards from where the host's ends.
 
 Every figure about a host is a sum over its pages, so no step gathers the pages of one host.
 """
 
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -32,6 +34,8 @@ _VALID_SHARE = 0.9
 _MAIN_SHARE = 0.6
 # More fixed text than this within the main slot is a much-copied article, not a notice.
 _NOTICE_CHARS = 400
+# A slot with this much prose outside its containers is an article, not a frame that several layouts share.
+_BODY_CHARS = 200
 _TOKENS_AT_ONCE = 20_000
 
 
@@ -39,9 +43,10 @@ def extract_main_text(pages: DataFrame, min_support: float = 0.1, min_notice_pag
     """For each row of ``pages`` its ``page_id``, ``url`` and main ``text``: one line per block, in page order.
 
     A class must occur on two pages, and on ``min_support`` of its host's, to be part of the template. That bounds a
-    template by ``1 / min_support`` average pages. Fixed text inside the main slot is dropped once it has been seen
-    beside ``min_notice_pages`` different articles. What the markup itself calls a menu, advert, form, comment or the
-    like is never main text, which is all there is to go by on a host with a single page.
+    template by ``1 / min_support`` average pages. A rarer layout gets its own template by the same rule, from two pages
+    on. Fixed text inside the main slot is dropped once it has been seen beside ``min_notice_pages`` different articles.
+    What the markup itself calls a menu, advert, form, comment or the like is never main text, which is all there is to
+    go by on a host with a single page.
 
     Null, empty or textless ``html`` gives an empty text; broken, cut-off and long pages are read to their end. Pages
     without a host count as one site. Copies of a page count once as evidence, and each gets its own row. An empty
@@ -53,11 +58,41 @@ def extract_main_text(pages: DataFrame, min_support: float = 0.1, min_notice_pag
     parsed = materialize(parsed.withColumn("content", F.xxhash64("texts")))
     structures = parsed.groupBy("host", "content").agg(F.min(F.struct("tokens", "kinds", "owners", "prose")))
     distinct = materialize(structures.toDF("host", "content", "page").select("host", "content", "page.*"))
-    template = materialize(deduce_templates(distinct, min_support))
-    notices = template.where(F.col("is_text") & (F.col("support") >= min_notice_pages))
-    guide = _slot_prose(distinct, template).unionByName(notices.select("host", "token"), allowMissingColumns=True)
-    guided = _with_host_table(parsed, guide, F.col("prose"), "page_id")
-    return _per_page(guided, _main_text, "page_id long, url string, text string")
+    levels = list(_rare_layouts(distinct, min_support))
+    evidence = reduce(DataFrame.unionByName, (level.drop("outer") for level in levels), distinct)
+    template = materialize(deduce_templates(evidence, min_support))
+    notices = template.where(F.col("is_text") & (F.col("support") >= min_notice_pages)).select("host", "token")
+    guide = materialize(_slot_prose(evidence, template).unionByName(notices, allowMissingColumns=True))
+    guided = _with_host_table(parsed, guide, F.col("prose"), "page_id").withColumn("guides", F.array("host_table"))
+    for level in levels:
+        layouts = level.select(F.col("outer").alias("host"), "content", F.col("host").alias("layout"))
+        guided = lookup(guided.drop("host_table"), layouts, ["host", "content"], ["page_id"], "left")
+        guided = guided.drop("host").withColumnRenamed("layout", "host")
+        guided = _with_host_table(guided, guide, F.col("prose"), "page_id")
+        guided = guided.withColumn("guides", F.concat("guides", F.array("host_table")))
+    return _per_page(guided.drop("host_table"), _main_text, "page_id long, url string, text string")
+
+
+def _rare_layouts(pages: DataFrame, min_support: float) -> Iterator[DataFrame]:
+    """The pages that share a container too rare for their host's template, then those too rare among these, and so on.
+
+    A page's most common such container names its layout, so optional parts don't split one. That name becomes its
+    ``host``, and the former one ``outer``. Each level has less than ``min_support`` of the pages per host of the last.
+    """
+    own = F.array_distinct(F.filter("tokens", lambda _, place: F.col("kinds")[place] >= CONTAINER))
+    needed = (F.count("*") * min(min_support, 1)).alias("needed")
+    while True:
+        containers = pages.select("host", "content", F.explode(own).alias("token"))
+        shared = containers.groupBy("host", "token").agg(F.count("*").alias("support")).where("support > 1")
+        measured = lookup(shared, pages.groupBy("host").agg(needed), ["host"], ["token"])
+        rare = materialize(measured.where("support < needed").drop("needed"))
+        if rare.isEmpty():
+            return
+        by_page = lookup(containers, rare, ["host", "token"], ["content"]).groupBy("host", "content")
+        marked = pages.join(by_page.agg(F.max(F.struct("support", "token")).alias("mark")), ["host", "content"])
+        named = marked.withColumn("outer", F.col("host")).withColumn("host", F.concat_ws("/", "outer", "mark.token"))
+        pages = materialize(named.drop("mark"))
+        yield pages
 
 
 def deduce_templates(pages: DataFrame, min_support: float) -> DataFrame:
@@ -145,8 +180,14 @@ def _filled_slots(page: dict) -> Iterator[tuple]:
 
 
 def _main_text(page: dict) -> Iterator[tuple]:
-    guide, tokens, owners = dict(page["host_table"]), page["tokens"], page["owners"]
+    """``guides`` has the host's slots and notices first, then those of ever rarer layouts that the page has."""
+    (guide, *layouts), tokens, owners = map(dict, page["guides"]), page["tokens"], page["owners"]
     slot = _main_slot(page, guide)
+    for layout in filter(None, layouts):
+        guide |= layout
+        body = (n for token, owner, n in zip(tokens, owners, page["prose"]) if owner == slot and token not in guide)
+        if not slot or sum(body) < _BODY_CHARS:
+            slot = _main_slot(page, layout, slot if layout.get(tokens[slot]) else 0)
     is_inside = []
     for token, owner in zip(tokens, owners):
         is_inside.append(token == tokens[slot] or (owner >= 0 and is_inside[owner]))
@@ -160,8 +201,8 @@ def _main_text(page: dict) -> Iterator[tuple]:
     yield page["page_id"], page["url"], "\n".join(text for text, is_fixed in blocks if not (is_fixed and has_notices))
 
 
-def _main_slot(page: dict, guide: dict[int, float | None]) -> int:
-    """The place of the main slot: from the best one that the markup names, inwards until an article or a title.
+def _main_slot(page: dict, guide: dict[int, float | None], outer: int = 0) -> int:
+    """The place of the main slot: from ``outer`` or the best that the markup names, inwards until an article or title.
 
     Articles that stand side by side are teasers, and their tag says nothing.
     """
@@ -169,7 +210,7 @@ def _main_slot(page: dict, guide: dict[int, float | None]) -> int:
     kinds = [kind if repeats[token] == 1 else min(kind, CONTAINER) for token, kind in zip(tokens, page["kinds"])]
     prose = {place: guide.get(token) or 0 for place, token in enumerate(tokens) if kinds[place] >= CONTAINER}
     titled = {owner for kind, owner in zip(kinds, owners) if kind == TITLE and owner}
-    slot = max(prose, key=lambda place: (kinds[place], prose[place]))
+    slot = outer or max(prose, key=lambda place: (kinds[place], prose[place]))
     for place in prose:
         if kinds[slot] == ARTICLE or slot in titled:
             break
