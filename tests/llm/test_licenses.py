@@ -20,6 +20,25 @@ BSD_NOTICE = """
  *    following disclaimer in the documentation and/or other materials provided with the distribution.
  * -  Neither the name of Quill & Marrow, Ltd. nor the names of its contributors may be used to endorse or promote
  *    products derived from this software without specific prior written permission.
+ * THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+ * INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+ * DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+ * SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+ * SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,
+ * WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
+ * OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+MIT_TERMS = """
+Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
+rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
+persons to whom the Software is furnished to do so, subject to the following conditions:
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
+Software.
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
+COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
 """
 
 
@@ -52,6 +71,27 @@ def test_replaceable_regions_may_differ_but_mandatory_words_may_not(spark):
     ]
 
 
+def test_only_whole_and_unchanged_terms_earn_the_full_score(spark):
+    # The changed and cut-off licenses are made up for the test.
+    texts = [
+        MIT_TERMS,
+        MIT_TERMS.replace("THE SOFTWARE IS", "The Software shall be used for Good, not Evil. THE SOFTWARE IS"),
+        MIT_TERMS.replace("shall be included", "need not be included"),
+        BSD_NOTICE.partition("THIS SOFTWARE IS")[0],
+        BSD_NOTICE.replace("THIS SOFTWARE IS", "4. It may not be sold. THIS SOFTWARE IS"),
+        re.sub('"(.*?)"', r"“\1”", MIT_TERMS),
+    ]
+    scanned = scan_licenses(documents(spark, enumerate(texts)))
+    assert tuples(scanned.selectExpr("doc_id", "matches.label", "matches.kind", "score")) == [
+        (0, ["mit"], ["terms"], 1.0),
+        (1, ["mit"], ["opening"], 0.7),
+        (2, ["mit"], ["opening"], 0.7),
+        (3, ["bsd-3-clause"], ["opening"], 0.7),
+        (4, ["bsd-3-clause"], ["opening"], 0.7),
+        (5, ["mit"], ["terms"], 1.0),
+    ]
+
+
 def test_odd_rows_are_scanned_whole_and_one_by_one(spark):
     long = prose(2, 200_000) + " MIT_LICENSE"
     rows = [(1, None), (2, ""), (3, "mit\u00a0license MİT license"), (None, long), *[(4, "Apache\n(license)")] * 2]

@@ -2,8 +2,9 @@
 
 from typing import NamedTuple
 
-# What a match shows, with the score that it earns: a license's name, a notice that applies it, or its own terms.
-SCORES = {"name": 0.5, "notice": 0.8, "terms": 1.0}
+# What a match shows, with the score that it earns: a license's name, the opening of its terms with the rest missing or
+# changed, a notice that applies it, or its terms to their end.
+SCORES = {"name": 0.5, "opening": 0.7, "notice": 0.8, "terms": 1.0}
 
 
 class Template(NamedTuple):
@@ -20,9 +21,17 @@ def _either(*wordings: str) -> str:
     return f'<<var;match="{"|".join(wordings)}">>'
 
 
+def _terms(label: str, opening: str, rest: str) -> tuple[Template, Template]:
+    return Template(label, "opening", opening), Template(label, "terms", f"{opening} {rest}")
+
+
 _HOLDER = '<<var;name="holder";words="1,12">>'
 _ITEM = '<<var;name="bullet";words="0,1">>'
-_SOFTWARE = _either("software", "materials", "work")
+_WORK = '<<var;name="work";words="1,6">>'
+# Typographic quotation marks are part of the word beside them.
+_AS_IS = _either("as is", "“as is”", "‘as is’")
+_HTTP = _either("http", "https")
+_SOFTWARE = _either("software", "materials", "work", "“software”", "“materials”", "“work”")
 _UNDER = (
     f"{_either('licensed', 'released', 'distributed', 'available', 'published')} under"
     f" {_optional('the terms of')} {_optional(_either('the', 'a'))}"
@@ -31,15 +40,29 @@ _LICENSE = _either("license", "licence")
 _SPDX = "SPDX-License-Identifier:"
 _CC_VERSION = _either("1.0", "2.0", "2.5", "3.0", "4.0", "license", "licence")
 
-# The opening terms of the BSD licenses and of the GNU notices, as their stewards publish them.
+# The shared parts of the BSD licenses and of the GNU notices, as their stewards publish them.
 _BSD = f"""
     Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
     following conditions are met: {_ITEM} Redistributions of source code must retain the above copyright notice, this
     list of conditions and the following disclaimer. {_ITEM} Redistributions in binary form must reproduce the above
     copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials
     provided with the distribution."""
+_BSD_DISCLAIMER = f"""
+    {_optional('by ' + _HOLDER)} {_AS_IS} and any {_either('express', 'expressed')} or implied warranties, including,
+    but not limited to, the implied warranties of merchantability and fitness for a particular purpose are disclaimed.
+    In no event shall {_HOLDER} be liable for any direct, indirect, incidental, special, exemplary, or consequential
+    damages (including, but not limited to, procurement of substitute goods or services; loss of use, data, or profits;
+    or business interruption) however caused and on any theory of liability, whether in contract, strict liability, or
+    tort (including negligence or otherwise) arising in any way out of the use of this software, even if advised of the
+    possibility of such damage."""
 _GNU = "is free software: you can redistribute it and/or modify it under the terms of the GNU"
 _PUBLISHED = f"General Public License {_optional('version ' + _either('2', '2.1', '3'))} as published by"
+_GNU_VERSION = f"version {_either('1', '2', '2.1', '3')} {_optional('of the License')}"
+_GNU_DISCLAIMER = f"""
+    {_optional(_optional('either') + _GNU_VERSION + _optional('or (at your option) any later version'))}. {_WORK} is
+    distributed in the hope that it will be useful, but without any warranty; without even the implied warranty of
+    merchantability or fitness for a particular purpose."""
+_GNU_VARIANTS = {"gpl": "", "lgpl": _either("Lesser", "Library"), "agpl": "Affero"}
 
 # Per label: how notices name the license, and its SPDX identifier up to the version.
 _NAMES = {
@@ -77,36 +100,75 @@ TEMPLATES = (
         for label, conditions in _CREATIVE_COMMONS.items()
     ),
     Template("all-rights-reserved", "notice", f"All rights {_optional('are')} reserved"),
-    Template(
+    *_terms(
         "mit",
-        "terms",
         f"""Permission is hereby granted, free of charge, to any person obtaining a copy of this {_SOFTWARE}
         {_optional('and associated documentation files')} {_optional('(the ' + _SOFTWARE + ')')}, to deal in the
         {_SOFTWARE} without restriction, including without limitation the rights to use, copy, modify, merge, publish,
         distribute, sublicense, and/or sell copies of the {_SOFTWARE}""",
+        f"""and to permit persons to whom the {_SOFTWARE} {_either('is', 'are')} furnished to do so, subject to the
+        following conditions: The above copyright notice and this permission notice
+        {_optional('(including the next paragraph)')} shall be included in all copies or substantial portions of the
+        {_SOFTWARE}. The {_SOFTWARE} {_either('is', 'are')} provided {_AS_IS}, without warranty of any kind, express or
+        implied, including but not limited to the warranties of merchantability, fitness for a particular purpose and
+        {_either('noninfringement', 'non-infringement')}. In no event shall {_HOLDER} be liable for any claim, damages
+        or other liability, whether in an action of contract, tort or otherwise, arising from, out of or in connection
+        with the {_SOFTWARE} or the use or other dealings in the {_SOFTWARE}.""",
     ),
-    Template(
+    *_terms(
         "apache",
-        "terms",
         f"""Licensed under the Apache License, Version 2.0 {_optional('(the License)')}; you may not use
         <<var;name="work";words="1,4">> except in compliance with the License""",
+        f"""You may obtain a copy of the License at {_HTTP}://www.apache.org/licenses/LICENSE-2.0 Unless required by
+        applicable law or agreed to in writing, software distributed under the License is distributed on an {_AS_IS}
+        basis, without warranties or conditions of any kind, either express or implied. See the License for the specific
+        language governing permissions and limitations under the License.""",
+    ),
+    *(
+        template
+        for label, variant in _GNU_VARIANTS.items()
+        for template in _terms(
+            label,
+            f"{_GNU} {variant} {_PUBLISHED} the Free Software Foundation",
+            f"{_GNU_DISCLAIMER} See the GNU {variant} General Public License for more details.",
+        )
+    ),
+    *_terms(
+        "mpl",
+        "Source Code Form is subject to the terms of the Mozilla Public License",
+        f"""v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at
+        {_HTTP}://{_optional('www.')}mozilla.org/MPL/2.0/.""",
     ),
-    Template("gpl", "terms", f"{_GNU} {_PUBLISHED} the Free Software Foundation"),
-    Template("lgpl", "terms", f"{_GNU} {_either('Lesser', 'Library')} {_PUBLISHED} the Free Software Foundation"),
-    Template("agpl", "terms", f"{_GNU} Affero {_PUBLISHED} the Free Software Foundation"),
-    Template("mpl", "terms", "Source Code Form is subject to the terms of the Mozilla Public License"),
-    Template("bsd-2-clause", "terms", f"{_BSD} This software is provided"),
-    Template(
+    *_terms("bsd-2-clause", f"{_BSD} This software is provided", _BSD_DISCLAIMER),
+    *_terms(
         "bsd-3-clause",
-        "terms",
         f"""{_BSD} {_ITEM} Neither the name of {_HOLDER} nor the names of {_either('its', 'the', 'their')} contributors
         may be used to endorse or promote products derived from this software""",
+        f"without specific prior written permission. This software is provided {_BSD_DISCLAIMER}",
     ),
-    Template(
+    *_terms(
         "isc",
-        "terms",
         f"""Permission to use, copy, modify, and {_optional('/or')} distribute this software for any purpose with or
         without fee is hereby granted, provided that the above copyright notice and this permission notice appear""",
+        f"""in all copies. The software is provided {_AS_IS} and {_HOLDER} {_either('disclaims', 'disclaim')} all
+        warranties with regard to this software including all implied warranties of merchantability and fitness. In no
+        event shall {_HOLDER} be liable for any special, direct, indirect, or consequential damages or any damages
+        whatsoever resulting from loss of use, data or profits, whether in an action of contract, negligence or other
+        tortious action, arising out of or in connection with the use or performance of this software.""",
+    ),
+    *_terms(
+        "unlicense",
+        "free and unencumbered software released into the public domain",
+        f"""Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source
+        code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means. In
+        jurisdictions that recognize copyright laws, the author or authors of this software dedicate any and all
+        copyright interest in the software to the public domain. We make this dedication for the benefit of the public
+        at large and to the detriment of our heirs and successors. We intend this dedication to be an overt act of
+        relinquishment in perpetuity of all present and future rights to this software under copyright law. The software
+        is provided {_AS_IS}, without warranty of any kind, express or implied, including but not limited to the
+        warranties of merchantability, fitness for a particular purpose and noninfringement. In no event shall the
+        authors be liable for any claim, damages or other liability, whether in an action of contract, tort or
+        otherwise, arising from, out of or in connection with the software or the use or other dealings in the software.
+        {_optional('For more information, please refer to ' + _HTTP + '://unlicense.org/')}""",
     ),
-    Template("unlicense", "terms", "free and unencumbered software released into the public domain"),
 )

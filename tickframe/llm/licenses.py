@@ -16,8 +16,10 @@ def scan_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATE
     """For each row its ``doc_id``, ``n_words``, the ``matches`` of the templates and a ``score``, without a shuffle.
 
     A match has a ``label``, a ``kind``, and a ``start`` and ``end`` in words from 0. The score is that of the most
-    telling kind, and 0 without a match. A null or empty text has no words, and a long one is read whole. Rows are
-    judged alone, so repeated rows and null ids are like any. An empty table gives no rows; further columns are ignored.
+    telling kind, and 0 without a match. A license's opening is a match only where the rest of its terms doesn't follow.
+
+    A null or empty text has no words, and a long one is read whole. Rows are judged alone, so repeated rows and null
+    ids are like any. An empty table gives no rows; further columns are ignored.
     """
     automaton = TemplateAutomaton([template.markup for template in templates])
     names = [(template.label, template.kind) for template in templates]
@@ -25,7 +27,9 @@ def scan_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATE
     def scan(text: bytes) -> tuple:
         words = words_of(text)
         ends = {(start, number): end for number, start, end in automaton.find(words)}
-        return len(words), sorted((start, end, *names[number]) for (start, number), end in ends.items())
+        matches = sorted((start, end, *names[number]) for (start, number), end in ends.items())
+        completed = {(start, label, "opening") for start, _, label, kind in matches if kind == "terms"}
+        return len(words), [(start, end, *name) for start, end, *name in matches if (start, *name) not in completed]
 
     scanned = documents.select("doc_id", map_texts("text", lambda: lambda texts: list(map(scan, texts)), _SCAN))
     scores = F.create_map(*(F.lit(part) for pair in SCORES.items() for part in pair))
