@@ -28,6 +28,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """``path`` as the operating system knows it, or None if it lies in a store that only Spark can reach."""
+    scheme, _, rest = qualified(spark, path).partition(":")
+    return rest if scheme == "file" else None
+
+
 def has_match(spark: SparkSession, pattern: str) -> bool:
     """Whether any file or folder matches the glob ``pattern``."""
     filesystem, location = _resolve(spark, pattern)

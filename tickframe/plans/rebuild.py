@@ -10,9 +10,9 @@ from tickframe.operators.daily import daily_stats, volatility_metrics
 from tickframe.operators.features import ml_features
 from tickframe.operators.reports import table_freshness
 from tickframe.sources.catalog import register_table
-from tickframe.sources.lake import Lake, Table
+from tickframe.sources.lake import Lake, Table, many_small_files
 from tickframe.sources.tables import DAILY_STATS, FEATURE_LAYOUTS, ML_FEATURES, VOLATILITY_METRICS
-from tickframe.workspace import run_together
+from tickframe.workspace import materialize, run_together
 
 ANALYTICS_TABLES = (DAILY_STATS.name, ML_FEATURES.name, VOLATILITY_METRICS.name)
 
@@ -74,4 +74,7 @@ def register_analytics(lake: Lake, database: str = "analytics", repoint: bool =
         (partition,) = table.partition_by
         per_partition = visible.groupBy(partition).count()
         counts.append(per_partition.select(F.lit(table.name), F.col(partition).cast("string"), "count"))
-    return reduce(DataFrame.union, counts).toDF("table_name", "partition_value", "row_count").fillna("")
+    all_counts = reduce(DataFrame.union, counts).toDF("table_name", "partition_value", "row_count").fillna("")
+    # A catalog table's folders are listed only when a query runs, so it has to run here.
+    with many_small_files(lake.spark):
+        return materialize(all_counts)

@@ -2,7 +2,8 @@
 
 import json
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -13,13 +14,14 @@ from pyspark.sql.types import StructType
 from tickframe import filesystem
 from tickframe.session import default_setting
 from tickframe.sources.schemas import empty_frame
+from tickframe.sources.small_partitions import NULL_PARTITION, overwrite_small_partitions
 from tickframe.workspace import materialize, shared_folder
 
 log = logging.getLogger(__name__)
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_FILE_COST = "spark.sql.files.openCostInBytes"
 _MIN_TASK_BYTES = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _WRITE_OPTIONS = {
     "parquet": {"compression": "snappy"},
     "json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"},
@@ -32,6 +34,7 @@ class Table:
 
     Before a write the rows are rebalanced, so that a small partition gets one file and a large one many tasks.
     A table does without if its rows already come grouped by partition, or if each write fills a single folder.
+    ``small_partitions`` marks a Parquet table with a folder for each of very many values of one text column.
     """
 
     folder: str
@@ -39,6 +42,7 @@ class Table:
     partition_by: tuple[str, ...] = ()
     format: str = "parquet"
     rebalance: bool = True
+    small_partitions: bool = False
 
     @property
     def name(self) -> str:
@@ -101,7 +105,7 @@ class Lake:
         with default_setting(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
             rows = reader.load(self.path(table), table.format, table.ddl).selectExpr(*table.schema.names, *files)
         # A folder name can't tell an empty text from null, and no partition key is ever null.
-        blank_keys = [key for key in table.partition_by[:1] if self.has_folders(table, key, _NULL_PARTITION)]
+        blank_keys = [key for key in table.partition_by[:1] if self.has_folders(table, key, NULL_PARTITION)]
         return rows.fillna("", blank_keys) if blank_keys else rows
 
     def read_partitions_of(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -113,6 +117,8 @@ class Lake:
 
     def overwrite(self, table: Table, rows: DataFrame) -> int:
         """Replace the whole table and return the number of rows written."""
+        if table.small_partitions and (folder := filesystem.mounted_path(self.spark, self.path(table))):
+            return overwrite_small_partitions(_arranged(table, rows), folder, *table.partition_by)
         written = Observation()
         counted = _arranged(table, rows).observe(written, F.count("*").alias("rows"))
         self._save(table, counted, "overwrite", partitionOverwriteMode="static")
@@ -172,6 +178,14 @@ class Lake:
             writer.save(self.path(table), table.format, mode)
 
 
+@contextmanager
+def many_small_files(spark: SparkSession) -> Iterator[None]:
+    """Let the scans that run inside this block list and read many partitions in each task."""
+    with default_setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
+        with default_setting(spark, _FILE_COST, "256k"):
+            yield
+
+
 def partition_values(rows: DataFrame, column: str) -> set:
     """The distinct values of a date or bucket column, whose number doesn't grow with the number of rows."""
     return set(rows.agg(F.collect_set(column)).first()[0])

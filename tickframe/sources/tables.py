@@ -79,9 +79,10 @@ ML_FEATURES = Table(
     volume_ma_30d double, price_momentum_7d double, price_change double""",
     ("symbol",),
     rebalance=False,
+    small_partitions=True,
 )
 # The same table with one folder per date, not per symbol. Readers need not know which layout was written.
-ML_FEATURES_BY_DATE = replace(ML_FEATURES, partition_by=BY_DATE, rebalance=True)
+ML_FEATURES_BY_DATE = replace(ML_FEATURES, partition_by=BY_DATE, rebalance=True, small_partitions=False)
 FEATURE_LAYOUTS = {"symbol": ML_FEATURES, "date": ML_FEATURES_BY_DATE}
 VOLATILITY_METRICS = Table(
     "analytics/volatility_metrics",
