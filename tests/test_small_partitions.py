@@ -9,11 +9,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import data_files, frame, group_limit, quote_run, setting
-from tests.comparing import assert_same_rows, tuples
+from tests.building import data_files, frame, group_limit, land, quote_run, setting
+from tests.comparing import assert_same_rows, run_sql, tuples
 from tickframe import filesystem
 from tickframe.operators.features import ml_features
 from tickframe.plans.rebuild import rebuild_analytics, register_analytics
+from tickframe.queries.analytics import FEATURES_SQL, ml_features_job
 from tickframe.sources.lake import Lake
 from tickframe.sources.tables import ML_FEATURES
 
@@ -92,3 +93,29 @@ def test_counting_registered_partitions_takes_no_task_per_symbol(spark, lake):
         assert tuples(visible, "partition_value", "row_count") == [(symbol, 2) for symbol in sorted(symbols)]
 
     assert most_tasks_in_a_stage(spark, count_visible_rows) < len(symbols) / 4
+
+
+def test_symbols_are_read_without_partition_discovery_and_a_filter_opens_only_their_files(spark, lake, capsys):
+    features = ml_features(frame(spark, nine_quotes_each([*ODD_SYMBOLS, "DAMAGED"]), "stock_quotes"))
+    lake.overwrite(ML_FEATURES, features)
+    assert_same_rows(lake.read(ML_FEATURES), features.to(ML_FEATURES.schema))
+    assert lake.read(ML_FEATURES, with_files=True).select("uri").distinct().count() == len(ODD_SYMBOLS) + 1
+    lake.read(ML_FEATURES).where("symbol = '1e3'").explain()
+    assert "PartitionFilters: []" in capsys.readouterr().out
+
+    (damaged,) = Path(lake.path(ML_FEATURES), "symbol=DAMAGED").glob("part-*")
+    # Made up for the test: a file that fails any scan that opens it.
+    damaged.write_bytes(b"not a Parquet file")
+    stored = lake.read(ML_FEATURES)
+    for symbol in ODD_SYMBOLS:
+        assert tuples(stored.where(F.col("symbol") == symbol), "symbol", "price") == [(symbol, 8), (symbol, 9)]
+
+
+def test_the_feature_job_reads_many_symbols_back_in_each_task(spark, lake, tmp_path):
+    symbols = [f"S{number}" for number in range(64 * spark.sparkContext.defaultParallelism)]
+    data_dir = land(tmp_path / "data", stock_quotes=nine_quotes_each(symbols))
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "16m"):
+        features = ml_features_job(spark, data_dir, lake.root)
+        assert features.rdd.getNumPartitions() <= len(symbols) / 16
+        assert_same_rows(features, run_sql(FEATURES_SQL, data_dir))
+    assert sorted(lake.partition_names(ML_FEATURES)) == sorted(symbols)

@@ -14,7 +14,7 @@ from tickframe.operators.features import FEATURE_COLUMNS
 from tickframe.plans import merge
 from tickframe.plans.rebuild import ANALYTICS_TABLES, describe_analytics, rebuild_analytics, register_analytics
 from tickframe.sources.inputs import Inputs
-from tickframe.sources.lake import Lake, Table
+from tickframe.sources.lake import Lake, Table, in_fewer_tasks
 from tickframe.sources.quotes import all_quotes
 from tickframe.sources.tables import DAILY_STATS, ML_FEATURES, VOLATILITY_METRICS
 
@@ -65,7 +65,8 @@ def ml_features_job(
     """Rebuild the feature table: lags, moving averages, rolling volatility and momentum per quote."""
     lake, quotes = _open(spark, data_dir, output_root)
     rebuild_analytics(lake, quotes, [ML_FEATURES.name], feature_layout)
-    return lake.read(ML_FEATURES).select(*_PUBLISHED_FEATURES)
+    features = lake.read(ML_FEATURES).select(*_PUBLISHED_FEATURES)
+    return in_fewer_tasks(features) if feature_layout == "symbol" else features
 
 
 LOG_RETURNS_SQL = """

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from tickframe import filesystem
 from tickframe.session import default_setting
 from tickframe.sources.schemas import empty_frame
-from tickframe.sources.small_partitions import NULL_PARTITION, overwrite_small_partitions
+from tickframe.sources.small_partitions import NULL_PARTITION, overwrite_small_partitions, partition_value
 from tickframe.workspace import materialize, shared_folder
 
 log = logging.getLogger(__name__)
@@ -22,6 +22,7 @@ log = logging.getLogger(__name__)
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _FILE_COST = "spark.sql.files.openCostInBytes"
 _MIN_TASK_BYTES = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+_SPLITS_PER_TASK = 8
 _WRITE_OPTIONS = {
     "parquet": {"compression": "snappy"},
     "json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"},
@@ -101,9 +102,13 @@ class Lake:
             return empty_frame(self.spark, table.ddl + (", uri string, size_bytes bigint" if with_files else ""))
         reader = self.spark.read.options(pathGlobFilter=f"*.{table.format}", mode="FAILFAST", **options)
         files = ["_metadata.file_path AS uri", "_metadata.file_size AS size_bytes"] if with_files else []
+        # Spark's discovery of partition values takes time that grows with the square of their number.
+        from_paths = [key for key in table.partition_by if table.small_partitions and self.has_folders(table, key)]
+        columns = [partition_value(name).alias(name) if name in from_paths else name for name in table.schema.names]
         # By default Spark lists each partition folder in a task of its own, which takes longer than reading them.
         with default_setting(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
-            rows = reader.load(self.path(table), table.format, table.ddl).selectExpr(*table.schema.names, *files)
+            scan = reader.load(self.path(table), table.format, table.ddl, recursiveFileLookup=bool(from_paths))
+        rows = scan.select(*columns, *map(F.expr, files))
         # A folder name can't tell an empty text from null, and no partition key is ever null.
         blank_keys = [key for key in table.partition_by[:1] if self.has_folders(table, key, NULL_PARTITION)]
         return rows.fillna("", blank_keys) if blank_keys else rows
@@ -186,6 +191,15 @@ def many_small_files(spark: SparkSession) -> Iterator[None]:
             yield
 
 
+def in_fewer_tasks(scan: DataFrame) -> DataFrame:
+    """A scan of many small files with several splits to a task, for a result that runs outside ``many_small_files``.
+
+    Spark counts every file as 4 MB, so it would start a task, and save a file, for every few thousand rows.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.coalesce(max(scan.rdd.getNumPartitions() // _SPLITS_PER_TASK, 2 * cores))
+
+
 def partition_values(rows: DataFrame, column: str) -> set:
     """The distinct values of a date or bucket column, whose number doesn't grow with the number of rows."""
     return set(rows.agg(F.collect_set(column)).first()[0])

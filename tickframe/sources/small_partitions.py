@@ -1,7 +1,7 @@
-"""Writing a Parquet table of very many small partitions to a mounted file system.
+"""Writing and reading a Parquet table of very many small partitions.
 
-There, Hadoop without its native library starts three ``chmod`` processes for each partition, which takes many times
-longer than writing its rows. So Spark groups the rows as usual, and each task stores its groups with Arrow.
+On a mounted file system, Hadoop without its native library starts three ``chmod`` processes for each partition, which
+takes many times longer than writing its rows. There Spark groups the rows, and each task stores its groups with Arrow.
 """
 
 import os
@@ -17,7 +17,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tickframe import filesystem
 
@@ -51,6 +52,19 @@ def overwrite_small_partitions(rows: DataFrame, folder: str, column: str) -> int
     return sum(attempt.rows for attempt in attempts)
 
 
+def partition_value(column: str) -> Column:
+    """The text that names the folder of a scanned row's file. A filter on it skips the other files unopened."""
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    name = F.substr(folder, F.lit(len(column) + 2))
+    # The value is escaped twice: as a folder name, and then as part of a URI.
+    decoded = _unescaped(_unescaped(name))
+    return F.when(name.contains("%"), decoded).when(name == NULL_PARTITION, "").otherwise(name)
+
+
+def _unescaped(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
 def _write_attempt(staging: str, column: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Store one file per value of ``column``, and return a single row that says where, and how many rows."""
     attempt, written = uuid.uuid4().hex, 0
