@@ -6,8 +6,6 @@ soon takes the minimum under a permutation of its own. All those orders are the
 in a slot with a chance equal to their Jaccard similarity, whatever their sizes.
 """
 
-from functools import cache
-
 import numpy as np
 
 from tickframe.llm.batches import ranges, scrambled
@@ -17,6 +15,9 @@ _RANK_BITS = 28
 _LENDERS = 14
 _EMPTY = np.iinfo(np.uint32).max
 
+# A function under ``functools.cache`` is pickled by name, which executors without this package could not load.
+_orders_by_slots: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
 
 def signatures(hashes: np.ndarray, counts: np.ndarray, slots: int) -> np.ndarray:
     """A column of so many ``slots`` per set. ``hashes`` holds the sets in turn, each with ``counts`` of one or more."""
@@ -38,8 +39,9 @@ def signatures(hashes: np.ndarray, counts: np.ndarray, slots: int) -> np.ndarray
     return filled
 
 
-@cache
 def _orders(slots: int) -> tuple[np.ndarray, np.ndarray]:
     """For each attempt the slot that each slot borrows from, and for each slot an odd multiplier."""
-    draws = scrambled(np.arange(1, (_LENDERS + 1) * slots + 1, dtype=np.uint64)).reshape(-1, slots)
-    return np.argsort(draws[1:]), draws[0].astype(np.uint32) | np.uint32(1)
+    if slots not in _orders_by_slots:
+        draws = scrambled(np.arange(1, (_LENDERS + 1) * slots + 1, dtype=np.uint64)).reshape(-1, slots)
+        _orders_by_slots[slots] = np.argsort(draws[1:]), draws[0].astype(np.uint32) | np.uint32(1)
+    return _orders_by_slots[slots]
